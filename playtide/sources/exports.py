@@ -1,0 +1,173 @@
+"""Writing the dashboard as JSON and reading it back, both in parallel."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playtide.functions.times import as_utc, iso_timestamp
+from playtide.scale.joins import broadcast_if_small
+from playtide.scale.ranking import running_totals
+from playtide.scale.shared import cut_lineage
+from playtide.sources.files import Folder
+
+# A game's record in the export: its fields in written order, with the types they are read as.
+RECORD_FIELDS = {
+    "place_id": "BIGINT",
+    "universe_id": "BIGINT",
+    "name": "STRING",
+    "players": "BIGINT",
+    "visits": "BIGINT",
+    "favorites": "BIGINT",
+    "growth_24h": "DOUBLE",
+    "growth_7d": "DOUBLE",
+    "acceleration": "DOUBLE",
+    "avg_growth_7d": "DOUBLE",
+    "peak_players": "BIGINT",
+    "peak_ts": "STRING",
+    "pct_from_peak": "DOUBLE",
+    "days_tracked": "BIGINT",
+    "player_visit_ratio": "DOUBLE",
+    "history": "STRING",
+    "url": "STRING",
+}
+_RECORD = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
+_OUTLINE = "updated_at STRING, categories MAP<STRING, STRUCT<label STRING, total_games BIGINT>>"
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+# Quotes inside JSON strings are escaped, so this text is found only where a record starts.
+_RECORD_START = '{"place_id":'
+_AFTER_RECORD = r'(?s)\],"url":"(?:[^"\\]|\\.)*+"\}(.*)'
+
+
+def _record_columns() -> list[Column]:
+    """The fields of a record, from a row of game metrics, with times as text."""
+    as_text = {
+        "peak_ts": iso_timestamp("peak_ts"),
+        "history": F.transform("history", lambda p: p.withField("ts", iso_timestamp(p["ts"]))),
+    }
+    return [as_text[name].alias(name) if name in as_text else name for name in RECORD_FIELDS]
+
+
+def write_game_lines(metrics: DataFrame, path: str) -> None:
+    """Replace the export of one JSON line per game, in a folder per category."""
+    (
+        metrics.select("category", *_record_columns())
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode="static", **_KEEP_NULLS)
+        .partitionBy("category")
+        .json(path)
+    )
+
+
+def read_game_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read the export of one JSON line per game. ``history`` stays JSON text."""
+    return spark.read.schema(f"{_RECORD}, category STRING").json(path).fillna({"category": ""})
+
+
+def _category_openings(metrics: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: the text from the end of the previous category to its first game, and that game."""
+    sizes = metrics.groupBy("category").agg(
+        F.count("*").alias("total_games"),
+        F.min_by("place_id", F.struct(-F.col("players"), "place_id")).alias("first_place_id"),
+    )
+    heading = F.struct("label", F.zeroifnull("total_games").alias("total_games"))
+    member = F.regexp_extract(F.to_json(F.create_map("category", heading)), r"(?s)\{(.*)\}\}", 1)
+    # A category that is called place_id must not look like the start of a record.
+    member = F.regexp_replace(member, r'\A"place_id"', r'"place\\u005fid"')
+    first_category = rules.agg(F.min_by("category", F.struct("ordinal", "category"))).scalar()
+    comma = F.when(F.col("category") == first_category, "").otherwise(",")
+    opening = F.concat(comma, member, F.lit(',"games":['))
+    return rules.join(sizes, "category", "left").select(
+        "ordinal", "category", "first_place_id", opening.alias("opening")
+    )
+
+
+def write_dashboard(metrics: DataFrame, rules: DataFrame, updated_at: datetime, path: str) -> int:
+    """Replace the dashboard document, and return its size in bytes.
+
+    The document is ``{updated_at, categories: {category: {label, total_games, games}}}``, with
+    every rule in display order and its games by players. No row ever holds it, or one category
+    of it: each game is a fragment of text, tasks write sorted ranges of fragments, and the
+    files are joined. ``metrics`` is read several times, so pass a stored or checkpointed frame.
+    """
+    openings = broadcast_if_small(_category_openings(metrics, rules))
+    rows = metrics.join(openings, "category").unionByName(openings, allowMissingColumns=True)
+
+    # A category's row without a game closes its list. Text files end every row with a separator,
+    # and every fragment ends in a brace, so the brace serves as that separator.
+    record = F.regexp_replace(F.to_json(F.struct(*_record_columns()), _KEEP_NULLS), r"\}\z", "")
+    fragment = F.concat(
+        F.expr("IF(place_id <=> first_place_id, opening, IF(place_id IS NULL, '', ','))"),
+        F.when(F.isnull("place_id"), "]").otherwise(record),
+    )
+    head = f'{{"updated_at":"{as_utc(updated_at).isoformat()}","categories":{{'
+    with Folder.staging(metrics.sparkSession, path) as staging:
+        (
+            rows.orderBy("ordinal", "category", F.desc_nulls_last("players"), "place_id")
+            .select(fragment)
+            .write.text(staging.path, compression="none", lineSep="}")
+        )
+        staging.write_text("head", head)
+        staging.write_text("tail", "}}")
+        parts = sorted(staging.find("part-*"), key=lambda name: int(name.split("-")[1]))
+        return staging.publish_joined(["head", *parts, "tail"], path)
+
+
+def _document_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Cut the document before each game, and number the pieces in ``position``.
+
+    A piece that does not go on with another game ends in a part of the ``outline``: the text
+    between two lists of games. ``list_no`` tells which list the piece's own game stands in.
+    """
+    text = F.col("value")
+    rest = F.when(text.startswith("{"), text).otherwise(F.regexp_extract(text, _AFTER_RECORD, 1))
+    record = F.concat(F.lit(_RECORD_START), F.expr("left(value, length(value) - length(rest))"))
+    pieces = (
+        spark.read.text(path, lineSep=_RECORD_START)
+        .select(text, rest.alias("rest"), "_metadata.file_block_start")
+        .select(
+            "file_block_start",
+            F.monotonically_increasing_id().alias("line"),
+            F.from_json(record, _RECORD).alias("game"),
+            F.expr("nullif(rest, ',') AS outline"),
+        )
+    )
+    ends_list = F.isnotnull("outline").cast("int")
+    weights = {"position": F.lit(1), "list_no": ends_list}
+    numbered = running_totals(cut_lineage(pieces), [], ["file_block_start", "line"], weights)
+    return cut_lineage(numbered.withColumn("list_no", F.col("list_no") - ends_list))
+
+
+def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    """Read a document of ``write_dashboard`` into one row per game, with its place in the text.
+
+    A category without games is one row with ``game_pos`` 0. ``history`` stays JSON text.
+    """
+    pieces = _document_pieces(spark, path)
+    # The outline is the document with its lists emptied, so only the rules make it grow.
+    categories = broadcast_if_small(
+        pieces.where("outline IS NOT NULL")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "outline"))).alias("parts"))
+        .select("parts", F.from_json(F.array_join("parts.outline", ""), _OUTLINE).alias("document"))
+        .select("*", F.posexplode("document.categories").alias("index", "category", "heading"))
+        .selectExpr(
+            "document.updated_at",
+            "category",
+            "index + 1 AS category_pos",
+            "heading.*",
+            "parts.position AS list_starts",
+            "1 + size(filter(map_values(document.categories),"
+            " (heading, i) -> i < index AND heading.total_games > 0)) AS list_no",
+        )
+        .withColumn("list_start", F.expr("element_at(list_starts, list_no)"))
+        .drop("list_starts")
+    )
+    heading = ("updated_at", "category", "category_pos", "label", "total_games")
+    games = pieces.join(categories.where("total_games > 0"), "list_no").selectExpr(
+        *heading, "position - list_start AS game_pos", "game.*"
+    )
+    without_games = categories.where("total_games = 0").selectExpr(*heading, "0L AS game_pos")
+    return games.unionByName(without_games, allowMissingColumns=True)
