@@ -7,7 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_troubled",
+}
 
 
 def succeeded() -> Column:
@@ -23,9 +27,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_object(text: Column | str, fields: str) -> Column:
     """Read the declared fields of a JSON object; null unless the whole text is one such object.
 
-    Spark's parser stops at the end of the first value and keeps what it read before an error.
-    So the text is put inside an envelope whose last field is reached only if all of it parsed.
+    A field of the wrong type is null. Spark's parser stops at the end of the first value, so the
+    text is put inside an envelope whose last field is reached only if nothing is left over. The
+    parser also goes on after errors of type and of syntax alike. Where it met one, a second
+    reading that converts nothing tells which it was.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"content STRUCT<{fields}>, whole BOOLEAN", _STRICT_JSON)
-    return bind(parsed, lambda opened: F.when(opened["whole"], opened["content"]))
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"_whole":true}'))
+    schema = f"content STRUCT<{fields}>, _whole BOOLEAN, _troubled STRING"
+    is_valid = F.from_json(envelope, "_whole BOOLEAN", _STRICT_JSON)["_whole"]
+
+    def content(opened: Column) -> Column:
+        return F.when(opened["_whole"] & (opened["_troubled"].isNull() | is_valid), opened["content"])
+
+    return bind(F.from_json(envelope, schema, _STRICT_JSON), content)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playtide.functions.text import GAME_URL_PREFIX
 from playtide.jobs.dashboard import export_dashboard
 from playtide.jobs.ingest import FROM_POLLS, run_ingest
-from playtide.jobs.reports import publish_reports
+from playtide.jobs.reports import publish_reports, read_reports
 from playtide.operators.movers import DAILY
 from playtide.operators.reports import DEFAULT_CHAT_ID
 from playtide.sources.exports import read_dashboard
@@ -53,9 +53,8 @@ def cycle_overview(warehouse: Warehouse, as_of: datetime) -> DataFrame:
         .agg(F.count("*").alias("added"))
     )
     heads = read_dashboard(warehouse.spark, warehouse.dashboard_path).where("game_pos <= 1")
-    is_current = (F.col("as_of") == as_of) & (F.col("period_hours") == DAILY.hours)
     return (
-        heads.join(warehouse.outbox.read().where(is_current), "category")
+        heads.join(read_reports(warehouse, as_of), "category")
         .join(added, "category", "left")
         .selectExpr(
             "category",

@@ -44,6 +44,15 @@ def publish_reports(
     warehouse.outbox.upsert(outbox_messages(reports, chat_id))
 
 
+def read_reports(
+    warehouse: Warehouse, as_of: datetime, period: Period = DAILY, category: str | None = None
+) -> DataFrame:
+    """The outbox messages for one time and period, of one category or all."""
+    is_wanted = (F.col("as_of") == as_utc(as_of)) & (F.col("period_hours") == period.hours)
+    messages = warehouse.outbox.read().where(is_wanted)
+    return messages if category is None else messages.where(F.col("category") == category)
+
+
 def backfill_movers(
     snapshots: DataFrame,
     warehouse: Warehouse,

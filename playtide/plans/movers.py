@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playtide.functions.times import as_utc
-from playtide.jobs.reports import backfill_movers, publish_reports, read_rankings
+from playtide.jobs.reports import backfill_movers, publish_reports, read_rankings, read_reports
 from playtide.operators import alerts, movers
 from playtide.operators.movers import CUTOFF_MODES, DAILY, WEEKLY, Period
 from playtide.plans.defaults import REPORT_AS_OF
@@ -35,8 +33,7 @@ def _published(
 ) -> DataFrame:
     warehouse = Warehouse.at(tables.spark, warehouse_dir)
     publish_reports(tables.snapshots, tables.rules, warehouse, as_of, period, category)
-    is_current = (F.col("as_of") == as_utc(as_of)) & (F.col("period_hours") == period.hours)
-    return warehouse.outbox.read().where(is_current)
+    return read_reports(warehouse, as_of, period, category)
 
 
 def daily_movers_report(

@@ -41,9 +41,10 @@ def _parse_catalog(body: str) -> Column:
         games = F.transform_values(catalog["games"], lambda _, text: F.try_parse_json(text))
         return catalog.withField("games", games)
 
-    return F.coalesce(
+    careful = bind(parse_object(body, "games MAP<STRING, STRING>"), entry_by_entry)
+    return bind(
         parse_object(body, "games MAP<STRING, VARIANT>"),
-        bind(parse_object(body, "games MAP<STRING, STRING>"), entry_by_entry),
+        lambda quick: F.when(quick["games"].isNotNull(), quick).otherwise(careful),
     )
 
 

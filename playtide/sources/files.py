@@ -9,6 +9,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playtide.session import empty_frame, session_setting
 
@@ -47,7 +48,8 @@ class Folder:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         with session_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return reader.parquet(*(f"{self.path}/{child}" for child in children))
+            rows = reader.parquet(*(f"{self.path}/{child}" for child in children))
+        return rows.select(StructType.fromDDL(schema).names)
 
     def append_parquet(
         self, rows: DataFrame, partitions: Sequence[str], order: Sequence[str]
