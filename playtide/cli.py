@@ -75,7 +75,9 @@ def _report(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> N
     stored = warehouse.store.samples(
         first_date=period.start(args.as_of).date(), last_date=args.as_of.date()
     )
-    publish_reports(stored, tables.rules, warehouse, args.as_of, period, args.category, args.chat_id)
+    publish_reports(
+        stored, tables.rules, warehouse, args.as_of, period, args.category, args.chat_id
+    )
     messages = read_reports(warehouse, args.as_of, period, args.category)
     for message in messages.orderBy("category").toLocalIterator():
         print(message.text, end="\n\n")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DEKKER_SPLITTER = float(2**27 + 1)
-
 
 def _double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -16,17 +14,14 @@ def round_cents(value: Column) -> Column:
     """Round a double's exact binary value to two decimals, ties to even, never to ``-0.0``.
 
     This is Python's ``round(x, 2)``. Spark's ``round`` and ``bround`` go by the printed digits,
-    so they take 2.675 up although the double lies just below it. Here Dekker's exact product
-    (Numerische Mathematik 18, 1971) recovers what ``x * 100`` lost, and that settles apparent
-    ties. The argument is used many times, so bind a costly one to a column first.
+    so they take 2.675 up although the double lies just below it. Here the rounding error of
+    ``x * 100`` settles what only looks like a tie. Taking 64x, 32x and 4x off the product finds
+    that error, because doubles within a factor of two of each other subtract exactly.
     """
     scaled = value * 100.0
-    nearest = F.rint(scaled)
-    split = value * _DEKKER_SPLITTER
-    high = split - (split - value)
-    lost = (high * 100.0 - scaled) + (value - high) * 100.0
-    settled = F.rint(scaled + F.signum(lost) * 0.5)
-    return F.when(F.abs(scaled - nearest) == 0.5, settled).otherwise(nearest) / 100.0 + 0.0
+    excess = scaled - value * 64.0 - value * 32.0 - value * 4.0
+    is_half = F.abs(scaled - F.rint(scaled)) == 0.5
+    return F.rint(scaled - F.signum(excess) * is_half.cast("double") * 0.5) / 100.0 + 0.0
 
 
 def raw_pct_change(new: Column | str, old: Column | str) -> Column:

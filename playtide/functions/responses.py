@@ -37,6 +37,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
     is_valid = F.from_json(envelope, "_whole BOOLEAN", _STRICT_JSON)["_whole"]
 
     def content(opened: Column) -> Column:
-        return F.when(opened["_whole"] & (opened["_troubled"].isNull() | is_valid), opened["content"])
+        is_sound = opened["_whole"] & (opened["_troubled"].isNull() | is_valid)
+        return F.when(is_sound, opened["content"])
 
     return bind(F.from_json(envelope, schema, _STRICT_JSON), content)

@@ -54,7 +54,8 @@ def run_ingest(
     """
     rules = select_rules(rules, category)
     candidates = cut_lineage(enriched_candidates(feeds, rules, cap))
-    warehouse.store.append(project_snapshots(candidates), FROM_POLLS)
+    if not candidates.isEmpty():
+        warehouse.store.append(project_snapshots(candidates), FROM_POLLS)
 
     outcomes = cut_lineage(poll_outcomes(feeds.polls))
     warehouse.run_log.upsert(run_stats(outcomes, candidates, rules))

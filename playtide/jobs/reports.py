@@ -11,13 +11,8 @@ from playtide.functions.times import as_utc, between_dates, utc_date
 from playtide.operators.movers import DAILY, Period, movers_by_day, top_movers
 from playtide.operators.reports import DEFAULT_CHAT_ID, outbox_messages, render_reports
 from playtide.operators.rules import select_rules
-from playtide.sources.files import Folder
 from playtide.sources.warehouse import Warehouse
 
-_RANKINGS = """
-    category STRING, period_hours INT, place_id BIGINT, name STRING, players BIGINT,
-    old_players BIGINT, growth DOUBLE, rank INT, day DATE
-"""
 _LOOKBACK_DAYS = (1, 7)
 
 
@@ -63,22 +58,8 @@ def backfill_movers(
     first_read = first_day and first_day - timedelta(days=max(_LOOKBACK_DAYS))
     read = snapshots.where(between_dates("ts", first_read, last_day))
     covered = snapshots.where(between_dates("ts", first_day, last_day))
-    days = covered.select(utc_date("ts").alias("day")).distinct()
-    # A day without movers gets one row without a game, so that it too replaces its old ranking.
-    (
-        days.join(movers_by_day(read, _LOOKBACK_DAYS), "day", "left")
-        .hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(warehouse.rankings_path)
-    )
-
-
-def read_rankings(warehouse: Warehouse) -> DataFrame:
-    """The rankings that ``backfill_movers`` wrote."""
-    folder = Folder(warehouse.spark, warehouse.rankings_path)
-    rankings = folder.read_parquet(folder.find("day=*"), _RANKINGS)
-    return rankings.where("rank IS NOT NULL").selectExpr(
-        "category", "day", "* EXCEPT (category, day)"
-    )
+    days = covered.select("category", utc_date("ts").alias("day")).distinct()
+    rankings = movers_by_day(read, _LOOKBACK_DAYS)
+    if first_day is not None:
+        rankings = rankings.where(F.col("day") >= first_day)
+    warehouse.rankings.upsert(rankings, replacing=days)

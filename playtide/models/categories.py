@@ -14,7 +14,7 @@ from playtide.functions.text import title_terms
 from playtide.functions.times import midnight
 from playtide.operators.samples import oldest_first, samples
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**13
 _PIECE_LENGTH = 4
 
 
@@ -51,12 +51,16 @@ def newer_games(snapshots: DataFrame, since: date) -> DataFrame:
 
 
 def train_categories(titles: DataFrame) -> PipelineModel:
-    """Fit a multinomial model to ``labelled_titles``. Hashing bounds its size for any vocabulary."""
+    """Fit a multinomial model to ``labelled_titles``. Hashing the tokens bounds its size."""
     labels = StringIndexer(inputCol="category", outputCol="label").fit(titles)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(
-            family="multinomial", weightCol="games", regParam=1e-3, maxIter=20, standardization=False
+            family="multinomial",
+            weightCol="games",
+            regParam=1e-3,
+            maxIter=20,
+            standardization=False,
         ),
         IndexToString(inputCol="prediction", outputCol="suggested", labels=labels.labelsArray[0]),
     ]

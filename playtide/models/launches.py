@@ -74,6 +74,6 @@ def _fill_empty_clusters(clustered: DataFrame, shapes: int) -> DataFrame:
         remote = candidates.orderBy(F.desc("distance"), "place_id").first()
         if remote is None:
             break
-        moves = F.col("curve") == F.lit(remote.curve)
-        clustered = clustered.withColumn("cluster", F.when(moves, empty).otherwise(F.col("cluster")))
+        moved = F.when(F.col("curve") == F.lit(remote.curve), empty)
+        clustered = clustered.withColumn("cluster", F.coalesce(moved, "cluster"))
     return clustered

@@ -62,7 +62,7 @@ def _nearest(queries: pa.Table, others: pa.Table | pa.RecordBatch, k: int) -> pa
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    distinct = pairs.groupBy("place_id", "similar_place_id").agg(F.min("distance").alias("distance"))
+    distinct = pairs.dropDuplicates(["place_id", "similar_place_id"])
     return cut_lineage(top_k(distinct, ["place_id"], ["distance", "similar_place_id"], k))
 
 
@@ -102,13 +102,13 @@ def _exact_reach(curves: DataFrame, k: int) -> DataFrame:
 def similar_launches(
     curves: DataFrame, k: int = 5, recall: float = 0.95, block_size: int = 2_048
 ) -> DataFrame:
-    """Rank the ``k`` curves nearest to each one; about ``recall`` of them or more are the true ones.
+    """Rank the ``k`` curves nearest to each one, searching until a share ``recall`` is right.
 
     Distances are always exact, and so is the search if all curves fit in one block. ``curves`` is
     read many times, so pass a stored or checkpointed frame.
     """
     if not 0 < recall < 1 or block_size < 2 * (k + 1):
-        raise ValueError("recall must lie between 0 and 1, and a block must hold 2 * (k + 1) curves")
+        raise ValueError("recall must lie between 0 and 1, and block_size reach 2 * (k + 1)")
     curves = curves.select("place_id", "curve")
     count = curves.count()
     blocks = math.ceil(count / block_size)

@@ -47,7 +47,8 @@ def _group_words(games: DataFrame, words: DataFrame) -> DataFrame:
     A title is led by its commonest telling word, and a word joins the one that leads most of its
     titles. That takes one link per word and title, and not one per pair of words.
     """
-    used = games.where("NOT caught").select("place_id", F.explode(title_terms("name")).alias("word"))
+    word = F.explode(title_terms("name")).alias("word")
+    used = games.where("NOT caught").select("place_id", word)
     lead = F.max_by("word", F.struct("titles", "word")).over(Window.partitionBy("place_id"))
     links = (
         join_lookup(used, words, ["word"])
@@ -81,7 +82,7 @@ def discover_themes(
     """
     newest = cut_lineage(newest_entries(catalog).select("place_id", "name", "players"))
     caught = keyword_hits(newest, rules, thresholds=False).selectExpr("place_id", "true AS caught")
-    games = cut_lineage(newest.join(caught.distinct(), "place_id", "left").fillna({"caught": False}))
+    games = cut_lineage(newest.join(caught.distinct(), "place_id", "left").fillna(False))
     drafts = cut_lineage(_group_words(games, cut_lineage(_telling_words(games))))
 
     hits = keyword_hits(games.where(F.col("players") >= max(popular_from, 1)), drafts)

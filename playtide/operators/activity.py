@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.functions.times import MICROS_PER_HOUR, add_hours, epoch_slot, floor_time
+from playtide.functions.times import MICROS_PER_HOUR, add_hours, epoch_slot
 from playtide.operators.samples import samples
 from playtide.schemas import SERIES
 
@@ -15,26 +15,15 @@ SESSION_GAP_HOURS = 48
 
 
 def category_windows(snapshots: DataFrame) -> DataFrame:
-    """Summarise each category over 24-hour windows that start every six hours.
-
-    Each game is reduced to six-hour slots first, so it is slots that go into four windows.
-    """
-    slots = (
+    """Summarise each category over 24-hour windows that start every six hours."""
+    return (
         samples(snapshots)
-        .groupBy(*SERIES, floor_time("ts", SLIDE_HOURS * MICROS_PER_HOUR).alias("slot"))
+        .groupBy("category", F.window("ts", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"))
         .agg(
             F.count("*").alias("samples"),
-            F.sum(F.col("player_count").cast("double")).alias("players"),
-            F.max("player_count").alias("peak_players"),
-        )
-    )
-    return (
-        slots.groupBy("category", F.window("slot", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"))
-        .agg(
-            F.sum("samples").alias("samples"),
             F.count_distinct("place_id").alias("games"),
-            (F.sum("players") / F.sum("samples")).alias("mean_players"),
-            F.max("peak_players").alias("peak_players"),
+            F.avg("player_count").alias("mean_players"),
+            F.max("player_count").alias("peak_players"),
         )
         .selectExpr(
             "category",

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from playtide.functions.growth import mover_growth
 from playtide.functions.times import calendar_window, hours_between, utc_date
 from playtide.operators.movers import BASELINE_FLOOR
-from playtide.operators.samples import oldest_first, positive_samples, samples
+from playtide.operators.samples import (
+    daily_closes,
+    oldest_first,
+    player_counts,
+    positive_samples,
+    samples,
+)
 from playtide.scale.chunks import Chunker
 from playtide.scale.joins import join_lookup
 from playtide.schemas import SERIES
@@ -49,6 +57,29 @@ def surge_alerts(
     )
 
 
+def surge_follow_through(snapshots: DataFrame, days_later: Sequence[int] = (1, 3, 7)) -> DataFrame:
+    """Tell per category how many surges lasted, to judge whether its alerts are worth acting on.
+
+    Of the ``alerts``, ``followed`` have a close that many days later. It still counts as a surge
+    over the same baseline for those ``held``, and is back at or under it for those ``faded``.
+    """
+    checks = (
+        surge_alerts(snapshots)
+        .withColumn("days_later", F.explode(F.lit(list(days_later))))
+        .selectExpr(*SERIES, "day + days_later AS day", "days_later", "old_players")
+    )
+    return (
+        checks.join(daily_closes(snapshots), [*SERIES, "day"], "left")
+        .groupBy("category", "days_later")
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count("players").alias("followed"),
+            F.count_if(mover_growth("players", "old_players") > SURGE_PERCENT).alias("held"),
+            F.expr("count_if(players <= old_players) AS faded"),
+        )
+    )
+
+
 def emerging_games(
     snapshots: DataFrame, low: int = 5_000, high: int = 10_000, within_hours: int = 120
 ) -> DataFrame:
@@ -56,16 +87,15 @@ def emerging_games(
 
     With the counts in between left out, such a climb is a high sample right after a low one.
     """
-    count = F.col("player_count")
-    extremes = (
-        positive_samples(snapshots)
-        .where((count < low) | (count > high))
-        .selectExpr(*SERIES, "ts", "name", "player_count AS players")
-    )
+
+    def extremes(rows: DataFrame) -> DataFrame:
+        named = positive_samples(rows).selectExpr(*SERIES, "ts", "name", "player_count AS players")
+        return named.where(~F.col("players").between(low, high))
+
     climb = F.struct("name", "low_ts", "low_players", "ts", "players", "hours")
     return (
-        Chunker(snapshots)
-        .with_previous(extremes, {"low_ts": "ts", "low_players": "players"})
+        Chunker(snapshots, extremes)
+        .with_previous({"low_ts": "ts", "low_players": "players"})
         .withColumn("hours", hours_between("low_ts", "ts"))
         .where(f"players > {high} AND low_players < {low} AND hours <= {within_hours}")
         .groupBy(*SERIES)
@@ -89,10 +119,9 @@ def player_anomalies(snapshots: DataFrame, lookback: int = 14, max_score: float
     def median(ordered: str) -> str:
         return f"(double({ordered}[{lower}]) + {ordered}[{upper}]) / 2"
 
-    points = samples(snapshots).selectExpr(*SERIES, "ts", "player_count AS players")
     return (
-        Chunker(snapshots)
-        .look_back(points, lookback, with_earlier)
+        Chunker(snapshots, player_counts)
+        .look_back(lookback, with_earlier)
         .where(F.size("earlier") == lookback)
         .withColumn("earlier", F.sort_array("earlier"))
         .withColumn("median_players", F.expr(median("earlier")))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.growth import raw_pct_change
 from playtide.functions.responses import succeeded
-from playtide.functions.times import MICROS_PER_HOUR, floor_time
+from playtide.functions.times import MICROS_PER_HOUR, calendar_window, floor_time, utc_date
+from playtide.operators.ingest import attach_universe
 from playtide.scale.ranking import with_rank
 from playtide.scale.shared import cut_lineage
-from playtide.sources.feeds import Feeds
+from playtide.sources.feeds import Feeds, scan_id_map
 
 
 def feed_health(feeds: Feeds) -> DataFrame:
@@ -89,3 +90,32 @@ def catalog_changes(catalog: DataFrame) -> DataFrame:
             "name.new AS new_name",
         )
     )
+
+
+def lookup_reuse(lookups: DataFrame) -> DataFrame:
+    """Count, per day, the universe lookups that a map refreshed each midnight could have saved.
+
+    Lookups are one slow call per game and poll. Of those that the map could answer (``reusable``),
+    ``outdated`` would have got a wrong universe, and ``rescued`` in fact got none.
+    """
+    day = utc_date("run_ts").alias("day")
+    calls = lookups.select("run_ts", "place_id").distinct()
+    outcomes = (
+        attach_universe(calls, scan_id_map(lookups))
+        .groupBy("place_id", day, "universe_id")
+        .agg(F.count("*").alias("calls"), F.max("run_ts").alias("last_ts"))
+    )
+    answer_ts = F.expr("IF(universe_id IS NULL, NULL, last_ts)")
+    earlier_days = calendar_window("place_id").rowsBetween(Window.unboundedPreceding, -1)
+    last_answer = F.last(F.max_by("universe_id", answer_ts), ignorenulls=True).over(earlier_days)
+    at_midnight = outcomes.groupBy("place_id", "day").agg(last_answer.alias("mapped_id"))
+    return (
+        outcomes.join(at_midnight, ["place_id", "day"])
+        .groupBy("day")
+        .agg(
+            F.sum("calls").alias("lookups"),
+            F.expr("sum(IF(mapped_id IS NULL, 0, calls)) AS reusable"),
+            F.expr("sum(IF(mapped_id <> universe_id, calls, 0)) AS outdated"),
+            F.expr("sum(IF(mapped_id IS NOT NULL AND universe_id IS NULL, calls, 0)) AS rescued"),
+        )
+    )

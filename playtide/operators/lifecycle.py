@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from playtide.functions.growth import raw_pct_change
 from playtide.functions.times import utc_date, utc_week
-from playtide.operators.samples import daily_closes, daily_peaks, positive_samples, samples
+from playtide.operators.samples import (
+    daily_closes,
+    daily_peaks,
+    positive_counts,
+    positive_samples,
+    samples,
+)
 from playtide.scale.chunks import Chunker, highest, lowest, total
 from playtide.scale.joins import join_lookup
 from playtide.scale.ranking import with_rank
@@ -21,7 +27,7 @@ _FLAT_SLOPE = 1e-6
 
 
 def daily_series_filled(snapshots: DataFrame) -> DataFrame:
-    """Give each series one row per day of its life. A day without samples repeats the last count."""
+    """Give each series a row for every day of its life, carrying its last count over gaps."""
     days = (
         samples(snapshots)
         .groupBy(*SERIES, utc_date("ts").alias("sampled_day"))
@@ -52,16 +58,15 @@ def daily_series_filled(snapshots: DataFrame) -> DataFrame:
 
 def all_time_peaks(snapshots: DataFrame) -> DataFrame:
     """Find each series' highest count ever and its deepest fall from the high before it."""
-    points = positive_samples(snapshots).select(*SAMPLE_KEY, "player_count")
     return (
-        Chunker(snapshots)
-        .fold_earlier(points, {"high": highest("player_count")})
-        .withColumn("drawdown", raw_pct_change("player_count", F.greatest("high", "player_count")))
+        Chunker(snapshots, positive_counts)
+        .fold_earlier({"high": highest("players")})
+        .withColumn("drawdown", raw_pct_change("players", F.greatest("high", "players")))
         .groupBy(*SERIES)
         .agg(
-            F.max_by("player_count", "ts").alias("players"),
-            F.max("player_count").alias("peak_players"),
-            F.expr("max(IF(player_count <= high, NULL, ts)) AS peak_ts"),
+            F.max_by("players", "ts").alias("players"),
+            F.max("players").alias("peak_players"),
+            F.expr("max(IF(players <= high, NULL, ts)) AS peak_ts"),
             F.min(F.struct("drawdown", "ts")).alias("trough"),
         )
         .select(
@@ -80,10 +85,10 @@ def tracking_spells(snapshots: DataFrame) -> DataFrame:
     points = join_lookup(
         samples(snapshots).select(*SAMPLE_KEY, "player_count"),
         with_rank(runs, ["category"], ["ts"], "run"),
-        ["category", "ts"],
+        ["ts", "category"],
+        census=snapshots,
     )
-    spells = Chunker(snapshots).stretches(
-        points,
+    spells = Chunker(cut_lineage(points)).stretches(
         watched="run",
         continues=lambda previous, run: run == previous + 1,
         folds={
@@ -102,14 +107,14 @@ def tracking_spells(snapshots: DataFrame) -> DataFrame:
 
 def weekly_counter_gains(snapshots: DataFrame) -> DataFrame:
     """Turn the running totals into weekly gains, keeping downward corrections apart."""
-    readings = (
-        samples(snapshots)
-        .unpivot(list(SAMPLE_KEY), list(COUNTERS), "measure", "reading")
-        .where("reading > 0")
-    )
+
+    def readings(rows: DataFrame) -> DataFrame:
+        long_form = samples(rows).unpivot(list(SAMPLE_KEY), list(COUNTERS), "measure", "reading")
+        return long_form.where("reading > 0")
+
     return (
-        Chunker(snapshots)
-        .with_previous(readings, {"previous": "reading"}, within=["measure"])
+        Chunker(snapshots, readings)
+        .with_previous({"previous": "reading"}, within=["measure"])
         .where("previous IS NOT NULL")
         .groupBy("category", "place_id", "measure", utc_week("ts").alias("week_start"))
         .agg(
@@ -120,6 +125,32 @@ def weekly_counter_gains(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def minutes_per_visit(snapshots: DataFrame, max_gap_hours: int = 48) -> DataFrame:
+    """Estimate per series and week how long a visit lasts, by Little's law.
+
+    Between two samples, the mean of their counts times the time that passed is the time played,
+    and the rise in visits is the visits begun. Steps over long gaps or falling totals are left
+    out. Unlike players per visit ever made, this figure does not sink as a game ages.
+    """
+
+    def readings(rows: DataFrame) -> DataFrame:
+        usable = positive_samples(rows).where("visits > 0")
+        return usable.select(*SAMPLE_KEY, "player_count", "visits")
+
+    return (
+        Chunker(snapshots, readings)
+        .with_previous({"old_ts": "ts", "old_count": "player_count", "old_visits": "visits"})
+        .withColumn("hours", hours_between("old_ts", "ts"))
+        .where(f"hours <= {max_gap_hours} AND visits >= old_visits")
+        .groupBy("category", "place_id", utc_week("ts").alias("week_start"))
+        .agg(
+            F.expr("sum(hours * (old_count + player_count) / 2) AS player_hours"),
+            F.expr("sum(visits - old_visits) AS new_visits"),
+        )
+        .withColumn("minutes_per_visit", F.expr("try_divide(60 * player_hours, new_visits)"))
+    )
+
+
 def decay_half_life(snapshots: DataFrame, min_closes: int = 7) -> DataFrame:
     """Fit an exponential decline to each series' closes from its highest one on."""
     whole_series = Window.partitionBy(*SERIES)
@@ -153,10 +184,11 @@ def peaks_by_age(snapshots: DataFrame) -> DataFrame:
 
 def known_game_comparison(snapshots: DataFrame, known_games: DataFrame) -> DataFrame:
     """Compare every game with each well-known one at equal numbers of days since first seen."""
-    yardsticks = (
-        peaks_by_age(join_lookup(snapshots, known_games.select("place_id"), ["place_id"]))
-        .selectExpr("age_days", "place_id AS known_place_id", "players AS known_players")
+    of_known_games = join_lookup(snapshots, known_games.select("place_id"), ["place_id"])
+    yardsticks = peaks_by_age(of_known_games).selectExpr(
+        "age_days", "place_id AS known_place_id", "players AS known_players"
     )
+    nicknames = known_games.withColumnRenamed("place_id", "known_place_id")
     return (
         peaks_by_age(snapshots)
         .select("place_id", "age_days", "players")
@@ -170,9 +202,7 @@ def known_game_comparison(snapshots: DataFrame, known_games: DataFrame) -> DataF
             F.max_by("players", "age_days").alias("players"),
             F.max_by("known_players", "age_days").alias("known_players"),
         )
-        .transform(
-            join_lookup, known_games.withColumnRenamed("place_id", "known_place_id"), ["known_place_id"]
-        )
+        .transform(join_lookup, nicknames, ["known_place_id"])
         .selectExpr(
             *("place_id", "known_place_id", "nickname", "shared_days", "days_ahead", "age_days"),
             *("players", "known_players", "players / known_players AS ratio"),

@@ -6,6 +6,7 @@ which is a day and a week for a category that runs daily. ``calendar_growth`` is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -69,62 +70,49 @@ def chart_points(snapshots: DataFrame, max_points: int = HISTORY_POINTS) -> Data
     )
 
 
-def growth_24h(steps: Column) -> Column:
-    """The newest of the ``steps``, the rounded growths between neighbouring samples."""
-    return F.element_at(steps, -1)
+def _with_trends(series: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Derive the figures from a sample, its peak, the count ``week_ago`` and the latest steps.
 
-
-def acceleration(steps: Column) -> Column:
-    """By how many percentage points the newest step exceeds the one before."""
-    return round_cents(F.element_at(steps, -1) - F.element_at(steps, -2))
-
-
-def _with_trends(series: DataFrame) -> DataFrame:
-    """Derive the figures from ``steps`` (oldest first), ``week_ago``, the peak and the sample.
-
-    The mean step adds oldest first, because the order can decide how it rounds.
+    A step is the rounded growth from one sample to the next; ``steps`` names them oldest first.
+    They are added in that order, because the order can decide how their mean rounds.
     """
-    known = [f"steps[{position}]" for position in range(WEEK_SAMPLES - 1)]
-    step_sum = " + ".join(f"coalesce({step}, 0D)" for step in known)
-    step_count = " + ".join(f"int({step} IS NOT NULL)" for step in known)
+    step_sum = " + ".join(f"coalesce({step}, 0D)" for step in steps)
+    step_count = " + ".join(f"double({step} IS NOT NULL)" for step in steps)
     mean_step = F.expr(f"IF(days_tracked >= 3, try_divide({step_sum}, {step_count}), NULL)")
-    steps = F.col("steps")
-    return series.withColumn("mean_step", mean_step).withColumns(
-        {
-            "growth_24h": growth_24h(steps),
-            "growth_7d": pct_change("players", "week_ago"),
-            "acceleration": acceleration(steps),
-            "avg_growth_7d": round_cents(F.col("mean_step")),
-            "pct_from_peak": pct_change("players", "peak_players"),
-            "player_visit_ratio": player_visit_ratio("players", "visits"),
-        }
+    return series.withColumn("mean_step", mean_step).select(
+        *series.columns,
+        F.expr(steps[-1]).alias("growth_24h"),
+        pct_change("players", "week_ago").alias("growth_7d"),
+        round_cents(F.expr(f"{steps[-1]} - {steps[-2]}")).alias("acceleration"),
+        round_cents(F.col("mean_step")).alias("avg_growth_7d"),
+        pct_change("players", "peak_players").alias("pct_from_peak"),
+        player_visit_ratio("players", "visits").alias("player_visit_ratio"),
     )
 
 
 def metrics_from_history(games: DataFrame, url_prefix: str = GAME_URL_PREFIX) -> DataFrame:
     """Add the dashboard's figures to rows that hold a ``history`` and the newest ``visits``."""
-    counts = F.col("counts")
 
-    def step(back: Column) -> Column:
-        return pct_change(F.try_element_at(counts, back), F.try_element_at(counts, back - 1))
+    def count_at(position: str) -> Column:
+        return F.expr(f"try_element_at(history, {position}).players")
 
-    week_back = f"least(size(counts) - 1, {WEEK_SAMPLES})"
+    raw_steps = (
+        raw_pct_change(count_at(f"{back}"), count_at(f"{back - 1}"))
+        for back in range(1 - WEEK_SAMPLES, 0)
+    )
+    peak = "array_max(history.players)"
     summary = {
-        "players": F.element_at(counts, -1),
-        "days_tracked": F.size(counts).cast("long"),
-        "steps": F.transform(F.expr(f"sequence({1 - WEEK_SAMPLES}, -1)"), step),
-        "week_ago": F.expr(f"IF(size(counts) > 1, element_at(counts, -1 - {week_back}), NULL)"),
-        "peak_players": F.array_max(counts),
-        "peak_ts": F.expr("element_at(history, int(array_position(counts, array_max(counts)))).ts"),
+        "players": count_at("-1"),
+        "days_tracked": F.size("history").cast("long"),
+        "steps": F.transform(F.array(*raw_steps), round_cents),
+        "week_ago": count_at(f"-greatest(least(size(history), {WEEK_SAMPLES + 1}), 2)"),
+        "peak_players": F.expr(peak),
+        "peak_ts": F.expr(f"element_at(history, int(array_position(history.players, {peak}))).ts"),
         "visits": F.nullifzero("visits"),
         "url": game_url(F.col("place_id"), url_prefix),
     }
-    return (
-        games.withColumn("counts", F.col("history.players"))
-        .withColumns(summary)
-        .transform(_with_trends)
-        .drop("counts", "steps", "week_ago", "mean_step")
-    )
+    steps = [f"steps[{position}]" for position in range(WEEK_SAMPLES - 1)]
+    return _with_trends(games.withColumns(summary), steps).drop("steps", "week_ago")
 
 
 def game_metrics(
@@ -165,11 +153,12 @@ def merge_metrics(
     )
     details = ("universe_id", "name", "visits", "favorites")
     known = stored.select(*SERIES, F.struct("first_ts", "history", *details).alias("known"))
+    first_written = F.expr("filter(points, (point, i) -> NOT point.ts <=> get(points, i - 1).ts)")
     kept = f"least(size(points), {max_points})"
     return (
         arrived.join(known, list(SERIES), "left")
         .withColumn("points", F.expr("sort_array(coalesce(known.history || arrived, arrived))"))
-        .withColumn("points", F.expr("filter(points, (p, i) -> NOT p.ts <=> get(points, i - 1).ts)"))
+        .withColumn("points", first_written)
         .selectExpr(
             *SERIES,
             "least(first_ts, known.first_ts) AS first_ts",
@@ -186,34 +175,38 @@ def merge_metrics(
 
 def metrics_at_every_sample(snapshots: DataFrame, max_points: int = HISTORY_POINTS) -> DataFrame:
     """Give the dashboard's figures as they stood at each sample, knowing nothing later."""
+    if max_points <= WEEK_SAMPLES:
+        raise ValueError(f"The weekly figures need more than {WEEK_SAMPLES} points")
+    steps = {f"step_{back}": back for back in reversed(range(WEEK_SAMPLES - 1))}
+    # Spark scans a sliding frame anew for every row. So the peak is taken over a short frame,
+    # and then over as many of those as it takes to cover the long one.
+    short = math.isqrt(max_points)
+    covering = [*range(0, max_points - short, short), max_points - short]
+
+    def points(rows: DataFrame) -> DataFrame:
+        return samples(rows).selectExpr(*SERIES, "ts", "player_count AS players", "visits")
 
     def summarise(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        recent = series.rowsBetween(1 - max_points, 0)
-        week = series.rowsBetween(-min(WEEK_SAMPLES, max_points - 1), -1)
-        steps = [
-            F.lag("step", back).over(series) if back < max_points - 1 else F.lit(None)
-            for back in reversed(range(WEEK_SAMPLES - 1))
-        ]
-        return (
-            rows.withColumn("before", F.lag("players").over(series))
-            .withColumn("step", pct_change("players", "before"))
-            .withColumns(
-                {
-                    "steps": F.array(*steps),
-                    "week_ago": F.first("players").over(week),
-                    "peak_players": F.max("players").over(recent),
-                    "peak_ts": F.min_by("ts", F.struct(-F.col("players"), "ts")).over(recent),
-                    "days_tracked": F.least(F.row_number().over(series), F.lit(max_points)),
-                }
-            )
-        )
+        nearby = {
+            "before": F.lag("players").over(series),
+            "week_ago": F.first("players").over(series.rowsBetween(-WEEK_SAMPLES, -1)),
+            "peak": F.expr("min(struct(-players AS negated, ts))").over(
+                series.rowsBetween(1 - short, 0)
+            ),
+        }
+        further = {
+            **{name: F.lag("step", back).over(series) for name, back in steps.items()},
+            "peak": F.least(*(F.lag("peak", back).over(series) for back in covering)),
+            "days_tracked": F.least(F.row_number().over(series), F.lit(max_points)).cast("long"),
+        }
+        stepped = rows.withColumns(nearby).withColumn("step", pct_change("players", "before"))
+        return stepped.withColumns(further)
 
-    points = samples(snapshots).selectExpr(*SERIES, "ts", "player_count AS players", "visits")
     return (
-        Chunker(snapshots)
-        .look_back(points, max_points - 1, summarise)
-        .withColumn("days_tracked", F.col("days_tracked").cast("long"))
-        .transform(_with_trends)
+        Chunker(snapshots, points)
+        .look_back(max_points - 1, summarise)
+        .selectExpr("*", "-peak.negated AS peak_players", "peak.ts AS peak_ts")
+        .transform(_with_trends, list(steps))
         .select("category", "place_id", "ts", "players", *TREND_COLUMNS)
     )
 

@@ -7,10 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.operators.ingest import MAX_CANDIDATES
-from playtide.operators.rules import DEFAULT_MIN_PLAYERS, distinct_keywords, keyword_hits
+from playtide.operators.ingest import MAX_CANDIDATES, top_candidates
+from playtide.operators.rules import (
+    DEFAULT_MIN_PLAYERS,
+    distinct_keywords,
+    effective_rules,
+    keyword_hits,
+)
 from playtide.operators.samples import newest_last
+from playtide.scale.joins import join_lookup
+from playtide.scale.ranking import with_rank
 from playtide.scale.shared import cut_lineage
+from playtide.schemas import SERIES
 
 SWEEP_THRESHOLDS = (100, 670, 2_670, 5_000, 10_000)
 
@@ -71,6 +79,35 @@ def threshold_sweep(
     )
 
 
+def dropout_reasons(catalog: DataFrame, rules: DataFrame, cap: int = MAX_CANDIDATES) -> DataFrame:
+    """Explain each gap in a series: why a candidate of one poll is none in the feed's next.
+
+    The ``reason`` is ``not_listed``, ``no_keyword`` after a rename, ``below_threshold`` or
+    ``over_cap``. The last three can be cured by editing the rule or the cap.
+    """
+    entries = cut_lineage(catalog)
+    polls = with_rank(entries.select("feed_id", "run_ts").distinct(), ["feed_id"], ["run_ts"])
+    steps = polls.join(
+        polls.selectExpr("feed_id", "rank - 1 AS rank", "run_ts AS next_ts"), ["feed_id", "rank"]
+    )
+    candidates = top_candidates(entries, rules, cap)
+    dropped = (
+        candidates.join(steps.drop("rank"), "run_ts")
+        .selectExpr(*SERIES, "feed_id", "next_ts AS run_ts", "players AS old_players")
+        .join(candidates, ["run_ts", *SERIES], "left_anti")
+        .join(entries.drop("feed_id"), ["run_ts", "place_id"], "left")
+    )
+    reason = """
+        CASE WHEN name IS NULL THEN 'not_listed'
+             WHEN NOT exists(keywords, keyword -> contains(lower(name), keyword)) THEN 'no_keyword'
+             WHEN players < min_players THEN 'below_threshold'
+             ELSE 'over_cap' END AS reason
+    """
+    return join_lookup(dropped, effective_rules(rules), ["category"]).selectExpr(
+        "feed_id", "run_ts", "category", "place_id", "name", "old_players", "players", reason
+    )
+
+
 def newest_entries(catalog: DataFrame) -> DataFrame:
     """Each place's newest catalog entry over all feeds, with its number of polls and its peak."""
     return (
@@ -108,7 +145,7 @@ def reclassify_history(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
             "place_id",
             "category",
             "name",
-            "CASE WHEN stored IS NULL THEN 'gained' WHEN fits THEN 'kept' ELSE 'lost' END AS verdict",
+            "IF(stored IS NULL, 'gained', IF(fits, 'kept', 'lost')) AS verdict",
             "zeroifnull(stored) AS samples",
         )
     )

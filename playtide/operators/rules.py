@@ -41,9 +41,18 @@ def for_each_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return rows.withColumn("category", categories).withColumn("category", F.explode("category"))
 
 
+def effective_rules(rules: DataFrame) -> DataFrame:
+    """The rules with the default threshold filled in, and without null or repeated keywords."""
+    return rules.selectExpr(
+        "category",
+        f"coalesce(min_players, {DEFAULT_MIN_PLAYERS}) AS min_players",
+        "array_distinct(array_compact(keywords)) AS keywords",
+    )
+
+
 def distinct_keywords(rules: DataFrame) -> DataFrame:
     """One row per category and keyword."""
-    return _tidy(rules).select("category", F.explode("keywords").alias("keyword"))
+    return effective_rules(rules).select("category", F.explode("keywords").alias("keyword"))
 
 
 def keyword_hits(games: DataFrame, rules: DataFrame, thresholds: bool = True) -> DataFrame:
@@ -52,42 +61,31 @@ def keyword_hits(games: DataFrame, rules: DataFrame, thresholds: bool = True) ->
     With ``thresholds``, ``players`` must reach the rule's minimum as well. Rules of ordinary size
     become a literal of the plan, so the games are neither joined nor shuffled.
     """
-    rules = _tidy(rules)
+    rules = effective_rules(rules)
     literal = _as_literal(rules)
     if literal is None:
         matched = join_lookup(games, _hits_by_name(games, rules), ["name"])
         return matched.where("players >= min_players" if thresholds else "true").drop("min_players")
 
-    is_hit = F.col("title").contains
+    def is_hit(keyword: Column) -> Column:
+        return F.contains("title", keyword)
 
     def is_met(rule: Column) -> Column:
-        has_hit = F.exists(rule["keywords"], lambda keyword: is_hit(keyword))
+        has_hit = F.exists(rule["keywords"], is_hit)
         return (F.col("players") >= rule["min_players"]) & has_hit if thresholds else has_hit
 
     return (
         games.withColumn("title", F.lower("name"))
         .withColumn("rule", F.explode(F.filter(literal, is_met)))
-        .select(
-            *games.columns,
-            "rule.category",
-            F.filter("rule.keywords", lambda keyword: is_hit(keyword)).alias("hits"),
-        )
+        .select(*games.columns, "rule.category", F.filter("rule.keywords", is_hit).alias("hits"))
     )
 
 
 def assign_categories(catalog: DataFrame, rules: DataFrame) -> DataFrame:
-    """Put each catalog entry in every category whose rule it meets, naming the first ``keyword``."""
+    """Put each entry in every category whose rule it meets, naming the first ``keyword`` hit."""
     return keyword_hits(catalog, rules).withColumn("keyword", F.get("hits", 0)).drop("hits")
 
 
-def _tidy(rules: DataFrame) -> DataFrame:
-    return rules.selectExpr(
-        "category",
-        f"coalesce(min_players, {DEFAULT_MIN_PLAYERS}) AS min_players",
-        "array_distinct(array_compact(keywords)) AS keywords",
-    )
-
-
 def _as_literal(rules: DataFrame) -> Column | None:
     """The rules as one array literal, or ``None`` if they have too many keywords for that."""
     limit = INLINE_KEYWORDS.of(rules.sparkSession)

@@ -43,7 +43,7 @@ def numbered_runs(snapshots: DataFrame) -> DataFrame:
     """List the runs, the distinct times of a category, numbered from 0 within their UTC day."""
     runs = snapshots.select("category", utc_date("ts").alias("day"), "ts").distinct()
     numbered = with_rank(runs, ["category", "day"], ["ts"], "run")
-    return cut_lineage(numbered.withColumn("run", F.col("run") - 1))
+    return numbered.withColumn("run", F.col("run") - 1)
 
 
 def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
@@ -51,10 +51,9 @@ def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
 
     A span has a baseline too: the series' first sample since the previous day began.
     """
-    points = join_lookup(samples(snapshots), runs, ["category", "ts"]).selectExpr(
-        *SERIES, "day", "ts", "struct(ts, day, run, player_count, name) AS point"
-    )
-    points = cut_lineage(points)
+    numbered = join_lookup(samples(snapshots), runs, ["ts", "category"], census=snapshots)
+    point = F.struct("ts", "day", "run", "player_count", "name").alias("point")
+    points = cut_lineage(numbered.select(*SERIES, "day", "ts", point))
 
     by_day = calendar_window(*SERIES)
     day_before, day_after = by_day.rangeBetween(-1, -1), by_day.rangeBetween(1, 1)
@@ -74,9 +73,9 @@ def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     # Within a day, a sample lasts until the series' next one.
     superseded = (
         Chunker(points)
-        .with_previous(points, {"new": "point"})
+        .with_previous({"new": "point"})
         .where("new.day = day")
-        .transform(join_lookup, days.select(*SERIES, "day", "old"), [*SERIES, "day"])
+        .transform(join_lookup, days.select(*SERIES, "day", "old"), [*SERIES, "day"], census=points)
         .selectExpr(*SERIES, "day", "new", "old", "new.run AS first_run", "point.run AS end_run")
     )
     # A day's last sample lasts to the end of the day, and into the next until the series reopens.
@@ -96,7 +95,9 @@ def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def movers_at_every_run(snapshots: DataFrame, runs: DataFrame, top_n: int = TOP_MOVERS) -> DataFrame:
+def movers_at_every_run(
+    snapshots: DataFrame, runs: DataFrame, top_n: int = TOP_MOVERS
+) -> DataFrame:
     """Rank the daily movers with each of the snapshots' ``numbered_runs`` as ``as_of``."""
     category_day = ["category", "day"]
     return (

@@ -48,6 +48,16 @@ def positive_samples(snapshots: DataFrame) -> DataFrame:
     return samples(snapshots).where("player_count > 0")
 
 
+def player_counts(snapshots: DataFrame) -> DataFrame:
+    """The samples reduced to their key and their count, as ``players``."""
+    return samples(snapshots).selectExpr(*SAMPLE_KEY, "player_count AS players")
+
+
+def positive_counts(snapshots: DataFrame) -> DataFrame:
+    """The ``player_counts`` that are not false zeros."""
+    return player_counts(snapshots).where("players > 0")
+
+
 def latest_snapshot(snapshots: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The whole newest sample of each key, however old, and the ``first_ts`` of that key."""
     row = F.struct(*(name for name in snapshots.columns if name not in keys))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.text import title_terms
-from playtide.functions.times import add_hours, calendar_window, utc_week
+from playtide.functions.times import add_hours, calendar_window, utc_date, utc_week
 from playtide.operators.rules import distinct_keywords
 from playtide.operators.samples import samples
 from playtide.scale.chunks import Chunker, lowest, total
+from playtide.scale.joins import join_lookup
 from playtide.scale.ranking import top_k
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import SERIES
@@ -63,8 +64,7 @@ def frequent_terms(catalog: DataFrame, rules: DataFrame, min_share: float = 0.00
 
 def name_history(snapshots: DataFrame) -> DataFrame:
     """Number each series' official names in order, with the period in which each one held."""
-    versions = Chunker(snapshots).stretches(
-        _officially_named(snapshots),
+    versions = Chunker(snapshots, _officially_named).stretches(
         watched="name",
         continues=lambda previous, name: previous == name,
         folds={"name": lowest("name"), "valid_from": lowest("ts"), "samples": total(F.lit(1))},
@@ -82,26 +82,36 @@ def rename_lift(snapshots: DataFrame, hours: int = 72) -> DataFrame:
     A range join would read a sample once for every rename near it. Instead, three marks per
     rename are sorted in among the samples, and the means are differences of running totals.
     """
-    chunker = Chunker(snapshots)
-    named = _officially_named(snapshots).where("player_count > 0")
+
+    def named(rows: DataFrame) -> DataFrame:
+        return _officially_named(rows).where("player_count > 0")
+
     renames = cut_lineage(
-        chunker.with_previous(named, {"old_name": "name"})
+        Chunker(snapshots, named)
+        .with_previous({"old_name": "name"})
         .where("name <> old_name")
         .selectExpr(*SERIES, "struct(ts, old_name, name AS new_name) AS rename")
     )
     marks = renames.selectExpr("*", "explode(array(-1L, 0L, 1L)) AS side").withColumn(
         "ts", add_hours("rename.ts", F.col("side") * hours)
     )
-    timeline = named.drop("name").unionByName(marks, allowMissingColumns=True)
     so_far = {"players": total("player_count"), "samples": total(F.expr("int(side IS NULL)"))}
 
+    def timeline(rows: DataFrame) -> DataFrame:
+        return named(rows).drop("name").unionByName(marks, allowMissingColumns=True)
+
     def mean_between(start: int, end: int) -> Column:
         sign = f"CASE side WHEN {end} THEN 1 WHEN {start} THEN -1 END"
         return F.expr(f"try_divide(sum({sign} * players), sum({sign} * samples))")
 
+    # Samples on other days would cancel out of every difference, so they are not sorted at all.
+    days_near = F.sequence(*(utc_date(add_hours("rename.ts", by)) for by in (-hours, hours)))
+    needed_days = renames.select(*SERIES, F.explode(days_near).alias("day")).distinct()
+    nearby = join_lookup(snapshots.withColumn("day", utc_date("ts")), needed_days, [*SERIES, "day"])
     return (
         # A mark has no count, and nulls sort first, so it comes before a sample of the same time.
-        chunker.fold_earlier(timeline, so_far, then_by=["player_count"])
+        Chunker(nearby, timeline)
+        .fold_earlier(so_far, then_by=["player_count"])
         .where("side IS NOT NULL")
         .groupBy(*SERIES, "rename")
         .agg(mean_between(-1, 0).alias("before_players"), mean_between(0, 1).alias("after_players"))

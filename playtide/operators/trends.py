@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from playtide.operators.samples import daily_closes, positive_samples
+from playtide.operators.samples import daily_closes, positive_counts
 from playtide.scale.chunks import CHUNK, Chunker
 from playtide.schemas import SERIES
 from playtide.session import ship_with_tasks
@@ -73,10 +73,9 @@ def smoothed_trend(snapshots: DataFrame, alpha: float = 0.5, beta: float = 0.25)
         result = numbered.selectExpr("*", "0D AS level", "0D AS next_players")
         return in_order.mapInArrow(smooth, result.schema)
 
-    points = positive_samples(snapshots).selectExpr(*SERIES, "ts", "player_count AS players")
     return (
-        Chunker(snapshots)
-        .look_back(points, memory, smooth_chunks)
+        Chunker(snapshots, positive_counts)
+        .look_back(memory, smooth_chunks)
         .select("category", "place_id", "ts", "players", "level", "next_players")
     )
 
@@ -91,7 +90,8 @@ def _best_splits(series: pa.ListArray, penalty: float) -> tuple[np.ndarray, np.n
     values = np.zeros((count, width))
     values[np.arange(width) < lengths[:, None]] = series.flatten().to_numpy()
     values -= values[:, :1].copy()
-    sums, squares = (np.pad(terms.cumsum(axis=1), ((0, 0), (1, 0))) for terms in (values, values**2))
+    after_zero = np.pad(values, ((0, 0), (1, 0)))
+    sums, squares = after_zero.cumsum(axis=1), (after_zero**2).cumsum(axis=1)
 
     best = np.zeros((count, width + 1))
     last_start = np.zeros((count, width + 1), dtype=int)

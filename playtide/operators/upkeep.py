@@ -20,13 +20,15 @@ from playtide.schemas import SAMPLE_KEY, SERIES, SNAPSHOT_VALUES
 
 def late_rows(snapshots: DataFrame) -> DataFrame:
     """The keys and ids of rows that were written after a row of their series with a later time."""
+
+    def id_ranges(copies: DataFrame) -> DataFrame:
+        ends = F.min("snapshot_id").alias("first_id"), F.max("snapshot_id").alias("last_id")
+        return copies.groupBy(*SAMPLE_KEY).agg(*ends)
+
     rows = snapshots.select(*SAMPLE_KEY, "snapshot_id")
-    keys = rows.groupBy(*SAMPLE_KEY).agg(
-        F.min("snapshot_id").alias("first_id"), F.max("snapshot_id").alias("last_id")
-    )
     overtaken = (
-        Chunker(snapshots)
-        .fold_earlier(keys, {"overtaken_by": lowest("first_id")}, newest_first=True)
+        Chunker(rows, id_ranges)
+        .fold_earlier({"overtaken_by": lowest("first_id")}, newest_first=True)
         .where("overtaken_by < last_id")
         .select(*SAMPLE_KEY, "overtaken_by")
     )
@@ -61,7 +63,8 @@ def store_audit(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
         .join(rules.selectExpr("category", "true AS has_rule"), "category", "left")
         .fillna({"late_rows": 0, "has_rule": False})
         .select(
-            "category", "day", "has_rule", "stored_rows", "samples", "conflicts", "late_rows", *defects
+            *("category", "day", "has_rule", "stored_rows", "samples", "conflicts", "late_rows"),
+            *defects,
         )
     )
 

@@ -30,6 +30,11 @@ def weekly_counter_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.weekly_counter_gains(Tables(spark, data_dir).snapshots)
 
 
+def minutes_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a visit to each game lasts, week by week, from its players and its new visits."""
+    return lifecycle.minutes_per_visit(Tables(spark, data_dir).snapshots)
+
+
 def decay_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each game fades after its peak, as a half-life in days."""
     return lifecycle.decay_half_life(Tables(spark, data_dir).snapshots)
@@ -89,7 +94,7 @@ def engagement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_games(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per category and week, and estimate distinct games at every level from them."""
+    """Store a sketch per category and week, and estimate distinct games at all levels by them."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     update_game_sketches(Tables(spark, data_dir).snapshots, warehouse)
     return sketches.distinct_games(warehouse.game_sketches.read())

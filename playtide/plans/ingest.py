@@ -110,3 +110,8 @@ def source_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each game's catalog count strays from the official one, to judge the fallback."""
     reconciled = ingest.enrich(scan_catalog(spark, data_dir), Tables(spark, data_dir).feeds)
     return feed_quality.source_disagreement(reconciled)
+
+
+def lookup_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's slow universe lookups a nightly map would save, and get wrong."""
+    return feed_quality.lookup_reuse(Tables(spark, data_dir).lookups)

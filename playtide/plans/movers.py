@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.jobs.reports import backfill_movers, publish_reports, read_rankings, read_reports
+from playtide.jobs.reports import backfill_movers, publish_reports, read_reports
 from playtide.operators import alerts, movers
 from playtide.operators.movers import CUTOFF_MODES, DAILY, WEEKLY, Period
 from playtide.plans.defaults import REPORT_AS_OF
@@ -79,7 +79,7 @@ def movers_backfill(
     """Rebuild the daily and weekly top ten of every past day, and return the stored rankings."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     backfill_movers(Tables(spark, data_dir).snapshots, warehouse)
-    return read_rankings(warehouse)
+    return warehouse.rankings.read()
 
 
 def surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,11 @@ def surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.surge_alerts(Tables(spark, data_dir).snapshots)
 
 
+def surge_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each category's surges held or faded one, three and seven days later."""
+    return alerts.surge_follow_through(Tables(spark, data_dir).snapshots)
+
+
 def emerging_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that climbed from under 5,000 to over 10,000 players within five days."""
     return alerts.emerging_games(Tables(spark, data_dir).snapshots)

@@ -23,6 +23,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_tuning.threshold_sweep(scan_catalog(tables.polls), tables.rules)
 
 
+def dropout_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each game fell off a category's list from one poll of its feed to the next."""
+    tables = Tables(spark, data_dir)
+    return rule_tuning.dropout_reasons(scan_catalog(tables.polls), tables.rules)
+
+
 def uncategorized_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popular games that no keyword catches, ranked, as leads for new keywords or categories."""
     tables = Tables(spark, data_dir)

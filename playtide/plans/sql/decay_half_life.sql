@@ -1,5 +1,6 @@
 WITH fading AS (
-    SELECT *, first(day) OVER (PARTITION BY category, place_id ORDER BY players DESC, day) AS peak_day
+    SELECT *,
+           first(day) OVER (PARTITION BY category, place_id ORDER BY players DESC, day) AS peak_day
     FROM {{daily_closes}}
     QUALIFY day >= peak_day
 )

@@ -12,7 +12,8 @@ WITH reports AS (
 )
 SELECT *,
        sign(players - old_players)
-           * ((abs(players - old_players) * 2000 + old_players) // (2 * old_players)) / 10 AS growth,
+           * ((abs(players - old_players) * 2000 + old_players) // (2 * old_players)) / 10
+           AS growth,
        row_number() OVER (
            PARTITION BY category, day, period_hours ORDER BY growth DESC, place_id)::INT AS rank
 FROM endpoints

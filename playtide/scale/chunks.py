@@ -51,20 +51,24 @@ def _over_values(folds: Mapping[str, Fold]) -> list[Column]:
 
 
 class Chunker:
-    """Runs ordered computations on the series of one table, or on rows derived from it.
+    """Runs ordered computations along each series, with the results of one window over it.
 
-    Creating one counts the table's rows per series to find the long ones. Rows are ordered by
-    their ``ts`` column. Results equal those of a window over each whole series.
+    ``prepare`` turns ``table`` into the rows to work on, series by series; they are ordered by
+    ``ts``. It is a function so that the cuts can be planned by preparing the long series alone.
     """
 
-    def __init__(self, table: DataFrame, series: Sequence[str] = SERIES):
-        self._series = list(series)
-        self._long_series = hot_keys(table, series)
+    def __init__(self, table: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda r: r):
+        long_series = hot_keys(table, SERIES)
+
+        def only_long(rows: DataFrame) -> DataFrame:
+            return rows.join(long_series, list(SERIES), "left_semi")
+
+        self._rows = prepare(table)
+        self._long_rows = only_long(prepare(only_long(table)))
         self._chunk_rows = CHUNK_ROWS.of(table.sparkSession)
 
     def look_back(
         self,
-        rows: DataFrame,
         depth: int,
         compute: Callable[[DataFrame, WindowSpec], DataFrame],
         within: Sequence[str] = (),
@@ -74,34 +78,28 @@ class Chunker:
         ``compute`` must pass unknown columns through. ``within`` names columns that divide each
         series further.
         """
-        keys = [*self._series, *within]
+        keys = [*SERIES, *within]
         window = Window.partitionBy(*keys, CHUNK).orderBy("ts")
-        computed = compute(self._split(rows, keys, overlap=depth), window)
+        computed = compute(self._split(keys, overlap=depth), window)
         return computed.where("NOT _borrowed").drop(CHUNK, "_borrowed")
 
-    def with_previous(
-        self, rows: DataFrame, columns: Mapping[str, str], within: Sequence[str] = ()
-    ) -> DataFrame:
+    def with_previous(self, columns: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
         """Add values of the series' previous row. ``columns`` maps new names to existing ones."""
 
-        def lagged(chunks: DataFrame, window: WindowSpec) -> DataFrame:
-            return chunks.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
+        def lagged(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumns({new: F.lag(old).over(window) for new, old in columns.items()})
 
-        return self.look_back(rows, 1, lagged, within)
+        return self.look_back(1, lagged, within)
 
     def fold_earlier(
-        self,
-        rows: DataFrame,
-        folds: Mapping[str, Fold],
-        then_by: Sequence[str] = (),
-        newest_first: bool = False,
+        self, folds: Mapping[str, Fold], then_by: Sequence[str] = (), newest_first: bool = False
     ) -> DataFrame:
         """Add each named fold over all rows of the series that come before this one.
 
         ``then_by`` orders rows of equal time. With ``newest_first`` the later rows are folded.
         """
         earlier = (
-            Window.partitionBy(*self._series, CHUNK)
+            Window.partitionBy(*SERIES, CHUNK)
             .orderBy(F.desc("ts") if newest_first else "ts", *then_by)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -109,44 +107,39 @@ class Chunker:
             name: fold.merge(F.col(name), fold.aggregate(fold.value).over(earlier))
             for name, fold in folds.items()
         }
-        chunks = self._split(rows, self._series, folds=folds, newest_first=newest_first)
+        chunks = self._split(list(SERIES), folds=folds, newest_first=newest_first)
         return chunks.withColumns(folded).drop(CHUNK, "_borrowed")
 
     def stretches(
-        self,
-        rows: DataFrame,
-        watched: str,
-        continues: Callable[[Column, Column], Column],
-        folds: Mapping[str, Fold],
+        self, watched: str, continues: Callable[[Column, Column], Column], folds: Mapping[str, Fold]
     ) -> DataFrame:
         """Fold each unbroken stretch of a series into one row, numbered from 1 in ``stretch``.
 
         A row joins the stretch before it if ``continues(previous, current)`` holds for the
         ``watched`` column. Folds can refer to that column's ``previous`` value as well.
         """
-        chunk = [*self._series, CHUNK]
+        chunk = [*SERIES, CHUNK]
         in_order = Window.partitionBy(*chunk).orderBy("ts")
         starts = F.when(continues(F.col("previous"), F.col(watched)), 0).otherwise(1)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         pieces = cut_lineage(
-            self._split(rows, self._series, overlap=1)
+            self._split(list(SERIES), overlap=1)
             .withColumn("previous", F.lag(watched).over(in_order))
             .where("NOT _borrowed")
             .withColumn("_started", F.sum(starts).over(so_far))
             .groupBy(*chunk, "_started")
             .agg(*_over_values(folds))
         )
-        started_before = F.sum(F.max("_started")).over(_earlier_chunks(self._series))
+        started_before = F.sum(F.max("_started")).over(_earlier_chunks(SERIES))
         offsets = pieces.groupBy(*chunk).agg(F.zeroifnull(started_before).alias("_before"))
         return (
             pieces.join(offsets, chunk)
-            .groupBy(*self._series, F.expr("_before + _started").alias("stretch"))
+            .groupBy(*SERIES, F.expr("_before + _started").alias("stretch"))
             .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
         )
 
     def _split(
         self,
-        rows: DataFrame,
         keys: list[str],
         overlap: int = 0,
         folds: Mapping[str, Fold] | None = None,
@@ -159,11 +152,9 @@ class Chunker:
         """
         folds = folds or {}
         minute = epoch_slot("ts", MICROS_PER_MINUTE)
-        timed = rows.withColumn("_minute", -minute if newest_first else minute)
-        minutes = (
-            timed.join(self._long_series, self._series, "left_semi")
-            .groupBy(*keys, "_minute")
-            .agg(F.count("*").alias("_rows"), *_over_values(folds))
+        minute = (-minute if newest_first else minute).alias("_minute")
+        minutes = self._long_rows.groupBy(*keys, minute).agg(
+            F.count("*").alias("_rows"), *_over_values(folds)
         )
 
         # A busy minute can leave one half nearly empty, but two halves in a row always hold more
@@ -186,7 +177,8 @@ class Chunker:
             .select(*keys, "_minute", CHUNK, "_borrowed", *folds)
         )
         return (
-            timed.join(broadcast_if_small(plan), [*keys, "_minute"], "left")
+            self._rows.select("*", minute)
+            .join(broadcast_if_small(cut_lineage(plan)), [*keys, "_minute"], "left")
             .drop("_minute")
             .fillna({CHUNK: 0, "_borrowed": False})
         )

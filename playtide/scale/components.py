@@ -18,9 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``(node, root)`` for every node that is not the lowest of its component.
     """
-    edges = cut_lineage(
-        links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
-    )
+    downward = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    edges = cut_lineage(downward.distinct())
     while not _all_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.withColumnRenamed("other", "root")

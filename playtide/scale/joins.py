@@ -26,9 +26,8 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a join side, and mark it for broadcast if it is small; else it is shuffled."""
-    stored = cut_lineage(table)
-    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+    """Measure a stored or checkpointed join side, and mark it for broadcast only if it is small."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,23 +36,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The count reads only the key columns and is combined on the map side.
     """
     pieces = F.ceil(F.count("*") / CHUNK_ROWS.of(rows.sparkSession)).alias("pieces")
-    return broadcast_if_small(rows.groupBy(*keys).agg(pieces).where("pieces > 1"))
+    return broadcast_if_small(cut_lineage(rows.groupBy(*keys).agg(pieces).where("pieces > 1")))
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join in which no task gets all the rows of a hot key.
 
     A small lookup is broadcast, and ``rows`` is not shuffled at all. Otherwise the rows of each
     hot key are salted over as many pieces as they need, and only that key's lookup rows are copied.
+    Where ``rows`` is costly, ``census`` names a cheaper frame in which the same keys are hot.
     """
     keys = list(keys)
     stored = cut_lineage(lookup)
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored), keys, how)
 
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if census is None else census, keys)
     pieces = F.coalesce("pieces", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn(
         "salt", F.pmod(F.xxhash64(*rows.columns), pieces)

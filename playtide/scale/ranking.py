@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtide.scale.joins import join_lookup
@@ -28,44 +28,64 @@ def top_k(
     return rows.withColumn(name, position).where(F.col(name) <= k)
 
 
+def _earlier_ranges(groups: Sequence[str]) -> WindowSpec:
+    """A frame over one row per range, so the number of shuffle partitions bounds it."""
+    return Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _in_ranges(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Sort the rows, and note each one's ``_range`` and its consecutive ``_position`` there.
+
+    Range bounds come from a sample, so the checkpoint is what makes all readers agree on them.
+    """
+    return cut_lineage(
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _position")
+    )
+
+
+def with_rank(
+    rows: DataFrame, groups: Sequence[str], order: Order, name: str = "rank"
+) -> DataFrame:
+    """Number all rows of each group from 1. With no group columns the rank is global.
+
+    ``order`` must leave no ties within a group, and group columns must not be null.
+    """
+    if not groups:
+        return with_rank(rows.withColumn("_all", F.lit(0)), ["_all"], order, name).drop("_all")
+
+    ranged, piece = _in_ranges(rows, groups, order), [*groups, "_range"]
+    rows_before = F.zeroifnull(F.sum(F.count("*")).over(_earlier_ranges(groups)))
+    shifts = ranged.groupBy(*piece).agg((rows_before - F.min("_position")).alias("_shift"))
+    return join_lookup(ranged, shifts, piece).select(
+        *rows.columns, F.expr("_position + _shift + 1").alias(name)
+    )
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Order, weights: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named weight, its sum over the group's rows up to and including this one.
 
-    ``order`` must leave no ties within a group, and group columns and weights must not be null.
+    The conditions of ``with_rank`` apply, and weights must not be null.
     """
     if not groups:
         everything = rows.withColumn("_all", F.lit(0))
         return running_totals(everything, ["_all"], order, weights).drop("_all")
 
-    # Range bounds come from a sample, so the checkpoint is what makes both readers agree on them.
-    ranged = cut_lineage(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
-    piece = [*groups, "_range"]
-    earlier = (
-        Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in weights))
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-        .select(*piece, before.alias("_before"))
+    ranged, piece = _in_ranges(rows, groups, order), ["_range", *groups]
+    before = (
+        F.zeroifnull(F.sum(F.sum(weight)).over(_earlier_ranges(groups))).alias(f"_before_{name}")
+        for name, weight in weights.items()
     )
-    totals = {
-        name: F.col("_before")[name] + F.sum(weight).over(within)
+    within = Window.partitionBy(*piece).orderBy("_position")
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    totals = (
+        (F.col(f"_before_{name}") + F.sum(weight).over(so_far)).alias(name)
         for name, weight in weights.items()
-    }
-    return ranged.join(offsets, piece).withColumns(totals).drop("_range", "_before")
-
-
-def with_rank(
-    rows: DataFrame, groups: Sequence[str], order: Order, name: str = "rank"
-) -> DataFrame:
-    """Number all rows of each group from 1. With no group columns the rank is global."""
-    return running_totals(rows, groups, order, {name: F.lit(1)})
+    )
+    return ranged.join(ranged.groupBy(*piece).agg(*before), piece).select(*rows.columns, *totals)
 
 
 def exact_median(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from playtide.scale.joins import broadcast_if_small
 from playtide.scale.ranking import running_totals
 from playtide.scale.shared import cut_lineage
 from playtide.sources.files import Folder
+from playtide.sources.revisions import Revisions
 
 # A game's record in the export: its fields in written order, with the types they are read as.
 RECORD_FIELDS = {
@@ -52,19 +53,16 @@ def _record_columns() -> list[Column]:
 
 
 def write_game_lines(metrics: DataFrame, path: str) -> None:
-    """Replace the export of one JSON line per game, in a folder per category."""
-    (
-        metrics.select("category", *_record_columns())
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", **_KEEP_NULLS)
-        .partitionBy("category")
-        .json(path)
-    )
+    """Write one JSON line per game, in a folder per category, as the export's new revision."""
+    lines = metrics.select("category", *_record_columns())
+    Revisions(metrics.sparkSession, path, "json").add(lines, full=True, partitions=["category"])
 
 
 def read_game_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the export of one JSON line per game. ``history`` stays JSON text."""
-    return spark.read.schema(f"{_RECORD}, category STRING").json(path).fillna({"category": ""})
+    """Read the current export of one JSON line per game. ``history`` stays JSON text."""
+    export = Revisions(spark, path, "json")
+    lines = export.read(export.current(), f"category STRING, {_RECORD}")
+    return lines.drop("revision").fillna({"category": ""})
 
 
 def _category_openings(metrics: DataFrame, rules: DataFrame) -> DataFrame:
@@ -93,8 +91,9 @@ def write_dashboard(metrics: DataFrame, rules: DataFrame, updated_at: datetime,
     of it: each game is a fragment of text, tasks write sorted ranges of fragments, and the
     files are joined. ``metrics`` is read several times, so pass a stored or checkpointed frame.
     """
-    openings = broadcast_if_small(_category_openings(metrics, rules))
-    rows = metrics.join(openings, "category").unionByName(openings, allowMissingColumns=True)
+    openings = cut_lineage(_category_openings(metrics, rules))
+    games = metrics.join(broadcast_if_small(openings), "category")
+    rows = games.unionByName(openings, allowMissingColumns=True)
 
     # A category's row without a game closes its list. Text files end every row with a separator,
     # and every fragment ends in a brace, so the brace serves as that separator.
@@ -148,7 +147,7 @@ def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = _document_pieces(spark, path)
     # The outline is the document with its lists emptied, so only the rules make it grow.
-    categories = broadcast_if_small(
+    categories = cut_lineage(
         pieces.where("outline IS NOT NULL")
         .agg(F.sort_array(F.collect_list(F.struct("position", "outline"))).alias("parts"))
         .select("parts", F.from_json(F.array_join("parts.outline", ""), _OUTLINE).alias("document"))
@@ -166,7 +165,8 @@ def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
         .drop("list_starts")
     )
     heading = ("updated_at", "category", "category_pos", "label", "total_games")
-    games = pieces.join(categories.where("total_games > 0"), "list_no").selectExpr(
+    with_games = broadcast_if_small(categories.where("total_games > 0"))
+    games = pieces.join(with_games, "list_no").selectExpr(
         *heading, "position - list_start AS game_pos", "game.*"
     )
     without_games = categories.where("total_games = 0").selectExpr(*heading, "0L AS game_pos")

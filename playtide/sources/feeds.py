@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.responses import bind, parse_object, succeeded
 
+_PLAIN_ANSWER = r'\A\{"universeId":([1-9][0-9]*)\}\z'
 _DETAIL_FIELDS = "id BIGINT, name STRING, playing BIGINT, visits BIGINT, favoritedCount BIGINT"
 
 # An entry is "<place id>": [name, players, ...]. The first thing wrong with it names the fault.
@@ -134,9 +135,13 @@ def scan_rejects(polls: DataFrame) -> DataFrame:
 def lookup_answers(lookups: DataFrame) -> DataFrame:
     """Settle each lookup on its first successful attempt, even if that names no universe.
 
-    Bodies are parsed before the shuffle, so only numbers travel.
+    Bodies are read before the shuffle, so only numbers travel. Nearly all have one exact form,
+    which a pattern reads several times faster than the JSON parser that takes the rest.
     """
-    universe_id = parse_object("body", "universeId BIGINT")["universeId"]
+    universe_id = F.coalesce(
+        F.regexp_extract("body", _PLAIN_ANSWER, 1).try_cast("long"),
+        parse_object("body", "universeId BIGINT")["universeId"],
+    )
     return (
         lookups.where(succeeded())
         .select("run_ts", "place_id", "attempt", universe_id.alias("universe_id"))

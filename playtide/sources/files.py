@@ -35,20 +35,21 @@ class Folder:
         if not found:
             return []
         # One joined string crosses from the JVM, instead of one call for each of many entries.
-        java = self.spark._jvm.java
-        paths = self.spark.sparkContext._gateway.new_array(java.lang.Object, len(found))
-        java.lang.System.arraycopy(self._hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
-        listing = self._hadoop.util.StringUtils.join("\n", java.util.Arrays.asList(paths)).split("\n")
+        java, count = self.spark._jvm.java, len(found)
+        paths = self.spark.sparkContext._gateway.new_array(java.lang.Object, count)
+        java.lang.System.arraycopy(self._hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, count)
+        listing = self._hadoop.util.StringUtils.join("\n", java.util.Arrays.asList(paths))
         depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in listing)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
-    def read_parquet(self, children: Sequence[str], schema: str) -> DataFrame:
+    def read(self, children: Sequence[str], schema: str, file_format: str = "parquet") -> DataFrame:
         """Read the named subfolders and list no others. None at all gives an empty frame."""
         if not children:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        with session_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = reader.parquet(*(f"{self.path}/{child}" for child in children))
+        paths = [f"{self.path}/{child}" for child in children]
+        cores = self.spark.sparkContext.defaultParallelism
+        with session_setting(self.spark, _LISTING_TASKS, cores):
+            rows = self.spark.read.load(paths, file_format, schema, basePath=self.path)
         return rows.select(StructType.fromDDL(schema).names)
 
     def append_parquet(

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.functions.times import utc_date
-from playtide.scale.shared import cut_lineage
 from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SNAPSHOT_COLUMNS
 from playtide.sources.files import Folder
 
@@ -66,18 +65,19 @@ class SnapshotStore:
         bookkeeping = (
             name if name in rows.columns else value.alias(name) for name, value in defaults.items()
         )
-        incoming = cut_lineage(
-            rows.select(*SNAPSHOT_COLUMNS, *bookkeeping, utc_date("ts").alias("snapshot_date"))
-        )
-        touched = {tuple(row) for row in incoming.select(*_PARTITIONS).distinct().collect()}
-        if not touched:
-            return
-        stored = self._read_partitions(
-            folder for partition, folder in self._partitions().items() if partition in touched
-        )
-        missing = incoming.join(stored, list(SAMPLE_KEY), "left_anti")
+        day = utc_date("ts").alias("snapshot_date")
+        missing = self._not_stored(rows.select(*SNAPSHOT_COLUMNS, *bookkeeping, day))
         self._folder.append_parquet(missing, _PARTITIONS, order=("place_id", "ts"))
 
+    def _not_stored(self, rows: DataFrame) -> DataFrame:
+        partitions = self._partitions()
+        if not partitions:
+            return rows
+        # The rules and the calendar bound this list, whatever the number of rows.
+        touched = map(tuple, rows.select(*_PARTITIONS).distinct().collect())
+        stored = self._read_partitions(partitions[key] for key in touched if key in partitions)
+        return rows.join(stored, list(SAMPLE_KEY), "left_anti")
+
     def _partitions(self) -> dict[tuple[str, date], str]:
         """Map each stored category and date to its subfolder."""
         partitions = {}
@@ -88,4 +88,4 @@ class SnapshotStore:
         return partitions
 
     def _read_partitions(self, folders: Iterable[str]) -> DataFrame:
-        return self._folder.read_parquet(list(folders), _SCHEMA).fillna({"category": ""})
+        return self._folder.read(list(folders), _SCHEMA).fillna({"category": ""})

@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtide.sources.files import Folder
-
-_FULL = "full"
-_CHANGES = "changes"
+from playtide.sources.revisions import Revisions
 
 
 class UpsertTable:
-    """A keyed table for one writer, kept as numbered revisions in subfolders.
+    """A keyed table in which a write is atomic and costs only the rows that it changes.
 
-    A write costs only the rows it changes and never touches older files. It counts once Spark
-    has marked it complete, so a job that stops midway leaves the table as it was. After
-    ``max_revisions`` writes the table is folded into one full revision to keep reads short.
-    Readers ignore the folders before the newest full revision, and the owner may expire them.
+    After ``max_revisions`` writes, the table is folded into one revision to keep reads short.
     """
 
     def __init__(
@@ -29,23 +23,25 @@ class UpsertTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        partitions: Sequence[str] = (),
         max_revisions: int = 24,
     ):
-        self._folder = Folder(spark, path)
+        self._revisions = Revisions(spark, path)
+        self._schema = schema
         self._columns = StructType.fromDDL(schema)
-        self._stored_schema = f"{schema}, revision BIGINT, withdrawn BOOLEAN"
-        self._key = list(key)
+        self._key = key
+        self._partitions = partitions
         self._max_revisions = max_revisions
 
     def exists(self) -> bool:
         """Tell whether any write has completed."""
-        return bool(self._current_revisions())
+        return bool(self._revisions.current())
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes do not affect the frame. It starts empty."""
-        revisions = self._current_revisions()
-        rows = self._folder.read_parquet(revisions, self._stored_schema)
-        if len(revisions) > 1:
+        current = self._revisions.current()
+        rows = self._revisions.read(current, f"{self._schema}, withdrawn BOOLEAN")
+        if len(current) > 1:
             age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("revision")))
             rows = rows.withColumn("age", age).where("age = 1")
         return rows.where("NOT withdrawn").select(*self._columns.names)
@@ -56,33 +52,22 @@ class UpsertTable:
         Keys of ``replacing`` that get no new row are withdrawn from the table.
         """
         changes = self._live(rows)
-        if replacing is not None:
+        if replacing is not None and self.exists():
             gone = replacing.select(*self._key, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes, _CHANGES)
-        if len(self._current_revisions()) > self._max_revisions:
+        self._add(changes, full=False)
+        if len(self._revisions.current()) > self._max_revisions:
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(self._live(rows), _FULL)
+        self._add(self._live(rows), full=True)
 
     def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns.names).to(self._columns).withColumn(
-            "withdrawn", F.lit(False)
-        )
-
-    def _current_revisions(self) -> list[str]:
-        """The completed revisions from the newest full one on."""
-        done = [marker.partition("/")[0] for marker in self._folder.find("[0-9]*/_SUCCESS")]
-        full = [position for position, name in enumerate(done) if name.endswith(_FULL)]
-        return done[max(full, default=0) :]
+        typed = rows.select(*self._columns.names).to(self._columns)
+        return typed.withColumn("withdrawn", F.lit(False))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        begun = (int(name.partition("-")[0]) for name in self._folder.find("[0-9]*"))
-        revision = max(begun, default=0) + 1
-        (
-            rows.withColumn("revision", F.lit(revision).cast("long"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._folder.path}/{revision:010d}-{kind}")
-        )
+    def _add(self, rows: DataFrame, full: bool) -> None:
+        if self._partitions:
+            rows = rows.hint("rebalance", *self._partitions)
+        self._revisions.add(rows, full, self._partitions)

@@ -36,6 +36,10 @@ _OUTBOX = """
     category STRING, as_of TIMESTAMP, period_hours INT, chat_id STRING, text STRING,
     parse_mode STRING, disable_web_page_preview BOOLEAN
 """
+_RANKINGS = """
+    category STRING, day DATE, period_hours INT, place_id BIGINT, name STRING, players BIGINT,
+    old_players BIGINT, growth DOUBLE, rank INT
+"""
 _LATEST = """
     category STRING, place_id BIGINT, snapshot_id BIGINT, ts TIMESTAMP, universe_id BIGINT,
     name STRING, player_count BIGINT, visits BIGINT, favorites BIGINT, first_ts TIMESTAMP
@@ -72,9 +76,11 @@ class Warehouse:
         """The path of a file or folder in the warehouse."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: str, *key: str) -> UpsertTable:
+    def table(
+        self, name: str, schema: str, *key: str, partitions: tuple[str, ...] = ()
+    ) -> UpsertTable:
         """A keyed table in the warehouse."""
-        return UpsertTable(self.spark, self.path(name), schema, key)
+        return UpsertTable(self.spark, self.path(name), schema, key, partitions)
 
     @property
     def store(self) -> SnapshotStore:
@@ -147,9 +153,9 @@ class Warehouse:
         return self.table("model_index", MODELS, "model")
 
     @property
-    def rankings_path(self) -> str:
-        """The top movers of past days, in a folder per day."""
-        return self.path("rankings")
+    def rankings(self) -> UpsertTable:
+        """The top movers of past days. An upsert replaces a category's whole day."""
+        return self.table("rankings", _RANKINGS, "day", "category", partitions=("day",))
 
     @property
     def dashboard_path(self) -> str:

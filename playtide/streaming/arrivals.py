@@ -47,7 +47,7 @@ class Arrivals:
         """The rows of some categories and days. Other days' files are not listed."""
         wanted = {f"day={day}" for _, day in days}
         folders = [name for name in self._folder.find("day=*") if name in wanted]
-        rows = self._folder.read_parquet(folders, f"{GAME_SNAPSHOTS}, day DATE")
+        rows = self._folder.read(folders, f"{GAME_SNAPSHOTS}, day DATE")
         return on_days(rows.drop("day"), days)
 
     def add(self, batch: DataFrame, days: CategoryDays) -> None:

@@ -50,7 +50,7 @@ def _stream_by_day(
     name: str,
     update: Callable[[DataFrame, CategoryDays], None],
 ) -> StreamingQuery:
-    """Keep each batch, then ``update`` with its days and all rows from a day before to a day after."""
+    """Keep each batch, then call ``update`` with all rows within a day of it, and its days."""
     arrivals = Arrivals(warehouse, name)
 
     def handle(batch: DataFrame, _: int) -> None:

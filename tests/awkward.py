@@ -74,7 +74,7 @@ def _legacy(rng, snapshots):
     for row_id, stored in enumerate(rng.choices(snapshots[:25], k=80)):
         zone = timezone(timedelta(minutes=rng.choice([0, 330, -360])))
         text = (stored["ts"] - timedelta(days=rng.choice([0, 60]))).astimezone(zone).isoformat()
-        ts = rng.choice([text, text, text.replace("+00:00", "Z"), text + " ", rng.choice(unreadable)])
+        ts = rng.choice([text, text.replace("+00:00", "Z")] * 4 + [text + " ", *unreadable])
         rows += [{**stored, "row_id": row_id, "ts": ts}] * rng.choice([1, 1, 2])
     return rows
 

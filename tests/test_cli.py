@@ -18,7 +18,8 @@ def run(spark, make_tables, warehouse):
         snapshots=daily_series(1, [800, 1000]),
         polls=[poll(at("2026-05-17 09:00"), {1: ["Idle Farm", 1300]})],
     )
-    return lambda *args: main([*args, "--data", tables.data_dir, "--warehouse", warehouse.root], spark)
+    folders = ["--data", tables.data_dir, "--warehouse", warehouse.root]
+    return lambda *args: main([*args, *folders], spark)
 
 
 def test_the_three_jobs_one_after_another(run, warehouse, capsys):
@@ -42,8 +43,8 @@ def test_mistakes_end_with_a_message_and_a_failing_status(run, capsys):
 
 
 def test_a_query_takes_options_and_writes_its_result(spark, run, tmp_path):
-    output = str(tmp_path / "result")
-    assert run("query", "top_movers_daily", "--set", "as_of=2026-05-16T10:00", "--output", output) == 0
+    output, as_of = str(tmp_path / "result"), "as_of=2026-05-16T10:00"
+    assert run("query", "top_movers_daily", "--set", as_of, "--output", output) == 0
     assert tuples(spark.read.parquet(output), "growth") == [(25.0,)]
 
 

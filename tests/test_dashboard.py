@@ -66,7 +66,7 @@ def test_details_come_from_the_newest_sample_even_when_null(make_tables):
     ]
 
 
-@pytest.mark.parametrize("max_points", [1, 3, 13, 60])
+@pytest.mark.parametrize("max_points", [8, 13, 60])
 def test_the_backfill_ends_on_the_current_figures(awkward, max_points):
     columns = ("category", "place_id", "players", *TREND_COLUMNS)
     backfill = metrics_at_every_sample(awkward.snapshots, max_points)
@@ -77,6 +77,11 @@ def test_the_backfill_ends_on_the_current_figures(awkward, max_points):
     )
 
 
+def test_the_backfill_refuses_a_history_shorter_than_a_week(awkward):
+    with pytest.raises(ValueError):
+        metrics_at_every_sample(awkward.snapshots, max_points=7)
+
+
 def test_many_tasks_write_one_compact_document(awkward, as_if_huge, warehouse):
     export_dashboard(awkward.snapshots.limit(5), awkward.rules, warehouse, at("2026-01-01"))
     summary = export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
@@ -95,7 +100,7 @@ def test_many_tasks_write_one_compact_document(awkward, as_if_huge, warehouse):
     assert json.dumps(json.loads(written)) == json.dumps(document)
     assert not re.search(rb"\s", re.sub(rb'"(?:[^"\\]|\\.)*"', b"", written))
     assert summary.bytes_written == len(written)
-    assert summary.games_per_category == {key: part["total_games"] for key, part in expected.items()}
+    assert summary.games_per_category == {key: len(games.get(key, [])) for key in expected}
     assert summary.total_games == sum(summary.games_per_category.values())
     assert [path.name for path in Path(warehouse.root).glob("[!.]*")] == ["dashboard.json"]
 
@@ -121,7 +126,7 @@ def test_game_lines_keep_nulls_and_replace_the_previous_export(spark, make_table
     current = make_tables(snapshots=daily_series(2, [3, 4])).snapshots
     export_game_lines(current, warehouse)
 
-    (path,) = Path(warehouse.game_lines_path).glob("*/*.json")
+    (path,) = max(Path(warehouse.game_lines_path).iterdir()).glob("*/*.json")
     assert path.parent.name == "category=idle"
     assert [json.loads(path.read_text())] == as_exported(game_metrics(current))["idle"]
     lines = read_game_lines(spark, warehouse.game_lines_path)

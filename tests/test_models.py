@@ -38,8 +38,10 @@ def curves(series):
         for row in (row for row in samples if row["player_count"] > 0):
             days = peaks.setdefault(place, {})
             days[row["ts"].date()] = max(days.get(row["ts"].date(), 0), row["player_count"])
-    launches = {place: [days.get(min(days) + n * DAY) for n in range(14)] for place, days in peaks.items()}
-    return {place: np.log(np.divide(run, run[0])) for place, run in launches.items() if all(run)}
+    starts = {
+        place: [days.get(min(days) + n * DAY) for n in range(14)] for place, days in peaks.items()
+    }
+    return {place: np.log(np.divide(run, run[0])) for place, run in starts.items() if all(run)}
 
 
 def saved_quality(warehouse):
@@ -71,7 +73,7 @@ def test_forecasts_beat_repeating_the_last_close(spark, sample, series, warehous
         if day >= date(2026, 4, 6)
     )
     rows = pd.DataFrame(records(result))
-    error, naive = (np.log(rows[name] / rows.actual).abs().mean() for name in ("predicted", "players"))
+    error, naive = np.log(rows[["predicted", "players"]].div(rows.actual, axis=0)).abs().mean()
     assert rows.predicted.between(0, np.inf, inclusive="neither").all()
     assert error < 0.9 * naive
     assert saved_quality(warehouse) == pytest.approx(
@@ -93,7 +95,8 @@ def test_breakouts_outscore_other_closes(spark, sample, series, warehouse):
         if date(2026, 4, 6) <= day <= date(2026, 4, 23)
     )
     rows = pd.DataFrame(records(result))
-    margins = np.subtract.outer(rows.score[rows.broke_out].values, rows.score[~rows.broke_out].values)
+    scores = rows.score.to_numpy()
+    margins = np.subtract.outer(scores[rows.broke_out], scores[~rows.broke_out])
     auc = (np.sign(margins).mean() + 1) / 2
     assert rows.score.between(0, 1).all() and auc > 0.7
     assert saved_quality(warehouse)["auc"] == pytest.approx(auc)
@@ -129,11 +132,13 @@ def test_one_known_category_is_always_suggested(spark, make_tables):
     tables = make_tables(
         snapshots=[snapshot(1, "2026-01-05", 5, name=""), snapshot(2, "2026-04-01", 5, "pets")]
     )
-    assert tuples(models.suggest_categories(spark, tables.data_dir)) == [(2, "Game 2", "idle", False)]
+    suggestions = models.suggest_categories(spark, tables.data_dir)
+    assert tuples(suggestions) == [(2, "Game 2", "idle", False)]
 
 
 def test_launch_clusters_are_tight(spark, sample, curves, warehouse):
-    rows = pd.DataFrame(records(models.launch_curve_clusters(spark, sample.data_dir, warehouse.root)))
+    clustered = models.launch_curve_clusters(spark, sample.data_dir, warehouse.root)
+    rows = pd.DataFrame(records(clustered))
     assert sorted(rows.place_id) == sorted(curves)
     points = np.array([curves[place] for place in rows.place_id])
     means = np.array([points[rows.cluster == cluster].mean(axis=0) for cluster in range(5)])

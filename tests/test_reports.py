@@ -8,7 +8,7 @@ import pytest
 
 from playtide.jobs import cycle
 from playtide.jobs.ingest import load_history
-from playtide.jobs.reports import backfill_movers, publish_reports, read_rankings
+from playtide.jobs.reports import backfill_movers, publish_reports
 from playtide.operators.movers import WEEKLY, Period, top_movers
 from playtide.operators.reports import render_reports
 from playtide.operators.rules import UnknownCategoryError
@@ -82,7 +82,7 @@ def test_a_backfill_replaces_the_days_it_covers_even_with_nothing(make_tables, w
     backfill_movers(make_tables(snapshots=daily_series(1, [600, 900, 990])).snapshots, warehouse)
     corrected = make_tables(snapshots=daily_series(1, [100, 100, 990])).snapshots
     backfill_movers(corrected, warehouse, first_day=date(2026, 5, 16))
-    assert tuples(read_rankings(warehouse), "day", "period_hours", "growth") == [
+    assert tuples(warehouse.rankings.read(), "day", "period_hours", "growth") == [
         (date(2026, 5, 15), 168, 50.0),
         (date(2026, 5, 15), 24, 50.0),
     ]

@@ -46,7 +46,7 @@ def test_looking_back_over_chunks_equals_one_window(as_if_huge, bursty, depth):
     def trail(rows, window):
         return rows.withColumn("trail", F.collect_list("n").over(window.rowsBetween(-depth, 0)))
 
-    chunked = Chunker(bursty).look_back(bursty, depth, trail)
+    chunked = Chunker(bursty).look_back(depth, trail)
     assert_same_rows(chunked, trail(bursty, whole_series()))
 
 
@@ -54,7 +54,7 @@ def test_chunks_of_a_long_series_stay_small(as_if_huge, bursty):
     def measure(rows, _):
         return rows.withColumn("size", F.count("*").over(Window.partitionBy(*SERIES, CHUNK)))
 
-    sizes = Chunker(bursty).look_back(bursty, 1, measure)
+    sizes = Chunker(bursty).look_back(1, measure)
     assert sizes.count() == bursty.count() > 1000
     assert sizes.agg(F.max("size")).first()[0] <= 16 + 3 * 40
 
@@ -71,14 +71,14 @@ def test_folds_carry_over_chunks(as_if_huge, bursty, newest_first):
             "first": F.min("ts").over(others),
         }
     )
-    folded = Chunker(bursty).fold_earlier(bursty, folds, newest_first=newest_first)
+    folded = Chunker(bursty).fold_earlier(folds, newest_first=newest_first)
     assert_same_rows(folded, expected)
 
 
 def test_a_stretch_can_span_many_chunks(as_if_huge, bursty):
     halves = bursty.withColumn("late", F.col("ts") >= at("2026-01-05 07:00"))
     stretches = Chunker(halves).stretches(
-        halves, "late", lambda previous, late: previous == late, {"count": total(F.lit(1))}
+        "late", lambda previous, late: previous == late, {"count": total(F.lit(1))}
     )
     expected = halves.groupBy(*SERIES, F.expr("IF(late, 2L, 1L)").alias("stretch")).count()
     assert_same_rows(stretches, expected)
@@ -104,7 +104,8 @@ def test_exact_median_of_odd_even_and_tied_groups(spark, as_if_huge):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_if_huge, bursty, how):
-    lookup = literal_frame(spark, [(1, "a"), (1, "b"), (2, None), (9, "c")], "place_id INT, t STRING")
+    tags = [(1, "a"), (1, "b"), (2, None), (9, "c")]
+    lookup = literal_frame(spark, tags, "place_id INT, tag STRING")
     joined = join_lookup(bursty, lookup, ["place_id"], how)
     assert_same_rows(joined, bursty.join(lookup, "place_id", how))
     assert largest_task(joined) < 0.4 * joined.count()

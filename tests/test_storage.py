@@ -21,7 +21,7 @@ PAIRS = "k INT, v STRING"
 
 
 def data_files(warehouse):
-    return {path: path.read_bytes() for path in Path(warehouse.root).glob("snapshots/*/*/*.parquet")}
+    return {path: path.read_bytes() for path in Path(warehouse.root).rglob("*.parquet")}
 
 
 def test_a_missing_store_reads_as_empty_with_the_same_columns(make_tables, warehouse):
@@ -42,7 +42,7 @@ def test_any_text_can_name_a_category(make_tables, warehouse):
 
 
 def test_a_read_opens_only_the_partitions_asked_for(make_tables, warehouse):
-    rows = daily_series(1, [1, 2, 3], "2026-03-03") + daily_series(1, [4], "2026-03-02", category="b")
+    rows = daily_series(1, [1, 2, 3], "2026-03-03") + [snapshot(1, "2026-03-02", 4, "pets")]
     load_history(make_tables(snapshots=rows).snapshots, warehouse)
     chosen = warehouse.store.read(["idle", "unheard of"], date(2026, 3, 2), date(2026, 3, 2))
     assert tuples(chosen, "player_count") == [(2,)]

@@ -59,7 +59,8 @@ def test_phases_reach_the_lowest_possible_cost(tables):
 
         @cache
         def lowest_cost(end):
-            return min((lowest_cost(start) + phase_cost(start, end) for start in range(end)), default=0)
+            splits = (lowest_cost(start) + phase_cost(start, end) for start in range(end))
+            return min(splits, default=0)
 
         starts = [days.index(date.fromisoformat(day)) for day in row["phase_starts"].split(",")]
         reported_cost = sum(phase_cost(*phase) for phase in pairwise([*starts, len(days)]))
@@ -97,7 +98,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(tables):
     for row in records(approx_player_quantiles(tables.spark, tables.data_dir)):
         counts = sorted(groups.pop((row["category"], row["week_start"])))
         size = len(counts)
-        assert (row["samples"], row["min_players"], row["max_players"]) == (size, counts[0], counts[-1])
+        assert row["samples"] == size
+        assert (row["min_players"], row["max_players"]) == (counts[0], counts[-1])
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             first, last = math.floor((share - 0.005) * size), math.ceil((share + 0.005) * size)
             assert row[name] in counts[max(first - 1, 0) : last]
