@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.growth import raw_pct_change
-from playtide.functions.times import utc_date, utc_week
+from playtide.functions.times import hours_between, utc_date, utc_week
 from playtide.operators.samples import (
     daily_closes,
     daily_peaks,
