@@ -48,7 +48,7 @@ def with_distance_to_mean(clustered: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def cluster_launches(curves: DataFrame, shapes: int = LAUNCH_SHAPES, starts: int = 3) -> DataFrame:
+def cluster_launches(curves: DataFrame, shapes: int = LAUNCH_SHAPES, starts: int = 2) -> DataFrame:
     """Give each curve a ``cluster`` by k-means, taking the tightest result of several starts.
 
     ``curves`` is read many times, so pass a stored or checkpointed frame.

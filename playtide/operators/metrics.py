@@ -125,8 +125,7 @@ def game_metrics(
     """
     latest = latest_snapshot(snapshots.drop("player_count", "up_votes", "down_votes"))
     return (
-        collect_history(recent_history(snapshots, max_points))
-        .join(latest, list(SERIES))
+        latest.join(collect_history(recent_history(snapshots, max_points)), list(SERIES), "left")
         .transform(metrics_from_history, url_prefix)
         .select(*METRIC_COLUMNS, "history")
     )

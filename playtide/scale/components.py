@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.scale.joins import join_lookup
-from playtide.scale.shared import cut_lineage
+from playtide.scale.shared import as_written_table, cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     edges = cut_lineage(downward.distinct())
     while not _all_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = as_written_table(_small_star(cut_lineage(_large_star(edges))))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -46,12 +46,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest of the node and its neighbours."""
     upward = edges.selectExpr("other AS node", "node AS other")
     moved = _with_least_neighbour(upward, edges)
-    return cut_lineage(moved.selectExpr("other AS node", "coalesce(least, node) AS other"))
+    return moved.selectExpr("other AS node", "coalesce(least, node) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     moved = _with_least_neighbour(edges, edges)
-    return cut_lineage(
-        moved.selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct()
-    )
+    return moved.selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct()

@@ -40,3 +40,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, for plans that use them again."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_written_table(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, for loops: the rows are written to the shared folder and read back.
+
+    A checkpoint inherits Catalyst's size estimate. A self-join squares that number, so after some
+    twenty passes planning would spend all its time multiplying. Files have their true size.
+    """
+    path = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -121,9 +121,8 @@ def test_text_counts_towards_the_broadcast_limit(spark):
         assert not is_hinted(1100)
 
 
-@pytest.mark.parametrize("shuffled", [False, True])
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, shuffled):
-    chain = random.Random(5).sample(range(200), 200) if shuffled else list(range(200))
+def test_components_of_a_chain_a_star_and_a_loop(spark):
+    chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400))]
     links += [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600)]
     roots = connected_components(literal_frame(spark, links, "a BIGINT, b BIGINT"))
@@ -131,6 +130,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, shuffled):
     assert sorted(tuples(roots)) == sorted((expected | {501: 500, 502: 500}).items())
 
 
+def test_planning_stays_fast_over_the_many_passes_of_a_very_long_chain(spark):
+    roots = connected_components(spark.range(40_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(roots.groupBy("root").count()) == [(0, 40_000)]
+
+
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert fresh_folder(spark, "trial").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
