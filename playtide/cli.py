@@ -127,7 +127,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.add_argument("--data", required=True, help="folder of the input tables")
         options.add_argument("--warehouse", required=run is not _query, help="folder to write to")
-        options.set_defaults(run=run)
+        if run is not _query:
+            options.add_argument("--rules", help="JSON file of rules; default: the input table")
+        options.set_defaults(run=run, rules=None)
         return options
 
     command("load-history", _load_history)
@@ -172,7 +174,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("playtide").setLevel(logging.INFO)
     spark = spark or build_session()
     try:
-        args.run(args, Tables(spark, args.data), Warehouse.at(spark, args.warehouse))
+        args.run(args, Tables(spark, args.data, args.rules), Warehouse.at(spark, args.warehouse))
     except (UnknownCategoryError, NothingLandedError, argparse.ArgumentTypeError) as error:
         print(f"playtide: {error}", file=sys.stderr)
         return 1

@@ -11,7 +11,7 @@ from playtide.operators.samples import daily_closes, samples
 from playtide.scale.joins import join_lookup
 from playtide.scale.ranking import exact_median, running_totals, with_rank
 from playtide.scale.shared import cut_lineage
-from playtide.schemas import SERIES
+from playtide.schemas import SAMPLE_KEY, SERIES
 
 _MEASURED = ["category", "measure"]
 
@@ -140,9 +140,9 @@ def _correlation(covariance: str, x_variance: str, y_variance: str) -> Column:
 
 def engagement_correlation(snapshots: DataFrame) -> DataFrame:
     """Correlate each running total with the player count, by value and by rank, per category."""
-    measured = cut_lineage(
-        samples(snapshots).selectExpr("category", "player_count AS x", *COUNTERS)
-    ).unpivot(["category", "x"], list(COUNTERS), "measure", "y")
+    # The key stays with each row so that a join can spread rows of equal values over tasks.
+    points = cut_lineage(samples(snapshots).selectExpr(*SAMPLE_KEY, "player_count AS x", *COUNTERS))
+    measured = points.unpivot([*SAMPLE_KEY, "x"], list(COUNTERS), "measure", "y")
     moments = (
         measured.withColumn("x", F.expr("IF(y IS NULL, NULL, x)"))
         .groupBy(*_MEASURED)

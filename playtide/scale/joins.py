@@ -12,6 +12,8 @@ from playtide.scale.limits import BROADCAST_BYTES, CHUNK_ROWS
 from playtide.scale.shared import cut_lineage
 
 _ROW_OVERHEAD_BYTES = 16
+_MAX_HOT_KEYS = 100_000
+_MAX_PIECES = 100_000
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -33,10 +35,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the keys with too many rows for one task, each with the number of ``pieces`` it needs.
 
-    The count reads only the key columns and is combined on the map side.
+    The count reads only the key columns and is combined on the map side. The list is bounded: a
+    key that is not among the hottest 100,000 holds too small a share to need splitting.
     """
-    pieces = F.ceil(F.count("*") / CHUNK_ROWS.of(rows.sparkSession)).alias("pieces")
-    return broadcast_if_small(cut_lineage(rows.groupBy(*keys).agg(pieces).where("pieces > 1")))
+    needed = F.ceil(F.count("*") / CHUNK_ROWS.of(rows.sparkSession))
+    hottest = (
+        rows.groupBy(*keys)
+        .agg(needed.alias("pieces"))
+        .where("pieces > 1")
+        .orderBy(F.desc("pieces"))
+        .limit(_MAX_HOT_KEYS)
+        .withColumn("pieces", F.least("pieces", F.lit(_MAX_PIECES)))
+    )
+    return broadcast_if_small(cut_lineage(hottest))
 
 
 def join_lookup(
@@ -50,6 +61,7 @@ def join_lookup(
 
     A small lookup is broadcast, and ``rows`` is not shuffled at all. Otherwise the rows of each
     hot key are salted over as many pieces as they need, and only that key's lookup rows are copied.
+    The salt is a hash of the row, so that retries agree; rows that are wholly equal stay together.
     Where ``rows`` is costly, ``census`` names a cheaper frame in which the same keys are hot.
     """
     keys = list(keys)
@@ -59,9 +71,8 @@ def join_lookup(
 
     hot = hot_keys(rows if census is None else census, keys)
     pieces = F.coalesce("pieces", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn(
-        "salt", F.pmod(F.xxhash64(*rows.columns), pieces)
-    )
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*hashable), pieces))
     copied = stored.join(hot, keys, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )

@@ -12,10 +12,14 @@ from playtide.sources.feeds import Feeds
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the input tables with their declared schemas."""
+    """Reads the input tables with their declared schemas.
+
+    Rules are edited by hand, so they may come from a JSON ``rules_file`` instead of their table.
+    """
 
     spark: SparkSession
     data_dir: str
+    rules_file: str | None = None
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
@@ -23,7 +27,10 @@ class Tables:
     @property
     def rules(self) -> DataFrame:
         """One rule per category: its label, player threshold, keywords and display order."""
-        return self._read("category_rules", schemas.CATEGORY_RULES)
+        if self.rules_file is None:
+            return self._read("category_rules", schemas.CATEGORY_RULES)
+        reader = self.spark.read.options(multiLine=True, allowComments=True, mode="FAILFAST")
+        return reader.json(self.rules_file, schemas.CATEGORY_RULES)
 
     @property
     def known_games(self) -> DataFrame:

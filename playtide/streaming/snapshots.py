@@ -118,8 +118,8 @@ def stream_presence_sessions(landing: Landing, warehouse: Warehouse) -> Streamin
         days = touched_days(batch)
         if not days:
             return
-        times = batch.select(*SAMPLE_KEY).distinct()
-        pieces = presence_pieces(times.join(arrivals.read(days), list(SAMPLE_KEY), "left_anti"))
+        times, seen = (rows.select(*SAMPLE_KEY).distinct() for rows in (batch, arrivals.read(days)))
+        pieces = presence_pieces(times.join(seen, list(SAMPLE_KEY), "left_anti"))
         stored = table.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
         merged_by = F.max("batch_id").over(Window.partitionBy(*SERIES))
         pending = (

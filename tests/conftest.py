@@ -11,6 +11,9 @@ from playtide.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
+# The tests' plans are many and short-lived, which suits the JVM's quick compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

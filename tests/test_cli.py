@@ -35,6 +35,15 @@ def test_the_three_jobs_one_after_another(run, warehouse, capsys):
     assert "🚀 *Idle Farm*\n   ` 1,300` jugadores (+62.5%)" in capsys.readouterr().out
 
 
+def test_the_starter_rules_can_put_a_game_in_both_categories(spark, make_tables, warehouse):
+    games = {1: ["Escape the Fog", 3000], 2: ["Escape the Fog", 1000], 3: ["Escape the Fog", 669]}
+    data_dir = make_tables(polls=[poll(at("2026-05-17"), games)]).data_dir
+    rules = str(Path(__file__).parents[1] / "examples" / "category_rules.json")
+    main(["ingest", "--data", data_dir, "--warehouse", warehouse.root, "--rules", rules], spark)
+    stored = tuples(warehouse.store.read(), "category", "place_id")
+    assert stored == [("brainrot", 1), ("horror", 1), ("horror", 2)]
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(run, capsys):
     assert run("ingest", "--category", "nope") == 1
     assert run("query", "leaderboard", "--set", "colour=red") == 1
