@@ -22,7 +22,9 @@ from playtide.operators.ingest import MAX_CANDIDATES
 from playtide.operators.movers import CUTOFF_MODES, DAILY, WEEKLY, Period
 from playtide.operators.reports import DEFAULT_CHAT_ID
 from playtide.operators.rules import UnknownCategoryError
+from playtide.operators.upkeep import union_categories
 from playtide.plans.catalog import named_queries
+from playtide.schemas import LEGACY_SNAPSHOTS
 from playtide.session import build_session
 from playtide.sources.tables import Tables
 from playtide.sources.warehouse import Warehouse
@@ -55,9 +57,12 @@ def _load_history(_: argparse.Namespace, tables: Tables, warehouse: Warehouse) -
     load_history(tables.snapshots, warehouse)
 
 
-def _import_legacy(_: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
+def _import_legacy(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
     """Merge the dumps of older per-category stores into the store."""
-    import_legacy(tables.legacy_snapshots, warehouse).groupBy("outcome").count().show()
+    reader = tables.spark.read.schema(LEGACY_SNAPSHOTS)
+    dumps = {category: reader.parquet(path) for category, path in args.dump}
+    legacy = union_categories(dumps) if dumps else tables.legacy_snapshots
+    import_legacy(legacy, warehouse).groupBy("outcome").count().show()
 
 
 def _export(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
@@ -133,7 +138,14 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("load-history", _load_history)
-    command("import-legacy", _import_legacy)
+    command("import-legacy", _import_legacy).add_argument(
+        "--dump",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("CATEGORY", "PATH"),
+        help="one category's store as Parquet; default: the input table",
+    )
     ingest, export = command("ingest", _ingest), command("export", _export)
     report, cycle = command("report", _report), command("cycle", _cycle)
     now = {"type": _moment, "default": datetime.now(UTC), "help": "ISO 8601 time; default: now"}

@@ -13,7 +13,7 @@ from playtide.jobs.ingest import FROM_POLLS, run_ingest
 from playtide.jobs.reports import publish_reports, read_reports
 from playtide.operators.movers import DAILY
 from playtide.operators.reports import DEFAULT_CHAT_ID
-from playtide.sources.exports import read_dashboard
+from playtide.sources.document import read_dashboard
 from playtide.sources.feeds import Feeds
 from playtide.sources.warehouse import Warehouse
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from playtide.functions.text import GAME_URL_PREFIX
 from playtide.operators.metrics import category_totals, game_metrics, merge_metrics
 from playtide.scale.shared import cut_lineage
-from playtide.sources.exports import write_dashboard, write_game_lines
+from playtide.sources.document import write_dashboard
+from playtide.sources.game_lines import write_game_lines
 from playtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

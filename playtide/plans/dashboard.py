@@ -15,7 +15,7 @@ from playtide.operators import metrics
 from playtide.operators.samples import latest_snapshot
 from playtide.plans.defaults import DASHBOARD_UPDATED_AT, LAST_METRICS_REFRESH
 from playtide.schemas import SAMPLE_KEY
-from playtide.sources.exports import read_dashboard
+from playtide.sources.document import read_dashboard
 from playtide.sources.tables import Tables
 from playtide.sources.warehouse import Warehouse
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 
-from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,9 +28,12 @@ class Folder:
         self._to_path = self._hadoop.fs.Path
         self._fs = self._to_path(self.path).getFileSystem(self._conf)
 
+    def _child(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
+
     def find(self, pattern: str) -> list[str]:
         """List what matches a glob pattern, as sorted paths relative to the folder."""
-        found = self._fs.globStatus(self._to_path(f"{self.path}/{pattern}"))
+        found = self._fs.globStatus(self._child(pattern))
         if not found:
             return []
         # One joined string crosses from the JVM, instead of one call for each of many entries.
@@ -68,52 +70,36 @@ class Folder:
                 .parquet(self.path)
             )
 
+
+class Staging(Folder):
+    """A new, uniquely named folder next to a file, in which that file's next content is built."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, f"{target}.parts-{uuid.uuid4().hex}")
+        self._target = self._to_path(target)
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file."""
-        with closing(self._fs.create(self._to_path(f"{self.path}/{name}"))) as sink:
+        with closing(self._fs.create(self._child(name))) as sink:
             sink.write(text.encode())
 
-    def publish_joined(self, parts: Sequence[str], target: str) -> int:
-        """Join files of this folder into one, move it over ``target``, and return its size.
-
-        A file system that can concatenate does so without moving data. On others the bytes are
-        copied through a fixed buffer. Readers of ``target`` see the old file or the whole new one.
-        """
-        joined = self._to_path(f"{self.path}/joined")
-        sources = [self._to_path(f"{self.path}/{part}") for part in parts]
-        sources = [source for source in sources if self._fs.getFileStatus(source).getLen() > 0]
-        try:
-            self._concatenate(sources, joined)
-        except UnsupportedOperationException:
-            self._copy_in_order(sources, joined)
-        size = self._fs.getFileStatus(joined).getLen()
+    def size(self, names: Sequence[str]) -> int:
+        """The bytes in some of the folder's files."""
+        return sum(self._fs.getFileStatus(self._child(name)).getLen() for name in names)
+
+    def publish(self, names: Sequence[str]) -> None:
+        """Join files into one and move it over the target, whose readers never see half of it."""
+        joined = self._child("_joined")
+        with closing(self._fs.create(joined)) as sink:
+            for name in names:
+                with closing(self._fs.open(self._child(name))) as source:
+                    self._hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
         rename = self._hadoop.fs.Options.Rename
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(joined, self._to_path(target), self._java_array(rename, [rename.OVERWRITE]))
-        return size
-
-    def _concatenate(self, sources: list, target) -> None:
-        self._fs.create(target).close()
-        self._fs.concat(target, self._java_array(self._to_path, sources))
-
-    def _copy_in_order(self, sources: list, target) -> None:
-        with closing(self._fs.create(target)) as sink:
-            for source in sources:
-                with closing(self._fs.open(source)) as stream:
-                    self._hadoop.io.IOUtils.copyBytes(stream, sink, _COPY_BUFFER_BYTES)
-
-    def _java_array(self, element_class, items: list):
-        array = self.spark.sparkContext._gateway.new_array(element_class, len(items))
-        for position, item in enumerate(items):
-            array[position] = item
-        return array
-
-    @classmethod
-    @contextmanager
-    def staging(cls, spark: SparkSession, beside: str) -> Iterator[Folder]:
-        """Lend a new, uniquely named folder next to a path, and remove it afterwards."""
-        folder = cls(spark, f"{beside}.staging-{uuid.uuid4().hex}")
-        try:
-            yield folder
-        finally:
-            folder._fs.delete(folder._to_path(folder.path), True)
+        context.rename(joined, self._target, options)
+
+    def discard(self) -> None:
+        """Remove this folder, which holds only what was staged in it."""
+        self._fs.delete(self._to_path(self.path), True)

@@ -8,7 +8,7 @@ import pytest
 from playtide import schemas
 from playtide.cli import main
 from playtide.plans.catalog import named_queries
-from tests.rows import at, daily_series, poll, rule, tuples, write_rows
+from tests.rows import at, daily_series, poll, rule, snapshot, tuples, write_rows
 
 
 @pytest.fixture
@@ -44,6 +44,14 @@ def test_the_starter_rules_can_put_a_game_in_both_categories(spark, make_tables,
     assert stored == [("brainrot", 1), ("horror", 1), ("horror", 2)]
 
 
+def test_separate_older_stores_are_imported_under_their_categories(run, warehouse, tmp_path):
+    dump = str(tmp_path / "dump.parquet")
+    row = {**snapshot(5, None, 9), "row_id": 1, "ts": "2026-01-01T00:00:00Z"}
+    write_rows(dump, [row], schemas.LEGACY_SNAPSHOTS.replace("category STRING,", ""))
+    assert run("import-legacy", "--dump", "idle", dump, "--dump", "pets", dump) == 0
+    assert tuples(warehouse.store.read(), "category", "place_id") == [("idle", 5), ("pets", 5)]
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(run, capsys):
     assert run("ingest", "--category", "nope") == 1
     assert run("query", "leaderboard", "--set", "colour=red") == 1

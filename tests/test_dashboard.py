@@ -16,7 +16,10 @@ from playtide.operators.metrics import (
     game_metrics,
     metrics_at_every_sample,
 )
-from playtide.sources.exports import RECORD_FIELDS, read_dashboard, read_game_lines
+from playtide.scale.limits import SINGLE_FILE_BYTES
+from playtide.session import session_setting
+from playtide.sources.document import read_dashboard
+from playtide.sources.game_lines import RECORD_FIELDS, read_game_lines
 from tests.rows import assert_same_rows, at, daily_series, records, rule, tuples
 
 UPDATED_AT = at("2026-05-16 10:00:00.25")
@@ -105,6 +108,19 @@ def test_many_tasks_write_one_compact_document(awkward, as_if_huge, warehouse):
     assert [path.name for path in Path(warehouse.root).glob("[!.]*")] == ["dashboard.json"]
 
 
+def test_a_document_too_large_for_one_file_stays_in_parts(spark, awkward, as_if_huge, warehouse):
+    path = Path(warehouse.dashboard_path)
+    export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
+    whole, games = path.read_bytes(), records(read_dashboard(spark, str(path)))
+    with session_setting(spark, SINGLE_FILE_BYTES.key, len(whole) - 1):
+        export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
+
+    parts = sorted(path.with_name(json.loads(path.read_text())["parts"]).glob("[!._]*"))
+    assert len(parts) > 4 and b"".join(part.read_bytes() for part in parts) == whole
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 101):
+        assert_same_rows(read_dashboard(spark, str(path)), games)
+
+
 def test_a_dashboard_without_games_or_rules_is_still_a_document(spark, make_tables, warehouse):
     tables = make_tables(rules=[rule("b"), rule("a")])
     export_dashboard(warehouse.store.samples(), tables.rules, warehouse, UPDATED_AT)
