@@ -56,8 +56,9 @@ def cluster_launches(curves: DataFrame, shapes: int = LAUNCH_SHAPES, starts: int
     if curves.isEmpty():
         return curves.withColumn("cluster", F.lit(0))
     points = curves.withColumn("features", array_to_vector("curve"))
+    # The block solver fails on a partition with fewer curves than shapes.
     fits = (
-        KMeans(k=shapes, seed=seed, tol=0.01, predictionCol="cluster").fit(points)
+        KMeans(k=shapes, seed=seed, tol=0.01, solver="row", predictionCol="cluster").fit(points)
         for seed in range(starts)
     )
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

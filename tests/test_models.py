@@ -153,9 +153,10 @@ def test_launch_clusters_are_tight(spark, sample, curves, warehouse):
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])
-def test_there_are_as_many_clusters_as_the_curves_allow(spark, make_tables, distinct):
-    last_peaks = [100] * 20 + [10**6 + step for step in range(distinct - 1)]
-    rows = [r for p, peak in enumerate(last_peaks) for r in daily_series(p, [100] * 13 + [peak])]
+@pytest.mark.parametrize("copies", [1, 20])
+def test_there_are_as_many_clusters_as_the_curves_allow(spark, make_tables, copies, distinct):
+    last_peaks = [100] * copies + [10**6 + step for step in range(distinct - 1)]
+    rows = [r for p, peak in enumerate(last_peaks) for r in daily_series(p, [*range(1, 14), peak])]
     clustered = models.launch_curve_clusters(spark, make_tables(snapshots=rows).data_dir)
     assert len(set(tuples(clustered, "cluster"))) == min(distinct, launches.LAUNCH_SHAPES)
 
