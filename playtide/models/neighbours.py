@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,10 @@ logger = logging.getLogger(__name__)
 
 _PAIRS = "place_id BIGINT, similar_place_id BIGINT, distance DOUBLE"
 _PROBES = 512
-_FIRST_ORDERS = 4
-# The grid repeats every 64 log units, far beyond any real curve, in 2**16 steps.
-_GRID_STEPS_PER_UNIT = 1024
+# The total number of orders after each attempt to reach the wanted recall.
+_ORDERS = (4, 8, 16, 32, 64, 128, 256)
+# The grid repeats every 64 log units, far beyond any real curve, in 2**32 steps.
+_GRID_STEPS_PER_UNIT = 2**26
 
 
 def _matrix(curves: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -42,10 +44,11 @@ def _z_order(points: np.ndarray, seed: int) -> pa.Array:
     count, width = points.shape
     rotation, _ = np.linalg.qr(random.normal(size=(width, width)))
     cells = (points @ rotation * _GRID_STEPS_PER_UNIT).astype(np.int64)
-    cells = (cells + random.integers(2**16, size=width)).astype(">u2")
-    bits = np.unpackbits(cells.view(np.uint8), axis=1).reshape(count, width, 16)
+    cells = (cells + random.integers(2**32, size=width)).astype(">u4")
+    bits = np.unpackbits(cells.view(np.uint8), axis=1).reshape(count, width, 32)
     keys = np.packbits(bits.transpose(0, 2, 1).reshape(count, -1), axis=1)
-    return pa.array(keys.view(f"S{2 * width}").ravel(), pa.binary(2 * width)).cast(pa.binary())
+    fixed = pa.Array.from_buffers(pa.binary(4 * width), count, [None, pa.py_buffer(keys.tobytes())])
+    return fixed.cast(pa.binary())
 
 
 def _nearest(queries: pa.Table, others: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
@@ -99,6 +102,21 @@ def _exact_reach(curves: DataFrame, k: int) -> DataFrame:
     return exact.groupBy("place_id").agg(F.max("distance").alias("reach"))
 
 
+def _search_until(curves: DataFrame, recall: float, count: int, blocks: int, k: int) -> DataFrame:
+    """Search in more and more orders, until enough of the probes' true neighbours are found."""
+    reach = F.broadcast(_exact_reach(curves, k))
+    best = empty_frame(curves.sparkSession, _PAIRS)
+    for done, orders in pairwise((0, *_ORDERS)):
+        found = _search_blocks(curves, range(done, orders), count, blocks, k)
+        best = _best(found.unionByName(best.drop("rank")), k)
+        is_true_neighbour = F.expr("int(distance <= reach + 1e-7)")
+        measured = best.join(reach, "place_id").agg(F.avg(is_true_neighbour)).first()[0]
+        logger.info("Recall is %.3f after %d orders of the curves", measured, orders)
+        if measured >= recall:
+            return best
+    raise RuntimeError(f"Recall is still {measured:.3f}; search again with a larger block_size")
+
+
 def similar_launches(
     curves: DataFrame, k: int = 5, recall: float = 0.95, block_size: int = 2_048
 ) -> DataFrame:
@@ -110,18 +128,10 @@ def similar_launches(
     if not 0 < recall < 1 or block_size < 2 * (k + 1):
         raise ValueError("recall must lie between 0 and 1, and block_size reach 2 * (k + 1)")
     curves = curves.select("place_id", "curve")
-    count = curves.count()
+    count = max(curves.count(), 1)
     blocks = math.ceil(count / block_size)
-    if blocks <= 1:
-        best = _best(_search_blocks(curves, range(1), max(count, 1), 1, k), k)
+    if blocks == 1:
+        best = _best(_search_blocks(curves, range(1), count, blocks, k), k)
     else:
-        reach = _exact_reach(curves, k)
-        best, seeds, measured = empty_frame(curves.sparkSession, _PAIRS), range(_FIRST_ORDERS), 0.0
-        while measured < recall:
-            found = _search_blocks(curves, seeds, count, blocks, k)
-            best = _best(found.unionByName(best.drop("rank")), k)
-            checked = best.join(F.broadcast(reach), "place_id")
-            measured = checked.selectExpr("avg(int(distance <= reach + 1e-9))").first()[0]
-            logger.info("Recall is %.3f after %d orders of the curves", measured, seeds.stop)
-            seeds = range(seeds.stop, 2 * seeds.stop)
+        best = _search_until(curves, recall, count, blocks, k)
     return best.select("place_id", "rank", "similar_place_id", "distance")

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Responses and histories compress well, so a small shuffle block can still be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A streaming batch runs more generated classes than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes plans several times slower to build.

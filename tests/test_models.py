@@ -165,10 +165,11 @@ def test_few_curves_get_their_exact_neighbours(spark, sample, curves):
     assert true_recall(models.similar_launches(spark, sample.data_dir), curves) == 1
 
 
-def test_many_blocks_reach_the_wanted_recall_though_a_third_of_the_curves_are_equal(spark, curves):
+def test_many_blocks_reach_the_wanted_recall_among_equal_and_nearly_equal_curves(spark, curves):
     rng = np.random.default_rng(4)
     points = rng.choice(list(curves.values()), 3000) + rng.normal(0, 0.15, (3000, 14))
     points[::3] = 0
+    points[1::3] *= 1e-4
     frame = literal_frame(spark, list(enumerate(points.tolist())), CURVES)
     found = neighbours.similar_launches(frame, block_size=200)
     assert true_recall(found, dict(enumerate(points))) >= 0.93

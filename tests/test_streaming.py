@@ -15,7 +15,16 @@ from playtide.streaming import snapshots
 from playtide.streaming.ingest import stream_ingest
 from playtide.streaming.landing import Landing
 from tests.brute_force import daily_message, series_of
-from tests.rows import assert_same_rows, at, records, run_sql, snapshot, tuples, write_rows
+from tests.rows import (
+    assert_same_rows,
+    at,
+    daily_series,
+    records,
+    run_sql,
+    snapshot,
+    tuples,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -121,6 +130,20 @@ def test_a_late_row_joins_two_sessions(warehouse, deliver):
     assert sessions_after("2026-03-03", first) == [(first, last, 4)]
 
 
+def test_a_stream_with_an_interval_keeps_running(warehouse, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("landing")
+    query = snapshots.stream_game_metrics(Landing(str(folder), "1 second"), warehouse)
+    try:
+        for number, row in enumerate(daily_series(1, [100, 150])):
+            write_rows(folder / "_landing", [row], schemas.GAME_SNAPSHOTS)
+            (folder / "_landing").rename(folder / f"{number}.parquet")
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert tuples(warehouse.metrics.read(), "growth_24h") == [(50.0,)]
+
+
 def test_the_state_of_a_series_stays_bounded(awkward, warehouse, deliver):
     rows = records(awkward.snapshots)
     for part in (rows[::2], rows[1::2]):
