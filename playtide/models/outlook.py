@@ -64,7 +64,10 @@ def describe_closes(snapshots: DataFrame) -> DataFrame:
         daily_closes(snapshots)
         .withColumn("week", week)
         .select(
-            *("category", "place_id", "day", "players"),
+            "category",
+            "place_id",
+            "day",
+            "players",
             *(F.zeroifnull(level - earlier).alias(name) for name, earlier in baselines.items()),
             (level - F.max(level).over(by_day)).alias("under_peak"),
             F.datediff("day", F.min("day").over(by_day)).alias("age_days"),

@@ -8,15 +8,9 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from playtide.functions.growth import mover_growth
-from playtide.functions.times import calendar_window, hours_between, utc_date
-from playtide.operators.movers import BASELINE_FLOOR
-from playtide.operators.samples import (
-    daily_closes,
-    oldest_first,
-    player_counts,
-    positive_samples,
-    samples,
-)
+from playtide.functions.times import hours_between, utc_date
+from playtide.operators.movers import BASELINE_FLOOR, daily_baselines
+from playtide.operators.samples import daily_closes, player_counts, positive_samples, samples
 from playtide.scale.chunks import Chunker
 from playtide.scale.joins import join_lookup
 from playtide.schemas import SERIES
@@ -33,17 +27,11 @@ def surge_alerts(
     began. Only the few days whose highest count could surge are looked at sample by sample.
     """
     dated = snapshots.withColumn("day", utc_date("ts"))
-    since_yesterday = calendar_window(*SERIES).rangeBetween(-1, 0)
     suspect_days = (
-        dated.groupBy(*SERIES, "day")
-        .agg(
-            F.min_by(F.struct("ts", "player_count"), oldest_first(snapshots)).alias("opening"),
-            F.max("player_count").alias("high"),
-        )
-        .withColumn("old", F.first("opening").over(since_yesterday))
-        .where(F.col("old.player_count") > floor)
-        .where(mover_growth("high", "old.player_count") > min_growth)
-        .selectExpr(*SERIES, "day", "old.ts AS old_ts", "old.player_count AS old_players")
+        daily_baselines(snapshots)
+        .where(F.col("baseline.player_count") > floor)
+        .where(mover_growth("high", "baseline.player_count") > min_growth)
+        .selectExpr(*SERIES, "day", "baseline.ts AS old_ts", "baseline.player_count AS old_players")
     )
     alert = F.struct("ts", "name", "players", "old_ts", "old_players", "growth")
     return (

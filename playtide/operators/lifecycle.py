@@ -70,7 +70,11 @@ def all_time_peaks(snapshots: DataFrame) -> DataFrame:
             F.min(F.struct("drawdown", "ts")).alias("trough"),
         )
         .select(
-            *("category", "place_id", "players", "peak_players", "peak_ts"),
+            "category",
+            "place_id",
+            "players",
+            "peak_players",
+            "peak_ts",
             raw_pct_change("players", "peak_players").alias("pct_from_peak"),
             F.col("trough.drawdown").alias("max_drawdown"),
             F.col("trough.ts").alias("trough_ts"),
@@ -100,8 +104,15 @@ def tracking_spells(snapshots: DataFrame) -> DataFrame:
         },
     )
     return join_lookup(spells, newest_runs, ["category"]).selectExpr(
-        *("category", "place_id", "stretch AS spell", "first_ts", "last_ts", "runs"),
-        *("peak_players", "missed_before", "last_ts = newest_ts AS ongoing"),
+        "category",
+        "place_id",
+        "stretch AS spell",
+        "first_ts",
+        "last_ts",
+        "runs",
+        "peak_players",
+        "missed_before",
+        "last_ts = newest_ts AS ongoing",
     )
 
 
@@ -204,7 +215,14 @@ def known_game_comparison(snapshots: DataFrame, known_games: DataFrame) -> DataF
         )
         .transform(join_lookup, nicknames, ["known_place_id"])
         .selectExpr(
-            *("place_id", "known_place_id", "nickname", "shared_days", "days_ahead", "age_days"),
-            *("players", "known_players", "players / known_players AS ratio"),
+            "place_id",
+            "known_place_id",
+            "nickname",
+            "shared_days",
+            "days_ahead",
+            "age_days",
+            "players",
+            "known_players",
+            "players / known_players AS ratio",
         )
     )

@@ -37,7 +37,13 @@ TREND_COLUMNS = (
     "player_visit_ratio",
 )
 METRIC_COLUMNS = (
-    *("category", "place_id", "universe_id", "name", "players", "visits", "favorites"),
+    "category",
+    "place_id",
+    "universe_id",
+    "name",
+    "players",
+    "visits",
+    "favorites",
     *TREND_COLUMNS,
     "url",
 )
@@ -218,8 +224,15 @@ def leaderboard(snapshots: DataFrame) -> DataFrame:
         with_rank(latest, ["category"], [F.desc("player_count"), "place_id"])
         .transform(join_lookup, newest_runs, ["category"])
         .select(
-            *("category", "place_id", "rank", "ts", "universe_id", "name"),
-            *("player_count", "visits", "favorites"),
+            "category",
+            "place_id",
+            "rank",
+            "ts",
+            "universe_id",
+            "name",
+            "player_count",
+            "visits",
+            "favorites",
             F.datediff("newest_day", utc_date("ts")).alias("days_stale"),
         )
     )

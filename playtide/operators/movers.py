@@ -127,6 +127,20 @@ def trend_band_counts(
     )
 
 
+def daily_baselines(snapshots: DataFrame) -> DataFrame:
+    """Give each day of a series its ``opening`` sample, and the ``baseline`` of its daily reports.
+
+    That is the opening of the day before, or else its own. No sample of the day exceeds ``high``.
+    """
+    opening = F.min_by(F.struct("ts", "player_count"), oldest_first(snapshots))
+    since_yesterday = calendar_window(*SERIES).rangeBetween(-1, 0)
+    return (
+        snapshots.groupBy(*SERIES, utc_date("ts").alias("day"))
+        .agg(opening.alias("opening"), F.max("player_count").alias("high"))
+        .withColumn("baseline", F.first("opening").over(since_yesterday))
+    )
+
+
 def movers_by_day(
     snapshots: DataFrame, lookback_days: Sequence[int] = (1, 7), top_n: int = TOP_MOVERS
 ) -> DataFrame:

@@ -174,7 +174,11 @@ def category_overlap(snapshots: DataFrame) -> DataFrame:
         .join(sizes, "category_a")
         .join(sizes.toDF("category_b", "games_b"), "category_b")
         .selectExpr(
-            *("category_a", "category_b", "games_a", "games_b", "shared_games"),
+            "category_a",
+            "category_b",
+            "games_a",
+            "games_b",
+            "shared_games",
             "shared_games / (games_a + games_b - shared_games) AS jaccard",
         )
     )

@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions.times import calendar_window, utc_date
-from playtide.operators.movers import TOP_MOVERS, rank_movers, with_growth
+from playtide.functions.times import utc_date
+from playtide.operators.movers import TOP_MOVERS, daily_baselines, rank_movers, with_growth
 from playtide.operators.samples import samples
 from playtide.scale.chunks import Chunker
 from playtide.scale.joins import join_lookup
 from playtide.scale.ranking import with_rank
 from playtide.scale.shared import cut_lineage
-from playtide.schemas import SERIES
+from playtide.schemas import SAMPLE_KEY, SERIES
 
-# For each block size, a span needs at most the block at its left edge and the one at its right.
+# At each level, the blocks of 2**level runs from `low` up to `high` lie wholly inside the span.
+# One at either edge is needed if it does not pair up into a block of the next level.
 _BLOCKS = """
     flatten(transform(
         transform(
@@ -49,49 +50,31 @@ def numbered_runs(snapshots: DataFrame) -> DataFrame:
 def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """For each sample and day, the runs ``[first_run, end_run)`` that see it as the newest.
 
-    A span has a baseline too: the series' first sample since the previous day began.
+    A sample lasts until its series' next one, through its own day and the day after at most.
     """
     numbered = join_lookup(samples(snapshots), runs, ["ts", "category"], census=snapshots)
-    point = F.struct("ts", "day", "run", "player_count", "name").alias("point")
-    points = cut_lineage(numbered.select(*SERIES, "day", "ts", point))
-
-    by_day = calendar_window(*SERIES)
-    day_before, day_after = by_day.rangeBetween(-1, -1), by_day.rangeBetween(1, 1)
-    days = cut_lineage(
-        points.groupBy(*SERIES, "day")
-        .agg(F.min_by("point", "ts").alias("opening"), F.max_by("point", "ts").alias("closing"))
-        .select(
+    points = cut_lineage(numbered.select(*SAMPLE_KEY, "day", "run", "name", "player_count"))
+    baselines = daily_baselines(points).drop("high")
+    day_ends = runs.groupBy("category", "day").agg(F.count("*").alias("day_end"))
+    # On the day after, the period begins with the sample's own day, and so does the baseline.
+    both_days = "stack(2, day, baseline, run, day + 1, opening, 0L) AS (day, old, first_run)"
+    return (
+        Chunker(points)
+        .with_next({"next_day": "day", "next_run": "run"})
+        .transform(join_lookup, baselines, [*SERIES, "day"], census=points)
+        .selectExpr(*SAMPLE_KEY, "name", "player_count", "next_day", "next_run", both_days)
+        .where("old.ts < ts AND (next_day IS NULL OR next_day >= day)")
+        .transform(join_lookup, day_ends, ["category", "day"], census=points)
+        .selectExpr(
             *SERIES,
             "day",
-            "closing",
-            F.col("opening").dropFields("name").alias("opening"),
+            "first_run",
+            "IF(next_day = day, next_run, day_end) AS end_run",
+            "name",
+            "player_count AS players",
+            "old.player_count AS old_players",
         )
-        .withColumn("old", F.coalesce(F.first("opening").over(day_before), "opening"))
-        .withColumn("reopens", F.first("opening.run").over(day_after))
-    )
-
-    # Within a day, a sample lasts until the series' next one.
-    superseded = (
-        Chunker(points)
-        .with_previous({"new": "point"})
-        .where("new.day = day")
-        .transform(join_lookup, days.select(*SERIES, "day", "old"), [*SERIES, "day"], census=points)
-        .selectExpr(*SERIES, "day", "new", "old", "new.run AS first_run", "point.run AS end_run")
-    )
-    # A day's last sample lasts to the end of the day, and into the next until the series reopens.
-    closing = days.selectExpr(
-        *SERIES,
-        "closing AS new",
-        "stack(2, day, old, closing.run, CAST(NULL AS BIGINT), day + 1, opening, 0L, reopens)"
-        " AS (day, old, first_run, end_run)",
-    )
-    day_ends = runs.groupBy("category", "day").agg(F.count("*").alias("day_end"))
-    return (
-        join_lookup(closing, day_ends, ["category", "day"])
-        .withColumn("end_run", F.coalesce("end_run", "day_end"))
-        .drop("day_end")
-        .unionByName(superseded)
-        .where("old.ts < new.ts AND first_run < end_run")
+        .where("first_run < end_run")
     )
 
 
@@ -102,11 +85,6 @@ def movers_at_every_run(
     category_day = ["category", "day"]
     return (
         _spans(snapshots, runs)
-        .selectExpr(
-            *SERIES,
-            *("day", "first_run", "end_run", "new.name"),
-            *("new.player_count AS players", "old.player_count AS old_players"),
-        )
         .transform(with_growth)
         .selectExpr("*", f"inline({_BLOCKS})")
         .transform(rank_movers, ["block_start", "block_end", *category_day], top_n)

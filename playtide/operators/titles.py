@@ -116,7 +116,11 @@ def rename_lift(snapshots: DataFrame, hours: int = 72) -> DataFrame:
         .groupBy(*SERIES, "rename")
         .agg(mean_between(-1, 0).alias("before_players"), mean_between(0, 1).alias("after_players"))
         .selectExpr(
-            *("category", "place_id", "rename.*", "before_players", "after_players"),
+            "category",
+            "place_id",
+            "rename.*",
+            "before_players",
+            "after_players",
             "after_players / before_players AS lift",
         )
     )

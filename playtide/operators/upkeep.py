@@ -63,7 +63,13 @@ def store_audit(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
         .join(rules.selectExpr("category", "true AS has_rule"), "category", "left")
         .fillna({"late_rows": 0, "has_rule": False})
         .select(
-            *("category", "day", "has_rule", "stored_rows", "samples", "conflicts", "late_rows"),
+            "category",
+            "day",
+            "has_rule",
+            "stored_rows",
+            "samples",
+            "conflicts",
+            "late_rows",
             *defects,
         )
     )

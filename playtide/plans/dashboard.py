@@ -38,8 +38,18 @@ def dashboard_export(
     tables, warehouse = Tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     export_dashboard(tables.snapshots, tables.rules, warehouse, updated_at)
     return read_dashboard(spark, warehouse.dashboard_path).select(
-        *("updated_at", "category", "category_pos", "label", "total_games", "game_pos"),
-        *("place_id", "name", "players", "growth_24h", "peak_ts", "history"),
+        "updated_at",
+        "category",
+        "category_pos",
+        "label",
+        "total_games",
+        "game_pos",
+        "place_id",
+        "name",
+        "players",
+        "growth_24h",
+        "peak_ts",
+        "history",
     )
 
 

@@ -58,8 +58,13 @@ def reconcile_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count chosen for every listed game, and which source it came from."""
     reconciled = ingest.enrich(scan_catalog(spark, data_dir), Tables(spark, data_dir).feeds)
     return reconciled.withColumnRenamed("players", "catalog_players").select(
-        *("run_ts", "place_id", "universe_id"),
-        *("catalog_players", "playing", "player_count", "provenance"),
+        "run_ts",
+        "place_id",
+        "universe_id",
+        "catalog_players",
+        "playing",
+        "player_count",
+        "provenance",
     )
 
 

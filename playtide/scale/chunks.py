@@ -80,8 +80,7 @@ class Chunker:
         """
         keys = [*SERIES, *within]
         window = Window.partitionBy(*keys, CHUNK).orderBy("ts")
-        computed = compute(self._split(keys, overlap=depth), window)
-        return computed.where("NOT _borrowed").drop(CHUNK, "_borrowed")
+        return _own_rows(compute(self._split(keys, overlap=depth), window))
 
     def with_previous(self, columns: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
         """Add values of the series' previous row. ``columns`` maps new names to existing ones."""
@@ -91,6 +90,12 @@ class Chunker:
 
         return self.look_back(1, lagged, within)
 
+    def with_next(self, columns: Mapping[str, str]) -> DataFrame:
+        """Add values of the series' next row. ``columns`` maps new names to existing ones."""
+        window = Window.partitionBy(*SERIES, CHUNK).orderBy("ts")
+        led = {new: F.lead(old).over(window) for new, old in columns.items()}
+        return _own_rows(self._split(list(SERIES), overlap=1, newest_first=True).withColumns(led))
+
     def fold_earlier(
         self, folds: Mapping[str, Fold], then_by: Sequence[str] = (), newest_first: bool = False
     ) -> DataFrame:
@@ -108,7 +113,7 @@ class Chunker:
             for name, fold in folds.items()
         }
         chunks = self._split(list(SERIES), folds=folds, newest_first=newest_first)
-        return chunks.withColumns(folded).drop(CHUNK, "_borrowed")
+        return _own_rows(chunks.withColumns(folded))
 
     def stretches(
         self, watched: str, continues: Callable[[Column, Column], Column], folds: Mapping[str, Fold]
@@ -157,8 +162,9 @@ class Chunker:
             F.count("*").alias("_rows"), *_over_values(folds)
         )
 
-        # A busy minute can leave one half nearly empty, but two halves in a row always hold more
-        # than `half` rows. So a chunk has enough rows to lend, and the overlap spans one cut only.
+        # A new half chunk starts whenever the running count has passed a multiple of `half`. A busy
+        # minute can leave one half nearly empty, but two in a row always hold more than `half`
+        # rows. So every chunk has enough rows to lend, and the overlap spans one cut only.
         half = max(self._chunk_rows // 2, overlap, 1)
         by_series = Window.partitionBy(*keys)
         through = by_series.orderBy("_minute").rowsBetween(Window.unboundedPreceding, 0)
@@ -184,5 +190,9 @@ class Chunker:
         )
 
 
+def _own_rows(chunks: DataFrame) -> DataFrame:
+    return chunks.where("NOT _borrowed").drop(CHUNK, "_borrowed")
+
+
 def _earlier_chunks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(CHUNK).rangeBetween(Window.unboundedPreceding, -1)

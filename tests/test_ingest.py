@@ -71,9 +71,14 @@ def test_the_cap_cuts_ties_in_feed_order(make_tables):
 def test_the_first_success_counts_even_when_it_is_useless(make_tables):
     tables = make_tables(
         lookups=[
-            *(lookup(RUN, 1, 11, 1, None), lookup(RUN, 1, 12, 2), lookup(RUN, 1, 13, 3)),
-            *(lookup(RUN, 2, '{"universeId":2', 1), lookup(RUN, 2, 22, 2)),
-            *(lookup(RUN, 3, 0), lookup(RUN, 4, {"universeId": "44"}), lookup(RUN, 5, 5, 1, 400)),
+            lookup(RUN, 1, 11, 1, None),
+            lookup(RUN, 1, 12, 2),
+            lookup(RUN, 1, 13, 3),
+            lookup(RUN, 2, '{"universeId":2', 1),
+            lookup(RUN, 2, 22, 2),
+            lookup(RUN, 3, 0),
+            lookup(RUN, 4, {"universeId": "44"}),
+            lookup(RUN, 5, 5, 1, 400),
         ],
         batches=[
             batch(RUN, [{"id": 1, "name": "Early", "playing": 5}, 7, None, {"name": "No id"}]),

@@ -50,6 +50,11 @@ def test_looking_back_over_chunks_equals_one_window(as_if_huge, bursty, depth):
     assert_same_rows(chunked, trail(bursty, whole_series()))
 
 
+def test_the_next_row_is_found_across_chunks(as_if_huge, bursty):
+    expected = bursty.withColumn("next_ts", F.lead("ts").over(whole_series()))
+    assert_same_rows(Chunker(bursty).with_next({"next_ts": "ts"}), expected)
+
+
 def test_chunks_of_a_long_series_stay_small(as_if_huge, bursty):
     def measure(rows, _):
         return rows.withColumn("size", F.count("*").over(Window.partitionBy(*SERIES, CHUNK)))

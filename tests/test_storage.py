@@ -141,8 +141,11 @@ def test_merging_the_same_lookups_again_changes_nothing(make_tables, warehouse):
     tables = make_tables(
         snapshots=[snapshot(place, "2026-02-01", 1, universe_id=10) for place in (1, 2, 3, 4)],
         lookups=[
-            *(lookup(late, 1, 10), lookup(late, 2, 20), lookup(early, 3, 30)),
-            *(lookup(late, 4, 40, status=500), lookup(early, 5, 50)),
+            lookup(late, 1, 10),
+            lookup(late, 2, 20),
+            lookup(early, 3, 30),
+            lookup(late, 4, 40, status=500),
+            lookup(early, 5, 50),
         ],
     )
     for _ in range(2):
