@@ -39,6 +39,8 @@ _FEATURES = (
     "age_days < 14",
     "after_gap",
     "under_peak",
+    "ln(least(greatest(coalesce(liking, 1), 0.2D), 5))",
+    "least(greatest(coalesce(week_earlier_change, 0), -0.5D), 0.5D)",
     "ln(players)",
 )
 _RIDGE = 1e-3
@@ -59,9 +61,15 @@ def describe_closes(snapshots: DataFrame) -> DataFrame:
         "over_week": F.expr("get(week, int(size(week) / 2))"),
         "over_month": F.avg(level).over(by_day.rangeBetween(-27, 0)),
     }
+    # Visitors start to mark a game as a favorite more often than usual before its audience grows.
+    new_favorites, new_visits = (F.col(n) - F.lag(n).over(by_day) for n in ("favorites", "visits"))
+    liking = F.try_divide(F.try_divide(new_favorites, new_visits), F.expr("favorites / visits"))
+    a_week_ago, days_after_that = by_day.rangeBetween(-7, -7), by_day.rangeBetween(-6, -4)
+    week_earlier_change = F.max(level).over(days_after_that) - F.max(level).over(a_week_ago)
     soon = F.max("players").over(by_day.rangeBetween(1, BREAKOUT_DAYS))
     return (
         daily_closes(snapshots)
+        .withColumns({name: F.nullifzero(name) for name in ("favorites", "visits")})
         .withColumn("week", week)
         .select(
             "category",
@@ -72,6 +80,8 @@ def describe_closes(snapshots: DataFrame) -> DataFrame:
             (level - F.max(level).over(by_day)).alias("under_peak"),
             F.datediff("day", F.min("day").over(by_day)).alias("age_days"),
             (F.count("*").over(by_day.rangeBetween(-1, -1)) == 0).alias("after_gap"),
+            liking.alias("liking"),
+            week_earlier_change.alias("week_earlier_change"),
             F.first("players").over(by_day.rangeBetween(1, 1)).alias("actual"),
             (F.zeroifnull(soon) > BREAKOUT_FACTOR * F.col("players")).alias("broke_out"),
         )

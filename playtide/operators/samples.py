@@ -67,7 +67,7 @@ def latest_snapshot(snapshots: DataFrame, keys: Sequence[str] = SERIES) -> DataF
 
 
 def daily_closes(snapshots: DataFrame) -> DataFrame:
-    """One row per series and ``day``: the close as ``players``, and its sample's universe.
+    """One row per series and ``day``: the close as ``players``, and its sample's details.
 
     The calendar bounds a series of closes, so windows over one are safe however hot the game is.
     """
@@ -76,7 +76,7 @@ def daily_closes(snapshots: DataFrame) -> DataFrame:
         .groupBy(*SERIES, utc_date("ts").alias("day"))
         .agg(
             F.max_by("player_count", "ts").alias("players"),
-            F.max_by("universe_id", "ts").alias("universe_id"),
+            *(F.max_by(name, "ts").alias(name) for name in ("universe_id", "visits", "favorites")),
         )
     )
 

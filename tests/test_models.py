@@ -98,7 +98,7 @@ def test_breakouts_outscore_other_closes(spark, sample, series, warehouse):
     scores = rows.score.to_numpy()
     margins = np.subtract.outer(scores[rows.broke_out], scores[~rows.broke_out])
     auc = (np.sign(margins).mean() + 1) / 2
-    assert rows.score.between(0, 1).all() and auc > 0.7
+    assert rows.score.between(0, 1).all() and auc > 0.8
     assert saved_quality(warehouse)["auc"] == pytest.approx(auc)
 
 
