@@ -35,21 +35,22 @@ def write_dashboard(metrics: DataFrame, rules: DataFrame, updated_at: datetime,
     numbered ones, then ``tail``. The file then holds ``{"parts": "<their folder>"}`` instead.
     ``metrics`` is read several times, so pass a stored or checkpointed frame.
     """
-    staging = Staging(metrics.sparkSession, path)
-    # Text files end each row with a separator. Every fragment ends in a brace, so that serves.
-    _fragments(metrics, rules).write.text(staging.path, compression="none", lineSep="}")
-    staging.write_text("head", f'{{"updated_at":"{as_utc(updated_at).isoformat()}","categories":{{')
-    staging.write_text("tail", "}}")
-    numbered = sorted(staging.find("part-*"), key=lambda name: int(name.split("-")[1]))
-    parts = ["head", *numbered, "tail"]
-
-    size = staging.size(parts)
-    if size <= SINGLE_FILE_BYTES.of(metrics.sparkSession):
+    spark, fragments = metrics.sparkSession, _fragments(metrics, rules)
+    head = f'{{"updated_at":"{as_utc(updated_at).isoformat()}","categories":{{'
+    with Staging(spark, path) as staging:
+        # Text files end each row with a separator. Every fragment ends in a brace, so that serves.
+        fragments.write.text(staging.path, compression="none", lineSep="}")
+        staging.write_text("head", head)
+        staging.write_text("tail", "}}")
+        numbered = sorted(staging.find("part-*"), key=lambda name: int(name.split("-")[1]))
+        parts = ["head", *numbered, "tail"]
+
+        size = staging.size(parts)
+        if size > SINGLE_FILE_BYTES.of(spark):
+            staging.write_text("_pointer", json.dumps({"parts": posixpath.basename(staging.path)}))
+            staging.keep()
+            parts = ["_pointer"]
         staging.publish(parts)
-        staging.discard()
-    else:
-        staging.write_text("_pointer", json.dumps({"parts": posixpath.basename(staging.path)}))
-        staging.publish(["_pointer"])
     return size
 
 

@@ -72,11 +72,22 @@ class Folder:
 
 
 class Staging(Folder):
-    """A new, uniquely named folder next to a file, in which that file's next content is built."""
+    """A new, uniquely named folder next to a file, in which that file's next content is built.
+
+    It holds only what was staged in it, and is removed at the end of its ``with`` block.
+    """
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, f"{target}.parts-{uuid.uuid4().hex}")
         self._target = self._to_path(target)
+        self._is_kept = False
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if not self._is_kept:
+            self._fs.delete(self._to_path(self.path), True)
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file."""
@@ -100,6 +111,6 @@ class Staging(Folder):
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
         context.rename(joined, self._target, options)
 
-    def discard(self) -> None:
-        """Remove this folder, which holds only what was staged in it."""
-        self._fs.delete(self._to_path(self.path), True)
+    def keep(self) -> None:
+        """Leave the folder in place when the ``with`` block ends."""
+        self._is_kept = True

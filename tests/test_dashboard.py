@@ -4,6 +4,7 @@ import json
 import re
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from playtide.operators.metrics import (
 from playtide.scale.limits import SINGLE_FILE_BYTES
 from playtide.session import session_setting
 from playtide.sources.document import read_dashboard
+from playtide.sources.files import Staging
 from playtide.sources.game_lines import RECORD_FIELDS, read_game_lines
 from tests.rows import assert_same_rows, at, daily_series, records, rule, tuples
 
@@ -121,6 +123,15 @@ def test_a_document_too_large_for_one_file_stays_in_parts(spark, awkward, as_if_
         assert_same_rows(read_dashboard(spark, str(path)), games)
 
 
+def test_a_failed_export_leaves_the_previous_document_alone(awkward, warehouse, monkeypatch):
+    export_dashboard(awkward.snapshots.limit(1), awkward.rules, warehouse, UPDATED_AT)
+    before = {path: path.read_bytes() for path in Path(warehouse.root).iterdir()}
+    monkeypatch.setattr(Staging, "publish", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
+    assert {path: path.read_bytes() for path in Path(warehouse.root).iterdir()} == before
+
+
 def test_a_dashboard_without_games_or_rules_is_still_a_document(spark, make_tables, warehouse):
     tables = make_tables(rules=[rule("b"), rule("a")])
     export_dashboard(warehouse.store.samples(), tables.rules, warehouse, UPDATED_AT)

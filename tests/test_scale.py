@@ -1,13 +1,18 @@
 """The skew-proof building blocks give the plain results, and really do keep tasks small."""
 
 import random
+import subprocess
+import sys
 from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playtide.models import neighbours
+from playtide.operators import trends
 from playtide.scale.chunks import CHUNK, Chunker, highest, lowest, total
 from playtide.scale.components import connected_components
 from playtide.scale.joins import broadcast_if_small, join_lookup
@@ -148,3 +153,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([trends._best_splits, trends._scan_states, neighbours._nearest])
+    load = "import pickle, sys; sys.modules['playtide'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
