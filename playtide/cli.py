@@ -18,6 +18,7 @@ from playtide.jobs.cycle import NothingLandedError, run_cycle
 from playtide.jobs.dashboard import export_dashboard, export_game_lines
 from playtide.jobs.ingest import import_legacy, load_history, run_ingest
 from playtide.jobs.reports import publish_reports, read_reports
+from playtide.jobs.upkeep import compact_history
 from playtide.operators.ingest import MAX_CANDIDATES
 from playtide.operators.movers import CUTOFF_MODES, DAILY, WEEKLY, Period
 from playtide.operators.reports import DEFAULT_CHAT_ID
@@ -65,6 +66,12 @@ def _import_legacy(args: argparse.Namespace, tables: Tables, warehouse: Warehous
     import_legacy(legacy, warehouse).groupBy("outcome").count().show()
 
 
+def _compact(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
+    """Copy the store into a new warehouse, thinning old history to one sample a day."""
+    target = Warehouse(tables.spark, args.into).store
+    compact_history(warehouse.store.read(), target, args.keep_from)
+
+
 def _export(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
     """Export the dashboard from the store."""
     stored = warehouse.store.samples()
@@ -162,6 +169,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--weekly", action="store_true", help="seven days instead of one")
     report.add_argument("--cutoff", choices=CUTOFF_MODES, default=DAILY.cutoff)
 
+    compact = command("compact", _compact)
+    compact.add_argument("--into", required=True, help="folder of the new warehouse")
+    compact.add_argument("--keep-from", required=True, type=_moment, help="thin only before this")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files land")

@@ -47,7 +47,7 @@ def store_compaction(
     warehouse_dir: str | None = None,
     keep_from: datetime = defaults.KEEP_FULL_HISTORY_FROM,
 ) -> DataFrame:
-    """Write a store without repeated keys and with old history thinned, and return it."""
+    """Fill a new warehouse's store without repeated keys and with old history thinned."""
     store = Warehouse.at(spark, warehouse_dir).store
     compact_history(Tables(spark, data_dir).snapshots, store, keep_from)
     return store.read().select("snapshot_id", *SNAPSHOT_COLUMNS)

@@ -54,7 +54,7 @@ _WINDOWS = """
 """
 _SESSIONS = """
     category STRING, place_id BIGINT, first_ts TIMESTAMP, last_ts TIMESTAMP, samples BIGINT,
-    batch_id BIGINT
+    batch_hash BIGINT
 """
 _LAUNCH_SHAPES = "cluster INT, games BIGINT, mean_curve ARRAY<DOUBLE>"
 MODELS = "model STRING, folder STRING, quality MAP<STRING, DOUBLE>"

@@ -110,24 +110,26 @@ def stream_presence_sessions(landing: Landing, warehouse: Warehouse) -> Streamin
     """Merge each batch's new sample times into the sessions of their series.
 
     A time is new until its row is among the arrivals, which are written last. If the stream
-    stops just before that, the ``batch_id`` on the sessions shows that they have it already.
+    stops just before that, the ``batch_hash`` on the sessions shows that they have it already.
+    Unlike a batch's number, its hash stays meaningful if the saved progress is ever lost.
     """
     table, arrivals = warehouse.sessions, Arrivals(warehouse, "sessions")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         days = touched_days(batch)
         if not days:
             return
+        batch_hash = batch.agg(F.sum(F.hash("snapshot_id", *SAMPLE_KEY))).first()[0]
         times, seen = (rows.select(*SAMPLE_KEY).distinct() for rows in (batch, arrivals.read(days)))
         pieces = presence_pieces(times.join(seen, list(SAMPLE_KEY), "left_anti"))
         stored = table.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        merged_by = F.max("batch_id").over(Window.partitionBy(*SERIES))
+        merged_by = F.max("batch_hash").over(Window.partitionBy(*SERIES))
         pending = (
             stored.unionByName(pieces, allowMissingColumns=True)
-            .withColumn("is_merged", merged_by.eqNullSafe(batch_id))
+            .withColumn("is_merged", merged_by.eqNullSafe(batch_hash))
             .where("NOT is_merged")
         )
-        table.upsert(merge_sessions(pending).withColumn("batch_id", F.lit(batch_id)))
+        table.upsert(merge_sessions(pending).withColumn("batch_hash", F.lit(batch_hash)))
         arrivals.add(batch, days)
 
     stream = landing.read(warehouse.spark, GAME_SNAPSHOTS)

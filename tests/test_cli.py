@@ -8,6 +8,7 @@ import pytest
 from playtide import schemas
 from playtide.cli import main
 from playtide.plans.catalog import named_queries
+from playtide.sources.warehouse import Warehouse
 from tests.rows import at, daily_series, poll, rule, snapshot, tuples, write_rows
 
 
@@ -52,6 +53,13 @@ def test_separate_older_stores_are_imported_under_their_categories(run, warehous
     assert tuples(warehouse.store.read(), "category", "place_id") == [("idle", 5), ("pets", 5)]
 
 
+def test_a_compacted_copy_remembers_where_its_rows_came_from(spark, run, tmp_path):
+    assert run("load-history") == run("cycle") == 0
+    assert run("compact", "--into", str(tmp_path / "thin"), "--keep-from", "2026-06-01") == 0
+    copy = Warehouse(spark, str(tmp_path / "thin")).store.read()
+    assert tuples(copy, "origin") == [("history",), ("history",), ("polls",)]
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(run, capsys):
     assert run("ingest", "--category", "nope") == 1
     assert run("query", "leaderboard", "--set", "colour=red") == 1

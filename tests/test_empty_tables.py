@@ -1,4 +1,4 @@
-"""On its first day a tracker has rules and nothing else, and every query must cope with that."""
+"""On the first day there are rules and nothing else, and every query must cope with that."""
 
 import pytest
 

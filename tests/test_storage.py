@@ -13,7 +13,7 @@ from playtide.operators.movers import DAILY, WEEKLY, top_movers
 from playtide.operators.upkeep import thin_history, union_categories
 from playtide.plans.defaults import KEEP_FULL_HISTORY_FROM, REPORT_AS_OF
 from playtide.schemas import SNAPSHOT_COLUMNS
-from playtide.session import literal_frame
+from playtide.session import literal_frame, session_setting
 from playtide.sources.upserts import UpsertTable
 from tests.rows import assert_same_rows, at, daily_series, lookup, snapshot, tuples
 
@@ -49,6 +49,13 @@ def test_a_read_opens_only_the_partitions_asked_for(make_tables, warehouse):
     assert len(chosen.inputFiles()) == 1
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, make_tables, as_if_huge, warehouse):
+    one_run = make_tables(snapshots=[snapshot(place, "2026-03-01", 5) for place in range(6000)])
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 30_000):
+        load_history(one_run.snapshots, warehouse)
+    assert len(data_files(warehouse)) > 2 and warehouse.store.read().count() == 6000
+
+
 def test_appending_never_touches_stored_rows(make_tables, warehouse):
     load_history(make_tables(snapshots=daily_series(1, [1, 2])).snapshots, warehouse)
     before = data_files(warehouse)

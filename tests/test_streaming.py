@@ -1,6 +1,7 @@
 """Streams end on the batch result, through disorder, redelivery, crashes and restarts."""
 
 import random
+import shutil
 from functools import partial
 from itertools import count
 
@@ -130,6 +131,18 @@ def test_a_late_row_joins_two_sessions(warehouse, deliver):
     assert sessions_after("2026-03-03", first) == [(first, last, 4)]
 
 
+def test_sessions_survive_the_loss_of_the_saved_progress(warehouse, deliver):
+    deliver(snapshots.stream_presence_sessions, [snapshot(1, "2026-03-01", 5)])
+    shutil.rmtree(warehouse.path("streams/sessions/progress"))
+    deliver(
+        lambda landing, warehouse: snapshots.stream_presence_sessions(
+            Landing(landing.path), warehouse
+        ),
+        [snapshot(1, "2026-03-02", 5)],
+    )
+    assert tuples(warehouse.sessions.read(), "last_ts", "samples") == [(at("2026-03-02"), 2)]
+
+
 def test_a_stream_with_an_interval_keeps_running(warehouse, tmp_path_factory):
     folder = tmp_path_factory.mktemp("landing")
     query = snapshots.stream_game_metrics(Landing(str(folder), "1 second"), warehouse)
