@@ -84,4 +84,4 @@ def stream_presence_sessions(
     """Group streamed snapshots into each game's periods of presence, and return those."""
     job = snapshots.stream_presence_sessions
     warehouse = _replay_snapshots(Tables(spark, data_dir), warehouse_dir, job)
-    return warehouse.sessions.read().drop("batch_id")
+    return warehouse.sessions.read().drop("batch_hash")
