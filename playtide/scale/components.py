@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.scale.joins import join_lookup
-from playtide.scale.shared import as_written_table, cut_lineage
+from playtide.scale.shared import Scratch, cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``(node, root)`` for every node that is not the lowest of its component.
     """
     downward = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    edges = cut_lineage(downward.distinct())
-    while not _all_stars(edges):
-        edges = as_written_table(_small_star(cut_lineage(_large_star(edges))))
-    return edges.withColumnRenamed("other", "root")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.table(downward.distinct())
+        while not _all_stars(edges):
+            edges = scratch.table(_small_star(cut_lineage(_large_star(edges))))
+        return cut_lineage(edges.withColumnRenamed("other", "root"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# Spark's own setting: how many tasks share the work after a shuffle.
+SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 # A key with more rows than this is cut into pieces of about this size.
 CHUNK_ROWS = Limit("spark.playtide.chunkRows", 20_000)
 # A computed join side is broadcast only after it was measured to be at most this large.

@@ -9,7 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtide.session import session_setting
+from playtide.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,12 +46,27 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_written_table(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, for loops: the rows are written to the shared folder and read back.
+class Scratch:
+    """Tables that a job needs only while it runs, kept in a new folder under the shared root.
 
-    A checkpoint inherits Catalyst's size estimate. A self-join squares that number, so after some
-    twenty passes planning would spend all its time multiplying. Files have their true size.
+    Unlike a checkpoint, a table can be read by column and tells Catalyst its true size. A
+    checkpoint inherits an estimate, which every self-join of a loop squares. The folder is removed
+    at the end of the ``with`` block, so a result has to leave through ``cut_lineage``.
     """
-    path = fresh_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write the rows now, free the shuffle files that made them, and read them back."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        with session_setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)

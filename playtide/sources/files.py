@@ -44,6 +44,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
+    def total_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._fs.getContentSummary(self._to_path(self.path)).getLength()
+
     def read(self, children: Sequence[str], schema: str, file_format: str = "parquet") -> DataFrame:
         """Read the named subfolders and list no others. None at all gives an empty frame."""
         if not children:
@@ -71,6 +75,17 @@ class Folder:
             )
 
 
+class OwnFolder(Folder):
+    """A new folder with a unique name. Since nobody else knows it, its maker may remove it."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was put in it."""
+        self._fs.delete(self._to_path(self.path), True)
+
+
 class Staging(Folder):
     """A new, uniquely named folder next to a file, in which that file's next content is built.
 
