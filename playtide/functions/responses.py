@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_troubled",
 }
+# Field names that no response can know, and so none can forge.
+_VALUES, _END = (f"{name}_{uuid.uuid4().hex}" for name in ("values", "end"))
 
 
 def succeeded() -> Column:
@@ -28,16 +31,21 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """Read the declared fields of a JSON object; null unless the whole text is one such object.
 
     A field of the wrong type is null. Spark's parser stops at the end of the first value, so the
-    text is put inside an envelope whose last field is reached only if nothing is left over. The
-    parser also goes on after errors of type and of syntax alike. Where it met one, a second
+    text is put in a list before an end mark, which must turn out to be the list's second value.
+    The parser also goes on after errors of type and of syntax alike. Where it met one, a second
     reading that converts nothing tells which it was.
     """
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"_whole":true}'))
-    schema = f"content STRUCT<{fields}>, _whole BOOLEAN, _troubled STRING"
-    is_valid = F.from_json(envelope, "_whole BOOLEAN", _STRICT_JSON)["_whole"]
+    envelope = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+
+    def read(declared: str) -> Column:
+        schema = f"{_VALUES} ARRAY<STRUCT<{declared}>>, _troubled STRING"
+        return F.from_json(envelope, schema, _STRICT_JSON)
+
+    def is_sound(opened: Column) -> Column:
+        return opened["_troubled"].isNull() & F.get(opened[_VALUES], 1)[_END]
 
     def content(opened: Column) -> Column:
-        is_sound = opened["_whole"] & (opened["_troubled"].isNull() | is_valid)
-        return F.when(is_sound, opened["content"])
+        is_valid = is_sound(opened) | bind(read(f"{_END} BOOLEAN"), is_sound)
+        return F.when(is_valid, F.get(opened[_VALUES], 0).dropFields(_END))
 
-    return bind(F.from_json(envelope, schema, _STRICT_JSON), content)
+    return bind(read(f"{fields}, {_END} BOOLEAN"), content)

@@ -127,5 +127,6 @@ def test_only_one_whole_json_object_is_parsed(spark):
     valid = ['{"a":1}', ' {"b":[{}], "a":1}\n', '{"a":"x"}', "{}"]
     invalid = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1}{}', "{'a':1}", '{"a":1,}', '[{"a":1}]']
     invalid += ['{"a":1,"b":NaN}', '{"b":{"c":1},"a":1', "1", "null", "", None]
+    invalid += ['{"a":1},"b":true', '{"a":1},{}', '{"a":1}]}', '{"a":1}],"b":[1', '{"a":"x"},1']
     parsed = evaluate(spark, parse_object("body", "a INT"), "body STRING", valid + invalid)
     assert parsed == [{"a": 1}] * 2 + [{"a": None}] * 2 + [None] * len(invalid)
