@@ -3,7 +3,8 @@
 Curves are sorted along a space-filling line, a Z-order in a randomly turned and shifted grid,
 and compared only within blocks of equal size. No block can grow, however alike the curves are.
 Neighbours that one order keeps apart meet in another, so orders are added until the search is
-measured to be good enough on a few curves whose exact neighbours are known.
+measured to be good enough on a few curves whose exact neighbours are known. Meanwhile the blocks
+of the first order visit each other, ever further apart, so at worst the search ends by being exact.
 """
 
 from __future__ import annotations
@@ -11,12 +12,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playtide.scale.ranking import top_k, with_rank
@@ -28,8 +28,10 @@ logger = logging.getLogger(__name__)
 
 _PAIRS = "place_id BIGINT, similar_place_id BIGINT, distance DOUBLE"
 _PROBES = 512
-# The total number of orders after each attempt to reach the wanted recall.
-_ORDERS = (4, 8, 16, 32, 64, 128, 256)
+_LEAST_BLOCKS = 4
+_FIRST_ORDERS = 8
+# For so many orders, the blocks of the first one pay one more visit.
+_ORDERS_PER_VISIT = 4
 # The grid repeats every 64 log units, far beyond any real curve, in 2**32 steps.
 _GRID_STEPS_PER_UNIT = 2**26
 
@@ -69,8 +71,8 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return cut_lineage(top_k(distinct, ["place_id"], ["distance", "similar_place_id"], k))
 
 
-def _search_blocks(curves: DataFrame, seeds: range, count: int, blocks: int, k: int) -> DataFrame:
-    """Sort the curves once per seed, cut each order into blocks, and search within them."""
+def _in_blocks(curves: DataFrame, seeds: range, count: int, blocks: int) -> DataFrame:
+    """Sort the curves once per seed, and cut each order into blocks of equal size."""
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -82,14 +84,24 @@ def _search_blocks(curves: DataFrame, seeds: range, count: int, blocks: int, k:
     keyed = curves.mapInArrow(
         with_keys, "place_id BIGINT, curve ARRAY<DOUBLE>, seed BIGINT, key BINARY"
     )
-    return (
-        with_rank(keyed, ["seed"], ["key", "place_id"])
-        .selectExpr("seed", f"(rank - 1) * {blocks} DIV {count} AS block", "place_id", "curve")
-        .groupBy("seed", "block")
-        .applyInArrow(lambda block: _nearest(block, block, k), _PAIRS)
+    return with_rank(keyed, ["seed"], ["key", "place_id"]).selectExpr(
+        "seed", f"(rank - 1) * {blocks} DIV {count} AS block", "place_id", "curve"
     )
 
 
+def _visits(order: DataFrame, visits: range, blocks: int, k: int) -> DataFrame:
+    """Search for each block's curves in other blocks: the next, the one before, and so on."""
+    steps = [(visit // 2 + 1) * (-1) ** visit for visit in visits]
+
+    def placed(block: str) -> GroupedData:
+        stepped = order.withColumn("step", F.explode(F.lit(steps)))
+        moved = stepped.selectExpr("step", f"{block} AS host", "place_id place_id", "curve curve")
+        return moved.groupBy("step", "host")
+
+    pairs = placed(f"pmod(block + step, {blocks})").cogroup(placed("block"))
+    return pairs.applyInArrow(lambda guests, hosts: _nearest(guests, hosts, k), _PAIRS)
+
+
 def _exact_reach(curves: DataFrame, k: int) -> DataFrame:
     """For a fixed number of curves, the true distance of the last neighbour, in one full pass."""
     probes = curves.orderBy(F.xxhash64("place_id")).limit(_PROBES).toArrow()
@@ -102,36 +114,33 @@ def _exact_reach(curves: DataFrame, k: int) -> DataFrame:
     return exact.groupBy("place_id").agg(F.max("distance").alias("reach"))
 
 
-def _search_until(curves: DataFrame, recall: float, count: int, blocks: int, k: int) -> DataFrame:
-    """Search in more and more orders, until enough of the probes' true neighbours are found."""
-    reach = F.broadcast(_exact_reach(curves, k))
-    best = empty_frame(curves.sparkSession, _PAIRS)
-    for done, orders in pairwise((0, *_ORDERS)):
-        found = _search_blocks(curves, range(done, orders), count, blocks, k)
-        best = _best(found.unionByName(best.drop("rank")), k)
-        is_true_neighbour = F.expr("int(distance <= reach + 1e-7)")
-        measured = best.join(reach, "place_id").agg(F.avg(is_true_neighbour)).first()[0]
-        logger.info("Recall is %.3f after %d orders of the curves", measured, orders)
-        if measured >= recall:
-            return best
-    raise RuntimeError(f"Recall is still {measured:.3f}; search again with a larger block_size")
-
-
 def similar_launches(
     curves: DataFrame, k: int = 5, recall: float = 0.95, block_size: int = 2_048
 ) -> DataFrame:
     """Rank the ``k`` curves nearest to each one, searching until a share ``recall`` is right.
 
-    Distances are always exact, and so is the search if all curves fit in one block. ``curves`` is
-    read many times, so pass a stored or checkpointed frame.
+    Distances are always exact. The effort doubles after each attempt that falls short. ``curves``
+    is read many times, so pass a stored or checkpointed frame.
     """
-    if not 0 < recall < 1 or block_size < 2 * (k + 1):
+    if not 0 < recall <= 1 or block_size < 2 * (k + 1):
         raise ValueError("recall must lie between 0 and 1, and block_size reach 2 * (k + 1)")
     curves = curves.select("place_id", "curve")
     count = max(curves.count(), 1)
-    blocks = math.ceil(count / block_size)
-    if blocks == 1:
-        best = _best(_search_blocks(curves, range(1), count, blocks, k), k)
-    else:
-        best = _search_until(curves, recall, count, blocks, k)
-    return best.select("place_id", "rank", "similar_place_id", "distance")
+    blocks = max(math.ceil(count / block_size), min(_LEAST_BLOCKS, count // (k + 1)))
+    reach = F.broadcast(_exact_reach(curves, k))
+
+    best, seeds, first_order = empty_frame(curves.sparkSession, _PAIRS), range(_FIRST_ORDERS), None
+    while True:
+        orders = _in_blocks(curves, seeds, count, blocks)
+        first_order = orders.where("seed = 0") if first_order is None else first_order
+        visits = range(seeds.start // _ORDERS_PER_VISIT, seeds.stop // _ORDERS_PER_VISIT)
+        found = orders.groupBy("seed", "block").applyInArrow(lambda b: _nearest(b, b, k), _PAIRS)
+        found = found.union(_visits(first_order, visits, blocks, k))
+        best = _best(found.union(best.drop("rank")), k)
+
+        is_true_neighbour = F.expr("int(distance <= reach + 1e-7)")
+        measured = best.join(reach, "place_id").agg(F.avg(is_true_neighbour)).first()[0] or 0
+        logger.info("Recall is %.3f after %d orders of %d blocks", measured, seeds.stop, blocks)
+        if measured >= recall or visits.stop >= blocks - 1:
+            return best.select("place_id", "rank", "similar_place_id", "distance")
+        seeds = range(seeds.stop, 2 * seeds.stop)

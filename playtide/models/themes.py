@@ -19,7 +19,6 @@ from playtide.scale.shared import cut_lineage
 _MIN_KEYWORD_BYTES = 4
 _MIN_TITLES = 5
 _MIN_ODDS_RATIO = 4
-_MAX_KEYWORDS = 10
 
 
 def _telling_words(games: DataFrame) -> DataFrame:
@@ -58,11 +57,10 @@ def _group_words(games: DataFrame, words: DataFrame) -> DataFrame:
         .where("2 * count > titles")
         .selectExpr("word AS a", "lead AS b")
     )
-    keywords = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    keywords = F.sort_array(F.collect_list(F.struct(-F.col("titles"), "word")))["word"]
     return (
         words.join(connected_components(links).withColumnRenamed("node", "word"), "word", "left")
         .withColumn("root", F.coalesce("root", "word"))
-        .transform(top_k, ["root"], [F.desc("titles"), "word"], _MAX_KEYWORDS)
         .groupBy("root")
         .agg(keywords.alias("keywords"))
         .selectExpr("'theme_' || keywords[0] AS category", "0L AS min_players", "keywords")

@@ -175,6 +175,13 @@ def test_many_blocks_reach_the_wanted_recall_among_equal_and_nearly_equal_curves
     assert true_recall(found, dict(enumerate(points))) >= 0.93
 
 
+def test_tiny_blocks_keep_searching_until_every_neighbour_is_right(spark):
+    points = np.random.default_rng(5).normal(size=(120, 14))
+    frame = literal_frame(spark, list(enumerate(points.tolist())), CURVES)
+    found = neighbours.similar_launches(frame, recall=1, block_size=14)
+    assert true_recall(found, dict(enumerate(points))) == 1
+
+
 def test_with_under_six_curves_each_gets_all_the_others(spark):
     frame = literal_frame(spark, [(place, [0.0] * 14) for place in (3, 1, 2)], CURVES)
     found = tuples(neighbours.similar_launches(frame), "place_id", "rank", "similar_place_id")
@@ -195,3 +202,11 @@ def test_planted_themes_become_rules_that_catch_their_games(make_tables):
     ]
     extended = tables.rules.unionByName(proposed, allowMissingColumns=True)
     assert uncategorized_games(catalog, extended, min_players=500).isEmpty()
+
+
+def test_a_theme_keeps_all_its_words(make_tables):
+    words = [f"word{letter}" for letter in "abcdefghijklmno"]
+    games = {place: ["Idle" if place < 30 else " ".join(words), 900] for place in range(36)}
+    tables = make_tables(polls=[poll(at("2026-04-27"), games)], rules=[rule("idle", ["idle"])])
+    proposed = themes.discover_themes(scan_catalog(tables.polls), tables.rules)
+    assert tuples(proposed, "keywords") == [(words,)]
