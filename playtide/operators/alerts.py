@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from playtide.functions.growth import mover_growth
 from playtide.functions.times import hours_between, utc_date
 from playtide.operators.movers import BASELINE_FLOOR, daily_baselines
-from playtide.operators.samples import daily_closes, player_counts, positive_samples, samples
+from playtide.operators.samples import (
+    daily_closes,
+    player_counts,
+    positive_samples,
+    row_identity,
+    samples,
+)
 from playtide.scale.chunks import Chunker
 from playtide.scale.joins import join_lookup
 from playtide.schemas import SERIES
@@ -35,7 +41,7 @@ def surge_alerts(
     )
     alert = F.struct("ts", "name", "players", "old_ts", "old_players", "growth")
     return (
-        samples(join_lookup(dated, suspect_days, [*SERIES, "day"]))
+        samples(join_lookup(dated, suspect_days, [*SERIES, "day"], salt_by=row_identity(dated)))
         .withColumnRenamed("player_count", "players")
         .withColumn("growth", mover_growth("players", "old_players"))
         .where((F.col("old_ts") < F.col("ts")) & (F.col("growth") > min_growth))

@@ -14,6 +14,7 @@ from playtide.operators.samples import (
     daily_peaks,
     positive_counts,
     positive_samples,
+    row_identity,
     samples,
 )
 from playtide.scale.chunks import Chunker, highest, lowest, total
@@ -141,22 +142,25 @@ def minutes_per_visit(snapshots: DataFrame, max_gap_hours: int = 48) -> DataFram
 
     Between two samples, the mean of their counts times the time that passed is the time played,
     and the rise in visits is the visits begun. Steps over long gaps or falling totals are left
-    out. Unlike players per visit ever made, this figure does not sink as a game ages.
+    out, as is a move to another universe, which has a total of its own. Unlike players per visit
+    ever made, this figure does not sink as a game ages.
     """
 
     def readings(rows: DataFrame) -> DataFrame:
         usable = positive_samples(rows).where("visits > 0")
-        return usable.select(*SAMPLE_KEY, "player_count", "visits")
+        usable = usable.withColumn("now", F.struct("ts", "player_count", "visits", "universe_id"))
+        return usable.select(*SAMPLE_KEY, "now")
 
     return (
         Chunker(snapshots, readings)
-        .with_previous({"old_ts": "ts", "old_count": "player_count", "old_visits": "visits"})
-        .withColumn("hours", hours_between("old_ts", "ts"))
-        .where(f"hours <= {max_gap_hours} AND visits >= old_visits")
+        .with_previous({"old": "now"})
+        .withColumn("hours", hours_between("old.ts", "ts"))
+        .where(f"hours <= {max_gap_hours} AND now.visits >= old.visits")
+        .where("now.universe_id <=> old.universe_id")
         .groupBy("category", "place_id", utc_week("ts").alias("week_start"))
         .agg(
-            F.expr("sum(hours * (old_count + player_count) / 2) AS player_hours"),
-            F.expr("sum(visits - old_visits) AS new_visits"),
+            F.expr("sum(hours * (old.player_count + now.player_count) / 2) AS player_hours"),
+            F.expr("sum(now.visits - old.visits) AS new_visits"),
         )
         .withColumn("minutes_per_visit", F.expr("try_divide(60 * player_hours, new_visits)"))
     )
@@ -195,7 +199,9 @@ def peaks_by_age(snapshots: DataFrame) -> DataFrame:
 
 def known_game_comparison(snapshots: DataFrame, known_games: DataFrame) -> DataFrame:
     """Compare every game with each well-known one at equal numbers of days since first seen."""
-    of_known_games = join_lookup(snapshots, known_games.select("place_id"), ["place_id"])
+    of_known_games = join_lookup(
+        snapshots, known_games.select("place_id"), ["place_id"], salt_by=row_identity(snapshots)
+    )
     yardsticks = peaks_by_age(of_known_games).selectExpr(
         "age_days", "place_id AS known_place_id", "players AS known_players"
     )

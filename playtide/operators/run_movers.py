@@ -52,7 +52,9 @@ def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
 
     A sample lasts until its series' next one, through its own day and the day after at most.
     """
-    numbered = join_lookup(samples(snapshots), runs, ["ts", "category"], census=snapshots)
+    numbered = join_lookup(
+        samples(snapshots), runs, ["ts", "category"], census=snapshots, salt_by=["place_id"]
+    )
     points = cut_lineage(numbered.select(*SAMPLE_KEY, "day", "run", "name", "player_count"))
     baselines = daily_baselines(points).drop("high")
     day_ends = runs.groupBy("category", "day").agg(F.count("*").alias("day_end"))

@@ -20,6 +20,11 @@ def write_order(snapshots: DataFrame) -> Column:
     return F.zeroifnull("snapshot_id") if "snapshot_id" in snapshots.columns else F.lit(0)
 
 
+def row_identity(snapshots: DataFrame) -> list[str]:
+    """The few columns that tell a frame's rows apart."""
+    return [name for name in (*SAMPLE_KEY, "snapshot_id") if name in snapshots.columns]
+
+
 def oldest_first(snapshots: DataFrame) -> Column:
     """A key whose minimum is the earliest sample, so that ``min_by`` needs no deduplication."""
     return F.struct("ts", write_order(snapshots))
@@ -66,6 +71,14 @@ def latest_snapshot(snapshots: DataFrame, keys: Sequence[str] = SERIES) -> DataF
     return snapshots.groupBy(*keys).agg(newest, first_ts).select(*keys, "newest.*", "first_ts")
 
 
+def day_ends(snapshots: DataFrame) -> DataFrame:
+    """Keep only the first and the last sample of each series and UTC day."""
+    row = F.struct(*snapshots.columns)
+    ends = F.array(F.min_by(row, oldest_first(snapshots)), F.max_by(row, newest_last(snapshots)))
+    days = snapshots.groupBy(*SERIES, utc_date("ts")).agg(F.array_distinct(ends).alias("ends"))
+    return days.select(F.inline("ends"))
+
+
 def daily_closes(snapshots: DataFrame) -> DataFrame:
     """One row per series and ``day``: the close as ``players``, and its sample's details.
 

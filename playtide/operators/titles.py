@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtide.functions.text import title_terms
 from playtide.functions.times import add_hours, calendar_window, utc_date, utc_week
 from playtide.operators.rules import distinct_keywords
-from playtide.operators.samples import samples
+from playtide.operators.samples import row_identity, samples
 from playtide.scale.chunks import Chunker, lowest, total
 from playtide.scale.joins import join_lookup
 from playtide.scale.ranking import top_k
@@ -107,7 +107,8 @@ def rename_lift(snapshots: DataFrame, hours: int = 72) -> DataFrame:
     # Samples on other days would cancel out of every difference, so they are not sorted at all.
     days_near = F.sequence(*(utc_date(add_hours("rename.ts", by)) for by in (-hours, hours)))
     needed_days = renames.select(*SERIES, F.explode(days_near).alias("day")).distinct()
-    nearby = join_lookup(snapshots.withColumn("day", utc_date("ts")), needed_days, [*SERIES, "day"])
+    dated = snapshots.withColumn("day", utc_date("ts"))
+    nearby = join_lookup(dated, needed_days, [*SERIES, "day"], salt_by=row_identity(dated))
     return (
         # A mark has no count, and nulls sort first, so it comes before a sample of the same time.
         Chunker(nearby, timeline)

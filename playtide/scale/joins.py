@@ -56,12 +56,14 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner or left join in which no task gets all the rows of a hot key.
 
     A small lookup is broadcast, and ``rows`` is not shuffled at all. Otherwise the rows of each
     hot key are salted over as many pieces as they need, and only that key's lookup rows are copied.
-    The salt is a hash of the row, so that retries agree; rows that are wholly equal stay together.
+    The salt is a hash, so that retries agree. It covers the whole row, which keeps Catalyst from
+    pruning any column; for wide rows, name in ``salt_by`` a few that tell them apart.
     Where ``rows`` is costly, ``census`` names a cheaper frame in which the same keys are hot.
     """
     keys = list(keys)
@@ -71,7 +73,7 @@ def join_lookup(
 
     hot = hot_keys(rows if census is None else census, keys)
     pieces = F.coalesce("pieces", F.lit(1))
-    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    hashable = salt_by or [name for name, kind in rows.dtypes if "map<" not in kind]
     salted = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*hashable), pieces))
     copied = stored.join(hot, keys, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), pieces - 1))

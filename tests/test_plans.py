@@ -7,6 +7,7 @@ import pytest
 from playtide.jobs.ingest import load_history
 from playtide.operators.metrics import game_metrics
 from playtide.plans.catalog import named_queries
+from playtide.scale.limits import BROADCAST_BYTES
 from playtide.session import session_setting
 from tests.rows import daily_series
 
@@ -72,9 +73,13 @@ def test_metrics_from_the_store_skip_deduplication(make_tables, warehouse):
         ("calendar_growth", "name"),
         ("category_totals", "name"),
         ("known_game_comparison", "name"),
+        ("surge_alerts", "visits"),
+        ("rename_lift", "favorites"),
     ],
 )
-def test_wide_columns_are_not_read_without_need(plan_of, name, unused):
-    plan = plan_of(name)
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_wide_columns_are_not_read_without_need(spark, plan_of, name, unused, broadcast_bytes):
+    with session_setting(spark, BROADCAST_BYTES.key, broadcast_bytes):
+        plan = plan_of(name)
     assert columns_read(plan) and unused not in columns_read(plan)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
