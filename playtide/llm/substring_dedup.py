@@ -41,7 +41,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = 100_0
     with Scratch(docs.sparkSession) as scratch:
         owned = texts.withColumn("owner", F.xxhash64("key"))
         ranges = scratch.table(_possible_starts(owned, min_words))
-        candidates = scratch.table(owned.join(broadcast_if_small(ranges), "owner").drop("owner"))
+        candidates = owned.join(broadcast_if_small(ranges), "owner").drop("owner")
+        candidates = scratch.table(candidates.dropDuplicates(["key"]))
         windows = f"transform(starts, start -> struct(start, start + {min_words} AS end))"
         spans = scratch.table(
             repeated_starts(candidates, min_words, group_size)
