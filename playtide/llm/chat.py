@@ -1,7 +1,7 @@
 """Formatting conversations for training, after repairing their roles at the least cost.
 
 A legal conversation is an optional system message, then user and assistant in turn, ending with the
-assistant. That is an automaton whose state is the last speaker. Each turn is a matrix of the cheapest
+assistant. That is an automaton whose state is the last speaker. A turn is a matrix of the cheapest
 edit from state to state, and the best repair is a shortest path through those matrices.
 
 Such matrices multiply, so a conversation of any length is solved in parts: the parts' products
@@ -77,7 +77,7 @@ def format_chats(
     its parts' texts joined in order are the whole. The spans, in characters of the row's text, mark
     what the assistant says.
 
-    Turns are ordered by ``turn``, null last, then by role and text. A repeated row is one more turn.
+    Turns are ordered by ``turn``, null last, then by role and text. A repeated row is another turn.
     A null or unknown role is relabelled, a null text is empty and a long one is kept whole. Rows
     without ``conv_id`` form one conversation. Other columns are not read; no turns give no rows.
     """
@@ -117,7 +117,7 @@ def format_chats(
         parts = parts.unionByName(long_parts.join(borders, ["chat", "part"]))
 
     inputs = ("turns.role", "turns.text", "is_last", "entry", "exit")
-    rendered = parts.select("chat", "part", map_rows(repair.render, _RENDERED, *inputs).alias("out"))
+    rendered = parts.withColumn("out", map_rows(repair.render, _RENDERED, *inputs))
     return rendered.select("chat.conv_id", "part", "out.*")
 
 

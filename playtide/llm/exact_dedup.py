@@ -51,7 +51,7 @@ def exact_duplicates(
 
 def _blocks(docs: DataFrame, ignored: str, block_bytes: int) -> DataFrame:
     """One row per block. The first of a text's ``width`` blocks carries the text's ``facts``."""
-    content = reduce(lambda text, unwanted: F.replace(text, F.lit(unwanted)), ignored, text_of(docs))
+    content = reduce(F.replace, map(F.lit, ignored), text_of(docs))
     return (
         docs.select(
             document_key(docs).alias("key"),
@@ -126,6 +126,6 @@ def _paired(named: DataFrame) -> DataFrame:
         named.groupBy("row", "width", F.shiftright("position", 1).alias("pair"))
         .agg(F.struct(side(0).alias("left"), side(1).alias("right")).alias("value"))
         .selectExpr(
-            "row", "pair AS position", "(width + 1) DIV 2 AS width", "width = 1 AS is_whole", "value"
+            "row", "pair AS position", "(width + 1) DIV 2 width", "width = 1 AS is_whole", "value"
         )
     )

@@ -2,7 +2,7 @@
 
 A text is the mean embedding of the character n-grams in its words, and a linear softmax names its
 language (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017). A temperature
-fitted on other documents turns the softmax into a probability that doubtful texts can be rejected by.
+fitted on other documents makes the softmax a probability, by which doubtful texts are rejected.
 """
 
 from __future__ import annotations

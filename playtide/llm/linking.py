@@ -36,7 +36,7 @@ def spanning_links(members: DataFrame, comparison: Comparison, scratch: Scratch)
     is_anchor = f"pmod({_DRAW}, blocks * {_ANCHOR_SHARE}) = 0"
     blocks = f"IF({is_anchor}, sequence(0, blocks - 1), array(pmod({_DRAW}, blocks)))"
     tiles = members.selectExpr(
-        "*", "node AS label", f"{is_anchor} AS leads", "true AS probes", f"explode({blocks}) AS tile"
+        "*", "node AS label", f"{is_anchor} AS leads", "true AS probes", f"explode({blocks}) tile"
     )
     links = scratch.table(_connect(tiles, comparison))
 

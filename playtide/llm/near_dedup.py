@@ -49,7 +49,7 @@ def near_duplicates(
             texts.select("key", F.octet_length("text").alias("n_bytes"), signature.alias("signed"))
             .select(F.monotonically_increasing_id().alias("row"), "key", "n_bytes", "signed.*")
         )
-        first = F.struct(F.col("row").alias("node"), "key", "n_bytes", "n_shingles", "sketch", "bands")
+        first = F.expr("struct(row AS node, key, n_bytes, n_shingles, sketch, bands)")
         nodes = scratch.table(
             signed.where("n_shingles > 0")
             .groupBy("fingerprint")
@@ -69,7 +69,7 @@ def near_duplicates(
         )
         return cut_lineage(
             with_leaders(members, F.lit(0), scratch).select(
-                "key.*", "n_shingles", F.col("leader_id").alias("component_id"), "group_size", "kept"
+                "key.*", "n_shingles", F.expr("leader_id AS component_id"), "group_size", "kept"
             )
         )
 
@@ -104,6 +104,7 @@ def _cluster_texts(
     members = scratch.table(everyone.join(nodes.drop("fingerprint", "bands"), "node"))
     needed = F.greatest(F.count("*") / block_size, F.sum("n_bytes") / _BLOCK_BYTES)
     blocks = F.least(F.ceil(needed), F.count("*")).alias("blocks")
-    sized = scratch.table(members.join(scratch.table(members.groupBy("group").agg(blocks)), "group"))
+    clusters = scratch.table(members.groupBy("group").agg(blocks))
+    sized = scratch.table(members.join(clusters, "group"))
     found = texts.join(broadcast_if_small(sized), "key").drop("key", "n_bytes")
     return scratch.table(found.dropDuplicates(["node"]))

@@ -122,7 +122,9 @@ class Sketcher:
     def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part * self._threshold.denominator >= whole * self._threshold.numerator
 
-    def _shingle_sets(self, words: Words, symbols: np.ndarray, extend: Callable) -> list[np.ndarray]:
+    def _shingle_sets(
+        self, words: Words, symbols: np.ndarray, extend: Callable
+    ) -> list[np.ndarray]:
         """Each text's distinct shingles, sorted. One with too few words is padded to a shingle."""
         remaining = words.remaining()
         starts_one = remaining >= self._width

@@ -52,7 +52,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> Da
     pieces = pieces.drop("sequence_id", "offset")
     with Scratch(pieces.sparkSession) as scratch:
         numbered = scratch.table(
-            pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole"))
+            pieces.selectExpr("monotonically_increasing_id() AS row", "struct(*) AS whole")
         )
         length = F.zeroifnull("whole.length").cast("long")
         short = numbered.where(length < capacity).select("row", length.alias("length"))

@@ -59,7 +59,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         docs.select("doc_id", pieces.alias("pieces"))
         .selectExpr("doc_id", "posexplode(pieces) AS (piece, cut)")
         .selectExpr(
-            "doc_id", "piece", "cut.start", f"length(cut.ids) DIV {ID_TYPE.itemsize} length", "cut.ids"
+            "doc_id",
+            "piece",
+            "cut.start",
+            f"length(cut.ids) DIV {ID_TYPE.itemsize} AS length",
+            "cut.ids",
         )
     )
 
@@ -86,7 +90,7 @@ def _encoder(definition: str, ranked: dict | None) -> Callable[[str], np.ndarray
 
 
 def _as_ranked_bytes(definition: dict) -> dict | None:
-    """The vocabulary in ``tiktoken``'s form, if it is plain byte-level BPE with ids in merge order."""
+    """The vocabulary for ``tiktoken``, if it is plain byte-level BPE with ids in merge order."""
     model, split = definition["model"], definition["pre_tokenizer"] or {}
     added = definition["added_tokens"]
     extras = [
@@ -107,6 +111,6 @@ def _as_ranked_bytes(definition: dict) -> dict | None:
     if merged != sorted(set(merged), key=ids.get) or not byte_of.keys() <= ids.keys():
         return None
     return {
-        "mergeable_ranks": {bytes(map(byte_of.get, text)): ids[text] for text in [*byte_of, *merged]},
+        "mergeable_ranks": {bytes(map(byte_of.get, t)): ids[t] for t in [*byte_of, *merged]},
         "special_tokens": {token["content"]: token["id"] for token in added},
     }

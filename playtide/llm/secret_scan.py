@@ -34,6 +34,7 @@ CANDIDATES = {
 }
 SHORTEST_SECRET = 6
 CONTEXT_CHARS = 24
+FINDINGS = "kind STRING, before STRING, value STRING, after STRING, is_secret BOOLEAN"
 
 _CALIBRATION_SHARE = 4
 # Logits are counted in steps of 1/16 between these limits, which bounds the calibration table.
@@ -123,7 +124,7 @@ def findings_labelled_by_rules(docs: DataFrame) -> DataFrame:
             if is_secret(span) or not marks[span[1] : span[2]].any()
         ]
 
-    kind = "ARRAY<STRUCT<kind STRING, before STRING, value STRING, after STRING, is_secret BOOLEAN>>"
+    kind = f"ARRAY<STRUCT<{FINDINGS}>>"
     found = map_rows(findings, kind, F.make_valid_utf8(text_of(docs)))
     return docs.select(found.alias("findings")).select(F.inline("findings"))
 
@@ -138,7 +139,7 @@ def train_secret_model(
     """Learn from labelled ``findings(kind, before, value, after, is_secret)``.
 
     The network sees at most ``sample_per_class`` distinct findings of each label, whose values have
-    at most ``longest_example`` characters. A quarter of the values is set aside first, and all their
+    at most ``longest_example`` characters. A quarter of the values is set aside, and all their
     findings calibrate it. A threshold is one half, or as much lower as ``min_recall`` needs.
 
     Findings without a label are ignored and null strings are empty. If the sample lacks secrets or
@@ -194,7 +195,8 @@ def _containment(spans: list[tuple]) -> Callable[[Span], bool]:
 
 def _in_context(text: str, span: Span) -> tuple[str, str, str]:
     _, start, end = span
-    return text[max(0, start - CONTEXT_CHARS) : start], text[start:end], text[end : end + CONTEXT_CHARS]
+    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+    return before, text[start:end], after
 
 
 def _stepped_logit(network: CharNetwork, before: str, value: str, after: str) -> float:

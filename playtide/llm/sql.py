@@ -34,7 +34,7 @@ WITH split AS (
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) kept_sha256
 FROM split LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -1,7 +1,7 @@
 """A suffix tree over the words of a corpus, built as subtrees that each fit a task's memory.
 
 The tree is split from the top: a prefix is lengthened until few enough suffixes start with it, and
-the resulting subtrees are packed into groups. Each group is then grown downwards, reading more words
+the resulting subtrees are packed into groups. Each group is grown downwards, reading more words
 per step as suffixes part ways (Mansour et al., "ERA", VLDB 2011).
 
 Growth stops at a given depth. An internal node that is deeper still lies below one at that depth,
@@ -27,7 +27,7 @@ from playtide.scale.limits import SHUFFLE_PARTITIONS
 
 # A path is a suffix's first words, each followed by a space. It is empty once known to repeat.
 _LEAF = pa.schema(
-    [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("path", pa.binary())]
+    {"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "path": pa.binary()}
 )
 _CELLS_PER_GROUP, _MAX_CELLS, _CROWDED = 16, 1 << 20, 4
 _TEXT_BYTES_AT_ONCE, _LEAVES_AT_ONCE = 2 << 20, 1 << 17
@@ -98,9 +98,9 @@ class _Partitioning:
 def repeated_starts(candidates: DataFrame, depth: int, group_size: int) -> DataFrame:
     """Find the suffixes whose first ``depth`` words also start an earlier suffix.
 
-    ``candidates(key, text, starts)`` is a stored table in which ``starts`` holds the ranges of
-    words whose suffixes take part. Returns ``(key, starts)`` with plain word numbers, in several
-    rows per document. A group holds about ``group_size`` suffixes.
+    ``candidates(key, text, starts)`` is a stored table with one row per key, in which ``starts``
+    holds the ranges of words whose suffixes take part. Returns ``(key, starts)`` with plain word
+    numbers, in several rows per document. A group holds about ``group_size`` suffixes.
     """
     partitioning = _plan(candidates, depth, group_size)
 
@@ -180,7 +180,8 @@ def _plan(candidates: DataFrame, depth: int, group_size: int) -> _Partitioning:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "suffixes": counts.ravel()[used]})
 
-    cells = candidates.mapInArrow(count, "cell BIGINT, suffixes BIGINT").groupBy("cell").sum("suffixes")
+    counted = candidates.mapInArrow(count, "cell BIGINT, suffixes BIGINT")
+    cells = counted.groupBy("cell").sum("suffixes")
     crowded = np.zeros(shape, bool)
     heavy = cells.where(F.col("sum(suffixes)") > _CROWDED * total / plan.cells)
     crowded.ravel()[heavy.toArrow()["cell"].to_numpy()] = True
@@ -191,7 +192,7 @@ def _has_earlier(leaves: pa.RecordBatch, depth: int) -> np.ndarray:
     """Mark all leaves of each deep node but the first, by id (null last), text and start."""
     shared, nodes = deep_nodes(leaves["path"], depth)
     places = leaves.drop_columns("path").take(shared)
-    order = pc.sort_indices(places, [(name, "ascending") for name in places.column_names]).to_numpy()
+    order = pc.sort_indices(places, [(key, "ascending") for key in places.column_names]).to_numpy()
     _, firsts = np.unique(nodes[order], return_index=True)
     marks = np.zeros(len(leaves), bool)
     marks[np.delete(shared[order], firsts)] = True

@@ -79,7 +79,7 @@ def truncate_to_budget(text: Column, prefix_tokens: Column, budget: Column | int
 
 
 class _Vocabulary:
-    """A model's pieces as an automaton whose states are their prefixes; state 0 is the empty one."""
+    """A model's pieces as an automaton whose states are their prefixes; state 0 is empty."""
 
     def __init__(self, model: bytes):
         library = SentencePieceProcessor(model_proto=model)
