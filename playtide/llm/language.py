@@ -7,6 +7,7 @@ fitted on other documents makes the softmax a probability, by which doubtful tex
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,7 +27,7 @@ _BUCKET_BITS = 17
 _DIMENSIONS = 16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _WORD_EDGE = np.uint32(ord(" "))
-_SUBWORDS_AT_ONCE = 1 << 13
+_CHARACTERS_AT_ONCE = 1 << 12
 
 _CALIBRATION_SHARE = 10
 _TEMPERATURES = np.geomspace(0.05, 20, 41).tolist()
@@ -46,18 +47,23 @@ class LanguageModel:
 
     def logits(self, text: str) -> np.ndarray | None:
         """One number per language from all of a text's subwords, or None if it has no letter."""
-        buckets = subword_buckets(text)
-        if not len(buckets):
-            return None
-        total = np.zeros(_DIMENSIONS)
-        for first in range(0, len(buckets), _SUBWORDS_AT_ONCE):
-            vectors = self.embeddings.take(buckets[first : first + _SUBWORDS_AT_ONCE], axis=0)
-            total += np.ones(len(vectors), np.float32) @ vectors
-        return total @ self.weights / (len(buckets) * self.temperature)
-
-
-def subword_buckets(text: str) -> np.ndarray:
-    """Hash the n-grams of 1 to 4 characters in each lower-cased word, its two edges included."""
+        total, count = np.zeros(_DIMENSIONS), 0
+        for buckets in subword_buckets(text):
+            total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
+            count += len(buckets)
+        return total @ self.weights / (count * self.temperature) if count else None
+
+
+def subword_buckets(text: str) -> Iterator[np.ndarray]:
+    """Hash the n-grams of 1 to 4 characters in each lower-cased word, its two edges included.
+
+    They come a stretch of the text at a time, so that a long one needs no more memory.
+    """
+    for start in range(0, max(len(text), 1), _CHARACTERS_AT_ONCE):
+        yield _hashed_subwords(text[start : start + _CHARACTERS_AT_ONCE])
+
+
+def _hashed_subwords(text: str) -> np.ndarray:
     codes = code_points(f" {text.lower()} ")
     is_letter = np.char.isalpha(codes.view("<U1"))
     codes = np.where(is_letter, codes, _WORD_EDGE)
@@ -112,8 +118,9 @@ def train_language_model(
     calibrates = F.expr(f"size >= 20 AND pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0")
 
     def excerpt(text: str) -> np.ndarray:
-        buckets = subword_buckets(text)
-        return buckets[:: len(buckets) // subwords_per_text + 1].astype(np.int32)
+        stride = _LONGEST_SUBWORD * (len(text) + 1) // subwords_per_text + 1
+        drawn = [buckets[::stride].astype(np.int32) for buckets in subword_buckets(text)]
+        return np.concatenate(drawn)[:: sum(map(len, drawn)) // subwords_per_text + 1]
 
     # A row's turn is its random place within its language, so the lowest turns are an even sample.
     turn = F.col("size") * F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 40)

@@ -32,6 +32,7 @@ _CODE_POINTS = 0x110000
 _BITS = 21
 _LOW = (1 << _BITS) - 1
 _MEMO_BITS = 19
+_CHARACTERS_AT_ONCE = 1 << 19
 # With fewer segments than this left, a vector step costs more than a loop.
 _FEW_SEGMENTS = 24
 
@@ -160,13 +161,19 @@ class _PrefixCounter:
         vocabulary = self._vocabulary
         marked = [f" {text}" for text in texts.to_pylist()]
         bounds = bounds_of([len(text) for text in marked])
-        codes = code_points("".join(marked).replace(" ", _SPACE_MARK)).astype(np.int64)
+        codes = code_points("".join(marked).replace(" ", _SPACE_MARK))
         letters = vocabulary.letter[codes]
         joined = np.zeros(len(codes) + 1, bool)
         joined[1:-1] = vocabulary.joinable[letters[:-1], letters[1:]]
         joined[bounds] = False
 
-        within = self._segment_counts(codes, joined)
+        # A long text is worked off in stretches of whole segments, which bounds the working arrays.
+        within, start = np.empty(len(codes), np.int32), 0
+        while start < len(codes):
+            end = min(start + _CHARACTERS_AT_ONCE, len(codes))
+            end += joined[end:].argmin()
+            stretch = codes[start:end].astype(np.int64), joined[start : end + 1]
+            within[start:end], start = self._segment_counts(*stretch), end
         within[1:] -= within[:-1] * joined[1:-1]
         totals = np.cumsum(within, dtype=np.int32)
         totals -= np.repeat((totals - within)[bounds[:-1]], np.diff(bounds))
