@@ -88,6 +88,11 @@ def shard_by_bytes(
     )
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write sharded rows to a new folder, as Parquet under ``shard=N``, with no more exchange."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def _splitters(weights: DataFrame, slack: Sequence[float]) -> list[_Cut]:
     """Find evenly spaced cuts, each within its slack, which is a share of all bytes."""
     known, probes = {_Cut(-1, 0, 0)}, set()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtide.llm.queries import byte_balanced_shards
-from playtide.llm.sharding import shard_by_bytes, shard_documents
+from playtide.llm.sharding import shard_by_bytes, shard_documents, write_shards
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.rows import records, tuples
 
@@ -64,5 +64,13 @@ def test_odd_rows_and_a_text_larger_than_a_shard(spark):
     assert tuples(sharded) == tuples(shard_documents(docs.repartition(5), 3))
 
 
+def test_written_shards_hold_every_text(spark, tmp_path):
+    docs = documents(spark, ODD_ROWS)
+    write_shards(shard_documents(docs, 2), str(tmp_path / "shards"))
+    assert {path.name for path in tmp_path.glob("shards/shard=*")} == {"shard=0", "shard=1"}
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert tuples(written, "doc_id", "text") == tuples(docs, "doc_id", "text")
+
+
 def test_an_empty_table(spark):
     assert shard_documents(documents(spark, []), 4).isEmpty()
