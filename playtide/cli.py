@@ -7,8 +7,8 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -17,15 +17,14 @@ from playtide.functions.times import as_utc
 from playtide.jobs.cycle import NothingLandedError, run_cycle
 from playtide.jobs.dashboard import export_dashboard, export_game_lines
 from playtide.jobs.ingest import import_legacy, load_history, run_ingest
+from playtide.jobs.onboarding import NewRule, current_rules, onboard_category
 from playtide.jobs.reports import publish_reports, read_reports
-from playtide.jobs.upkeep import compact_history
+from playtide.jobs.upkeep import compact_history, repair_history
 from playtide.operators.ingest import MAX_CANDIDATES
 from playtide.operators.movers import CUTOFF_MODES, DAILY, WEEKLY, Period
 from playtide.operators.reports import DEFAULT_CHAT_ID
 from playtide.operators.rules import UnknownCategoryError
-from playtide.operators.upkeep import union_categories
 from playtide.plans.catalog import named_queries
-from playtide.schemas import LEGACY_SNAPSHOTS
 from playtide.session import build_session
 from playtide.sources.tables import Tables
 from playtide.sources.warehouse import Warehouse
@@ -34,13 +33,13 @@ from playtide.streaming.ingest import stream_ingest
 from playtide.streaming.landing import Landing
 
 _STREAMS = {
-    "ingest": lambda tables: partial(stream_ingest, tables=tables),
-    "metrics": lambda _: snapshots.stream_game_metrics,
-    "reports": lambda tables: partial(snapshots.stream_movers_reports, rules=tables.rules),
-    "alerts": lambda _: snapshots.stream_surge_alerts,
-    "latest": lambda _: snapshots.stream_latest_snapshots,
-    "windows": lambda _: snapshots.stream_category_windows,
-    "sessions": lambda _: snapshots.stream_presence_sessions,
+    "ingest": stream_ingest,
+    "metrics": snapshots.stream_game_metrics,
+    "reports": snapshots.stream_movers_reports,
+    "alerts": snapshots.stream_surge_alerts,
+    "latest": snapshots.stream_latest_snapshots,
+    "windows": snapshots.stream_category_windows,
+    "sessions": snapshots.stream_presence_sessions,
 }
 
 
@@ -50,7 +49,8 @@ def _moment(text: str) -> datetime:
 
 def _ingest(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
     """Turn the landed polls into stored snapshots."""
-    print(run_ingest(tables.feeds, tables.rules, warehouse, args.category, args.cap))
+    rules = current_rules(tables.rules, warehouse)
+    print(run_ingest(tables.feeds, rules, warehouse, args.category, args.cap))
 
 
 def _load_history(_: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
@@ -60,9 +60,7 @@ def _load_history(_: argparse.Namespace, tables: Tables, warehouse: Warehouse) -
 
 def _import_legacy(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
     """Merge the dumps of older per-category stores into the store."""
-    reader = tables.spark.read.schema(LEGACY_SNAPSHOTS)
-    dumps = {category: reader.parquet(path) for category, path in args.dump}
-    legacy = union_categories(dumps) if dumps else tables.legacy_snapshots
+    legacy = replace(tables, legacy_stores=dict(args.dump) or None).legacy_snapshots
     import_legacy(legacy, warehouse).groupBy("outcome").count().show()
 
 
@@ -72,13 +70,25 @@ def _compact(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) ->
     compact_history(warehouse.store.read(), target, args.keep_from)
 
 
+def _repair(_: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
+    """Write a copy of the store without false counts and with its gaps filled."""
+    print(f"Filled values in {repair_history(warehouse.store.read(), warehouse).count()} rows")
+
+
+def _onboard(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
+    """Add a category, and seed its history from the games that are stored already."""
+    rule = NewRule(args.category, args.label or args.category, args.min_players, args.keywords)
+    onboard_category(rule, tables.rules, warehouse)
+
+
 def _export(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
     """Export the dashboard from the store."""
     stored = warehouse.store.samples()
     if args.lines:
         export_game_lines(stored, warehouse, args.url_prefix)
     else:
-        print(export_dashboard(stored, tables.rules, warehouse, args.updated_at, args.url_prefix))
+        rules = current_rules(tables.rules, warehouse)
+        print(export_dashboard(stored, rules, warehouse, args.updated_at, args.url_prefix))
 
 
 def _report(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
@@ -87,9 +97,8 @@ def _report(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> N
     stored = warehouse.store.samples(
         first_date=period.start(args.as_of).date(), last_date=args.as_of.date()
     )
-    publish_reports(
-        stored, tables.rules, warehouse, args.as_of, period, args.category, args.chat_id
-    )
+    rules = current_rules(tables.rules, warehouse)
+    publish_reports(stored, rules, warehouse, args.as_of, period, args.category, args.chat_id)
     messages = read_reports(warehouse, args.as_of, period, args.category)
     for message in messages.orderBy("category").toLocalIterator():
         print(message.text, end="\n\n")
@@ -97,14 +106,23 @@ def _report(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> N
 
 def _cycle(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
     """Ingest, export the dashboard and write the daily reports."""
-    as_of = run_cycle(tables.feeds, tables.rules, warehouse, args.chat_id, args.url_prefix)
+    rules = current_rules(tables.rules, warehouse)
+    as_of = run_cycle(tables.feeds, rules, warehouse, args.chat_id, args.url_prefix)
     print(f"Finished as of {as_of.isoformat()}")
 
 
 def _stream(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
     """Run a streaming job on the Parquet files that land in a folder."""
-    job = _STREAMS[args.job](tables)
-    job(Landing(args.landing, args.interval), warehouse=warehouse).awaitTermination()
+    options = {
+        "ingest": lambda: {"tables": tables},
+        "metrics": lambda: {"url_prefix": args.url_prefix},
+        "reports": lambda: {
+            "rules": current_rules(tables.rules, warehouse),
+            "chat_id": args.chat_id,
+        },
+    }.get(args.job, dict)()
+    landing = Landing(args.landing, args.interval)
+    _STREAMS[args.job](landing, warehouse=warehouse, **options).awaitTermination()
 
 
 def _query(args: argparse.Namespace, tables: Tables, warehouse: Warehouse) -> None:
@@ -155,12 +173,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     ingest, export = command("ingest", _ingest), command("export", _export)
     report, cycle = command("report", _report), command("cycle", _cycle)
+    stream = command("stream", _stream)
     now = {"type": _moment, "default": datetime.now(UTC), "help": "ISO 8601 time; default: now"}
     for options in (ingest, report):
         options.add_argument("--category", help="default: all")
-    for options in (export, cycle):
+    for options in (export, cycle, stream):
         options.add_argument("--url-prefix", default=GAME_URL_PREFIX, help="of a game's page")
-    for options in (report, cycle):
+    for options in (report, cycle, stream):
         options.add_argument("--chat-id", default=DEFAULT_CHAT_ID)
     ingest.add_argument("--cap", type=int, default=MAX_CANDIDATES, help="games kept per run")
     export.add_argument("--updated-at", **now)
@@ -173,7 +192,13 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--into", required=True, help="folder of the new warehouse")
     compact.add_argument("--keep-from", required=True, type=_moment, help="thin only before this")
 
-    stream = command("stream", _stream)
+    command("repair", _repair)
+    onboard = command("onboard", _onboard)
+    onboard.add_argument("category")
+    onboard.add_argument("--keywords", nargs="+", required=True, help="parts of lower-cased names")
+    onboard.add_argument("--label", help="display name; default: the category")
+    onboard.add_argument("--min-players", type=int, help="default: 5000")
+
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--interval", help='such as "5 minutes"; default: stop when caught up')

@@ -52,7 +52,7 @@ def cycle_overview(warehouse: Warehouse, as_of: datetime) -> DataFrame:
         .groupBy("category")
         .agg(F.count("*").alias("added"))
     )
-    heads = read_dashboard(warehouse.spark, warehouse.dashboard_path).where("game_pos <= 1")
+    heads = read_dashboard(warehouse.spark, warehouse.dashboard_path, top=1)
     return (
         heads.join(read_reports(warehouse, as_of), "category")
         .join(added, "category", "left")

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtide.functions.text import GAME_URL_PREFIX
 from playtide.operators.metrics import category_totals, game_metrics, merge_metrics
+from playtide.operators.rules import list_categories
 from playtide.scale.shared import cut_lineage
+from playtide.schemas import SERIES
 from playtide.sources.document import write_dashboard
 from playtide.sources.game_lines import write_game_lines
 from playtide.sources.warehouse import Warehouse
@@ -35,7 +38,8 @@ def export_dashboard(
     url_prefix: str = GAME_URL_PREFIX,
 ) -> ExportSummary:
     """Replace the dashboard document: every rule's games, ranked, with metrics and history."""
-    metrics = cut_lineage(game_metrics(snapshots, url_prefix=url_prefix))
+    listed = snapshots.where(F.col("category").isin(list_categories(rules)))
+    metrics = cut_lineage(game_metrics(listed, url_prefix=url_prefix))
     size = write_dashboard(metrics, rules, updated_at, warehouse.dashboard_path)
 
     games = dict(category_totals(metrics, rules).select("category", "total_games").collect())
@@ -56,7 +60,10 @@ def export_game_lines(
     return metrics
 
 
-def refresh_metrics(new_snapshots: DataFrame, warehouse: Warehouse) -> None:
-    """Merge snapshots into the metrics table, rewriting only the series that they touch."""
+def refresh_metrics(
+    new_snapshots: DataFrame, warehouse: Warehouse, url_prefix: str = GAME_URL_PREFIX
+) -> None:
+    """Merge snapshots into the metrics table, reading and rewriting only what they touch."""
     table = warehouse.metrics
-    table.upsert(merge_metrics(table.read(), new_snapshots))
+    stored = table.read(new_snapshots.select(*SERIES))
+    table.upsert(merge_metrics(stored, new_snapshots, url_prefix=url_prefix))

@@ -10,17 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.times import from_micros, utc_date
-from playtide.operators.ingest import (
-    MAX_CANDIDATES,
-    enriched_candidates,
-    project_snapshots,
-    run_stats,
-)
-from playtide.operators.rules import select_rules
+from playtide.operators.ingest import MAX_CANDIDATES, decode_runs, project_snapshots, run_stats
+from playtide.operators.rules import for_each_category, select_rules
 from playtide.operators.samples import samples
 from playtide.operators.upkeep import judge_legacy_rows, parse_legacy_rows
 from playtide.scale.shared import cut_lineage
-from playtide.sources.feeds import Feeds, poll_outcomes, scan_rejects
+from playtide.sources.feeds import Feeds, scan_rejects
 from playtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,7 +28,7 @@ FROM_LEGACY = "legacy"
 
 @dataclass(frozen=True)
 class IngestSummary:
-    """How many distinct polls an ingest saw, how many were unreadable, and the newest of all."""
+    """How many polls an ingest had to decode, how many were unreadable, and the newest landed."""
 
     polls: int
     failed_polls: int
@@ -47,24 +42,32 @@ def run_ingest(
     category: str | None = None,
     cap: int = MAX_CANDIDATES,
 ) -> IngestSummary:
-    """Append the snapshots of the landed polls to the store, and log each run's counters.
+    """Store the snapshots of the runs that the run log lacks, late ones too, and then log them.
 
-    It runs one category or all, and an unknown one fails before anything is written. Unreadable
-    polls are marked as failed in the run log and do not stop the others.
+    A run is one poll under one rule. It is logged only once its rows are stored, so a rerun
+    completes one that stopped midway, and with nothing pending no body is read. Unreadable polls
+    are logged as failed, do not stop the others and are not tried again. The job runs one category
+    or all, and an unknown one fails before anything is written.
     """
-    rules = select_rules(rules, category)
-    candidates = cut_lineage(enriched_candidates(feeds, rules, cap))
+    rules, run = select_rules(rules, category), ["run_ts", "category"]
+    landed = feeds.polls.select("run_ts")
+    newest = landed.agg(F.unix_micros(F.max("run_ts"))).first()[0]
+    newest_run = None if newest is None else from_micros(newest)
+    due = for_each_category(landed.distinct(), rules)
+    pending = cut_lineage(due.join(warehouse.run_log.read(), run, "left_anti"))
+    if pending.isEmpty():
+        return IngestSummary(0, 0, newest_run)
+
+    outcomes, candidates = decode_runs(feeds.of_runs(pending), rules, cap)
+    candidates = cut_lineage(candidates.join(pending, run, "left_semi"))
     if not candidates.isEmpty():
         warehouse.store.append(project_snapshots(candidates), FROM_POLLS)
+    warehouse.run_log.upsert(run_stats(outcomes, candidates, rules).join(pending, run, "left_semi"))
 
-    outcomes = cut_lineage(poll_outcomes(feeds.polls))
-    warehouse.run_log.upsert(run_stats(outcomes, candidates, rules))
-    polls, failed, newest = outcomes.selectExpr(
-        "count(*)", "count_if(failed)", "max(unix_micros(run_ts))"
-    ).first()
+    polls, failed = outcomes.selectExpr("count(*)", "count_if(failed)").first()
     if failed:
         logger.warning("%d of %d polls were unreadable; the run log lists them", failed, polls)
-    return IngestSummary(polls, failed, from_micros(newest) if polls else None)
+    return IngestSummary(polls, failed, newest_run)
 
 
 def quarantine_catalog(polls: DataFrame, warehouse: Warehouse) -> None:

@@ -44,7 +44,7 @@ def read_reports(
 ) -> DataFrame:
     """The outbox messages for one time and period, of one category or all."""
     is_wanted = (F.col("as_of") == as_utc(as_of)) & (F.col("period_hours") == period.hours)
-    messages = warehouse.outbox.read().where(is_wanted)
+    messages = warehouse.outbox.read(as_utc(as_of).date()).where(is_wanted)
     return messages if category is None else messages.where(F.col("category") == category)
 
 

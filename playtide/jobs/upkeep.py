@@ -1,4 +1,4 @@
-"""Maintenance: compacting the history, and keeping the universe map and the sketches current."""
+"""Maintenance: compacting and repairing the history, and keeping derived tables current."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playtide.jobs.ingest import FROM_HISTORY
+from playtide.operators.repair import repaired_samples
+from playtide.operators.samples import samples
 from playtide.operators.sketches import weekly_game_sketches
 from playtide.operators.upkeep import known_universes, thin_history, universe_updates
+from playtide.scale.shared import cut_lineage
+from playtide.schemas import SAMPLE_KEY
 from playtide.sources.feeds import scan_id_map
 from playtide.sources.store import SnapshotStore
 from playtide.sources.warehouse import Warehouse
@@ -23,6 +27,17 @@ def compact_history(snapshots: DataFrame, target: SnapshotStore, keep_from: date
     target.append(thin_history(snapshots, keep_from), FROM_HISTORY)
 
 
+def repair_history(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the repaired history and the table of false counts; the source is only read.
+
+    Returns the keys of the rows that got values, with the number ``filled``.
+    """
+    repaired = cut_lineage(repaired_samples(snapshots))
+    warehouse.repaired_store.replace(repaired, FROM_HISTORY)
+    warehouse.false_counts.replace(samples(snapshots).where("(player_count > 0) IS NOT TRUE"))
+    return repaired.where("filled > 0").select(*SAMPLE_KEY, "filled")
+
+
 def update_id_map(snapshots: DataFrame, lookups: DataFrame, warehouse: Warehouse) -> None:
     """Merge newer lookups into the map of universes, which starts from what the history knows."""
     table = warehouse.id_map

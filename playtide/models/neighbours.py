@@ -29,9 +29,8 @@ logger = logging.getLogger(__name__)
 _PAIRS = "place_id BIGINT, similar_place_id BIGINT, distance DOUBLE"
 _PROBES = 512
 _LEAST_BLOCKS = 4
-_FIRST_ORDERS = 8
-# For so many orders, the blocks of the first one pay one more visit.
-_ORDERS_PER_VISIT = 4
+# The effort of the first attempt.
+_FIRST_ORDERS, _FIRST_VISITS = 8, 3
 # The grid repeats every 64 log units, far beyond any real curve, in 2**32 steps.
 _GRID_STEPS_PER_UNIT = 2**26
 
@@ -129,11 +128,11 @@ def similar_launches(
     blocks = max(math.ceil(count / block_size), min(_LEAST_BLOCKS, count // (k + 1)))
     reach = F.broadcast(_exact_reach(curves, k))
 
-    best, seeds, first_order = empty_frame(curves.sparkSession, _PAIRS), range(_FIRST_ORDERS), None
+    best, first_order = empty_frame(curves.sparkSession, _PAIRS), None
+    seeds, visits = range(_FIRST_ORDERS), range(_FIRST_VISITS)
     while True:
         orders = _in_blocks(curves, seeds, count, blocks)
         first_order = orders.where("seed = 0") if first_order is None else first_order
-        visits = range(seeds.start // _ORDERS_PER_VISIT, seeds.stop // _ORDERS_PER_VISIT)
         found = orders.groupBy("seed", "block").applyInArrow(lambda b: _nearest(b, b, k), _PAIRS)
         found = found.union(_visits(first_order, visits, blocks, k))
         best = _best(found.union(best.drop("rank")), k)
@@ -143,4 +142,4 @@ def similar_launches(
         logger.info("Recall is %.3f after %d orders of %d blocks", measured, seeds.stop, blocks)
         if measured >= recall or visits.stop >= blocks - 1:
             return best.select("place_id", "rank", "similar_place_id", "distance")
-        seeds = range(seeds.stop, 2 * seeds.stop)
+        seeds, visits = (range(done.stop, 2 * done.stop) for done in (seeds, visits))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.times import MICROS_PER_HOUR, add_hours, epoch_slot
@@ -11,26 +11,41 @@ from playtide.schemas import SERIES
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
+WINDOW_SLOTS = WINDOW_HOURS // SLIDE_HOURS
 SESSION_GAP_HOURS = 48
 
 
-def category_windows(snapshots: DataFrame) -> DataFrame:
-    """Summarise each category over 24-hour windows that start every six hours."""
+def window_slot(ts: Column | str) -> Column:
+    """The number of the six hours in which a time lies. A window starts with each such slot."""
+    return epoch_slot(ts, SLIDE_HOURS * MICROS_PER_HOUR)
+
+
+def slot_figures(snapshots: DataFrame) -> DataFrame:
+    """Summarise each series over each ``slot``, however densely it is watched."""
     return (
         samples(snapshots)
-        .groupBy("category", F.window("ts", f"{WINDOW_HOURS} hours", f"{SLIDE_HOURS} hours"))
+        .groupBy(*SERIES, window_slot("ts").alias("slot"))
         .agg(
             F.count("*").alias("samples"),
-            F.count_distinct("place_id").alias("games"),
-            F.avg("player_count").alias("mean_players"),
+            F.expr("sum(double(player_count)) AS total_players"),
             F.max("player_count").alias("peak_players"),
         )
-        .selectExpr(
-            "category",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "* EXCEPT (category, window)",
+    )
+
+
+def category_windows(slots: DataFrame) -> DataFrame:
+    """Add ``slot_figures`` up to each category's 24-hour windows, numbered by their first slot."""
+    start = F.timestamp_micros(F.col("slot") * (SLIDE_HOURS * MICROS_PER_HOUR))
+    return (
+        slots.withColumn("slot", F.explode(F.expr(f"sequence(slot - {WINDOW_SLOTS - 1}, slot)")))
+        .groupBy("category", "slot")
+        .agg(
+            F.sum("samples").alias("samples"),
+            F.count_distinct("place_id").alias("games"),
+            F.expr("sum(total_players) / sum(samples) AS mean_players"),
+            F.max("peak_players").alias("peak_players"),
         )
+        .withColumns({"window_start": start, "window_end": add_hours(start, WINDOW_HOURS)})
     )
 
 

@@ -54,6 +54,44 @@ def category_daily_audience(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def audience_flows(snapshots: DataFrame) -> DataFrame:
+    """Split each category's change in players, since its previous day with closes, by ``flow``.
+
+    A series that closed on both days ``grew``, ``shrank`` or was ``steady``. One that closed only
+    on the earlier day ``dropped``, and one only on the later is ``new`` or has ``returned``.
+    """
+    closes = cut_lineage(daily_closes(snapshots).select(*SERIES, "day", "players"))
+    by_day, by_close = calendar_window("category"), calendar_window(*SERIES)
+    around = {"previous_day": F.lag("day").over(by_day), "next_day": F.lead("day").over(by_day)}
+    days = closes.select("category", "day").distinct().withColumns(around)
+    close = F.struct("day", "players")
+    flow = """
+        CASE WHEN before IS NULL THEN 'new' WHEN before.day < previous_day THEN 'returned'
+             WHEN players > before.players THEN 'grew' WHEN players < before.players THEN 'shrank'
+             ELSE 'steady' END
+    """
+    # Each close accounts for its own day, and for the next one if the series is missing from that.
+    both_days = f"""
+        stack(2,
+            day, previous_day, {flow}, IF(before.day = previous_day, before.players, 0), players,
+            next_day, day, IF(after.day <=> next_day, NULL, 'dropped'), players, 0L)
+        AS (day, previous_day, flow, previous_players, players)
+    """
+    return (
+        closes.withColumn("before", F.lag(close).over(by_close))
+        .withColumn("after", F.lead(close).over(by_close))
+        .transform(join_lookup, days, ["category", "day"], census=closes)
+        .selectExpr("category", both_days)
+        .dropna(subset=["previous_day", "flow"])
+        .groupBy("category", "day", "previous_day", "flow")
+        .agg(
+            F.count("*").alias("games"),
+            F.sum("previous_players").alias("previous_players"),
+            F.sum("players").alias("players"),
+        )
+    )
+
+
 def cohort_retention(snapshots: DataFrame) -> DataFrame:
     """Follow the series that first appeared in the same week: how many are listed weeks later."""
     cohort = ["category", "cohort_week"]

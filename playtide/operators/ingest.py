@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.operators.rules import assign_categories, for_each_category
-from playtide.sources.feeds import Feeds, lookup_answers, scan_catalog, scan_details, scan_id_map
+from playtide.scale.shared import cut_lineage
+from playtide.sources.feeds import (
+    Feeds,
+    listed_places,
+    lookup_answers,
+    parse_polls,
+    poll_outcomes,
+    scan_details,
+    scan_id_map,
+    well_formed,
+)
 
 MAX_CANDIDATES = 200
 
@@ -76,9 +86,16 @@ def enrich(entries: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
-def enriched_candidates(feeds: Feeds, rules: DataFrame, cap: int = MAX_CANDIDATES) -> DataFrame:
-    """The candidates of all polls and rules. The cap comes first, so the joins see only these."""
-    return enrich(top_candidates(scan_catalog(feeds.polls), rules, cap), feeds)
+def decode_runs(
+    feeds: Feeds, rules: DataFrame, cap: int = MAX_CANDIDATES
+) -> tuple[DataFrame, DataFrame]:
+    """Parse each poll once, into its outcome and the enriched candidates of every rule.
+
+    The cap comes first, so the joins see only the candidates.
+    """
+    parsed = cut_lineage(parse_polls(feeds.polls).drop("body"))
+    candidates = top_candidates(well_formed(listed_places(parsed)), rules, cap)
+    return poll_outcomes(parsed), enrich(candidates, feeds)
 
 
 def project_snapshots(candidates: DataFrame) -> DataFrame:

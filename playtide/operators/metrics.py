@@ -138,7 +138,10 @@ def game_metrics(
 
 
 def merge_metrics(
-    stored: DataFrame, snapshots: DataFrame, max_points: int = HISTORY_POINTS
+    stored: DataFrame,
+    snapshots: DataFrame,
+    max_points: int = HISTORY_POINTS,
+    url_prefix: str = GAME_URL_PREFIX,
 ) -> DataFrame:
     """Give fresh rows of the metrics table for the series that ``snapshots`` touch.
 
@@ -174,7 +177,7 @@ def merge_metrics(
                 for name in details
             ),
         )
-        .transform(metrics_from_history)
+        .transform(metrics_from_history, url_prefix)
     )
 
 

@@ -19,6 +19,7 @@ from playtide.scale.joins import join_lookup
 from playtide.scale.ranking import with_rank
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import SERIES
+from playtide.sources.feeds import well_formed
 
 SWEEP_THRESHOLDS = (100, 670, 2_670, 5_000, 10_000)
 
@@ -79,18 +80,19 @@ def threshold_sweep(
     )
 
 
-def dropout_reasons(catalog: DataFrame, rules: DataFrame, cap: int = MAX_CANDIDATES) -> DataFrame:
+def dropout_reasons(listed: DataFrame, rules: DataFrame, cap: int = MAX_CANDIDATES) -> DataFrame:
     """Explain each gap in a series: why a candidate of one poll is none in the feed's next.
 
-    The ``reason`` is ``not_listed``, ``no_keyword`` after a rename, ``below_threshold`` or
-    ``over_cap``. The last three can be cured by editing the rule or the cap.
+    ``listed`` holds the polls' ``listed_places``. The ``reason`` is ``not_listed``,
+    ``malformed_entry``, ``no_keyword`` after a rename, ``below_threshold`` or ``over_cap``. The
+    last three can be cured by editing the rule or the cap.
     """
-    entries = cut_lineage(catalog)
+    entries = cut_lineage(listed)
     polls = with_rank(entries.select("feed_id", "run_ts").distinct(), ["feed_id"], ["run_ts"])
     steps = polls.join(
         polls.selectExpr("feed_id", "rank - 1 AS rank", "run_ts AS next_ts"), ["feed_id", "rank"]
     )
-    candidates = top_candidates(entries, rules, cap)
+    candidates = top_candidates(well_formed(entries), rules, cap)
     dropped = (
         candidates.join(steps.drop("rank"), "run_ts")
         .selectExpr(*SERIES, "feed_id", "next_ts AS run_ts", "players AS old_players")
@@ -98,7 +100,8 @@ def dropout_reasons(catalog: DataFrame, rules: DataFrame, cap: int = MAX_CANDIDA
         .join(entries.drop("feed_id"), ["run_ts", "place_id"], "left")
     )
     reason = """
-        CASE WHEN name IS NULL THEN 'not_listed'
+        CASE WHEN is_malformed IS NULL THEN 'not_listed'
+             WHEN is_malformed THEN 'malformed_entry'
              WHEN NOT exists(keywords, keyword -> contains(lower(name), keyword)) THEN 'no_keyword'
              WHEN players < min_players THEN 'below_threshold'
              ELSE 'over_cap' END AS reason

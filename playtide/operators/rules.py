@@ -35,6 +35,11 @@ def select_rules(rules: DataFrame, category: str | None) -> DataFrame:
     return chosen
 
 
+def list_categories(rules: DataFrame) -> list[str]:
+    """The categories that have a rule."""
+    return [row.category for row in rules.select("category").collect()]
+
+
 def for_each_category(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Repeat each row for every rule, for reports that list categories without results too."""
     categories = rules.agg(F.collect_list("category")).scalar()

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,12 +108,6 @@ def thin_history(snapshots: DataFrame, keep_from: datetime) -> DataFrame:
     return old_but_needed.unionByName(unique.where(~is_old))
 
 
-def union_categories(stores: Mapping[str, DataFrame]) -> DataFrame:
-    """Combine stores that each hold one category, tagging every row with its own."""
-    tagged = (rows.withColumn("category", F.lit(category)) for category, rows in stores.items())
-    return reduce(DataFrame.unionByName, tagged)
-
-
 def parse_legacy_rows(legacy: DataFrame) -> DataFrame:
     """Give each distinct row of the older stores its instant, or null. The text is ``ts_text``."""
     return (

@@ -5,6 +5,8 @@ No query reads the clock, so a run can always be reproduced. A scheduler passes
 
 from datetime import UTC, date, datetime
 
+from playtide.jobs.onboarding import NewRule
+
 REPORT_AS_OF = datetime(2026, 4, 25, 17, 30, tzinfo=UTC)
 DASHBOARD_UPDATED_AT = datetime(2026, 4, 27, tzinfo=UTC)
 LAST_METRICS_REFRESH = datetime(2026, 4, 26, tzinfo=UTC)
@@ -14,6 +16,8 @@ SCAN_CATEGORIES = ("idle", "spooky", "seasonal")
 SCAN_FIRST_DATE = date(2026, 3, 1)
 SCAN_LAST_DATE = date(2026, 3, 31)
 
+NEW_RULE = NewRule("epic", "Epic", 670, ("tiny", "mega", "giant", "empire"))
+
 TRAIN_HISTORY_BEFORE = date(2026, 4, 6)
 LAST_BREAKOUT_DAY = date(2026, 4, 23)
 TRAIN_TITLES_BEFORE = date(2026, 3, 23)

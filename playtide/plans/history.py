@@ -76,6 +76,11 @@ def category_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.category_daily_audience(Tables(spark, data_dir).snapshots)
 
 
+def audience_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily change in players, by games that came, grew, shrank or left."""
+    return audience.audience_flows(Tables(spark, data_dir).snapshots)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long games stay on a category's list, by the week in which they first appeared."""
     return audience.cohort_retention(Tables(spark, data_dir).snapshots)

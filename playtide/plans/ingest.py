@@ -85,8 +85,8 @@ def ingest_run_stats(
 ) -> DataFrame:
     """Log what each poll yields for each rule, without storing snapshots, and return the log."""
     tables, run_log = Tables(spark, data_dir), Warehouse.at(spark, warehouse_dir).run_log
-    candidates = ingest.enriched_candidates(tables.feeds, tables.rules)
-    run_log.upsert(ingest.run_stats(feeds.poll_outcomes(tables.polls), candidates, tables.rules))
+    outcomes, candidates = ingest.decode_runs(tables.feeds, tables.rules)
+    run_log.upsert(ingest.run_stats(outcomes, candidates, tables.rules))
     return run_log.read()
 
 

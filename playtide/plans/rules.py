@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide.jobs.ingest import load_history
+from playtide.jobs.onboarding import FROM_ONBOARDING, NewRule, onboard_category
 from playtide.operators import rule_tuning, sketches, titles
 from playtide.scale.ranking import with_rank
-from playtide.sources.feeds import scan_catalog
+from playtide.plans.defaults import NEW_RULE
+from playtide.schemas import SNAPSHOT_VALUES
+from playtide.sources.feeds import listed_places, parse_polls, scan_catalog
 from playtide.sources.tables import Tables
+from playtide.sources.warehouse import Warehouse
 
 
 def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +31,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropout_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each game fell off a category's list from one poll of its feed to the next."""
     tables = Tables(spark, data_dir)
-    return rule_tuning.dropout_reasons(scan_catalog(tables.polls), tables.rules)
+    return rule_tuning.dropout_reasons(listed_places(parse_polls(tables.polls)), tables.rules)
 
 
 def uncategorized_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +47,17 @@ def reclassify_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_tuning.reclassify_history(tables.snapshots, tables.rules)
 
 
+def category_onboarding(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, rule: NewRule = NEW_RULE
+) -> DataFrame:
+    """Add a category, and seed its daily history from the games that others have stored."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    load_history(tables.snapshots, warehouse)
+    onboard_category(rule, tables.rules, warehouse)
+    seeded = warehouse.store.read([rule.category]).where(f"origin = '{FROM_ONBOARDING}'")
+    return seeded.selectExpr("category", "snapshot_date AS day", "place_id", "ts", *SNAPSHOT_VALUES)
+
+
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many games each pair of categories has in common."""
     return rule_tuning.category_overlap(Tables(spark, data_dir).snapshots)

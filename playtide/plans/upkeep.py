@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.jobs.ingest import import_legacy, load_history
-from playtide.jobs.upkeep import compact_history, update_id_map
+from playtide.jobs.upkeep import compact_history, repair_history, update_id_map
 from playtide.operators import families, upkeep
 from playtide.plans import defaults
-from playtide.schemas import SNAPSHOT_COLUMNS
+from playtide.schemas import SAMPLE_KEY, SNAPSHOT_COLUMNS
 from playtide.sources.tables import Tables
 from playtide.sources.warehouse import Warehouse
 
@@ -32,10 +32,17 @@ def scan_store(
 
 
 def import_legacy_stores(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    stores: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Merge the older per-category stores into the history, and account for each of their rows."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    """Merge the older per-category stores into the history, and account for each of their rows.
+
+    ``stores`` gives each category's location, if they are not all in the table of dumps.
+    """
+    tables = Tables(spark, data_dir, legacy_stores=stores)
+    warehouse = Warehouse.at(spark, warehouse_dir)
     load_history(tables.snapshots, warehouse)
     judged = import_legacy(tables.legacy_snapshots, warehouse)
     return judged.select("category", "row_id", "place_id", "ts", "player_count", "outcome")
@@ -53,6 +60,19 @@ def store_compaction(
     return store.read().select("snapshot_id", *SNAPSHOT_COLUMNS)
 
 
+def store_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Write a history without false counts, in which failed calls have their last known values."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    fills = repair_history(Tables(spark, data_dir).snapshots, warehouse)
+    values = ("name", "player_count", "universe_id", "visits", "favorites")
+    return (
+        warehouse.repaired_store.read()
+        .join(fills, list(SAMPLE_KEY), "left")
+        .fillna({"filled": 0})
+        .select("category", "place_id", "ts", "snapshot_id", *values, "filled")
+    )
+
+
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, conflicts, late rows, false zeros and missing details per category and day."""
     tables = Tables(spark, data_dir)

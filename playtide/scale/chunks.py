@@ -55,13 +55,20 @@ class Chunker:
 
     ``prepare`` turns ``table`` into the rows to work on, series by series; they are ordered by
     ``ts``. It is a function so that the cuts can be planned by preparing the long series alone.
+    ``series`` names the columns that make a series.
     """
 
-    def __init__(self, table: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda r: r):
-        long_series = hot_keys(table, SERIES)
+    def __init__(
+        self,
+        table: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        series: Sequence[str] = SERIES,
+    ):
+        self._series = list(series)
+        long_series = hot_keys(table, series)
 
         def only_long(rows: DataFrame) -> DataFrame:
-            return rows.join(long_series, list(SERIES), "left_semi")
+            return rows.join(long_series, self._series, "left_semi")
 
         self._rows = prepare(table)
         self._long_rows = only_long(prepare(only_long(table)))
@@ -78,7 +85,7 @@ class Chunker:
         ``compute`` must pass unknown columns through. ``within`` names columns that divide each
         series further.
         """
-        keys = [*SERIES, *within]
+        keys = [*self._series, *within]
         window = Window.partitionBy(*keys, CHUNK).orderBy("ts")
         return _own_rows(compute(self._split(keys, overlap=depth), window))
 
@@ -92,9 +99,9 @@ class Chunker:
 
     def with_next(self, columns: Mapping[str, str]) -> DataFrame:
         """Add values of the series' next row. ``columns`` maps new names to existing ones."""
-        window = Window.partitionBy(*SERIES, CHUNK).orderBy("ts")
+        window = Window.partitionBy(*self._series, CHUNK).orderBy("ts")
         led = {new: F.lead(old).over(window) for new, old in columns.items()}
-        return _own_rows(self._split(list(SERIES), overlap=1, newest_first=True).withColumns(led))
+        return _own_rows(self._split(self._series, overlap=1, newest_first=True).withColumns(led))
 
     def fold_earlier(
         self, folds: Mapping[str, Fold], then_by: Sequence[str] = (), newest_first: bool = False
@@ -104,7 +111,7 @@ class Chunker:
         ``then_by`` orders rows of equal time. With ``newest_first`` the later rows are folded.
         """
         earlier = (
-            Window.partitionBy(*SERIES, CHUNK)
+            Window.partitionBy(*self._series, CHUNK)
             .orderBy(F.desc("ts") if newest_first else "ts", *then_by)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -112,7 +119,7 @@ class Chunker:
             name: fold.merge(F.col(name), fold.aggregate(fold.value).over(earlier))
             for name, fold in folds.items()
         }
-        chunks = self._split(list(SERIES), folds=folds, newest_first=newest_first)
+        chunks = self._split(self._series, folds=folds, newest_first=newest_first)
         return _own_rows(chunks.withColumns(folded))
 
     def stretches(
@@ -123,23 +130,23 @@ class Chunker:
         A row joins the stretch before it if ``continues(previous, current)`` holds for the
         ``watched`` column. Folds can refer to that column's ``previous`` value as well.
         """
-        chunk = [*SERIES, CHUNK]
+        chunk = [*self._series, CHUNK]
         in_order = Window.partitionBy(*chunk).orderBy("ts")
         starts = F.when(continues(F.col("previous"), F.col(watched)), 0).otherwise(1)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         pieces = cut_lineage(
-            self._split(list(SERIES), overlap=1)
+            self._split(self._series, overlap=1)
             .withColumn("previous", F.lag(watched).over(in_order))
             .where("NOT _borrowed")
             .withColumn("_started", F.sum(starts).over(so_far))
             .groupBy(*chunk, "_started")
             .agg(*_over_values(folds))
         )
-        started_before = F.sum(F.max("_started")).over(_earlier_chunks(SERIES))
+        started_before = F.sum(F.max("_started")).over(_earlier_chunks(self._series))
         offsets = pieces.groupBy(*chunk).agg(F.zeroifnull(started_before).alias("_before"))
         return (
             pieces.join(offsets, chunk)
-            .groupBy(*SERIES, F.expr("_before + _started").alias("stretch"))
+            .groupBy(*self._series, F.expr("_before + _started").alias("stretch"))
             .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
         )
 

@@ -27,5 +27,3 @@ CHUNK_ROWS = Limit("spark.playtide.chunkRows", 20_000)
 BROADCAST_BYTES = Limit("spark.playtide.broadcastBytes", 32 * 1024 * 1024)
 # Rules with at most this many keywords in all are matched in place; more go through a join.
 INLINE_KEYWORDS = Limit("spark.playtide.inlineKeywords", 2_000)
-# A JSON document up to this size is joined into one file; a larger one stays in ordered parts.
-SINGLE_FILE_BYTES = Limit("spark.playtide.singleFileBytes", 1024**3)

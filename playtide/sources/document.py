@@ -7,17 +7,13 @@ it: each game is a fragment of text, and tasks write sorted ranges of fragments.
 
 from __future__ import annotations
 
-import json
-import posixpath
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.times import as_utc
 from playtide.scale.joins import broadcast_if_small
-from playtide.scale.limits import SINGLE_FILE_BYTES
-from playtide.scale.ranking import running_totals
 from playtide.scale.shared import cut_lineage
 from playtide.sources.files import Staging
 from playtide.sources.game_lines import RECORD, record_columns
@@ -31,8 +27,6 @@ _OUTLINE = "updated_at STRING, categories MAP<STRING, STRUCT<label STRING, total
 def write_dashboard(metrics: DataFrame, rules: DataFrame, updated_at: datetime, path: str) -> int:
     """Replace the dashboard document, and return its size in bytes.
 
-    A document too large for one file stays in parts, whose concatenation it is: ``head``, the
-    numbered ones, then ``tail``. The file then holds ``{"parts": "<their folder>"}`` instead.
     ``metrics`` is read several times, so pass a stored or checkpointed frame.
     """
     spark, fragments = metrics.sparkSession, _fragments(metrics, rules)
@@ -43,15 +37,7 @@ def write_dashboard(metrics: DataFrame, rules: DataFrame, updated_at: datetime,
         staging.write_text("head", head)
         staging.write_text("tail", "}}")
         numbered = sorted(staging.find("part-*"), key=lambda name: int(name.split("-")[1]))
-        parts = ["head", *numbered, "tail"]
-
-        size = staging.size(parts)
-        if size > SINGLE_FILE_BYTES.of(spark):
-            staging.write_text("_pointer", json.dumps({"parts": posixpath.basename(staging.path)}))
-            staging.keep()
-            parts = ["_pointer"]
-        staging.publish(parts)
-    return size
+        return staging.publish_file(["head", *numbered, "tail"])
 
 
 def _fragments(metrics: DataFrame, rules: DataFrame) -> DataFrame:
@@ -89,67 +75,73 @@ def _category_openings(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def read_dashboard(spark: SparkSession, path: str) -> DataFrame:
+def read_dashboard(spark: SparkSession, path: str, top: int | None = None) -> DataFrame:
     """Read a document of ``write_dashboard`` into one row per game, with its place in the text.
 
-    A category without games is one row with ``game_pos`` 0. ``history`` stays JSON text.
+    A category without games is one row with ``game_pos`` 0. ``history`` stays JSON text. With
+    ``top``, only so many games of each category are parsed. No game is shuffled: a first pass
+    counts the games in each split of the file, and the second numbers them from those counts.
     """
-    pieces = _numbered_pieces(_cut_before_games(spark, path))
-    categories = cut_lineage(_categories(pieces))
+    # The first piece is the document's head. Every other one starts with a game.
+    pieces = spark.read.text(path, lineSep=_RECORD_START).selectExpr(
+        "value AS text", "_metadata.file_block_start AS split", "monotonically_increasing_id() id"
+    )
+    splits = cut_lineage(_splits(pieces))
+    categories = cut_lineage(_categories(splits))
     heading = ("updated_at", "category", "category_pos", "label", "total_games")
+    list_no = "lists_before + size(filter(list_starts, start -> start < id + shift))"
     games = (
-        pieces.where("game IS NOT NULL")
+        pieces.join(broadcast_if_small(splits.drop("outline")), "split")
+        .withColumn("list_no", F.expr(list_no))
         .join(broadcast_if_small(categories.where("total_games > 0")), "list_no")
-        .selectExpr(*heading, "games_so_far - games_before AS game_pos", "game.*")
+        .withColumn("game_pos", F.expr("id + shift - games_before"))
+        .where("true" if top is None else f"game_pos <= {top}")
+        # The parser stops at the end of the record, whatever follows it.
+        .withColumn("game", F.from_json(F.concat(F.lit(_RECORD_START), "text"), RECORD))
+        .select(*heading, "game_pos", "game.*")
     )
     without_games = categories.where("total_games = 0").selectExpr(*heading, "0L AS game_pos")
-    return games.unionByName(without_games, allowMissingColumns=True)
-
-
-def _cut_before_games(spark: SparkSession, path: str) -> DataFrame:
-    """The document's text in pieces, each with a ``position`` that sorts as the text runs."""
-    pieces = spark.read.text(path, lineSep=_RECORD_START)
-    if (first := pieces.first().value).startswith('{"parts"'):
-        folder = posixpath.join(posixpath.dirname(path), json.loads(first)["parts"])
-        pieces = spark.read.text(folder, lineSep=_RECORD_START)
-    position = """
-        struct(left(_metadata.file_name, 4), length(_metadata.file_name), _metadata.file_name,
-               _metadata.file_block_start, monotonically_increasing_id()) AS position
-    """
-    return pieces.selectExpr("value AS text", position)
+    return cut_lineage(games).unionByName(without_games, allowMissingColumns=True)
 
 
-def _numbered_pieces(pieces: DataFrame) -> DataFrame:
-    """Part each piece into the ``game`` it starts with, if any, and the ``outline`` after that.
+def _splits(pieces: DataFrame) -> DataFrame:
+    """Per split: the ``shift`` from its ids to game numbers, and where lists of games start.
 
-    The outline is the document's text outside its lists of games. ``list_no`` counts the lists
-    with games that were opened before the piece.
+    Its ``outline`` is the document's text outside those lists, which only the rules make grow.
     """
-    has_game = F.col("text").rlike(r"\A-?[0-9]")
-    after_game = F.when(has_game, F.regexp_extract("text", f"(?s){_RECORD_END}(.*)", 1))
-    record = F.concat(F.lit(_RECORD_START), F.expr("left(text, length(text) - length(rest))"))
-    parted = pieces.withColumn("rest", F.coalesce(after_game, "text")).select(
-        "position",
-        F.when(has_game, F.from_json(record, RECORD)).alias("game"),
-        F.expr("IF(rest IN ('', ','), NULL, rest) AS outline"),
-        F.expr("int(endswith(rest, '[')) AS opens_list"),
+    after_game = F.regexp_extract("text", f"(?s){_RECORD_END}(.*)", 1)
+    outside = F.when(F.col("text").startswith("{"), F.col("text")).otherwise(after_game)
+    marked = F.when(~F.col("text").endswith(","), F.struct("id", outside.alias("text")))
+    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        pieces.groupBy("split")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("id").alias("first_id"),
+            F.sort_array(F.collect_list(marked)).alias("marks"),
+        )
+        .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) - F.col("first_id"))
+        .selectExpr(
+            "split",
+            "shift",
+            "array_join(marks.text, '') AS outline",
+            "transform(filter(marks, m -> endswith(m.text, '[')), m -> m.id + shift) list_starts",
+        )
+        .withColumn("lists_before", F.zeroifnull(F.sum(F.size("list_starts")).over(earlier)))
     )
-    weights = {"games_so_far": F.expr("int(game IS NOT NULL)"), "lists": F.col("opens_list")}
-    counted = running_totals(cut_lineage(parted), [], ["position"], weights)
-    return cut_lineage(counted.withColumn("list_no", F.expr("lists - opens_list")))
 
 
-def _categories(pieces: DataFrame) -> DataFrame:
-    """Parse the outline, which only the rules make grow, into one row per category."""
-    outline = F.sort_array(F.collect_list(F.struct("position", "outline")))["outline"]
+def _categories(splits: DataFrame) -> DataFrame:
+    """Parse the outline into one row per category."""
+    in_order = F.sort_array(F.collect_list(F.struct("split", "outline", "list_starts")))
     earlier_lists = """
         size(filter(map_values(document.categories), (c, i) -> i < index AND c.total_games > 0))
     """
     return (
-        pieces.where("outline IS NOT NULL")
+        splits.where("outline <> ''")
         .agg(
-            F.from_json(F.array_join(outline, ""), _OUTLINE).alias("document"),
-            F.expr("sort_array(collect_list(IF(opens_list = 1, games_so_far, NULL))) AS starts"),
+            F.from_json(F.array_join(in_order["outline"], ""), _OUTLINE).alias("document"),
+            F.flatten(in_order["list_starts"]).alias("starts"),
         )
         .select("*", F.posexplode("document.categories").alias("index", "category", "heading"))
         .selectExpr(

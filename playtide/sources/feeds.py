@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.responses import bind, parse_object, succeeded
+from playtide.functions.times import from_micros
+from playtide.scale.joins import broadcast_if_small
 
 _PLAIN_ANSWER = r'\A\{"universeId":([1-9][0-9]*)\}\z'
 _DETAIL_FIELDS = "id BIGINT, name STRING, playing BIGINT, visits BIGINT, favoritedCount BIGINT"
@@ -34,6 +36,16 @@ class Feeds(NamedTuple):
     lookups: DataFrame
     batches: DataFrame
 
+    def of_runs(self, runs: DataFrame) -> Feeds:
+        """Only the responses whose ``run_ts`` is in a stored, non-empty frame.
+
+        The span of those times reaches the scans, so older files are skipped.
+        """
+        span = runs.selectExpr("min(unix_micros(run_ts))", "max(unix_micros(run_ts))").first()
+        in_span = F.col("run_ts").between(*map(from_micros, span))
+        times = broadcast_if_small(runs.select("run_ts"))
+        return Feeds(*(feed.where(in_span).join(times, "run_ts", "left_semi") for feed in self))
+
 
 def _parse_catalog(body: str) -> Column:
     """Parse a catalog in one go; if a single entry defeats that, parse each entry by itself."""
@@ -65,9 +77,9 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def poll_outcomes(polls: DataFrame) -> DataFrame:
-    """Tell of each distinct poll whether it ``failed``, and its size with malformed entries."""
-    return parse_polls(polls).selectExpr(
+def poll_outcomes(parsed: DataFrame) -> DataFrame:
+    """Tell of each parsed poll whether it ``failed``, and its size with malformed entries."""
+    return parsed.selectExpr(
         "run_ts",
         "failure IS NOT NULL AS failed",
         "CAST(coalesce(array_size(map_keys(games)), 0) AS BIGINT) AS catalog_rows",
@@ -96,16 +108,27 @@ def scan_catalog(polls: DataFrame) -> DataFrame:
 
     ``source_pos`` is the entry's position in the response, which later settles ties.
     """
+    return well_formed(listed_places(parse_polls(polls.where(succeeded()))))
+
+
+def well_formed(listed: DataFrame) -> DataFrame:
+    """The ``listed_places`` whose entry can be used."""
+    return listed.where("NOT is_malformed").drop("is_malformed")
+
+
+def listed_places(parsed: DataFrame) -> DataFrame:
+    """One row per place that a parsed poll lists, also where its entry ``is_malformed``."""
     return (
-        _judged_entries(parse_polls(polls.where(succeeded())))
-        .where("reason IS NULL")
+        _judged_entries(parsed)
+        .where("source_pos IS NOT NULL AND reason IS DISTINCT FROM 'bad_key'")
         .selectExpr(
             "run_ts",
             "feed_id",
             "try_cast(entry_key AS BIGINT) AS place_id",
-            "name",
-            "players",
+            "IF(reason IS NULL, name, NULL) AS name",
+            "IF(reason IS NULL, players, NULL) AS players",
             "CAST(source_pos AS BIGINT) AS source_pos",
+            "reason IS NOT NULL AS is_malformed",
         )
     )
 
@@ -170,14 +193,18 @@ def _parse_records(body: str) -> Column:
 
 
 def detail_records(batches: DataFrame) -> DataFrame:
-    """Flatten each batch's first successful attempt into records, with their order of receipt."""
+    """Flatten each batch's first successful attempt into records, with their order of receipt.
+
+    Bodies are read before the shuffle, so the many fields that no job uses do not travel.
+    """
     answers = (
         batches.where(succeeded())
+        .select("run_ts", "batch_no", "attempt", _parse_records("body").alias("records"))
         .groupBy("run_ts", "batch_no")
-        .agg(F.min_by("body", "attempt").alias("body"))
+        .agg(F.min_by("records", "attempt").alias("records"))
     )
     return (
-        answers.select("*", F.posexplode(_parse_records("body")).alias("position", "record"))
+        answers.select("*", F.posexplode("records").alias("position", "record"))
         .where("record.id IS NOT NULL")
         .selectExpr(
             "run_ts",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
+from datetime import UTC, date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +17,9 @@ from playtide.session import empty_frame, session_setting
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _COPY_BUFFER_BYTES = 1 << 20
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+# The folder name that Spark gives to an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Folder:
@@ -44,6 +49,17 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
+    def exists(self, name: str = "") -> bool:
+        """Tell whether the folder, or something in it, is there."""
+        return self._fs.exists(self._child(name))
+
+    def move(self, name: str, destination: str) -> None:
+        """Rename something in the folder to a path that is not taken yet."""
+        target = self._to_path(destination)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._child(name), target):
+            raise OSError(f"Could not move {self.path}/{name} to {destination}")
+
     def total_bytes(self) -> int:
         """The size of all files in and below the folder."""
         return self._fs.getContentSummary(self._to_path(self.path)).getLength()
@@ -75,6 +91,29 @@ class Folder:
             )
 
 
+class DailyFolder(Folder):
+    """Parquet in a subfolder per category and UTC day, which the rules and the calendar bound."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: str = "day"):
+        super().__init__(spark, path)
+        self._schema, self._day = f"{schema}, {day} DATE", day
+
+    def days(self) -> dict[tuple[str, date], str]:
+        """Map each stored category and day to its subfolder."""
+        found = {}
+        for folder in self.find(f"category=*/{self._day}=*"):
+            category, day = (level.partition("=")[2] for level in folder.split("/"))
+            category = "" if category == _EMPTY_VALUE else unquote(category)
+            found[category, date.fromisoformat(day)] = folder
+        return found
+
+    def read_days(self, wanted: Iterable[tuple[str, date]] | None = None) -> DataFrame:
+        """Read some categories' days, or all. Other files are neither listed nor opened."""
+        stored = self.days()
+        folders = [stored[key] for key in (stored if wanted is None else wanted) if key in stored]
+        return self.read(folders, self._schema).fillna({"category": ""})
+
+
 class OwnFolder(Folder):
     """A new folder with a unique name. Since nobody else knows it, its maker may remove it."""
 
@@ -86,46 +125,70 @@ class OwnFolder(Folder):
         self._fs.delete(self._to_path(self.path), True)
 
 
-class Staging(Folder):
-    """A new, uniquely named folder next to a file, in which that file's next content is built.
+class Staging(OwnFolder):
+    """A folder next to an output that outside readers use, in which its next content is built.
 
     It holds only what was staged in it, and is removed at the end of its ``with`` block.
     """
 
     def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, f"{target}.parts-{uuid.uuid4().hex}")
-        self._target = self._to_path(target)
-        self._is_kept = False
+        self._target = Folder(spark, target)
+        self._replaced = Folder(spark, f"{self._target.path}.replaced")
+        super().__init__(spark, f"{self._target.path}.staged")
 
     def __enter__(self) -> Staging:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if not self._is_kept:
-            self._fs.delete(self._to_path(self.path), True)
+        self.remove()
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file."""
         with closing(self._fs.create(self._child(name))) as sink:
             sink.write(text.encode())
 
-    def size(self, names: Sequence[str]) -> int:
-        """The bytes in some of the folder's files."""
-        return sum(self._fs.getFileStatus(self._child(name)).getLen() for name in names)
+    def publish_file(self, names: Sequence[str]) -> int:
+        """Join files into the target, whose readers never see half of it, and return its size.
 
-    def publish(self, names: Sequence[str]) -> None:
-        """Join files into one and move it over the target, whose readers never see half of it."""
+        A file system that can, such as HDFS, joins them without moving a byte. On others they are
+        streamed through a small buffer.
+        """
+        parts = [part for part in map(self._child, names) if self._fs.getFileStatus(part).getLen()]
         joined = self._child("_joined")
-        with closing(self._fs.create(joined)) as sink:
-            for name in names:
-                with closing(self._fs.open(self._child(name))) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
+        if self._fs.hasPathCapability(joined, _CAN_CONCATENATE):
+            self._fs.create(joined).close()
+            self._fs.concat(joined, self._java_array(self._to_path, parts))
+        else:
+            with closing(self._fs.create(joined)) as sink:
+                for part in parts:
+                    with closing(self._fs.open(part)) as source:
+                        self._hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
         rename = self._hadoop.fs.Options.Rename
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        context.rename(joined, self._target, options)
-
-    def keep(self) -> None:
-        """Leave the folder in place when the ``with`` block ends."""
-        self._is_kept = True
+        target = self._to_path(self._target.path)
+        context.rename(joined, target, self._java_array(rename, [rename.OVERWRITE]))
+        return self._target.total_bytes()
+
+    def publish_folders(self, names: Iterable[str] = ("",)) -> None:
+        """Swap some subfolders, or by default the whole folder, into the target.
+
+        Nothing is deleted. What they replace is kept beside the target, under ``.replaced``.
+        """
+        now = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        for name in names:
+            if self._target.exists(name):
+                self._target.move(name, f"{self._replaced.path}/{name}/{now}")
+            self.move(name, f"{self._target.path}/{name}")
+
+    def undo_broken_swaps(self, pattern: str) -> None:
+        """Put back the subfolders that a run moved aside just before it stopped."""
+        for name in set(self._replaced.find(pattern)) - set(self._target.find(pattern)):
+            versions = self._replaced.find(f"{pattern}/*")
+            kept = (old for old in versions if old.startswith(f"{name}/"))
+            if newest := max(kept, default=None):
+                self._replaced.move(newest, f"{self._target.path}/{name}")
+
+    def _java_array(self, kind: object, items: Sequence[object]) -> object:
+        array = self.spark.sparkContext._gateway.new_array(kind, len(items))
+        array[:] = items
+        return array

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.functions.times import iso_timestamp
-from playtide.sources.revisions import Revisions
+from playtide.sources.files import Folder, Staging
 
 # A game's record in the export: its fields in written order, with the types they are read as.
 RECORD_FIELDS = {
@@ -41,13 +41,15 @@ def record_columns() -> list[Column | str]:
 
 
 def write_game_lines(metrics: DataFrame, path: str) -> None:
-    """Write one JSON line per game, in a folder per category, as the export's new revision."""
+    """Replace the export with one JSON line per game, in a folder per category."""
     lines = metrics.select("category", *record_columns())
-    Revisions(metrics.sparkSession, path, "json").add(lines, full=True, partitions=["category"])
+    with Staging(metrics.sparkSession, path) as staging:
+        lines.write.partitionBy("category").json(staging.path, ignoreNullFields=False)
+        staging.publish_folders()
 
 
 def read_game_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current export of one JSON line per game. ``history`` stays JSON text."""
-    export = Revisions(spark, path, "json")
-    lines = export.read(export.current(), f"category STRING, {RECORD}")
-    return lines.drop("revision").fillna({"category": ""})
+    """Read the export of one JSON line per game. ``history`` stays JSON text."""
+    export = Folder(spark, path)
+    lines = export.read(export.find("category=*"), f"category STRING, {RECORD}", "json")
+    return lines.fillna({"category": ""})

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.sources.files import Folder
 
+# A revision adds to those before it, or supersedes them in the buckets it has, or everywhere.
+CHANGES, FOLDED, FULL = "changes", "folded", "full"
+
 
 class Revisions:
     """A folder of subfolders such as ``revision=0000000003-full``, for one writer at a time.
@@ -17,28 +21,36 @@ class Revisions:
     it. Nothing here removes those; the folder's owner may expire them at any time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._format = file_format
 
     def current(self) -> list[str]:
         """The names of the completed revisions, from the newest full one on."""
         done = [marker.partition("/")[0] for marker in self._folder.find("revision=*/_SUCCESS")]
-        full = [position for position, name in enumerate(done) if name.endswith("-full")]
+        full = [position for position, name in enumerate(done) if name.endswith(FULL)]
         return done[max(full, default=0) :]
 
+    def current_by_bucket(self) -> dict[int, list[str]]:
+        """For revisions that are partitioned by ``bucket``, the folders that make up each."""
+        current, folders = set(self.current()), defaultdict(list)
+        for folder in self._folder.find("revision=*/bucket=*"):
+            revision, _, bucket = folder.partition("/bucket=")
+            if revision in current:
+                if revision.endswith(FOLDED):
+                    folders[int(bucket)].clear()
+                folders[int(bucket)].append(folder)
+        return folders
+
     def read(self, names: Sequence[str], schema: str) -> DataFrame:
-        """The rows of some revisions, with a ``revision`` column that sorts in written order."""
-        return self._folder.read(names, f"{schema}, revision STRING", self._format)
+        """The rows of some folders, with a ``revision`` column that sorts in written order."""
+        return self._folder.read(names, f"{schema}, revision STRING")
 
-    def add(self, rows: DataFrame, full: bool, partitions: Sequence[str] = ()) -> None:
+    def add(self, rows: DataFrame, kind: str, partitions: Sequence[str] = ()) -> None:
         """Write the next revision."""
         begun = (name.removeprefix("revision=") for name in self._folder.find("revision=*"))
         number = max((int(name.partition("-")[0]) for name in begun), default=0) + 1
         (
-            rows.write.format(self._format)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .option("ignoreNullFields", "false")
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*partitions)
-            .save(f"{self._folder.path}/revision={number:010d}-{'full' if full else 'changes'}")
+            .parquet(f"{self._folder.path}/revision={number:010d}-{kind}")
         )

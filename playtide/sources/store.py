@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.functions.times import utc_date
 from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SNAPSHOT_COLUMNS
-from playtide.sources.files import Folder
+from playtide.sources.files import DailyFolder, Staging
 
-_SCHEMA = f"{GAME_SNAPSHOTS}, origin STRING, snapshot_date DATE"
+_SCHEMA = f"{GAME_SNAPSHOTS}, origin STRING"
 _PARTITIONS = ("category", "snapshot_date")
-# The folder name that Spark gives to an empty partition value.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ORDER = ("place_id", "ts")
 
 
 class SnapshotStore:
@@ -27,7 +25,7 @@ class SnapshotStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+        self._folder = DailyFolder(spark, path, _SCHEMA, "snapshot_date")
 
     def read(
         self,
@@ -39,9 +37,9 @@ class SnapshotStore:
 
         Only the files of the chosen partitions are listed and opened.
         """
-        return self._read_partitions(
-            folder
-            for (category, day), folder in self._partitions().items()
+        return self._folder.read_days(
+            (category, day)
+            for category, day in self._folder.days()
             if first_date <= day <= last_date and (categories is None or category in categories)
         )
 
@@ -61,31 +59,26 @@ class SnapshotStore:
         that stopped midway. Only the partitions that the rows fall in are consulted. Rows that
         come from another store keep their own origin.
         """
-        defaults = {"snapshot_id": F.lit(None).cast("long"), "origin": F.lit(origin)}
-        bookkeeping = (
-            name if name in rows.columns else value.alias(name) for name, value in defaults.items()
-        )
-        day = utc_date("ts").alias("snapshot_date")
-        missing = self._not_stored(rows.select(*SNAPSHOT_COLUMNS, *bookkeeping, day))
-        self._folder.append_parquet(missing, _PARTITIONS, order=("place_id", "ts"))
+        missing = self._not_stored(_as_stored(rows, origin))
+        self._folder.append_parquet(missing, _PARTITIONS, _ORDER)
+
+    def replace(self, rows: DataFrame, origin: str) -> None:
+        """Make ``rows`` the whole content of a store that is derived from another."""
+        with Staging(self._folder.spark, self._folder.path) as staging:
+            staging.append_parquet(_as_stored(rows, origin), _PARTITIONS, _ORDER)
+            staging.publish_folders()
 
     def _not_stored(self, rows: DataFrame) -> DataFrame:
-        partitions = self._partitions()
-        if not partitions:
+        if not self._folder.exists():
             return rows
         # The rules and the calendar bound this list, whatever the number of rows.
         touched = map(tuple, rows.select(*_PARTITIONS).distinct().collect())
-        stored = self._read_partitions(partitions[key] for key in touched if key in partitions)
-        return rows.join(stored, list(SAMPLE_KEY), "left_anti")
-
-    def _partitions(self) -> dict[tuple[str, date], str]:
-        """Map each stored category and date to its subfolder."""
-        partitions = {}
-        for folder in self._folder.find("category=*/snapshot_date=*"):
-            category, day = (level.partition("=")[2] for level in folder.split("/"))
-            category = "" if category == _EMPTY_VALUE else unquote(category)
-            partitions[category, date.fromisoformat(day)] = folder
-        return partitions
-
-    def _read_partitions(self, folders: Iterable[str]) -> DataFrame:
-        return self._folder.read(list(folders), _SCHEMA).fillna({"category": ""})
+        return rows.join(self._folder.read_days(touched), list(SAMPLE_KEY), "left_anti")
+
+
+def _as_stored(rows: DataFrame, origin: str) -> DataFrame:
+    defaults = {"snapshot_id": F.lit(None).cast("long"), "origin": F.lit(origin)}
+    bookkeeping = (
+        name if name in rows.columns else value.alias(name) for name, value in defaults.items()
+    )
+    return rows.select(*SNAPSHOT_COLUMNS, *bookkeeping, utc_date("ts").alias("snapshot_date"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide import schemas
 from playtide.sources.feeds import Feeds
+from playtide.sources.separate_stores import union_categories
 
 
 @dataclass(frozen=True)
@@ -15,11 +17,13 @@ class Tables:
     """Reads the input tables with their declared schemas.
 
     Rules are edited by hand, so they may come from a JSON ``rules_file`` instead of their table.
+    Older stores may likewise come from ``legacy_stores``, which gives each category's location.
     """
 
     spark: SparkSession
     data_dir: str
     rules_file: str | None = None
+    legacy_stores: Mapping[str, str] | None = None
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
@@ -45,6 +49,8 @@ class Tables:
     @property
     def legacy_snapshots(self) -> DataFrame:
         """Dumps of older per-category stores, whose times are text."""
+        if self.legacy_stores is not None:
+            return union_categories(self.spark, self.legacy_stores, schemas.LEGACY_SNAPSHOTS)
         return self._read("legacy_snapshots", schemas.LEGACY_SNAPSHOTS)
 
     @property

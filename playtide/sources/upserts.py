@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtide.sources.revisions import Revisions
+from playtide.sources.revisions import CHANGES, FOLDED, FULL, Revisions
 
 
 class UpsertTable:
     """A keyed table in which a write is atomic and costs only the rows that it changes.
 
-    After ``max_revisions`` writes, the table is folded into one revision to keep reads short.
+    ``bucket`` is an SQL expression that turns key columns into a whole number. With it, reading a
+    few keys opens only their buckets. To keep reads short, a bucket that has been written more than
+    ``max_revisions`` times is folded into one revision; a table without buckets is folded whole.
     """
 
     def __init__(
@@ -24,27 +26,32 @@ class UpsertTable:
         schema: str,
         key: Sequence[str],
         partitions: Sequence[str] = (),
+        bucket: str | None = None,
         max_revisions: int = 24,
     ):
         self._revisions = Revisions(spark, path)
-        self._schema = schema
+        self._schema = f"{schema}, withdrawn BOOLEAN"
         self._columns = StructType.fromDDL(schema)
         self._key = key
-        self._partitions = partitions
+        self._partitions = ["bucket", *partitions] if bucket else partitions
+        self._bucket = bucket
         self._max_revisions = max_revisions
 
     def exists(self) -> bool:
         """Tell whether any write has completed."""
         return bool(self._revisions.current())
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not affect the frame. It starts empty."""
-        current = self._revisions.current()
-        rows = self._revisions.read(current, f"{self._schema}, withdrawn BOOLEAN")
-        if len(current) > 1:
-            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("revision")))
-            rows = rows.withColumn("age", age).where("age = 1")
-        return rows.where("NOT withdrawn").select(*self._columns.names)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now; later writes do not affect the frame. It starts empty.
+
+        ``keys`` holds some or all key columns, and narrows the table to the rows that match it.
+        """
+        folders = self._folders()
+        if keys is not None and self._bucket and folders:
+            touched = keys.selectExpr(self._bucket).distinct().collect()
+            folders = {bucket: folders.get(bucket, []) for (bucket,) in touched}
+        newest = self._newest(list(folders.values()), keys)
+        return newest.where("NOT withdrawn").select(*self._columns.names)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys.
@@ -55,19 +62,35 @@ class UpsertTable:
         if replacing is not None and self.exists():
             gone = replacing.select(*self._key, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._add(changes, full=False)
-        if len(self._revisions.current()) > self._max_revisions:
-            self.replace(self.read())
+        self._add(changes, CHANGES)
+        crowded = [each for each in self._folders().values() if len(each) > self._max_revisions]
+        if crowded:
+            self._add(self._newest(crowded), FOLDED if self._bucket else FULL)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._add(self._live(rows), full=True)
+        self._add(self._live(rows), FULL)
+
+    def _folders(self) -> dict[int, list[str]]:
+        revisions = self._revisions
+        return revisions.current_by_bucket() if self._bucket else {0: revisions.current()}
+
+    def _newest(self, buckets: list[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._revisions.read([name for each in buckets for name in each], self._schema)
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        if any(len(each) > 1 for each in buckets):
+            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("revision")))
+            rows = rows.withColumn("age", age).where("age = 1")
+        return rows.select(*self._columns.names, "withdrawn")
 
     def _live(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*self._columns.names).to(self._columns)
         return typed.withColumn("withdrawn", F.lit(False))
 
-    def _add(self, rows: DataFrame, full: bool) -> None:
+    def _add(self, rows: DataFrame, kind: str) -> None:
+        if self._bucket:
+            rows = rows.withColumn("bucket", F.expr(self._bucket))
         if self._partitions:
             rows = rows.hint("rebalance", *self._partitions)
-        self._revisions.add(rows, full, self._partitions)
+        self._revisions.add(rows, kind, self._partitions)

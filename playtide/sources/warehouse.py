@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from playtide.scale.shared import fresh_folder
-from playtide.schemas import LEGACY_SNAPSHOTS, SERIES
+from playtide.schemas import CATEGORY_RULES, GAME_SNAPSHOTS, LEGACY_SNAPSHOTS, SAMPLE_KEY, SERIES
+from playtide.sources.outbox import Outbox
 from playtide.sources.store import SnapshotStore
 from playtide.sources.upserts import UpsertTable
 
@@ -32,10 +33,6 @@ _ID_MAP = """
     change STRING
 """
 _GAME_SKETCHES = "category STRING, week_start DATE, stored_rows BIGINT, sketch BINARY"
-_OUTBOX = """
-    category STRING, as_of TIMESTAMP, period_hours INT, chat_id STRING, text STRING,
-    parse_mode STRING, disable_web_page_preview BOOLEAN
-"""
 _RANKINGS = """
     category STRING, day DATE, period_hours INT, place_id BIGINT, name STRING, players BIGINT,
     old_players BIGINT, growth DOUBLE, rank INT
@@ -52,6 +49,10 @@ _WINDOWS = """
     category STRING, window_start TIMESTAMP, window_end TIMESTAMP, samples BIGINT, games BIGINT,
     mean_players DOUBLE, peak_players BIGINT
 """
+_WINDOW_SLOTS = """
+    category STRING, slot BIGINT, place_id BIGINT, samples BIGINT, total_players DOUBLE,
+    peak_players BIGINT
+"""
 _SESSIONS = """
     category STRING, place_id BIGINT, first_ts TIMESTAMP, last_ts TIMESTAMP, samples BIGINT,
     batch_hash BIGINT
@@ -59,6 +60,9 @@ _SESSIONS = """
 _LAUNCH_SHAPES = "cluster INT, games BIGINT, mean_curve ARRAY<DOUBLE>"
 MODELS = "model STRING, folder STRING, quality MAP<STRING, DOUBLE>"
 
+_BY_GAME = "pmod(xxhash64(place_id), 64)"
+_BY_CATEGORY_AND_WEEK_OF_SLOTS = "xxhash64(category, slot DIV 28)"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -76,17 +80,30 @@ class Warehouse:
         """The path of a file or folder in the warehouse."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(
-        self, name: str, schema: str, *key: str, partitions: tuple[str, ...] = ()
-    ) -> UpsertTable:
-        """A keyed table in the warehouse."""
-        return UpsertTable(self.spark, self.path(name), schema, key, partitions)
+    def table(self, name: str, schema: str, *key: str, **layout: object) -> UpsertTable:
+        """A keyed table in the warehouse, laid out by ``partitions`` or a ``bucket``."""
+        return UpsertTable(self.spark, self.path(name), schema, key, **layout)
 
     @property
     def store(self) -> SnapshotStore:
         """The history of all games."""
         return SnapshotStore(self.spark, self.path("snapshots"))
 
+    @property
+    def repaired_store(self) -> SnapshotStore:
+        """A copy of the history without false counts and with its gaps filled."""
+        return SnapshotStore(self.spark, self.path("repaired_snapshots"))
+
+    @property
+    def false_counts(self) -> UpsertTable:
+        """The samples that the last repair set aside."""
+        return self.table("false_counts", GAME_SNAPSHOTS, *SAMPLE_KEY)
+
+    @property
+    def rules(self) -> UpsertTable:
+        """The category rules, once onboarding has added to them."""
+        return self.table("rules", f"{CATEGORY_RULES}, is_onboarded BOOLEAN", "category")
+
     @property
     def run_log(self) -> UpsertTable:
         """What each poll brought in for each category."""
@@ -110,12 +127,12 @@ class Warehouse:
     @property
     def metrics(self) -> UpsertTable:
         """Each game's dashboard metrics, with the recent samples needed to update them."""
-        return self.table("metrics", _METRICS, *SERIES)
+        return self.table("metrics", _METRICS, *SERIES, bucket=_BY_GAME)
 
     @property
-    def outbox(self) -> UpsertTable:
+    def outbox(self) -> Outbox:
         """Chat messages that wait for a sender to pick them up."""
-        return self.table("outbox", _OUTBOX, "as_of", "category", "period_hours")
+        return Outbox(self.spark, self.path("outbox"))
 
     @property
     def game_sketches(self) -> UpsertTable:
@@ -125,22 +142,28 @@ class Warehouse:
     @property
     def latest(self) -> UpsertTable:
         """Each game's newest snapshot."""
-        return self.table("latest", _LATEST, *SERIES)
+        return self.table("latest", _LATEST, *SERIES, bucket=_BY_GAME)
 
     @property
     def alerts(self) -> UpsertTable:
         """The days on which a game surged."""
-        return self.table("alerts", _ALERTS, *SERIES, "day")
+        return self.table("alerts", _ALERTS, *SERIES, "day", bucket=_BY_GAME)
 
     @property
     def windows(self) -> UpsertTable:
         """Rolling activity figures of each category."""
         return self.table("windows", _WINDOWS, "window_start", "category")
 
+    @property
+    def window_slots(self) -> UpsertTable:
+        """Each series' figures for six hours, from which the rolling windows are put together."""
+        bucket = _BY_CATEGORY_AND_WEEK_OF_SLOTS
+        return self.table("window_slots", _WINDOW_SLOTS, *SERIES, "slot", bucket=bucket)
+
     @property
     def sessions(self) -> UpsertTable:
         """Each game's periods of presence. An upsert replaces all those of a series together."""
-        return self.table("sessions", _SESSIONS, *SERIES)
+        return self.table("sessions", _SESSIONS, *SERIES, bucket=_BY_GAME)
 
     @property
     def launch_shapes(self) -> UpsertTable:

@@ -1,57 +1,65 @@
-"""What a stream has received so far, kept by day so that late rows find their neighbours."""
+"""What a stream has received so far, kept so that late rows find their neighbours."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playtide.functions.times import utc_date
+from playtide.functions.times import from_micros, utc_date
 from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY
-from playtide.session import literal_frame
-from playtide.sources.files import Folder
+from playtide.sources.files import DailyFolder
 from playtide.sources.warehouse import Warehouse
 
-# Pairs of category and UTC day. The rules and the calendar bound how many there can be.
-CategoryDays = set[tuple[str, date]]
+# A category and a UTC day. The rules and the calendar bound how many there can be.
+CategoryDay = tuple[str, date]
 
 
-def touched_days(snapshots: DataFrame) -> CategoryDays:
-    """The categories and days that have rows."""
-    return {tuple(row) for row in snapshots.select("category", utc_date("ts")).distinct().collect()}
+def touched_days(snapshots: DataFrame) -> dict[CategoryDay, datetime]:
+    """The categories and days that have rows, each with the time of its earliest."""
+    days = snapshots.groupBy("category", utc_date("ts")).agg(F.unix_micros(F.min("ts")))
+    return {(category, day): from_micros(first) for category, day, first in days.collect()}
 
 
-def shifted(days: CategoryDays, offsets: Iterable[int]) -> CategoryDays:
+def shifted(days: Iterable[CategoryDay], offsets: Sequence[int]) -> set[CategoryDay]:
     """The days that lie any of the offsets away, in the same category."""
-    return {(category, day + timedelta(by)) for by in offsets for category, day in days}
+    return {(category, day + timedelta(by)) for category, day in days for by in offsets}
 
 
-def on_days(rows: DataFrame, days: CategoryDays, ts: str = "ts") -> DataFrame:
-    """Keep the rows whose category and the UTC day of whose ``ts`` are among ``days``."""
-    wanted = literal_frame(rows.sparkSession, sorted(days), "category STRING, wanted_day DATE")
-    dated = rows.withColumn("wanted_day", utc_date(ts))
-    return dated.join(wanted, ["category", "wanted_day"], "left_semi").select(*rows.columns)
+def widened(keys: DataFrame, column: str, offsets: Iterable[int]) -> DataFrame:
+    """The distinct keys that lie any of the offsets away in one column."""
+    moved = F.explode(F.array(*(F.col(column) + by for by in offsets)))
+    return keys.withColumn(column, moved).distinct()
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the keys."""
+    return rows.join(keys, keys.columns, "left_semi")
 
 
 class Arrivals:
-    """The snapshots that one stream has received, repeated keys included.
+    """The snapshots that one stream has received, by category and day, repeated keys included.
 
     Those stay because a row written earlier may arrive later, and then becomes the sample.
     """
 
     def __init__(self, warehouse: Warehouse, stream_name: str):
-        self._folder = Folder(warehouse.spark, warehouse.path(f"streams/{stream_name}/arrivals"))
+        path = warehouse.path(f"streams/{stream_name}/arrivals")
+        self._folder = DailyFolder(warehouse.spark, path, GAME_SNAPSHOTS)
+
+    def read(self, days: Iterable[CategoryDay]) -> DataFrame:
+        """The rows, with their ``day``, of some categories and days. No other file is opened."""
+        return self._folder.read_days(days)
 
-    def read(self, days: CategoryDays) -> DataFrame:
-        """The rows of some categories and days. Other days' files are not listed."""
-        wanted = {f"day={day}" for _, day in days}
-        folders = [name for name in self._folder.find("day=*") if name in wanted]
-        rows = self._folder.read(folders, f"{GAME_SNAPSHOTS}, day DATE")
-        return on_days(rows.drop("day"), days)
+    def with_keys_of(self, batch: DataFrame, days: Iterable[CategoryDay]) -> DataFrame:
+        """The rows that share a key with a batch, whose ``touched_days`` are given."""
+        return among(self.read(days), batch.select(*SAMPLE_KEY).distinct())
 
-    def add(self, batch: DataFrame, days: CategoryDays) -> None:
+    def add(self, batch: DataFrame, days: Iterable[CategoryDay]) -> None:
         """Keep the rows of a batch, whose ``touched_days`` are given, unless they came before."""
-        unseen = batch.join(self.read(days), ["snapshot_id", *SAMPLE_KEY], "left_anti")
+        seen = self.with_keys_of(batch, days)
+        unseen = batch.join(seen, ["snapshot_id", *SAMPLE_KEY], "left_anti")
         dated = unseen.withColumn("day", utc_date("ts"))
-        self._folder.append_parquet(dated, ["day"], order=("category", "place_id"))
+        self._folder.append_parquet(dated, ["category", "day"], order=("place_id", "ts"))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtide.functions.times import from_micros
 from playtide.jobs.ingest import run_ingest
+from playtide.jobs.onboarding import current_rules
 from playtide.schemas import CATALOG_POLLS
 from playtide.sources.feeds import Feeds
 from playtide.sources.tables import Tables
@@ -19,16 +18,12 @@ def stream_ingest(landing: Landing, tables: Tables, warehouse: Warehouse) -> Str
     """Run the ingest job on each batch of landed polls.
 
     A poll's lookups and details must be in ``tables`` before the poll lands. They are read anew
-    for each batch, and only over the batch's span of time. The store takes each key once, so a
-    poll that is delivered again adds nothing.
+    for each batch, and only over the span of its pending polls. A poll that is delivered again is
+    in the run log already, and is not decoded.
     """
 
     def ingest(polls: DataFrame, _: int) -> None:
-        span = polls.selectExpr("min(unix_micros(run_ts))", "max(unix_micros(run_ts))").first()
-        if span[0] is None:
-            return
-        in_span = F.col("run_ts").between(*map(from_micros, span))
-        feeds = Feeds(polls, tables.lookups.where(in_span), tables.batches.where(in_span))
-        run_ingest(feeds, tables.rules, warehouse)
+        feeds = Feeds(polls, tables.lookups, tables.batches)
+        run_ingest(feeds, current_rules(tables.rules, warehouse), warehouse)
 
     return landing.start(landing.read(warehouse.spark, CATALOG_POLLS), ingest, warehouse, "ingest")

@@ -1,39 +1,45 @@
 """Keeping tables current from a stream of snapshots.
 
 Where a bounded summary per series is enough, a batch is merged into it. Where a late row can
-change its neighbours' results, only the days around the batch are worked out again.
+change its neighbours' results, only the results that it can bear on are worked out again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtide.functions.times import add_hours
+from playtide.functions.text import GAME_URL_PREFIX
+from playtide.functions.times import midnight, utc_date
 from playtide.jobs.dashboard import refresh_metrics
-from playtide.operators.activity import category_windows, merge_sessions, presence_pieces
+from playtide.operators import activity
 from playtide.operators.alerts import surge_alerts
 from playtide.operators.movers import DAILY
 from playtide.operators.reports import DEFAULT_CHAT_ID, outbox_messages, render_reports
 from playtide.operators.run_movers import movers_at_every_run, numbered_runs
-from playtide.operators.samples import latest_snapshot
+from playtide.operators.samples import day_ends, latest_snapshot
+from playtide.scale.shared import cut_lineage
 from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SERIES
+from playtide.session import literal_frame
 from playtide.sources.warehouse import Warehouse
-from playtide.streaming.arrivals import Arrivals, CategoryDays, on_days, shifted, touched_days
+from playtide.streaming.arrivals import Arrivals, CategoryDay, among, shifted, touched_days, widened
 from playtide.streaming.landing import Landing
 
 
-def stream_game_metrics(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
+def stream_game_metrics(
+    landing: Landing, warehouse: Warehouse, url_prefix: str = GAME_URL_PREFIX
+) -> StreamingQuery:
     """Publish fresh dashboard metrics for the series that each batch touches.
 
     The metrics table is the state: it holds each series' newest samples, and no series expires.
     """
     stream = landing.read(warehouse.spark, GAME_SNAPSHOTS)
     return landing.start(
-        stream, lambda batch, _: refresh_metrics(batch, warehouse), warehouse, "metrics"
+        stream, lambda batch, _: refresh_metrics(batch, warehouse, url_prefix), warehouse, "metrics"
     )
 
 
@@ -48,15 +54,15 @@ def _stream_by_day(
     landing: Landing,
     warehouse: Warehouse,
     name: str,
-    update: Callable[[DataFrame, CategoryDays], None],
+    update: Callable[[DataFrame, DataFrame, dict[CategoryDay, datetime]], None],
 ) -> StreamingQuery:
-    """Keep each batch, then call ``update`` with all rows within a day of it, and its days."""
+    """Keep each batch, then give ``update`` the batch, the rows within a day of it and its days."""
     arrivals = Arrivals(warehouse, name)
 
     def handle(batch: DataFrame, _: int) -> None:
         if days := touched_days(batch):
             arrivals.add(batch, days)
-            update(arrivals.read(shifted(days, (-1, 0, 1))), days)
+            update(batch, arrivals.read(shifted(days, (-1, 0, 1))), days)
 
     return landing.start(landing.read(warehouse.spark, GAME_SNAPSHOTS), handle, warehouse, name)
 
@@ -66,42 +72,65 @@ def stream_movers_reports(
 ) -> StreamingQuery:
     """Put a daily movers message in the outbox for every run of a category that has a rule.
 
-    A sample bears on the runs of its own day and the next, so those messages are replaced.
+    A sample bears on the runs from its own time to the end of the next day, so only their messages
+    are made again. Of the samples before those runs, only each series' day ends are needed.
     """
 
-    def update(nearby: DataFrame, days: CategoryDays) -> None:
-        runs = numbered_runs(nearby)
-        wanted = on_days(runs, shifted(days, (0, 1))).withColumnRenamed("ts", "as_of")
-        movers = movers_at_every_run(nearby, runs)
-        reports = render_reports(movers, wanted.join(rules, "category"), DAILY.hours)
+    def update(_: DataFrame, nearby: DataFrame, days: dict[CategoryDay, datetime]) -> None:
+        since = days | {(category, day): midnight(day) for category, day in shifted(days, [1])}
+        starts = literal_frame(
+            nearby.sparkSession,
+            [(*key, start) for key, start in since.items()],
+            "category STRING, day DATE, since TIMESTAMP",
+        )
+        marked = among(nearby, rules.select("category")).join(starts, ["category", "day"], "left")
+        earlier = day_ends(marked.where("since IS NULL OR ts < since"))
+        needed = cut_lineage(marked.where("ts >= since").union(earlier).drop("day", "since"))
+
+        runs = numbered_runs(needed)
+        wanted = runs.join(starts, ["category", "day"]).where("ts >= since")
+        wanted = wanted.withColumnRenamed("ts", "as_of").join(rules, "category")
+        reports = render_reports(movers_at_every_run(needed, runs), wanted, DAILY.hours)
         warehouse.outbox.upsert(outbox_messages(reports, chat_id))
 
     return _stream_by_day(landing, warehouse, "reports", update)
 
 
 def stream_surge_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Write a surge alert in the batch that first shows it; correct or withdraw it if need be."""
+    """Write a surge alert in the batch that first shows it; correct or withdraw it if need be.
+
+    A sample bears only on its own series' alerts, on its own day and the next.
+    """
     table = warehouse.alerts
 
-    def update(nearby: DataFrame, days: CategoryDays) -> None:
-        affected = shifted(days, (0, 1))
-        table.upsert(on_days(surge_alerts(nearby), affected), on_days(table.read(), affected))
+    def update(batch: DataFrame, nearby: DataFrame, _: object) -> None:
+        touched = batch.select(*SERIES, utc_date("ts").alias("day"))
+        affected = widened(touched, "day", (0, 1))
+        needed = cut_lineage(among(nearby, widened(touched, "day", (-1, 0, 1))))
+        stored = table.read(affected)
+        due = cut_lineage(among(surge_alerts(needed), affected).select(stored.columns))
+        table.upsert(due.subtract(stored), replacing=stored.subtract(due))
 
     return _stream_by_day(landing, warehouse, "alerts", update)
 
 
 def stream_category_windows(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Update the rolling activity windows that overlap the days of each batch."""
-
-    def update(nearby: DataFrame, days: CategoryDays) -> None:
-        read = shifted(days, (-1, 0, 1))
-        wholly_read = (
-            category_windows(nearby)
-            .withColumn("last_hour", add_hours("window_end", -1))
-            .transform(on_days, read, "window_start")
-            .transform(on_days, read, "last_hour")
-        )
-        warehouse.windows.upsert(wholly_read)
+    """Update the rolling activity windows that hold a sample of the batch.
+
+    Samples are read again only for the touched series and slots. The rest of a window comes from
+    the stored figures of its slots.
+    """
+    slots, reach = warehouse.window_slots, activity.WINDOW_SLOTS - 1
+
+    def update(batch: DataFrame, nearby: DataFrame, _: object) -> None:
+        slot = activity.window_slot("ts").alias("slot")
+        needed = among(nearby.select("*", slot), batch.select(*SERIES, slot).distinct())
+        slots.upsert(activity.slot_figures(needed.drop("slot")))
+
+        touched = batch.select("category", slot)
+        around = slots.read(widened(touched, "slot", range(-reach, reach + 1)))
+        affected = widened(touched, "slot", range(-reach, 1))
+        warehouse.windows.upsert(among(activity.category_windows(around), affected))
 
     return _stream_by_day(landing, warehouse, "windows", update)
 
@@ -120,16 +149,16 @@ def stream_presence_sessions(landing: Landing, warehouse: Warehouse) -> Streamin
         if not days:
             return
         batch_hash = batch.agg(F.sum(F.hash("snapshot_id", *SAMPLE_KEY))).first()[0]
-        times, seen = (rows.select(*SAMPLE_KEY).distinct() for rows in (batch, arrivals.read(days)))
-        pieces = presence_pieces(times.join(seen, list(SAMPLE_KEY), "left_anti"))
-        stored = table.read().join(batch.select(*SERIES).distinct(), list(SERIES), "left_semi")
+        times = batch.select(*SAMPLE_KEY).distinct()
+        new_times = times.join(arrivals.with_keys_of(batch, days), list(SAMPLE_KEY), "left_anti")
+        stored, pieces = table.read(batch.select(*SERIES)), activity.presence_pieces(new_times)
         merged_by = F.max("batch_hash").over(Window.partitionBy(*SERIES))
         pending = (
             stored.unionByName(pieces, allowMissingColumns=True)
             .withColumn("is_merged", merged_by.eqNullSafe(batch_hash))
             .where("NOT is_merged")
         )
-        table.upsert(merge_sessions(pending).withColumn("batch_hash", F.lit(batch_hash)))
+        table.upsert(activity.merge_sessions(pending).withColumn("batch_hash", F.lit(batch_hash)))
         arrivals.add(batch, days)
 
     stream = landing.read(warehouse.spark, GAME_SNAPSHOTS)

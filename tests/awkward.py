@@ -18,7 +18,7 @@ NAMES = [
     'Reef\n海\t],"url":"x"}',
     "100% (quiz) 2+2",
     "Harbor",
-    "Quiet Orchard",
+    "Quiet Orchard EMPIRE",
     "",
 ]
 COUNTS = [-3, 0, 0, 1, 500, 501, 800, 801, 802, 1200, 1202, 4999, 5000, 10_000, 10_001, 1_234_567]

@@ -49,7 +49,8 @@ def test_separate_older_stores_are_imported_under_their_categories(run, warehous
     dump = str(tmp_path / "dump.parquet")
     row = {**snapshot(5, None, 9), "row_id": 1, "ts": "2026-01-01T00:00:00Z"}
     write_rows(dump, [row], schemas.LEGACY_SNAPSHOTS.replace("category STRING,", ""))
-    assert run("import-legacy", "--dump", "idle", dump, "--dump", "pets", dump) == 0
+    absent = ["--dump", "quiz", str(tmp_path / "absent")]
+    assert run("import-legacy", "--dump", "idle", dump, "--dump", "pets", dump, *absent) == 0
     assert tuples(warehouse.store.read(), "category", "place_id") == [("idle", 5), ("pets", 5)]
 
 
@@ -60,6 +61,18 @@ def test_a_compacted_copy_remembers_where_its_rows_came_from(spark, run, tmp_pat
     assert tuples(copy, "origin") == [("history",), ("history",), ("polls",)]
 
 
+def test_an_onboarded_category_is_seeded_once_and_joins_later_cycles(run, warehouse):
+    assert run("load-history") == 0
+    for _ in range(2):
+        assert run("onboard", "farms", "--keywords", "game", "farm", "--min-players", "900") == 0
+    assert run("onboard", "huge", "--keywords", "game") == run("cycle") == run("repair") == 0
+    rules = tuples(warehouse.rules.read(), "ordinal", "category")
+    assert rules == [(0, "idle"), (1, "farms"), (2, "huge")]
+    listed = json.loads(Path(warehouse.dashboard_path).read_text())["categories"]
+    assert [point["players"] for point in listed["farms"]["games"][0]["history"]] == [1000, 1300]
+    assert listed["huge"]["games"] == [] and warehouse.repaired_store.read().count() == 5
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(run, capsys):
     assert run("ingest", "--category", "nope") == 1
     assert run("query", "leaderboard", "--set", "colour=red") == 1

@@ -17,11 +17,11 @@ from playtide.operators.metrics import (
     game_metrics,
     metrics_at_every_sample,
 )
-from playtide.scale.limits import SINGLE_FILE_BYTES
 from playtide.session import session_setting
 from playtide.sources.document import read_dashboard
 from playtide.sources.files import Staging
 from playtide.sources.game_lines import RECORD_FIELDS, read_game_lines
+from playtide.sources.warehouse import Warehouse
 from tests.rows import assert_same_rows, at, daily_series, records, rule, tuples
 
 UPDATED_AT = at("2026-05-16 10:00:00.25")
@@ -110,23 +110,34 @@ def test_many_tasks_write_one_compact_document(awkward, as_if_huge, warehouse):
     assert [path.name for path in Path(warehouse.root).glob("[!.]*")] == ["dashboard.json"]
 
 
-def test_a_document_too_large_for_one_file_stays_in_parts(spark, awkward, as_if_huge, warehouse):
-    path = Path(warehouse.dashboard_path)
+def test_a_file_system_that_concatenates_gives_the_same_document(
+    spark, awkward, as_if_huge, warehouse
+):
     export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
-    whole, games = path.read_bytes(), records(read_dashboard(spark, str(path)))
-    with session_setting(spark, SINGLE_FILE_BYTES.key, len(whole) - 1):
-        export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
+    other = Warehouse(spark, warehouse.path("other"))
+    with (
+        session_setting(spark, "fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem"),
+        session_setting(spark, "fs.file.impl.disable.cache", "true"),
+    ):
+        export_dashboard(awkward.snapshots, awkward.rules, other, UPDATED_AT)
+    assert Path(other.dashboard_path).read_bytes() == Path(warehouse.dashboard_path).read_bytes()
+    assert [path.name for path in Path(other.root).iterdir()] == ["dashboard.json"]
+
 
-    parts = sorted(path.with_name(json.loads(path.read_text())["parts"]).glob("[!._]*"))
-    assert len(parts) > 4 and b"".join(part.read_bytes() for part in parts) == whole
+def test_a_document_reads_the_same_in_splits_of_any_size(spark, awkward, warehouse):
+    export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
+    games = records(read_dashboard(spark, warehouse.dashboard_path))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 101):
-        assert_same_rows(read_dashboard(spark, str(path)), games)
+        assert_same_rows(read_dashboard(spark, warehouse.dashboard_path), games)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 9001):
+        heads = read_dashboard(spark, warehouse.dashboard_path, top=2)
+    assert_same_rows(heads, [game for game in games if game["game_pos"] <= 2])
 
 
 def test_a_failed_export_leaves_the_previous_document_alone(awkward, warehouse, monkeypatch):
     export_dashboard(awkward.snapshots.limit(1), awkward.rules, warehouse, UPDATED_AT)
     before = {path: path.read_bytes() for path in Path(warehouse.root).iterdir()}
-    monkeypatch.setattr(Staging, "publish", Mock(side_effect=OSError))
+    monkeypatch.setattr(Staging, "publish_file", Mock(side_effect=OSError))
     with pytest.raises(OSError):
         export_dashboard(awkward.snapshots, awkward.rules, warehouse, UPDATED_AT)
     assert {path: path.read_bytes() for path in Path(warehouse.root).iterdir()} == before
@@ -152,8 +163,9 @@ def test_game_lines_keep_nulls_and_replace_the_previous_export(spark, make_table
     export_game_lines(gone.snapshots, warehouse)
     current = make_tables(snapshots=daily_series(2, [3, 4])).snapshots
     export_game_lines(current, warehouse)
+    export_game_lines(current, warehouse)
 
-    (path,) = max(Path(warehouse.game_lines_path).iterdir()).glob("*/*.json")
+    (path,) = Path(warehouse.game_lines_path).rglob("*.json")
     assert path.parent.name == "category=idle"
     assert [json.loads(path.read_text())] == as_exported(game_metrics(current))["idle"]
     lines = read_game_lines(spark, warehouse.game_lines_path)
@@ -171,3 +183,8 @@ def test_a_refresh_writes_only_touched_series_and_can_be_repeated(spark, awkward
         )
     newest_revision = max(Path(warehouse.path("metrics")).iterdir())
     assert set(tuples(spark.read.parquet(str(newest_revision)), "place_id")) == {(7,)}
+
+
+def test_refreshed_metrics_link_to_the_given_site(make_tables, warehouse):
+    refresh_metrics(make_tables(snapshots=daily_series(7, [1])).snapshots, warehouse, "/games/")
+    assert tuples(warehouse.metrics.read(), "url") == [("/games/7",)]

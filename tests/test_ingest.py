@@ -4,15 +4,25 @@ import json
 import random
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtide.jobs.ingest import quarantine_catalog, run_ingest
 from playtide.operators.ingest import top_candidates
 from playtide.operators.rules import UnknownCategoryError, assign_categories
 from playtide.scale.limits import INLINE_KEYWORDS
 from playtide.session import session_setting
-from playtide.sources.feeds import poll_outcomes, scan_catalog, scan_details, scan_id_map
+from playtide.sources.feeds import (
+    Feeds,
+    parse_polls,
+    poll_outcomes,
+    scan_catalog,
+    scan_details,
+    scan_id_map,
+)
+from playtide.sources.upserts import UpsertTable
 from tests.rows import at, batch, lookup, poll, records, rule, tuples
 
 RUN, NEXT_RUN = at("2026-04-27 09:00"), at("2026-04-27 12:00")
@@ -104,9 +114,9 @@ def landed(make_tables):
 
 
 def test_ingest_prefers_official_counts_and_never_stores_a_zero(landed, warehouse):
-    for _ in range(2):
+    for expected in [(2, 1, NEXT_RUN), (0, 0, NEXT_RUN)]:
         summary = run_ingest(landed.feeds, landed.rules, warehouse)
-    assert (summary.polls, summary.failed_polls, summary.newest_run) == (2, 1, NEXT_RUN)
+        assert (summary.polls, summary.failed_polls, summary.newest_run) == expected
     assert tuples(warehouse.store.samples()) == [
         ("idle", 1, RUN, 10, "Official", 10, None, None, None, None),
         ("idle", 2, RUN, 20, "Idle B", 900, 5, None, None, None),
@@ -119,6 +129,43 @@ def test_ingest_prefers_official_counts_and_never_stores_a_zero(landed, warehous
     ]
 
 
+def test_only_the_bodies_of_pending_polls_are_read_however_old_those_are(landed, warehouse):
+    def failing_on_bodies_of(*times):
+        body = F.when(F.col("run_ts").isin(*times), F.raise_error("read")).otherwise(F.col("body"))
+        return Feeds(*(feed.withColumn("body", body) for feed in landed.feeds))
+
+    newest_only = landed.feeds._replace(polls=landed.polls.where(F.col("run_ts") == NEXT_RUN))
+    run_ingest(newest_only, landed.rules, warehouse)
+    run_ingest(failing_on_bodies_of(NEXT_RUN), landed.rules, warehouse, "pets")
+    assert run_ingest(failing_on_bodies_of(NEXT_RUN), landed.rules, warehouse).polls == 1
+    assert run_ingest(failing_on_bodies_of(RUN, NEXT_RUN), landed.rules, warehouse).polls == 0
+    assert (warehouse.store.read().count(), warehouse.run_log.read().count()) == (4, 6)
+
+
+def test_a_run_that_stopped_before_it_was_logged_is_completed(landed, warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(UpsertTable, "upsert", Mock(side_effect=OSError))
+        run_ingest(landed.feeds, landed.rules, warehouse, cap=1)
+    assert warehouse.store.read().count() == 2
+    run_ingest(landed.feeds, landed.rules, warehouse)
+    assert warehouse.store.read().count() == 4
+
+
+def test_members_after_the_end_of_a_body_spoil_it(make_tables, warehouse):
+    tables = make_tables(
+        rules=[rule("idle", ["idle"])],
+        polls=[poll(RUN, body='{"games":{"1":["Idle",9000]}},"ok":true')],
+        lookups=[lookup(RUN, 1, '{"universeId":7},"x":1')],
+        batches=[batch(RUN, '{"data":[{"id":7,"playing":3}]},"x":1')],
+    )
+    for scan, feed in zip((scan_catalog, scan_id_map, scan_details), tables.feeds, strict=True):
+        assert scan(feed).isEmpty()
+    quarantine_catalog(tables.polls, warehouse)
+    run_ingest(tables.feeds, tables.rules, warehouse)
+    assert tuples(warehouse.catalog_quarantine.read(), "reason") == [("bad_json",)]
+    assert tuples(warehouse.run_log.read(), "failed", "saved") == [(True, 0)]
+
+
 def test_one_category_can_run_alone(landed, warehouse):
     run_ingest(landed.feeds, landed.rules, warehouse, "seasonal")
     assert not Path(warehouse.path("snapshots")).exists()
@@ -137,10 +184,12 @@ def test_randomly_damaged_catalogs_are_read_as_a_strict_json_parser_reads_them(m
     games = {1: ["A", 5, "t"], 2: {"k": [1, {}]}, 3: ['B"}', -12], 4: None, 56: ["é", 0, {"n": 1}]}
     intact = json.dumps({"ok": True, "games": games, "more": [1]})
     polls, expected, failed = [], [], []
-    for number in range(3000):
+    for number in range(4000):
         run_ts, body = RUN + timedelta(seconds=number), intact
-        for cut in rng.sample(range(len(body)), rng.choice([1, 2])):
+        for cut in rng.sample(range(len(body)), rng.choice([0, 1, 1, 2, 2])):
             body = body[:cut] + rng.choice(["", *'{}[]",:x7 \\\t']) + body[cut + rng.randrange(3) :]
+        if body == intact:
+            body += "".join(rng.choices([*",]}[ ", ',"ok":true', ',"games":{}', "{}", "1"], k=3))
         polls.append(poll(run_ts, body=body))
         try:
             catalog = json.loads(body, object_pairs_hook=tuple)
@@ -154,5 +203,5 @@ def test_randomly_damaged_catalogs_are_read_as_a_strict_json_parser_reads_them(m
                     expected.append((run_ts, 1, int(key), *entry[:2], position))
 
     landed = make_tables(polls=polls).polls
-    assert tuples(poll_outcomes(landed).where("failed"), "run_ts") == failed
+    assert tuples(poll_outcomes(parse_polls(landed)).where("failed"), "run_ts") == failed
     assert sorted(tuples(scan_catalog(landed))) == sorted(expected)

@@ -7,15 +7,17 @@ from pathlib import Path
 import pytest
 
 from playtide.jobs.ingest import import_legacy, load_history
-from playtide.jobs.upkeep import compact_history, update_id_map
+from playtide.jobs.upkeep import compact_history, repair_history, update_id_map
 from playtide.operators.metrics import game_metrics
 from playtide.operators.movers import DAILY, WEEKLY, top_movers
-from playtide.operators.upkeep import thin_history, union_categories
+from playtide.operators.upkeep import thin_history
 from playtide.plans.defaults import KEEP_FULL_HISTORY_FROM, REPORT_AS_OF
-from playtide.schemas import SNAPSHOT_COLUMNS
+from playtide.plans.upkeep import import_legacy_stores
+from playtide.schemas import LEGACY_SNAPSHOTS, SNAPSHOT_COLUMNS
 from playtide.session import literal_frame, session_setting
+from playtide.sources.separate_stores import configured_history, union_categories
 from playtide.sources.upserts import UpsertTable
-from tests.rows import assert_same_rows, at, daily_series, lookup, snapshot, tuples
+from tests.rows import assert_same_rows, at, daily_series, lookup, rule, snapshot, tuples
 
 PAIRS = "k INT, v STRING"
 
@@ -94,6 +96,17 @@ def test_folding_revisions_keeps_the_content(spark, table):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_only_a_busy_bucket_is_folded_and_only_asked_buckets_are_opened(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["k"], bucket="k % 2", max_revisions=2)
+    table.upsert(literal_frame(spark, [(0, "quiet"), (1, "gone"), (3, "old")], PAIRS))
+    table.upsert(literal_frame(spark, [(3, "new")], PAIRS), literal_frame(spark, [(1,)], "k INT"))
+    table.upsert(literal_frame(spark, [(5, "added")], PAIRS))
+    assert [path.name for path in tmp_path.glob("*-folded/bucket=*")] == ["bucket=1"]
+    assert tuples(table.read()) == [(0, "quiet"), (3, "new"), (5, "added")]
+    asked = table.read(literal_frame(spark, [(1,), (3,)], "k INT"))
+    assert tuples(asked) == [(3, "new")] and len(asked.inputFiles()) == 1
+
+
 def test_a_write_that_stopped_before_its_marker_does_not_count(spark, table, tmp_path):
     table.upsert(literal_frame(spark, [(1, "old")], PAIRS))
     table.replace(literal_frame(spark, [(2, "half written")], PAIRS))
@@ -117,27 +130,27 @@ def test_compaction_keeps_the_dashboard_and_the_reports(awkward, warehouse):
         assert_same_rows(*(top_movers(rows, REPORT_AS_OF, period) for rows in (after, before)))
 
 
-def test_older_stores_are_imported_once_and_bad_times_quarantined(make_tables, warehouse):
+def test_older_stores_are_imported_once_and_bad_times_quarantined(spark, make_tables, warehouse):
     def old_store(*times):
         rows = [
             {**snapshot(1, None, 10 + row_id, up_votes=3), "row_id": row_id, "ts": ts}
             for row_id, ts in enumerate(times)
         ]
-        return make_tables(legacy=rows).legacy_snapshots.drop("category")
+        return f"{make_tables(legacy=rows).data_dir}/legacy_snapshots.parquet"
 
     noon, also_noon = "2026-01-01T12:00:00Z", "2026-01-01T06:00:00-06:00"
-    legacy = union_categories(
-        {"idle": old_store(noon, "01/02/2026 09.00"), "pets": old_store(noon, also_noon)}
-    )
-    load_history(make_tables(snapshots=[snapshot(1, "2026-01-01 12:00", 99)]).snapshots, warehouse)
+    stores = {"idle": old_store(noon, "01/02/2026 09.00"), "pets": old_store(noon, also_noon)}
+    stores["seasonal"] = warehouse.path("never made")
+    data_dir = make_tables(snapshots=[snapshot(1, "2026-01-01 12:00", 99)]).data_dir
 
-    assert tuples(import_legacy(legacy, warehouse), "category", "row_id", "outcome") == [
+    judged = import_legacy_stores(spark, data_dir, warehouse.root, stores)
+    assert tuples(judged, "category", "row_id", "outcome") == [
         ("idle", 0, "already_stored"),
         ("idle", 1, "bad_ts"),
         ("pets", 0, "imported"),
         ("pets", 1, "repeat"),
     ]
-    import_legacy(legacy, warehouse)
+    import_legacy(union_categories(spark, stores, LEGACY_SNAPSHOTS), warehouse)
     stored = tuples(warehouse.store.read(), "category", "player_count", "up_votes", "origin")
     assert stored == [("idle", 99, None, "history"), ("pets", 10, 3, "legacy")]
     assert tuples(warehouse.legacy_quarantine.read(), "ts") == [("01/02/2026 09.00",)]
@@ -164,3 +177,38 @@ def test_merging_the_same_lookups_again_changes_nothing(make_tables, warehouse):
             (4, 10, "untouched"),
             (5, 50, "inserted"),
         ]
+
+
+def test_only_existing_stores_with_a_rule_are_combined(make_tables, tmp_path):
+    twice = [snapshot(1, "2026-01-01", 5, "any") for _ in range(2)]
+    tables = make_tables(rules=[rule("idle"), rule("pets"), rule("quiz")], snapshots=twice)
+    store = f"{tables.data_dir}/game_snapshots.parquet"
+    stores = {"idle": store, "Pets": store, "quiz": str(tmp_path / "absent")}
+    combined = configured_history(tables.rules, stores)
+    assert tuples(combined, "category", "label", "player_count") == [("idle", "Idle", 5)] * 2
+    assert not (tmp_path / "absent").exists()
+    nothing = configured_history(tables.rules, {})
+    assert nothing.isEmpty() and nothing.dtypes == combined.dtypes
+
+
+def test_a_repair_passes_on_only_stored_values_and_a_rerun_replaces_it(make_tables, warehouse):
+    repair_history(make_tables(snapshots=daily_series(9, [0, 4])).snapshots, warehouse)
+    rows = [
+        snapshot(1, "2026-01-01", 1),
+        snapshot(1, "2026-01-02", 2, "pets", universe_id=7, visits=0, favorites=0),
+        snapshot(2, "2026-01-03", 3, universe_id=7, visits=30),
+        snapshot(1, "2026-01-03", 4, favorites=44),
+        snapshot(2, "2026-01-04", 0, universe_id=7, visits=99),
+        snapshot(1, "2026-01-05", 5, universe_id=0),
+    ]
+    fills = repair_history(make_tables(snapshots=rows).snapshots, warehouse)
+    values = ("player_count", "universe_id", "visits", "favorites")
+    assert tuples(warehouse.repaired_store.read(), *values) == [
+        (1, None, None, None),
+        (2, 7, None, 0),
+        (3, 7, 30, 0),
+        (4, 7, 30, 44),
+        (5, 7, 30, 0),
+    ]
+    assert tuples(fills, "filled") == [(1,), (2,), (3,)]
+    assert tuples(warehouse.false_counts.read(), "place_id", "visits") == [(2, 99)]

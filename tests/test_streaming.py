@@ -1,16 +1,20 @@
 """Streams end on the batch result, through disorder, redelivery, crashes and restarts."""
 
 import random
+import re
 import shutil
 from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtide import schemas
 from playtide.plans.sql import statement
 from playtide.plans.streams import stream_movers_reports
+from playtide.sources.outbox import Outbox
 from playtide.sources.upserts import UpsertTable
 from playtide.streaming import snapshots
 from playtide.streaming.ingest import stream_ingest
@@ -21,6 +25,7 @@ from tests.rows import (
     at,
     daily_series,
     records,
+    rule,
     run_sql,
     snapshot,
     tuples,
@@ -44,18 +49,21 @@ def deliver(tmp_path, warehouse):
 @pytest.fixture
 def deliver_roughly(deliver, monkeypatch):
     """Deliver rows in random order, some twice, and crash once after a batch has been written."""
-    upsert = UpsertTable.upsert
 
-    def upsert_then_crash(*args):
-        upsert(*args)
-        raise OSError("made-up crash before the batch is committed")
+    def then_crash(write):
+        def write_then_crash(*args):
+            write(*args)
+            raise OSError("made-up crash before the batch is committed")
+
+        return write_then_crash
 
     def run(job, rows, schema=schemas.GAME_SNAPSHOTS):
         rows = random.Random(2).sample(rows, len(rows))
         third = len(rows) // 3
         deliver(job, rows[:third], schema)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(UpsertTable, "upsert", upsert_then_crash)
+            for table in (UpsertTable, Outbox):
+                patch.setattr(table, "upsert", then_crash(table.upsert))
             deliver(job, rows[third // 2 : 2 * third], schema)
         deliver(job, rows[2 * third :] + rows[-3:], schema)
 
@@ -162,3 +170,36 @@ def test_the_state_of_a_series_stays_bounded(awkward, warehouse, deliver):
     for part in (rows[::2], rows[1::2]):
         deliver(snapshots.stream_game_metrics, part)
     assert warehouse.metrics.read().selectExpr("max(size(history))").first()[0] == 60
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rewritten"),
+    [
+        (snapshots.stream_game_metrics, "metrics", 1),
+        (snapshots.stream_presence_sessions, "sessions", 1),
+        (snapshots.stream_surge_alerts, "alerts", 1),
+        (snapshots.stream_category_windows, "windows", 4),
+        (snapshots.stream_movers_reports, "outbox", 2),
+    ],
+)
+def test_one_late_row_costs_only_what_it_touches(
+    spark, make_tables, warehouse, deliver, job, table, rewritten
+):
+    if table == "outbox":
+        job = partial(job, rules=make_tables(rules=[rule("idle"), rule("pets")]).rules)
+    places = {1: "idle", 2: "idle", 3: "pets"}
+    counts = [600, 1000] * 4
+    deliver(job, [row for p, c in places.items() for row in daily_series(p, counts, category=c)])
+
+    # Every file that the late row has no bearing on is spoilt, so that opening it would fail.
+    before, spoilt = set(Path(warehouse.root).rglob("*.parquet")), 0
+    for path in before:
+        stored = pq.ParquetFile(path).read().to_pydict()
+        is_near = re.search(r"category=idle/day=2026-05-1[234]", str(path))
+        in_other_bucket = "bucket=" in str(path) and 1 not in stored["place_id"]
+        if in_other_bucket or ("category=" in str(path) and not is_near):
+            spoilt += path.write_bytes(b"x")
+    deliver(job, [snapshot(1, "2026-05-13 20:00", 5000)])
+
+    written = set(Path(warehouse.path(table)).rglob("*.parquet")) - before
+    assert spoilt and spark.read.parquet(*map(str, written)).count() == rewritten
