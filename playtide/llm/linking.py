@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.scale.joins import broadcast_if_small
+from playtide.scale.joins import broadcast_if_small, join_lookup
 from playtide.scale.limits import SHUFFLE_PARTITIONS
 from playtide.scale.shared import Scratch
 
 # Given a tile, a function that picks from some of its rows those that are similar to one row.
 Comparison = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
-# The anchors of a group are about this many times fewer than the members of one block.
+# The anchors of a group are about one in so many of the members of its first block.
 _ANCHOR_SHARE = 8
 _DRAW = "xxhash64(`group`, node)"
 
@@ -33,15 +33,18 @@ def spanning_links(members: DataFrame, comparison: Comparison, scratch: Scratch)
     ``members`` is a stored table with ``group``, ``node``, the number of ``blocks`` that the group
     needs, and whatever the comparison reads.
     """
-    is_anchor = f"pmod({_DRAW}, blocks * {_ANCHOR_SHARE}) = 0"
-    blocks = f"IF({is_anchor}, sequence(0, blocks - 1), array(pmod({_DRAW}, blocks)))"
-    tiles = members.selectExpr(
-        "*", "node AS label", f"{is_anchor} AS leads", "true AS probes", f"explode({blocks}) tile"
-    )
+    is_anchor = F.expr(f"pmod({_DRAW}, blocks * {_ANCHOR_SHARE}) = 0")
+    divided = members.where("blocks > 1")
+    any_divided = not divided.isEmpty()
+
+    tiles = members.withColumn("tile", F.expr(f"pmod({_DRAW}, blocks)"))
+    if any_divided:
+        later_tiles = tiles.where("blocks > 1 AND tile > 0").select("group", "tile").distinct()
+        tiles = tiles.unionByName(join_lookup(later_tiles, divided.where(is_anchor), ["group"]))
+    tiles = tiles.withColumns({"label": F.col("node"), "leads": is_anchor, "probes": F.lit(True)})
     links = scratch.table(_connect(tiles, comparison))
 
-    divided = members.where("blocks > 1")
-    if not divided.isEmpty():
+    if any_divided:
         labels = links.selectExpr("`group`", "a AS node", "b AS label")
         labelled = divided.join(labels, ["group", "node"], "left")
         labelled = scratch.table(labelled.withColumn("label", F.coalesce("label", "node")))
