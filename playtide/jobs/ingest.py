@@ -51,10 +51,13 @@ def run_ingest(
     """
     rules, run = select_rules(rules, category), ["run_ts", "category"]
     landed = feeds.polls.select("run_ts")
-    newest = landed.agg(F.unix_micros(F.max("run_ts"))).first()[0]
-    newest_run = None if newest is None else from_micros(newest)
+    span = landed.selectExpr("min(unix_micros(run_ts))", "max(unix_micros(run_ts))").first()
+    if span[0] is None:
+        return IngestSummary(0, 0, None)
+    oldest_run, newest_run = map(from_micros, span)
+    logged = warehouse.run_log.read().where(F.col("run_ts").between(oldest_run, newest_run))
     due = for_each_category(landed.distinct(), rules)
-    pending = cut_lineage(due.join(warehouse.run_log.read(), run, "left_anti"))
+    pending = cut_lineage(due.join(logged, run, "left_anti"))
     if pending.isEmpty():
         return IngestSummary(0, 0, newest_run)
 
