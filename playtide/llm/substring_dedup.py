@@ -23,6 +23,7 @@ from playtide.scale.joins import broadcast_if_small
 from playtide.scale.shared import Scratch, cut_lineage
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_PICKS = "place BIGINT, is_witness BOOLEAN, is_shared BOOLEAN, owner BIGINT, start INT, end INT"
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = 100_000) -> DataFrame:
@@ -41,8 +42,14 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = 100_0
     with Scratch(docs.sparkSession) as scratch:
         owned = texts.withColumn("owner", F.xxhash64("key"))
         ranges = scratch.table(_possible_starts(owned, min_words))
-        candidates = owned.join(broadcast_if_small(ranges), "owner").drop("owner")
-        candidates = scratch.table(candidates.dropDuplicates(["key"]))
+        # With texts that share passages side by side, most repeats are settled before the shuffle.
+        candidates = scratch.table(
+            owned.join(broadcast_if_small(ranges), "owner")
+            .dropDuplicates(["key"])
+            .hint("rebalance", "least_phrase")
+            .sortWithinPartitions("least_phrase")
+            .select("key", "text", "starts")
+        )
         windows = f"transform(starts, start -> struct(start, start + {min_words} AS end))"
         spans = scratch.table(
             repeated_starts(candidates, min_words, group_size)
@@ -87,24 +94,28 @@ def _possible_starts(texts: DataFrame, min_words: int) -> DataFrame:
                 rows = np.searchsorted(words.bounds, firsts, side="right") - 1
                 owners, names = batch["owner"][chunk].to_numpy()[rows], dense_ids(phrases)
                 is_witness = np.diff(np.maximum.accumulate(names), prepend=-1) > 0
+                starts = (firsts - words.bounds[rows]).astype(np.int32)
                 yield pa.record_batch(
                     {
-                        "place": np.where(is_witness, phrases, phrases ^ owners ^ firsts),
+                        "place": np.where(is_witness, phrases, phrases ^ owners ^ starts),
+                        "is_witness": is_witness,
                         "is_shared": np.bincount(names)[names] > 1,
                         "owner": owners,
-                        "start": (firsts - words.bounds[rows]).astype(np.int32),
+                        "start": starts,
                         "end": (ends - words.bounds[rows]).astype(np.int32),
                     }
                 )
 
+    ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
+    phrase = F.expr("IF(is_witness, place, place ^ owner ^ start)")
     return (
         texts.select("owner", "text")
-        .mapInArrow(pick, "place BIGINT, is_shared BOOLEAN, owner BIGINT, start INT, end INT")
+        .mapInArrow(pick, _PICKS)
         .withColumn("picks", F.count("*").over(Window.partitionBy("place")))
         .where("is_shared OR picks > 1")
         .groupBy("owner")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("starts"))
-        .select("owner", _merged(F.col("starts")).alias("starts"))
+        .agg(ranges.alias("starts"), F.min(phrase).alias("least_phrase"))
+        .withColumn("starts", _merged(F.col("starts")))
     )
 
 
@@ -144,5 +155,6 @@ def _cut_out(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
     stays = ~within_spans(words, spans)
     bounds = bounds_of(stays)[words.bounds]
     kept = pa.ListArray.from_arrays(bounds.astype(np.int32), words.flat.filter(stays))
-    columns = [words.counts, words.counts - np.diff(bounds), pc.binary_join(kept, b" ").view("utf8")]
+    rest = pc.binary_join(kept, b" ").view("utf8")
+    columns = [words.counts, words.counts - np.diff(bounds), rest]
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
