@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playtide.llm.corpus import document_key, text_of
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 # A seed's place in a Bloom filter of at most 2**20 cells, and its three bits in that cell.
 _CELL = "shiftrightunsigned(seed, 44)"
@@ -136,9 +136,13 @@ def _seeds(rows: DataFrame, owner: Column, rule: OverlapRule) -> DataFrame:
 
 
 def _context(rule: OverlapRule) -> Column:
-    """The words of every window that could hold the seed; null beyond the ends of the text."""
-    offsets = range(-rule.reach, rule.window)
-    return F.expr(f"array({', '.join(f'get(words, position + {at})' for at in offsets)})")
+    """The words of every window that could hold the seed, padded with nulls before the text.
+
+    One slice, and not a lookup per word, keeps the scan's method small enough to be compiled.
+    """
+    before = F.least("position", F.lit(rule.reach))
+    padding = F.array_repeat(F.lit(None).cast("string"), rule.reach - before)
+    return F.concat(padding, F.slice("words", F.col("position") - before + 1, before + rule.window))
 
 
 def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -151,8 +155,8 @@ def _verified_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     allowed = F.lit([rule.tolerance(n) for n in range(rule.min_words, rule.window + 1)])
     return (
         hits.where(F.col("length") >= rule.min_words)
-        .withColumn("outside", bits("ours[{0}] IS NULL OR theirs[{0}] IS NULL"))
-        .withColumn("changed", bits("ours[{0}] <> theirs[{0}]"))
+        .withColumn("outside", bits("get(ours, {0}) IS NULL OR get(theirs, {0}) IS NULL"))
+        .withColumn("changed", bits("get(ours, {0}) <> get(theirs, {0})"))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.reach))))
         .withColumn("frame", F.expr("shiftleft(shiftleft(1L, length) - 1, shift)"))
         .withColumn("substitutions", F.expr("bit_count(changed & frame)"))

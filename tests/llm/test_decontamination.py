@@ -82,6 +82,14 @@ def test_a_passage_at_the_end_of_a_very_long_text_and_one_without_spaces(spark):
     ]
 
 
+def test_the_scan_stays_small_enough_for_the_jvm_to_compile(spark, sample_dir):
+    found = contaminated_documents(spark, sample_dir)
+    found.collect()
+    debug = spark._jvm.org.apache.spark.sql.execution.debug.package
+    code = debug.codegenString(found._jdf.queryExecution().executedPlan())
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         OverlapRule(masks=("111111",))
