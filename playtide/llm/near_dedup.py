@@ -27,7 +27,7 @@ def near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     miss_rate: float = 1e-6,
-    block_size: int = 1024,
+    block_size: int = 256,
 ) -> DataFrame:
     """Group the documents that chains of Jaccard similarity of at least ``threshold`` connect.
 
