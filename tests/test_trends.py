@@ -82,7 +82,8 @@ def test_distinct_games_are_within_five_percent_at_every_level(tables):
             for week in (week_of(row), None):
                 groups[category, week].append(row["place_id"])
 
-    for category, week, stored_rows, games in tuples(approx_distinct_games(*vars(tables).values())):
+    estimates = approx_distinct_games(tables.spark, tables.data_dir)
+    for category, week, stored_rows, games in tuples(estimates):
         places = groups.pop((category, week))
         assert stored_rows == len(places)
         assert games == pytest.approx(len(set(places)), rel=0.05, abs=2)
