@@ -10,16 +10,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # An odd number with well mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prefer_small_batches() -> None:
+    """Have the session send Python 4 MB at a time, unless its owner has chosen a size.
+
+    Spark's default is 64 MB, and a worker and its executor hold several copies of a batch.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut an array into runs of whole texts, each of at most ``size`` bytes plus one text."""
     return runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size)
@@ -47,8 +58,7 @@ def map_chunks(
             for chunk in chunks(columns[0]):
                 yield function(*(column[chunk] for column in columns))
 
-    # Catalyst evaluates a deterministic function again in each filter that it pushes down.
-    return F.arrow_udf(apply, result).asNondeterministic()(F.struct(text, *more))
+    return _as_column(apply, result, F.struct(text, *more))
 
 
 def map_rows(function: Callable[..., object], result: str, *columns: Column | str) -> Column:
@@ -62,7 +72,13 @@ def map_rows(function: Callable[..., object], result: str, *columns: Column | st
                 values = (column.to_pylist() for column in batch[first : first + step].flatten())
                 yield pa.array(list(map(function, *values)), kind)
 
-    return F.arrow_udf(apply, result).asNondeterministic()(F.struct(*columns))
+    return _as_column(apply, result, F.struct(*columns))
+
+
+def _as_column(apply: Callable, result: str, inputs: Column) -> Column:
+    prefer_small_batches()
+    # Catalyst evaluates a deterministic function again in each filter that it pushes down.
+    return F.arrow_udf(apply, result).asNondeterministic()(inputs)
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.llm.batches import Words, bounds_of, chunks, dense_ids, extend_hash, map_chunks
+from playtide.llm.batches import (
+    Words,
+    bounds_of,
+    chunks,
+    dense_ids,
+    extend_hash,
+    map_chunks,
+    prefer_small_batches,
+)
 from playtide.llm.corpus import document_key, text_of
 from playtide.llm.suffix_trees import repeated_starts, within_spans
 from playtide.scale.joins import broadcast_if_small
@@ -38,6 +46,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = 100_0
     are ordered by their hash. Rows equal in id and text are one document, so neither is a repeat of
     the other. Other columns are not read. The input is read twice and must not change meanwhile.
     """
+    prefer_small_batches()
     texts = docs.select(document_key(docs).alias("key"), text_of(docs).alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         owned = texts.withColumn("owner", F.xxhash64("key"))

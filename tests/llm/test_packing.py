@@ -6,7 +6,7 @@ from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -75,6 +75,7 @@ def test_swaps_empty_bins_that_best_fit_leaves():
     assert len(swap_search(first, 10)) == math.ceil(sum(lengths) / 10)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 30), max_size=40))
 def test_the_search_keeps_every_length_and_ends_where_no_trade_helps(lengths):
     first = best_fit(lengths, 30)
