@@ -30,7 +30,8 @@ _LEAF = pa.schema(
     {"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "path": pa.binary()}
 )
 _CELLS_PER_GROUP, _MAX_CELLS, _CROWDED = 16, 1 << 20, 4
-_TEXT_BYTES_AT_ONCE, _LEAVES_AT_ONCE = 2 << 20, 1 << 17
+_TEXT_BYTES_AT_ONCE, _LEAVES_AT_ONCE = 2 << 20, 1 << 16
+_GATHERED_BYTES = 20 << 20
 
 
 @dataclass(frozen=True)
@@ -105,19 +106,21 @@ def repeated_starts(candidates: DataFrame, depth: int, group_size: int) -> DataF
     partitioning = _plan(candidates, depth, group_size)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _Suffixes.read(batches, depth):
-            groups = partitioning.groups_of(suffixes)
-            for part, leaves in suffixes.leaves(depth):
-                yield _parcels(leaves, groups[part], partitioning)
+        leaves = (
+            part
+            for suffixes in _Suffixes.read(batches, depth)
+            for part in _addressed_leaves(suffixes, partitioning)
+        )
+        return map(_parcels, _gathered(leaves, _GATHERED_BYTES))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (pair for batch in batches for pair in zip(*batch.columns, strict=True))
         repeats = (
             found
             for _, group in groupby(parcels, lambda parcel: parcel[0].as_py())
-            for found in _repeats_in_group((_opened(data) for _, data in group), depth, group_size)
+            for found in _repeats_in_group((_opened(data) for _, data in group), depth)
         )
-        return map(_by_document, _gathered(repeats, 8 * _LEAVES_AT_ONCE))
+        return map(_by_document, _gathered(repeats, _GATHERED_BYTES))
 
     tasks = min(partitioning.groups, SHUFFLE_PARTITIONS.of(candidates.sparkSession))
     return (
@@ -199,22 +202,30 @@ def _has_earlier(leaves: pa.RecordBatch, depth: int) -> np.ndarray:
     return marks
 
 
-def _parcels(leaves: pa.RecordBatch, groups: np.ndarray, plan: _Partitioning) -> pa.RecordBatch:
-    """Compress leaves into one parcel per group, after settling the repeats among them.
+def _addressed_leaves(suffixes: _Suffixes, plan: _Partitioning) -> Iterator[pa.RecordBatch]:
+    """Give leaves their ``group``, after settling the repeats among them.
 
     Those travel without a path and by document. So however common a passage is, its group gets
     only one leaf of it from each batch.
     """
-    settled = _has_earlier(leaves, plan.depth)
-    spread = leaves["text_hash"].to_numpy() ^ leaves["doc_id"].fill_null(0).to_numpy()
-    groups = np.where(settled, spread % plan.groups, groups)
-    order = np.argsort(groups, kind="stable")
-    leaves = leaves.set_column(3, "path", pc.if_else(settled, b"", leaves["path"]))
-    parts, packer = list(runs(groups[order])), zstandard.ZstdCompressor(level=1)
+    by_prefix = plan.groups_of(suffixes)
+    for part, leaves in suffixes.leaves(plan.depth):
+        settled = _has_earlier(leaves, plan.depth)
+        by_document = leaves["text_hash"].to_numpy() ^ leaves["doc_id"].fill_null(0).to_numpy()
+        groups = np.where(settled, by_document % plan.groups, by_prefix[part])
+        leaves = leaves.set_column(3, "path", pc.if_else(settled, b"", leaves["path"]))
+        yield leaves.append_column("group", pa.array(groups, pa.int32()))
+
+
+def _parcels(leaves: pa.RecordBatch) -> pa.RecordBatch:
+    """Compress addressed leaves into one parcel per group."""
+    groups, leaves = leaves["group"].to_numpy(), leaves.drop_columns("group")
+    order, packer = np.argsort(groups, kind="stable"), zstandard.ZstdCompressor(level=1)
+    parts = [order[part] for part in runs(groups[order])]
     return pa.record_batch(
         {
-            "subtrees": pa.array([groups[order[part.start]] for part in parts], pa.int32()),
-            "leaves": [packer.compress(leaves.take(order[part]).serialize()) for part in parts],
+            "subtrees": groups[[part[0] for part in parts]],
+            "leaves": [packer.compress(leaves.take(part).serialize()) for part in parts],
         }
     )
 
@@ -223,24 +234,22 @@ def _opened(parcel: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(parcel.as_buffer())), _LEAF)
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join small batches into ones of about so many rows."""
+def _gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about so many bytes."""
     held, size = [], 0
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
-        if (size := size + len(batch)) >= rows:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if size:
+        if (size := size + batch.nbytes) >= limit:
+            joined, held, size = pa.concat_batches(held), [], 0
+            yield joined
+    if held:
         yield pa.concat_batches(held)
 
 
-def _repeats_in_group(
-    parcels: Iterable[pa.RecordBatch], depth: int, group_size: int
-) -> Iterator[pa.RecordBatch]:
+def _repeats_in_group(parcels: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """Build a group's subtrees. One that a common passage swells is folded in as it arrives."""
     firsts = pa.RecordBatch.from_pylist([], _LEAF)
-    for arrived in _gathered(parcels, 2 * group_size):
+    for arrived in _gathered(parcels, _GATHERED_BYTES):
         settled = pc.binary_length(arrived["path"]).to_numpy() == 0
         yield arrived.drop_columns("path").filter(settled)
         leaves = pa.concat_batches([firsts, arrived.filter(~settled)])
