@@ -7,6 +7,8 @@ named. No stage needs ids to be present or unique, and each turns an empty table
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.llm.corpus import kept_documents, read_table, without_documents
@@ -16,6 +18,8 @@ from playtide.llm.language import predict_language, train_language_model
 from playtide.llm.near_dedup import near_duplicates
 from playtide.llm.queries import packing_plan
 from playtide.scale.shared import Scratch, cut_lineage
+from playtide.session import build_session
+from playtide.sources.files import Folder, Staging
 
 
 def drop_unidentified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +76,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return cut_lineage(docs)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's table in ``output_dir``, under the stage's name.
+
+    A table appears there only once it is whole. Running again takes up the work at the first one
+    that is missing, so give each version of the input a folder of its own.
+    """
+    docs, is_done = read_table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        table = Folder(spark, f"{output_dir}/{name}")
+        if not (is_done := is_done and table.exists()):
+            with Staging(spark, table.path) as staging:
+                stage(spark, docs, sf_dir).write.parquet(staging.path)
+                staging.publish_folders()
+        docs = spark.read.parquet(table.path)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    options = parser.parse_args()
+    run_into(build_session(), options.data, options.output)

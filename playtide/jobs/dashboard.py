@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.text import GAME_URL_PREFIX
-from playtide.operators.metrics import category_totals, game_metrics, merge_metrics
+from playtide.operators.metrics import category_totals, game_metrics, merge_metrics, series_updates
 from playtide.operators.rules import list_categories
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import SERIES
@@ -64,6 +64,6 @@ def refresh_metrics(
     new_snapshots: DataFrame, warehouse: Warehouse, url_prefix: str = GAME_URL_PREFIX
 ) -> None:
     """Merge snapshots into the metrics table, reading and rewriting only what they touch."""
-    table = warehouse.metrics
-    stored = table.read(new_snapshots.select(*SERIES))
-    table.upsert(merge_metrics(stored, new_snapshots, url_prefix=url_prefix))
+    table, updates = warehouse.metrics, cut_lineage(series_updates(new_snapshots))
+    stored = table.read(updates.select(*SERIES))
+    table.upsert(merge_metrics(stored, updates, url_prefix=url_prefix))

@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 
 from playtide.scale.joins import broadcast_if_small
 from playtide.scale.shared import Scratch, cut_lineage
-from playtide.sources.files import Folder
-
-_SMALL_BYTES_PER_CORE = 4 << 20
+from playtide.sources.files import spread_small_file
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``. A lone file that is too small to split is dealt out to all cores."""
     path = f"{data_dir}/{name}.parquet"
-    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) == 1:
-        if Folder(spark, path).total_bytes() < cores * _SMALL_BYTES_PER_CORE:
-            return rows.repartition(cores)
-    return rows
+    return spread_small_file(spark.read.parquet(path), path)
 
 
 def text_of(rows: DataFrame) -> Column:

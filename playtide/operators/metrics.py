@@ -137,34 +137,38 @@ def game_metrics(
     )
 
 
-def merge_metrics(
-    stored: DataFrame,
-    snapshots: DataFrame,
-    max_points: int = HISTORY_POINTS,
-    url_prefix: str = GAME_URL_PREFIX,
-) -> DataFrame:
-    """Give fresh rows of the metrics table for the series that ``snapshots`` touch.
-
-    A stored row carries its series' recent samples, so older history is never read again. Late
-    samples fall into place by time, and merging the same snapshots twice changes nothing.
-    """
+def series_updates(snapshots: DataFrame, max_points: int = HISTORY_POINTS) -> DataFrame:
+    """Reduce snapshots to a row per series: its newest details and the points that ``arrived``."""
     point = F.struct(
         "ts",
         write_order(snapshots).cast("long").alias("written"),
         F.col("player_count").alias("players"),
     )
-    arrived = (
+    return (
         recent_history(snapshots, max_points)
         .groupBy(*SERIES)
         .agg(F.collect_list(point).alias("arrived"))
         .join(latest_snapshot(snapshots.drop("player_count", "up_votes", "down_votes")), [*SERIES])
     )
+
+
+def merge_metrics(
+    stored: DataFrame,
+    updates: DataFrame,
+    max_points: int = HISTORY_POINTS,
+    url_prefix: str = GAME_URL_PREFIX,
+) -> DataFrame:
+    """Give fresh rows of the metrics table for the series that have ``series_updates``.
+
+    A stored row carries its series' recent samples, so older history is never read again. Late
+    samples fall into place by time, and merging the same snapshots twice changes nothing.
+    """
     details = ("universe_id", "name", "visits", "favorites")
     known = stored.select(*SERIES, F.struct("first_ts", "history", *details).alias("known"))
     first_written = F.expr("filter(points, (point, i) -> NOT point.ts <=> get(points, i - 1).ts)")
     kept = f"least(size(points), {max_points})"
     return (
-        arrived.join(known, list(SERIES), "left")
+        updates.join(known, list(SERIES), "left")
         .withColumn("points", F.expr("sort_array(coalesce(known.history || arrived, arrived))"))
         .withColumn("points", first_written)
         .selectExpr(

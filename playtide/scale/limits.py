@@ -25,5 +25,7 @@ SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 CHUNK_ROWS = Limit("spark.playtide.chunkRows", 20_000)
 # A computed join side is broadcast only after it was measured to be at most this large.
 BROADCAST_BYTES = Limit("spark.playtide.broadcastBytes", 32 * 1024 * 1024)
+# The buckets of a new table with rows per game, rounded down to a power of two.
+GAME_BUCKETS = Limit("spark.playtide.gameBuckets", 16)
 # Rules with at most this many keywords in all are matched in place; more go through a join.
 INLINE_KEYWORDS = Limit("spark.playtide.inlineKeywords", 2_000)

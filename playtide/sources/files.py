@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 import uuid
 from collections.abc import Iterable, Sequence
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from datetime import UTC, date, datetime
 from urllib.parse import unquote
 
@@ -17,11 +17,26 @@ from playtide.session import empty_frame, session_setting
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _COPY_BUFFER_BYTES = 1 << 20
+_SMALL_BYTES_PER_CORE = 4 << 20
 _CAN_CONCATENATE = "fs.capability.paths.concat"
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from giving one task many small partitions, which cost by the file."""
+    return session_setting(spark, _MIN_TASK_BYTES, 1)
+
+
+def spread_small_file(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal the rows out to all cores if their path is a lone file that is too small to split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) == 1:
+        if Folder(rows.sparkSession, path).total_bytes() < cores * _SMALL_BYTES_PER_CORE:
+            return rows.repartition(cores, *keys)
+    return rows
+
+
 class Folder:
     """A folder that may not exist yet."""
 
@@ -78,8 +93,7 @@ class Folder:
         self, rows: DataFrame, partitions: Sequence[str], order: Sequence[str]
     ) -> None:
         """Append sorted files. Large partitions are split over tasks and small ones share one."""
-        # Small partitions cost by the file, not by the byte, so they too should use all cores.
-        with session_setting(rows.sparkSession, _MIN_TASK_BYTES, 1):
+        with writing_on_all_cores(rows.sparkSession):
             (
                 rows.hint("rebalance", *partitions)
                 .sortWithinPartitions(*partitions, *order)

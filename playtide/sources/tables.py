@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtide import schemas
 from playtide.sources.feeds import Feeds
+from playtide.sources.files import spread_small_file
 from playtide.sources.separate_stores import union_categories
 
 
@@ -25,8 +26,15 @@ class Tables:
     rules_file: str | None = None
     legacy_stores: Mapping[str, str] | None = None
 
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _read_responses(self, name: str, schema: str) -> DataFrame:
+        """Bodies compress so well that even a small file is too much parsing for one task."""
+        return spread_small_file(self._read(name, schema), self._path(name), "run_ts")
 
     @property
     def rules(self) -> DataFrame:
@@ -61,12 +69,12 @@ class Tables:
     @property
     def lookups(self) -> DataFrame:
         """Landed attempts to learn which universe a place belongs to."""
-        return self._read("universe_lookups", schemas.UNIVERSE_LOOKUPS)
+        return self._read_responses("universe_lookups", schemas.UNIVERSE_LOOKUPS)
 
     @property
     def batches(self) -> DataFrame:
         """Landed attempts to fetch the official details of a batch of universes."""
-        return self._read("detail_batches", schemas.DETAIL_BATCHES)
+        return self._read_responses("detail_batches", schemas.DETAIL_BATCHES)
 
     @property
     def feeds(self) -> Feeds:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtide.sources.files import writing_on_all_cores
 from playtide.sources.revisions import CHANGES, FOLDED, FULL, Revisions
 
 
@@ -91,6 +92,8 @@ class UpsertTable:
     def _add(self, rows: DataFrame, kind: str) -> None:
         if self._bucket:
             rows = rows.withColumn("bucket", F.expr(self._bucket))
-        if self._partitions:
-            rows = rows.hint("rebalance", *self._partitions)
-        self._revisions.add(rows, kind, self._partitions)
+        if partitions := self._partitions:
+            with writing_on_all_cores(rows.sparkSession):
+                self._revisions.add(rows.hint("rebalance", *partitions), kind, partitions)
+        else:
+            self._revisions.add(rows, kind)

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from playtide.scale.limits import GAME_BUCKETS
 from playtide.scale.shared import fresh_folder
 from playtide.schemas import CATEGORY_RULES, GAME_SNAPSHOTS, LEGACY_SNAPSHOTS, SAMPLE_KEY, SERIES
 from playtide.sources.outbox import Outbox
+from playtide.sources.revisions import Revisions
 from playtide.sources.store import SnapshotStore
 from playtide.sources.upserts import UpsertTable
 
@@ -60,7 +62,6 @@ _SESSIONS = """
 _LAUNCH_SHAPES = "cluster INT, games BIGINT, mean_curve ARRAY<DOUBLE>"
 MODELS = "model STRING, folder STRING, quality MAP<STRING, DOUBLE>"
 
-_BY_GAME = "pmod(xxhash64(place_id), 64)"
 _BY_CATEGORY_AND_WEEK_OF_SLOTS = "xxhash64(category, slot DIV 28)"
 
 
@@ -84,6 +85,15 @@ class Warehouse:
         """A keyed table in the warehouse, laid out by ``partitions`` or a ``bucket``."""
         return UpsertTable(self.spark, self.path(name), schema, key, **layout)
 
+    def table_by_game(self, name: str, schema: str, *key: str) -> UpsertTable:
+        """A keyed table in buckets of games, which keeps the number of buckets it began with.
+
+        That number is a power of two and the buckets count up from it, so any of them tells it.
+        """
+        stored = Revisions(self.spark, self.path(name)).current_by_bucket()
+        count = 1 << (min(stored, default=GAME_BUCKETS.of(self.spark)).bit_length() - 1)
+        return self.table(name, schema, *key, bucket=f"{count} + pmod(xxhash64(place_id), {count})")
+
     @property
     def store(self) -> SnapshotStore:
         """The history of all games."""
@@ -127,7 +137,7 @@ class Warehouse:
     @property
     def metrics(self) -> UpsertTable:
         """Each game's dashboard metrics, with the recent samples needed to update them."""
-        return self.table("metrics", _METRICS, *SERIES, bucket=_BY_GAME)
+        return self.table_by_game("metrics", _METRICS, *SERIES)
 
     @property
     def outbox(self) -> Outbox:
@@ -142,12 +152,12 @@ class Warehouse:
     @property
     def latest(self) -> UpsertTable:
         """Each game's newest snapshot."""
-        return self.table("latest", _LATEST, *SERIES, bucket=_BY_GAME)
+        return self.table_by_game("latest", _LATEST, *SERIES)
 
     @property
     def alerts(self) -> UpsertTable:
         """The days on which a game surged."""
-        return self.table("alerts", _ALERTS, *SERIES, "day", bucket=_BY_GAME)
+        return self.table_by_game("alerts", _ALERTS, *SERIES, "day")
 
     @property
     def windows(self) -> UpsertTable:
@@ -163,7 +173,7 @@ class Warehouse:
     @property
     def sessions(self) -> UpsertTable:
         """Each game's periods of presence. An upsert replaces all those of a series together."""
-        return self.table("sessions", _SESSIONS, *SERIES, bucket=_BY_GAME)
+        return self.table_by_game("sessions", _SESSIONS, *SERIES)
 
     @property
     def launch_shapes(self) -> UpsertTable:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtide.sources.files import Staging
 from playtide.sources.warehouse import Warehouse
 
 
@@ -25,8 +26,8 @@ class Landing:
     max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The landed rows as a stream."""
-        reader = spark.readStream.schema(schema)
+        """The landed rows as a stream. Files may land one by one, or a subfolder at a time."""
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)
@@ -61,13 +62,16 @@ def replay(
 ) -> None:
     """Bring a streaming job up to date with rows that were collected before it existed.
 
-    The rows land unchanged, in about equal deliveries by the whole number ``arrival``. The job
-    works off each delivery before the next one lands, and resumes from its saved progress.
+    The rows are sorted once into about equal deliveries by the whole number ``arrival``, and land
+    unchanged. The job works off each delivery before the next one lands, and resumes from its saved
+    progress.
     """
     fractions = [part / deliveries for part in range(1, deliveries)]
     cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    for low, high in pairwise([None, *sorted({int(cut) for cut in cuts}), None]):
-        above = F.lit(True) if low is None else arrival > low
-        within = F.lit(True) if high is None else arrival <= high
-        table.where(above & within).hint("rebalance").write.mode("append").parquet(landing.path)
-        start(landing).awaitTermination()
+    number = sum((F.when(arrival > int(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
+    with Staging(table.sparkSession, landing.path) as staging:
+        numbered = table.withColumn("delivery", number).hint("rebalance")
+        numbered.write.partitionBy("delivery").parquet(staging.path)
+        for name in filter(staging.exists, (f"delivery={n}" for n in range(deliveries))):
+            staging.move(name, f"{landing.path}/{uuid.uuid4().hex}")
+            start(landing).awaitTermination()

@@ -36,6 +36,25 @@ def test_the_run_packs_just_the_clean_documents_and_leaves_no_tables(spark, plan
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*"))
 
 
+def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, planted, tmp_path, monkeypatch):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id <> 7, 'made-up failure') IS NULL")
+
+    def run_with_failing(*names):
+        chosen = [(name, fail_while_writing if name in names else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", chosen)
+        return corpus_pipeline.run_into(spark, planted, str(tmp_path))
+
+    stages, finished = corpus_pipeline.STAGES, {"language_id", "exact_dedup"}
+    with pytest.raises(Exception, match="made-up failure"):
+        run_with_failing("near_dedup")
+    assert {path.name for path in tmp_path.iterdir()} == finished
+
+    packed = run_with_failing(*finished)
+    assert sorted(tuples(packed.where("piece = 0"), "doc_id")) == [(n,) for n in range(60)]
+    assert {path.name for path in tmp_path.iterdir()} == dict(stages).keys()
+
+
 def test_each_stage_drops_its_own_case_and_keeps_other_rows_unchanged(spark, planted):
     rows = tuples(pq.read_table(f"{planted}/documents.parquet"))
     rng = random.Random(2)

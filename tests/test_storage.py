@@ -13,6 +13,7 @@ from playtide.operators.movers import DAILY, WEEKLY, top_movers
 from playtide.operators.upkeep import thin_history
 from playtide.plans.defaults import KEEP_FULL_HISTORY_FROM, REPORT_AS_OF
 from playtide.plans.upkeep import import_legacy_stores
+from playtide.scale.limits import GAME_BUCKETS
 from playtide.schemas import LEGACY_SNAPSHOTS, SNAPSHOT_COLUMNS
 from playtide.session import literal_frame, session_setting
 from playtide.sources.separate_stores import configured_history, union_categories
@@ -107,6 +108,19 @@ def test_only_a_busy_bucket_is_folded_and_only_asked_buckets_are_opened(spark, t
     assert tuples(asked) == [(3, "new")] and len(asked.inputFiles()) == 1
 
 
+def test_a_table_of_games_keeps_its_buckets_when_the_setting_changes(spark, warehouse):
+    def upsert_under(buckets, value):
+        with session_setting(spark, GAME_BUCKETS.key, buckets):
+            table = warehouse.table_by_game("games", "place_id BIGINT, v STRING", "place_id")
+        table.upsert(spark.range(100).selectExpr("id AS place_id", f"'{value}' AS v"))
+        return table
+
+    upsert_under(5, "old")
+    asked = upsert_under(64, "new").read(literal_frame(spark, [(7,)], "place_id BIGINT"))
+    assert len({path.name for path in Path(warehouse.root).glob("games/*/bucket=*")}) == 4
+    assert tuples(asked) == [(7, "new")] and len(asked.inputFiles()) == 2
+
+
 def test_a_write_that_stopped_before_its_marker_does_not_count(spark, table, tmp_path):
     table.upsert(literal_frame(spark, [(1, "old")], PAIRS))
     table.replace(literal_frame(spark, [(2, "half written")], PAIRS))

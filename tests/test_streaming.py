@@ -18,7 +18,7 @@ from playtide.sources.outbox import Outbox
 from playtide.sources.upserts import UpsertTable
 from playtide.streaming import snapshots
 from playtide.streaming.ingest import stream_ingest
-from playtide.streaming.landing import Landing
+from playtide.streaming.landing import Landing, replay
 from tests.brute_force import daily_message, series_of
 from tests.rows import (
     assert_same_rows,
@@ -101,6 +101,20 @@ def test_every_run_ends_with_its_message(awkward, warehouse, deliver_roughly):
     assert_a_message_per_run(warehouse.outbox.read(), awkward.data_dir)
 
 
+@pytest.mark.parametrize(("arrival", "batches"), [("nullif(id, 5)", 3), ("7", 1)])
+def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse, arrival, batches):
+    table, received = spark.range(90).selectExpr("id", f"bigint({arrival}) AS arrival"), []
+
+    def start(landing):
+        stream = landing.read(spark, "id BIGINT, arrival BIGINT")
+        return landing.start(stream, lambda rows, _: received.append(tuples(rows)), warehouse, "t")
+
+    replay(table, table["arrival"], Landing(warehouse.path("landing")), start)
+    assert len(received) == batches
+    assert [number for batch in received for number, _ in sorted(batch)] == list(range(90))
+    assert not list(Path(warehouse.root).glob("landing.*"))
+
+
 def test_replaying_the_sample_history_gives_every_run_its_message(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     assert_a_message_per_run(stream_movers_reports(spark, data_dir), data_dir)
