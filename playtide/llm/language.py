@@ -59,20 +59,22 @@ def subword_buckets(text: str) -> Iterator[np.ndarray]:
 
     They come a stretch of the text at a time, so that a long one needs no more memory.
     """
-    for start in range(0, max(len(text), 1), _CHARACTERS_AT_ONCE):
-        yield _hashed_subwords(text[start : start + _CHARACTERS_AT_ONCE])
+    padded = f" {text.lower()} "
+    for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
+        yield _hashed_subwords(padded[start : start + _CHARACTERS_AT_ONCE + _LONGEST_SUBWORD - 1])
 
 
-def _hashed_subwords(text: str) -> np.ndarray:
-    codes = code_points(f" {text.lower()} ")
+def _hashed_subwords(stretch: str) -> np.ndarray:
+    """The subwords that start in a stretch. What it shares with the next only completes them."""
+    codes, own = code_points(stretch), slice(_CHARACTERS_AT_ONCE)
     is_letter = np.char.isalpha(codes.view("<U1"))
     codes = np.where(is_letter, codes, _WORD_EDGE)
     hashes = codes * _HASH_FACTOR
-    found = [hashes[is_letter]]
+    found = [hashes[own][is_letter[own]]]
     in_word = is_letter[:-1] | is_letter[1:]
     for last in range(1, _LONGEST_SUBWORD):
         hashes = (hashes[:-1] + codes[last:]) * _HASH_FACTOR
-        found.append(hashes[in_word])
+        found.append(hashes[own][in_word[own]])
         in_word = in_word[:-1] & is_letter[last:-1]
     return np.concatenate(found) >> np.uint32(32 - _BUCKET_BITS)
 

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from playtide.llm.language import predict_language, train_language_model
+from playtide.llm.language import predict_language, subword_buckets, train_language_model
 from playtide.llm.queries import predicted_languages
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.rows import records, tuples, write_rows
@@ -40,6 +40,16 @@ def model(spark):
     return train_language_model(documents(spark, rows, LABELLED), sample_size=300)
 
 
+@pytest.mark.parametrize("indent", range(8))
+def test_a_long_text_has_just_the_subwords_of_its_words(indent):
+    def subwords(*texts):
+        return sorted(np.concatenate([part for text in texts for part in subword_buckets(text)]))
+
+    text = " " * indent + sentence(random.Random(5), "bb", 1500).title()
+    for end in (*range(4093, 4099), len(text)):
+        assert subwords(text[:end]) == subwords(*text[:end].split())
+
+
 def test_held_out_sample_documents_get_their_language(spark, sample_dir, sample_documents):
     found = records(predicted_languages(spark, sample_dir))
     assert len(found) == len(sample_documents) and all(0 <= row["score"] <= 1 for row in found)
