@@ -104,31 +104,37 @@ def predict_language(
 def train_language_model(
     docs: DataFrame, sample_size: int = 4000, subwords_per_text: int = 1024, seed: int = 0
 ) -> LanguageModel:
-    """Learn from the rows of ``docs(doc_id, text, lang)`` that have a language and a letter.
+    """Learn from the rows of ``docs(text, lang)`` that have a language and a letter.
 
-    Gradient descent sees at most ``sample_size`` rows, shared evenly between the languages, and of
+    Gradient descent sees at most ``sample_size`` texts, shared evenly between the languages, and of
     each at most ``subwords_per_text`` subwords from all over it. A tenth of the texts of each
-    language with 20 rows or more is set aside first, and all of those calibrate the model. The id
-    only serves to draw the sample. Repeated rows weigh more, other columns are not read, and an
-    empty table gives a model without languages.
+    language with 20 or more is set aside first, and all of those calibrate the model.
+
+    Repeated rows and other copies of a text count once, so that a flood of one mislabelled page
+    cannot sway the model. Other columns are not read, and an empty table gives a model without
+    languages.
     """
-    labelled = docs.where(docs["lang"].isNotNull()).select(
-        "doc_id", F.make_valid_utf8(text_of(docs)).alias("text"), docs["lang"].cast("string")
+    labelled = (
+        docs.where(docs["lang"].isNotNull())
+        .select(F.make_valid_utf8(text_of(docs)).alias("text"), docs["lang"].cast("string"))
+        .withColumn("text_hash", F.xxhash64("text"))
     )
-    sizes = cut_lineage(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    sizes = cut_lineage(labelled.groupBy("lang").agg(F.count_distinct("text_hash").alias("size")))
     labelled = labelled.join(broadcast_if_small(sizes), "lang")
-    calibrates = F.expr(f"size >= 20 AND pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0")
+    calibrates = F.expr(f"size >= 20 AND pmod(text_hash, {_CALIBRATION_SHARE}) = 0")
 
     def excerpt(text: str) -> np.ndarray:
         stride = _LONGEST_SUBWORD * (len(text) + 1) // subwords_per_text + 1
         drawn = [buckets[::stride].astype(np.int32) for buckets in subword_buckets(text)]
         return np.concatenate(drawn)[:: sum(map(len, drawn)) // subwords_per_text + 1]
 
-    # A row's turn is its random place within its language, so the lowest turns are an even sample.
-    turn = F.col("size") * F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 40)
+    # A text's turn is its random place within its language, so the lowest turns are an even sample.
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text_hash"), 11) / (1 << 53)
     sample = (
-        labelled.withColumn("turn", turn / (1 << 24))
+        labelled.withColumn("turn", F.col("size") * place)
         .where(~calibrates & (F.col("turn") < sample_size) & F.col("text").rlike(r"\p{L}"))
+        .select("turn", "lang", "text")
+        .distinct()
         .select("turn", "lang", map_rows(excerpt, "ARRAY<INT>", "text").alias("buckets"))
         .where(F.size("buckets") > 0)
         .orderBy("turn", "lang")
@@ -177,26 +183,32 @@ def _descend(
 def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
     """Choose the temperature with the least cross-entropy over all the given texts.
 
-    As in Platt scaling, n labels are trusted only to (n + 1) / (n + 2). Otherwise a few texts
-    without an error would make the model certain of everything.
+    A text has one vote, which the labels of its copies share. As in Platt scaling, n votes are
+    trusted only to (n + 1) / (n + 2). Otherwise a few texts without an error would make the model
+    certain of everything.
     """
     if len(model.languages) < 2:
         return model
-    temperatures = np.array(_TEMPERATURES)[:, None]
 
-    def losses(text: str, lang: str) -> list[tuple[float, float, float]]:
+    def below_best(text: str, lang: str) -> tuple[list[float], float] | None:
         logits = model.logits(text)
         if logits is None or lang not in model.languages:
-            return []
-        scaled = logits / temperatures
-        loss = np.logaddexp.reduce(scaled, axis=1, keepdims=True) - scaled
-        if_right, if_any = loss[:, model.languages.index(lang)], loss.mean(axis=1)
-        return list(zip(_TEMPERATURES, if_right.tolist(), if_any.tolist(), strict=True))
+            return None
+        gaps = (logits - logits.max()).tolist()
+        return gaps, gaps[model.languages.index(lang)]
 
-    kind = "ARRAY<STRUCT<temperature: DOUBLE, if_right: DOUBLE, if_any: DOUBLE>>"
+    judged = map_rows(below_best, "gaps ARRAY<DOUBLE>, label_gap DOUBLE", "text", "lang")
+    log_total = "ln(aggregate(gaps, 0D, (total, gap) -> total + exp(gap / temperature)))"
     best = (
-        labelled.select(map_rows(losses, kind, "text", "lang").alias("losses"))
-        .select(F.inline("losses"))
+        labelled.select("text_hash", judged.alias("judged"))
+        .where("judged.gaps IS NOT NULL")
+        .groupBy("text_hash")
+        .agg(F.first("judged.gaps").alias("gaps"), F.avg("judged.label_gap").alias("label_gap"))
+        .withColumn("mean_gap", F.expr("aggregate(gaps, 0D, (a, b) -> a + b) / size(gaps)"))
+        .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
+        .withColumn("log_total", F.expr(log_total))
+        .withColumn("if_right", F.expr("log_total - label_gap / temperature"))
+        .withColumn("if_any", F.expr("log_total - mean_gap / temperature"))
         .groupBy("temperature")
         .agg(F.expr("sum(if_right) * (count(*) + 1) + sum(if_any)").alias("loss"))
         .orderBy("loss", "temperature")

@@ -87,6 +87,20 @@ def test_scores_fall_to_the_rate_at_which_labels_are_right(spark):
     assert np.mean([row["score"] for row in found]) == pytest.approx(0.8, abs=0.07)
 
 
+@pytest.mark.parametrize("role", ["pmod(xxhash64(text), 10) = 0", "pmod(xxhash64(text), 10) > 0"])
+def test_a_flood_of_one_mislabelled_text_leaves_clean_texts_accepted(spark, role):
+    rng = random.Random(6)
+    choices = documents(spark, [(n, sentence(rng, "aa")) for n in range(100)])
+    flood = choices.where(role).orderBy("doc_id").first().text
+    rows = corpus(rng) + [(n, flood, "bb") for n in range(2000, 2750)]
+    flooded = train_language_model(documents(spark, rows, LABELLED))
+    clean = corpus(rng)
+    found = predictions(spark, flooded, [row[:2] for row in clean])
+    assert sum(row["rejected"] for row in found) == 0
+    assert {row["doc_id"]: row["lang"] for row in found} == {n: lang for n, _, lang in clean}
+    assert min(row["score"] for row in found) > 0.9
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     model = train_language_model(documents(spark, [], LABELLED))
     assert tuples(predictions(spark, model, [(1, "words"), (2, "123")])) == [
