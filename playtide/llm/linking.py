@@ -45,7 +45,8 @@ def spanning_links(members: DataFrame, comparison: Comparison, scratch: Scratch)
     links = scratch.table(_connect(tiles, comparison))
 
     if any_divided:
-        labels = links.selectExpr("`group`", "a AS node", "b AS label")
+        # An anchor has a link from every tile, but must go on as one row.
+        labels = links.groupBy("group", F.col("a").alias("node")).agg(F.min("b").alias("label"))
         labelled = divided.join(labels, ["group", "node"], "left")
         labelled = scratch.table(labelled.withColumn("label", F.coalesce("label", "node")))
         links = links.union(_connect(_outsider_tiles(labelled, scratch), comparison))

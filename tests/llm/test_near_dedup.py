@@ -99,5 +99,17 @@ def test_a_crowd_is_linked_with_about_one_comparison_per_member(spark):
     assert comparisons.value < 25_000
 
 
+def test_no_tile_grows_with_a_crowd_that_has_an_outsider(spark):
+    def all_alike_but_one(tile):
+        assert len(tile) < 200
+        nodes = tile["node"].to_numpy()
+        return lambda row, others: others[(nodes[others] != 7) & (nodes[row] != 7)]
+
+    members = spark.range(20_000).selectExpr("0L AS `group`", "id AS node", "300L AS blocks")
+    with Scratch(spark) as scratch:
+        links = spanning_links(members, all_alike_but_one, scratch)
+        assert links.selectExpr("count(DISTINCT a)", "count(DISTINCT b)").first() == (19_998, 1)
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
