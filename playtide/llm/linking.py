@@ -3,7 +3,8 @@
 A task gets a tile of bounded size, skips the pairs that it has connected already, and returns a
 spanning forest. A large group is first cut into blocks that share a few anchors, which ties a crowd
 of similar members together in linear time. Only those left outside that crowd are then compared
-with the rest of their group, tile by tile, so no connection is lost.
+with the rest of their group, tile by tile, so no connection is lost. That costs the square of their
+number, so a caller can offer another way for the scattered groups, which leave very many outside.
 """
 
 from __future__ import annotations
@@ -16,22 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.scale.joins import broadcast_if_small, join_lookup
-from playtide.scale.limits import SHUFFLE_PARTITIONS
+from playtide.scale.limits import SHUFFLE_PARTITIONS, Limit
 from playtide.scale.shared import Scratch
 
 # Given a tile, a function that picks from some of its rows those that are similar to one row.
 Comparison = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 
+# A group is scattered if the members outside its largest crowd fill more blocks than this.
+SCATTERED_BLOCKS = Limit("spark.playtide.scatteredBlocks", 64)
+
 # The anchors of a group are about one in so many of the members of its first block.
 _ANCHOR_SHARE = 8
-_DRAW = "xxhash64(`group`, node)"
+_DRAW = "IF(node = `group`, 0L, xxhash64(`group`, node))"
 
 
-def spanning_links(members: DataFrame, comparison: Comparison, scratch: Scratch) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    comparison: Comparison,
+    scratch: Scratch,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links ``(a, b)`` that connect just what the similar pairs within each group connect.
 
     ``members`` is a stored table with ``group``, ``node``, the number of ``blocks`` that the group
-    needs, and whatever the comparison reads.
+    needs, and whatever the comparison reads. A node that its group is named after is an anchor.
+
+    If given, ``link_scattered`` answers for the links of the scattered groups. It gets all their
+    members, each with the node that stands for its group's largest ``crowd``.
     """
     is_anchor = F.expr(f"pmod({_DRAW}, blocks * {_ANCHOR_SHARE}) = 0")
     divided = members.where("blocks > 1")
@@ -42,20 +54,28 @@ def spanning_links(members: DataFrame, comparison: Comparison, scratch: Scratch)
         later_tiles = tiles.where("blocks > 1 AND tile > 0").select("group", "tile").distinct()
         tiles = tiles.unionByName(join_lookup(later_tiles, divided.where(is_anchor), ["group"]))
     tiles = tiles.withColumns({"label": F.col("node"), "leads": is_anchor, "probes": F.lit(True)})
-    links = scratch.table(_connect(tiles, comparison))
-
-    if any_divided:
-        # An anchor has a link from every tile, but must go on as one row.
-        labels = links.groupBy("group", F.col("a").alias("node")).agg(F.min("b").alias("label"))
-        labelled = divided.join(labels, ["group", "node"], "left")
-        labelled = scratch.table(labelled.withColumn("label", F.coalesce("label", "node")))
-        links = links.union(_connect(_outsider_tiles(labelled, scratch), comparison))
-    return links.select("a", "b")
-
-
-def _outsider_tiles(labelled: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pair each block of members outside a group's largest crowd with every block of the group."""
-    layouts = (
+    anchored = scratch.table(_connect(tiles, comparison))
+    links = anchored.select("a", "b")
+    if not any_divided:
+        return links
+
+    # An anchor has a link from every tile, but must go on as one row.
+    labels = anchored.groupBy("group", F.col("a").alias("node")).agg(F.min("b").alias("label"))
+    labelled = divided.join(labels, ["group", "node"], "left")
+    labelled = scratch.table(labelled.withColumn("label", F.coalesce("label", "node")))
+    layouts = scratch.table(_layouts(labelled))
+
+    is_scattered = F.col("outside") > SCATTERED_BLOCKS.of(members.sparkSession)
+    scattered = layouts.where(is_scattered).select("group", "crowd")
+    if link_scattered and not scattered.isEmpty():
+        links = links.union(link_scattered(divided.join(broadcast_if_small(scattered), "group")))
+        layouts = layouts.where(~is_scattered)
+    return links.union(_connect(_outsider_tiles(labelled, layouts), comparison).select("a", "b"))
+
+
+def _layouts(labelled: DataFrame) -> DataFrame:
+    """Each unfinished group's largest ``crowd``, and the blocks needed inside and outside it."""
+    return (
         labelled.groupBy("group", "blocks", "label")
         .count()
         .groupBy("group", "blocks")
@@ -68,10 +88,14 @@ def _outsider_tiles(labelled: DataFrame, scratch: Scratch) -> DataFrame:
             "ceil(blocks * (crowd.count / size)) AS inside",
         )
     )
+
+
+def _outsider_tiles(labelled: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Pair each block of members outside a group's largest crowd with every block of the group."""
     block = f"IF(label = crowd, outside + pmod({_DRAW}, inside), pmod({_DRAW}, outside))"
     others = "sequence(0, IF(label = crowd, outside, outside + inside) - 1)"
     return (
-        labelled.join(broadcast_if_small(scratch.table(layouts)), "group")
+        labelled.join(broadcast_if_small(layouts), "group")
         .selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
         .withColumn("tile", F.expr("greatest(block, other) * outside + least(block, other)"))
         .withColumn("probes", F.expr("block <= other"))

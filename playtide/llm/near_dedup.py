@@ -4,10 +4,14 @@
 2. Nodes that share a band are compared by their odd sketches, and what passes is joined into
    clusters of suspects. Up to here no text is shuffled.
 3. The texts of each cluster meet, and exact similarities divide it into the true groups.
+4. A huge cluster that does not hold together, as the pages of one template do not, is not compared
+   all with all. It takes steps 2 and 3 again, with its texts' rare shingles in place of bands.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from playtide.llm.batches import map_chunks
 from playtide.llm.corpus import document_key, text_of, with_leaders
 from playtide.llm.linking import spanning_links
 from playtide.llm.odd_sketches import SIGNATURE, Sketcher
+from playtide.llm.rare_shingles import rare_shingle_buckets
 from playtide.scale.components import connected_components
 from playtide.scale.joins import broadcast_if_small
 from playtide.scale.shared import Scratch, cut_lineage
@@ -33,9 +38,10 @@ def near_duplicates(
 
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle. Returns ``(doc_id, text_hash, n_shingles, component_id, group_size,
-    kept)`` for every input row; the lowest id names its group and is kept. No link is ever false,
-    and ``Sketcher`` explains how rarely one is missed. A task compares about ``block_size`` texts
-    with as many others at a time, and fewer if they are long.
+    kept)`` for every input row; the lowest id names its group and is kept. Equal sets are known by
+    their fingerprints, and all other links are confirmed on the words. ``Sketcher`` explains how
+    rarely one is missed. A task compares about ``block_size`` texts with as many others at a time,
+    and fewer if they are long.
 
     A text that is null or has no word is linked with nothing and kept. A null id loses every tie.
     Repeated rows all come back, with one row ``kept`` per group. Other columns are not read, and
@@ -56,10 +62,7 @@ def near_duplicates(
             .agg(F.min(first).alias("first"))
             .select("fingerprint", "first.*")
         )
-        banded = _shared_bands(nodes, block_size, scratch)
-        suspects = connected_components(spanning_links(banded, sketcher.by_sketch, scratch))
-        clustered = _cluster_texts(suspects, nodes, texts, block_size, scratch)
-        roots = connected_components(spanning_links(clustered, sketcher.by_full_sets, scratch))
+        roots = connected_components(_Search(nodes, sketcher, block_size, scratch).links(texts))
 
         groups = nodes.join(roots, "node", "left").select(
             "fingerprint", F.coalesce("root", "node").alias("group")
@@ -74,37 +77,67 @@ def near_duplicates(
         )
 
 
-def _shared_bands(nodes: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
-    """The members, with their sketches, of each band value that several nodes have.
+@dataclass(frozen=True)
+class _Search:
+    """Finds the similar ones among stored ``nodes``, which have one row per shingle set."""
 
-    Close copies agree in most bands, so of the buckets with the same members only one is listed.
-    """
-    bands = nodes.select("node", F.explode("bands").alias("group"))
-    shared = scratch.table(
-        bands.groupBy("group")
-        .agg(F.count("*").alias("size"), F.min("node"), F.bit_xor(F.xxhash64("node")))
-        .toDF("group", "size", "least", "roster")
-        .where("size > 1")
-        .groupBy("size", "least", "roster")
-        .agg(F.min("group").alias("group"))
-        .select("group", F.ceil(F.col("size") / block_size).alias("blocks"))
-    )
-    return scratch.table(
-        bands.join(broadcast_if_small(shared), "group").join(
-            nodes.select("node", "n_shingles", "sketch"), "node"
+    nodes: DataFrame
+    sketcher: Sketcher
+    block_size: int
+    scratch: Scratch
+
+    def links(self, texts: DataFrame) -> DataFrame:
+        """Confirmed links ``(a, b)`` that span the groups, given the corpus as ``(key, text)``."""
+
+        def suspect_all(members: DataFrame) -> DataFrame:
+            return members.selectExpr("node AS a", "crowd AS b")
+
+        banded = self._bucket_members(self.nodes.select("node", F.explode("bands").alias("group")))
+        suspects = spanning_links(banded, self.sketcher.by_sketch, self.scratch, suspect_all)
+        clustered = self._cluster_texts(suspects, texts, "key")
+        return spanning_links(clustered, self.sketcher.by_full_sets, self.scratch, self._regrouped)
+
+    def _regrouped(self, members: DataFrame) -> DataFrame:
+        """The confirmed links within scattered clusters, found through rare shingles."""
+        filed = self._bucket_members(rare_shingle_buckets(members, self.sketcher, self.scratch))
+        suspects = spanning_links(filed, self.sketcher.by_sketch, self.scratch)
+        clustered = self._cluster_texts(suspects, members.select("node", "text"), "node")
+        return spanning_links(clustered, self.sketcher.by_full_sets, self.scratch)
+
+    def _bucket_members(self, buckets: DataFrame) -> DataFrame:
+        """The members, with their sketches, of each of ``buckets(node, group)`` that has several.
+
+        Close copies share most buckets, so of those with the same members only one is listed.
+        """
+        shared = self.scratch.table(
+            buckets.groupBy("group")
+            .agg(F.count("*").alias("size"), F.min("node"), F.bit_xor(F.xxhash64("node")))
+            .toDF("group", "size", "least", "roster")
+            .where("size > 1")
+            .groupBy("size", "least", "roster")
+            .agg(F.min("group").alias("group"))
+            .select("group", F.ceil(F.col("size") / self.block_size).alias("blocks"))
+        )
+        return self.scratch.table(
+            buckets.join(broadcast_if_small(shared), "group").join(
+                self.nodes.select("node", "n_shingles", "sketch"), "node"
+            )
         )
-    )
 
+    def _cluster_texts(self, suspects: DataFrame, texts: DataFrame, named_by: str) -> DataFrame:
+        """The members of each cluster that ``suspects(a, b)`` connect, with sketches and texts.
 
-def _cluster_texts(
-    suspects: DataFrame, nodes: DataFrame, texts: DataFrame, block_size: int, scratch: Scratch
-) -> DataFrame:
-    """The members of each cluster of ``suspects(node, root)``, with their sketches and texts."""
-    everyone = suspects.union(suspects.select("root", "root").distinct()).toDF("node", "group")
-    members = scratch.table(everyone.join(nodes.drop("fingerprint", "bands"), "node"))
-    needed = F.greatest(F.count("*") / block_size, F.sum("n_bytes") / _BLOCK_BYTES)
-    blocks = F.least(F.ceil(needed), F.count("*")).alias("blocks")
-    clusters = scratch.table(members.groupBy("group").agg(blocks))
-    sized = scratch.table(members.join(clusters, "group"))
-    found = texts.join(broadcast_if_small(sized), "key").drop("key", "n_bytes")
-    return scratch.table(found.dropDuplicates(["node"]))
+        A cluster is named after its shortest text, which makes that an anchor. It has the least of
+        its own, so it tends to be similar to the most others.
+        """
+        roots, store = connected_components(suspects), self.scratch.table
+        everyone = roots.union(roots.select("root", "root").distinct())
+        members = store(everyone.join(self.nodes.drop("fingerprint", "bands"), "node"))
+        needed = F.greatest(F.count("*") / self.block_size, F.sum("n_bytes") / _BLOCK_BYTES)
+        clusters = members.groupBy("root").agg(
+            F.min_by("node", "n_shingles").alias("group"),
+            F.least(F.ceil(needed), F.count("*")).alias("blocks"),
+        )
+        sized = store(members.join(store(clusters), "root").drop("root"))
+        found = texts.join(broadcast_if_small(sized), named_by).drop("key", "n_bytes")
+        return store(found.dropDuplicates(["node"]))

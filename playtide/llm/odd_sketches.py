@@ -49,7 +49,7 @@ class Sketcher:
     def __init__(self, shingle_words: int, threshold: float, miss_rate: float):
         if not 0.1 <= threshold < 1:
             raise ValueError("The similarity threshold must be at least 0.1 and below 1")
-        self._width, self._threshold = shingle_words, Fraction(threshold).limit_denominator(10_000)
+        self._width, self.threshold = shingle_words, Fraction(threshold).limit_denominator(10_000)
         shapes = (
             (rows, math.ceil(math.log(miss_rate) / math.log1p(-(threshold**rows))))
             for rows in range(1, 33)
@@ -62,8 +62,7 @@ class Sketcher:
 
     def sign(self, texts: pa.Array) -> pa.Array:
         """The ``SIGNATURE`` of each text. Equal sets have equal 128-bit fingerprints."""
-        words = Words.of(pc.ascii_lower(texts))
-        sets = self._shingle_sets(words, words.hashes(), extend_hash)
+        sets = self._hashed_sets(texts)
         least = np.full((len(sets), SAMPLES), np.iinfo(np.uint32).max, np.uint32)
         for samples, shingles in zip(least, sets, strict=True):
             odd = (shingles * GOLDEN >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -87,6 +86,11 @@ class Sketcher:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """Each text's distinct shingles, as a list of 64-bit hashes."""
+        sets = self._hashed_sets(texts)
+        return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
     def by_sketch(self, tile: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
         """Compare rows by ``sketch`` and ``n_shingles``, keeping all that may be similar enough."""
         sketches, sizes = as_matrix(tile["sketch"]), tile["n_shingles"].to_numpy()
@@ -120,7 +124,11 @@ class Sketcher:
         return similar
 
     def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part * self._threshold.denominator >= whole * self._threshold.numerator
+        return part * self.threshold.denominator >= whole * self.threshold.numerator
+
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = Words.of(pc.ascii_lower(texts))
+        return self._shingle_sets(words, words.hashes(), extend_hash)
 
     def _shingle_sets(
         self, words: Words, symbols: np.ndarray, extend: Callable

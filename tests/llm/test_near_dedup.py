@@ -1,17 +1,19 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from playtide.llm.linking import spanning_links
+from playtide.llm.linking import SCATTERED_BLOCKS, spanning_links
 from playtide.llm.near_dedup import near_duplicates
 from playtide.llm.odd_sketches import Sketcher, as_matrix, differing_bits, estimate_similarity
 from playtide.llm.queries import near_duplicate_groups
+from playtide.llm.rare_shingles import rare_shingle_buckets
 from playtide.scale.shared import Scratch
+from playtide.session import literal_frame, session_setting
 from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, prose, split_words
 from tests.rows import assert_same_rows, tuples
 
@@ -61,6 +63,44 @@ def test_crowds_chains_and_borderline_copies_across_many_small_blocks(spark, as_
     assert_same_rows(found.drop("text_hash"), brute_force(rows, 5))
 
 
+def test_pages_of_one_template_are_regrouped_without_losing_a_link(spark, monkeypatch):
+    def counting_buckets(members, *rest):
+        regrouped.append(members.count())
+        return rare_shingle_buckets(members, *rest)
+
+    rng, regrouped = random.Random(4), []
+    template, footer = prose(rng, 104), prose(rng, 70)
+    texts = [f"{template} {prose(rng, rng.randrange(8, 24))}" for _ in range(150)]
+    texts += [f"{prose(rng, 35)} {footer}" for _ in range(350)]
+    texts += [edited(rng, text, rng.choice([1, 2, 3])) for text in texts[::5]]
+    rows = [*enumerate(rng.sample(texts, len(texts))), *ODD_ROWS]
+    monkeypatch.setattr("playtide.llm.near_dedup.rare_shingle_buckets", counting_buckets)
+    with session_setting(spark, SCATTERED_BLOCKS.key, 2):
+        found = near_duplicates(documents(spark, rows), block_size=16)
+    assert_same_rows(found.drop("text_hash"), brute_force(rows, 5))
+    assert sum(regrouped) > 500
+
+
+def test_similar_sets_share_a_rare_shingle_and_a_template_alone_joins_none(spark, as_if_huge):
+    rng = random.Random(5)
+    template = prose(rng, 80, vocabulary=10**9)
+    texts = [prose(rng, rng.randrange(1, 25), vocabulary=14) for _ in range(300)]
+    pages = [f"{template} {prose(rng, 11, vocabulary=10**9)}" for _ in range(200)]
+    sets = [shingles(text, 1) for text in texts + pages]
+    rows = [(node, len(sets[node]), text) for node, text in enumerate(texts + pages)]
+    members = literal_frame(spark, rows, "node BIGINT, n_shingles BIGINT, text STRING")
+    buckets = defaultdict(set)
+    with Scratch(spark) as scratch:
+        for node, group in tuples(rare_shingle_buckets(members, Sketcher(1, 0.8, 1e-6), scratch)):
+            buckets[node].add(group)
+    margins = {
+        (i, j): 5 * len(a & b) - 4 * len(a | b)
+        for (i, a), (j, b) in combinations(enumerate(sets[: len(texts)]), 2)
+    }
+    assert max(buckets) < len(texts) and 0 in margins.values()
+    assert all(buckets[i] & buckets[j] for (i, j), margin in margins.items() if margin >= 0)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     rng = random.Random(2)
     start, end = prose(rng, 100_000), prose(rng, 50_000)
