@@ -7,10 +7,14 @@ fitted on other documents makes the softmax a probability, by which doubtful tex
 
 from __future__ import annotations
 
+import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _WORD_EDGE = np.uint32(ord(" "))
 _CHARACTERS_AT_ONCE = 1 << 12
 
+_FAMILY_WORDS = 5
 _CALIBRATION_SHARE = 10
 _TEMPERATURES = np.geomspace(0.05, 20, 41).tolist()
 _STEPS, _BATCH_TEXTS, _LEARNING_RATE = 1500, 32, 0.5
@@ -110,9 +115,9 @@ def train_language_model(
     each at most ``subwords_per_text`` subwords from all over it. A tenth of the texts of each
     language with 20 or more is set aside first, and all of those calibrate the model.
 
-    Repeated rows and other copies of a text count once, so that a flood of one mislabelled page
-    cannot sway the model. Other columns are not read, and an empty table gives a model without
-    languages.
+    Repeated rows, other copies of a text and most of its near copies count once, so that a flood of
+    one mislabelled page hardly sways the model. Other columns are not read, and an empty table
+    gives a model without languages.
     """
     labelled = (
         docs.where(docs["lang"].isNotNull())
@@ -123,11 +128,13 @@ def train_language_model(
     labelled = labelled.join(broadcast_if_small(sizes), "lang")
     calibrates = F.expr(f"size >= 20 AND pmod(text_hash, {_CALIBRATION_SHARE}) = 0")
 
-    def excerpt(text: str) -> np.ndarray:
+    def excerpt(text: str) -> tuple[int, np.ndarray]:
         stride = _LONGEST_SUBWORD * (len(text) + 1) // subwords_per_text + 1
         drawn = [buckets[::stride].astype(np.int32) for buckets in subword_buckets(text)]
-        return np.concatenate(drawn)[:: sum(map(len, drawn)) // subwords_per_text + 1]
+        thinned = np.concatenate(drawn)[:: sum(map(len, drawn)) // subwords_per_text + 1]
+        return _family(text), thinned
 
+    example = map_rows(excerpt, "family BIGINT, buckets ARRAY<INT>", "text")
     # A text's turn is its random place within its language, so the lowest turns are an even sample.
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text_hash"), 11) / (1 << 53)
     sample = (
@@ -135,17 +142,31 @@ def train_language_model(
         .where(~calibrates & (F.col("turn") < sample_size) & F.col("text").rlike(r"\p{L}"))
         .select("turn", "lang", "text")
         .distinct()
-        .select("turn", "lang", map_rows(excerpt, "ARRAY<INT>", "text").alias("buckets"))
+        .select("turn", "lang", example.alias("example"))
+        .select("turn", "lang", "example.*")
         .where(F.size("buckets") > 0)
         .orderBy("turn", "lang")
         .limit(sample_size)
     )
     rows = cut_lineage(sample).toArrow()
-    examples = [buckets.values.to_numpy() for buckets in rows["buckets"]]
-    model = _descend(examples, rows["lang"].to_pylist(), np.random.default_rng(seed))
+    families = zip(rows["lang"].to_pylist(), rows["family"].to_pylist(), strict=True)
+    chosen = dict(zip(families, rows["buckets"], strict=True))
+    examples = [buckets.values.to_numpy() for buckets in chosen.values()]
+    model = _descend(examples, [lang for lang, _ in chosen], np.random.default_rng(seed))
     return _calibrated(model, labelled.where(calibrates))
 
 
+def _family(text: str) -> int:
+    """The least hash of a text's word shingles, which most of its near copies have too."""
+    words = (match[0] for match in re.finditer(rb"\S+", text.encode()))
+    shingle = deque(islice(words, _FAMILY_WORDS), _FAMILY_WORDS)
+    least = xxhash.xxh3_64_intdigest(b" ".join(shingle))
+    for word in words:
+        shingle.append(word)
+        least = min(least, xxhash.xxh3_64_intdigest(b" ".join(shingle)))
+    return least >> 1
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
@@ -183,27 +204,31 @@ def _descend(
 def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
     """Choose the temperature with the least cross-entropy over all the given texts.
 
-    A text has one vote, which the labels of its copies share. As in Platt scaling, n votes are
-    trusted only to (n + 1) / (n + 2). Otherwise a few texts without an error would make the model
-    certain of everything.
+    One text votes for each family, and the labels of its copies share that vote. As in Platt
+    scaling, n votes are trusted only to (n + 1) / (n + 2). Otherwise a few texts without an error
+    would make the model certain of everything.
     """
     if len(model.languages) < 2:
         return model
 
-    def below_best(text: str, lang: str) -> tuple[list[float], float] | None:
+    def below_best(text: str, lang: str) -> tuple[int, list[float], float] | None:
         logits = model.logits(text)
         if logits is None or lang not in model.languages:
             return None
         gaps = (logits - logits.max()).tolist()
-        return gaps, gaps[model.languages.index(lang)]
+        return _family(text), gaps, gaps[model.languages.index(lang)]
 
-    judged = map_rows(below_best, "gaps ARRAY<DOUBLE>, label_gap DOUBLE", "text", "lang")
+    verdict = "family BIGINT, gaps ARRAY<DOUBLE>, label_gap DOUBLE"
+    judged = map_rows(below_best, verdict, "text", "lang")
     log_total = "ln(aggregate(gaps, 0D, (total, gap) -> total + exp(gap / temperature)))"
     best = (
         labelled.select("text_hash", judged.alias("judged"))
         .where("judged.gaps IS NOT NULL")
-        .groupBy("text_hash")
+        .groupBy("judged.family", "text_hash")
         .agg(F.first("judged.gaps").alias("gaps"), F.avg("judged.label_gap").alias("label_gap"))
+        .groupBy("family")
+        .agg(F.min_by(F.struct("gaps", "label_gap"), "text_hash").alias("vote"))
+        .select("vote.*")
         .withColumn("mean_gap", F.expr("aggregate(gaps, 0D, (a, b) -> a + b) / size(gaps)"))
         .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
         .withColumn("log_total", F.expr(log_total))

@@ -8,7 +8,7 @@ import pytest
 
 from playtide.llm.language import predict_language, subword_buckets, train_language_model
 from playtide.llm.queries import predicted_languages
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, edited
 from tests.rows import records, tuples, write_rows
 
 LABELLED = "doc_id BIGINT, text STRING, lang STRING"
@@ -101,6 +101,18 @@ def test_a_flood_of_one_mislabelled_text_leaves_clean_texts_accepted(spark, role
     assert min(row["score"] for row in found) > 0.9
 
 
+def test_a_flood_of_mislabelled_near_copies_leaves_clean_texts_accepted(spark):
+    rng = random.Random(7)
+    page = sentence(rng, "aa", 150)
+    rows = corpus(rng) + [(n, edited(rng, page, 1), "bb") for n in range(2000, 2750)]
+    flooded = train_language_model(documents(spark, rows, LABELLED))
+    clean = corpus(rng)
+    found = predictions(spark, flooded, [row[:2] for row in clean])
+    assert sum(row["rejected"] for row in found) == 0
+    assert {row["doc_id"]: row["lang"] for row in found} == {n: lang for n, _, lang in clean}
+    assert min(row["score"] for row in found) > 0.9
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     model = train_language_model(documents(spark, [], LABELLED))
     assert tuples(predictions(spark, model, [(1, "words"), (2, "123")])) == [
