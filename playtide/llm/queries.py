@@ -20,6 +20,7 @@ from playtide.llm.near_dedup import near_duplicates
 from playtide.llm.packing import pack_pieces
 from playtide.llm.pieces import token_pieces
 from playtide.llm.secret_scan import (
+    CANDIDATES,
     RULES,
     findings_labelled_by_rules,
     train_secret_model,
@@ -81,10 +82,16 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def as_matched(span: Column) -> Column:
+        kind = span["kind"]
+        start = F.when(kind.isin(*RULES), span["match_start"]).otherwise(span["start"])
+        order = F.array_position(F.lit([*RULES, *CANDIDATES]), kind)
+        return F.struct(start.alias("start"), order, kind.alias("kind"), span["end"].alias("end"))
+
     def listed(spans: Column) -> Column:
-        parts = ("kind", "start", "end")
+        parts, whole = ("kind", "start", "end"), F.sort_array(F.transform(spans, as_matched))
         return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", *(span[part] for part in parts))), ","
+            F.transform(whole, lambda span: F.concat_ws(":", *(span[part] for part in parts))), ","
         )
 
     return scanned.select(

@@ -42,7 +42,8 @@ _LOGIT_STEPS, _LOGIT_LIMIT = 16, 64
 # A kind of candidate with fewer secrets to calibrate on takes the threshold of all kinds together.
 _LEAST_SECRETS = 50
 
-Span = tuple[str, int, int]
+# A kind, the start and end of the secret, and the start of the whole match that found it.
+Span = tuple[str, int, int, int]
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,10 @@ class SecretModel:
 
 
 def with_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
-    """Add ``secrets``: ``(kind, start, end, probability)`` by start, in characters, end exclusive.
+    """Add ``secrets``: ``(kind, start, end, match_start, probability)``, ordered by start.
+
+    Places are in characters, the end exclusive. From ``start`` runs the secret alone, and from
+    ``match_start`` the whole match, which for an assignment begins with the name assigned to.
 
     Every match of a rule is listed, whatever the network thinks of it. A candidate is added if it
     reaches its kind's threshold and does not lie inside a span found already. Without a model only
@@ -72,18 +76,18 @@ def with_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     An empty table stays empty. Nothing is shuffled.
     """
 
-    def scan(text: str) -> list[tuple[str, int, int, float | None]]:
-        def judged(span: Span) -> tuple[str, int, int, float | None]:
+    def scan(text: str) -> list[tuple[str, int, int, int, float | None]]:
+        def judged(span: Span) -> tuple[str, int, int, int, float | None]:
             return *span, model and model.probability(*_in_context(text, span))
 
         found = [judged(span) for span in _matches(text, RULES)]
         for kind, pattern in CANDIDATES.items() if model else ():
             is_known = _containment(found)
             new = (judged(span) for span in _matches(text, {kind: pattern}) if not is_known(span))
-            found += [span for span in new if span[3] >= model.thresholds[kind]]
+            found += [span for span in new if span[-1] >= model.thresholds[kind]]
         return sorted(found, key=lambda span: span[1])
 
-    kind = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, probability: DOUBLE>>"
+    kind = "ARRAY<STRUCT<kind STRING, start INT, end INT, match_start INT, probability DOUBLE>>"
     return docs.withColumn("secrets", map_rows(scan, kind, F.make_valid_utf8(text_of(docs))))
 
 
@@ -115,7 +119,7 @@ def findings_labelled_by_rules(docs: DataFrame) -> DataFrame:
     def findings(text: str) -> list[tuple[str, str, str, str, bool]]:
         matched = list(_matches(text, RULES))
         marks = np.zeros(len(text), bool)
-        for _, start, end in matched:
+        for _, start, end, _ in matched:
             marks[start:end] = True
         is_secret = _containment(matched)
         return [
@@ -182,7 +186,7 @@ def _matches(text: str, patterns: Mapping[str, str]) -> Iterator[Span]:
         if assigns or "[:=]" not in pattern:
             for match in re.finditer(pattern, text, re.ASCII):
                 if len(match[1]) >= SHORTEST_SECRET:
-                    yield kind, *match.span(1)
+                    yield kind, *match.span(1), match.start()
 
 
 def _containment(spans: list[tuple]) -> Callable[[Span], bool]:
@@ -194,7 +198,7 @@ def _containment(spans: list[tuple]) -> Callable[[Span], bool]:
 
 
 def _in_context(text: str, span: Span) -> tuple[str, str, str]:
-    _, start, end = span
+    _, start, end, _ = span
     before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
     return before, text[start:end], after
 

@@ -26,8 +26,9 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 SYLLABLES = "ta ri mo len sha ver tion ing ble or".split()
 
 
-def rule_spans(text):
-    found = [("assign", 6, m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)]
+def rule_spans(text, group=2):
+    assignments = re.finditer(ASSIGNMENT, text, re.I | re.A)
+    found = [("assign", 6, m.span(group)) for m in assignments if len(m[2]) >= 6]
     found += [("access", 20, m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [("hex", 24, m.span()) for m in re.finditer("[0-9a-f]+", text)]
     spans = [(kind, start, end) for kind, least, (start, end) in found if end - start >= least]
@@ -59,7 +60,7 @@ def test_the_query_reports_the_matches_of_the_rules(spark, sample_dir, sample_do
     found = records(secret_spans(spark, sample_dir))
     assert len(found) == len(sample_documents) and any(row["spans"] for row in found)
     for row in found:
-        spans = rule_spans(sample_documents[row["doc_id"]]["text"])
+        spans = rule_spans(sample_documents[row["doc_id"]]["text"], group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["spans"] == listed
@@ -67,6 +68,16 @@ def test_the_query_reports_the_matches_of_the_rules(spark, sample_dir, sample_do
             assert row[f"n_{kind}"] == listed.count(kind)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    text = f'🌊 Token = "{"ab12" * 6}" passwd=short'
+    documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(secret_spans(spark, str(tmp_path)), "n_assign", "spans", "base_sha256")
+    assert found == [
+        (count, listed, hashlib.sha256(listed.encode()).hexdigest())
+        for count, listed in enumerate(["", "assign:2:35,hex:11:35"])
+    ]
+
+
 def test_rule_matches_stay_with_and_without_a_model(spark, model):
     rng = random.Random(2)
     parts = ["PassWord", "api_key", "toKen", "toKen", "ſecret", "=", ": ", '"', " ", "🌊", "abc"]
