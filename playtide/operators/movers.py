@@ -141,6 +141,18 @@ def daily_baselines(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def with_baselines(dated: DataFrame) -> DataFrame:
+    """Add the ``opening`` and ``baseline`` of ``daily_baselines`` to samples that have a ``day``.
+
+    It needs no join, but sorts each series in one task, so none may be hot.
+    """
+    first, by_day = F.min(F.struct("ts", "player_count")), calendar_window(*SERIES)
+    reach = {"opening": 0, "baseline": -1}
+    return dated.withColumns(
+        {name: first.over(by_day.rangeBetween(days, 0)) for name, days in reach.items()}
+    )
+
+
 def movers_by_day(
     snapshots: DataFrame, lookback_days: Sequence[int] = (1, 7), top_n: int = TOP_MOVERS
 ) -> DataFrame:

@@ -8,18 +8,27 @@ are handed to its runs. A run lies in one block of each size, so the work is O(n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.times import utc_date
-from playtide.operators.movers import TOP_MOVERS, daily_baselines, rank_movers, with_growth
+from playtide.operators.movers import (
+    TOP_MOVERS,
+    daily_baselines,
+    rank_movers,
+    with_baselines,
+    with_growth,
+)
 from playtide.operators.samples import samples
 from playtide.scale.chunks import Chunker
-from playtide.scale.joins import join_lookup
+from playtide.scale.joins import broadcast_if_small, gathered, join_lookup, split_hot
 from playtide.scale.ranking import with_rank
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import SAMPLE_KEY, SERIES
 
+_RUN = ["ts", "category"]
+_NEXT = {"next_day": "day", "next_run": "run"}
+
 # At each level, the blocks of 2**level runs from `low` up to `high` lie wholly inside the span.
 # One at either edge is needed if it does not pair up into a block of the next level.
 _BLOCKS = """
@@ -47,26 +56,46 @@ def numbered_runs(snapshots: DataFrame) -> DataFrame:
     return numbered.withColumn("run", F.col("run") - 1)
 
 
-def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each sample and day, the runs ``[first_run, end_run)`` that see it as the newest.
+def _short_series_points(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each sample its run, its baselines and its successor's run, all after one shuffle.
 
-    A sample lasts until its series' next one, through its own day and the day after at most.
+    Most runs belong to the few densely watched series, so only the others are looked up.
     """
-    numbered = join_lookup(
-        samples(snapshots), runs, ["ts", "category"], census=snapshots, salt_by=["place_id"]
+    times = broadcast_if_small(cut_lineage(snapshots.select(*_RUN).distinct()))
+    own_runs, points = runs.join(times, _RUN, "left_semi"), samples(gathered(snapshots, SERIES))
+    in_order = Window.partitionBy(*SERIES).orderBy("ts")
+    return (
+        join_lookup(points, own_runs, _RUN, census=snapshots, salt_by=["place_id"])
+        .withColumns({new: F.lead(old).over(in_order) for new, old in _NEXT.items()})
+        .transform(with_baselines)
     )
+
+
+def _long_series_points(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """The same for series that are too long for one task."""
+    numbered = join_lookup(samples(snapshots), runs, _RUN, census=snapshots, salt_by=["place_id"])
     points = cut_lineage(numbered.select(*SAMPLE_KEY, "day", "run", "name", "player_count"))
     baselines = daily_baselines(points).drop("high")
-    day_ends = runs.groupBy("category", "day").agg(F.count("*").alias("day_end"))
+    return join_lookup(Chunker(points).with_next(_NEXT), baselines, [*SERIES, "day"], census=points)
+
+
+def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each sample and day, the runs ``[first_run, end_run)`` that see it as the newest.
+
+    A sample lasts until its series' next one, through its own day and the day after at most.
+    """
+    short, long = split_hot(snapshots.dropna(subset=SAMPLE_KEY), SERIES)
+    # The rules and the calendar bound this table.
+    day_ends = F.broadcast(runs.groupBy("category", "day").agg(F.count("*").alias("day_end")))
     # On the day after, the period begins with the sample's own day, and so does the baseline.
     both_days = "stack(2, day, baseline, run, day + 1, opening, 0L) AS (day, old, first_run)"
+    columns = (*SAMPLE_KEY, "name", "player_count", *_NEXT, both_days)
     return (
-        Chunker(points)
-        .with_next({"next_day": "day", "next_run": "run"})
-        .transform(join_lookup, baselines, [*SERIES, "day"], census=points)
-        .selectExpr(*SAMPLE_KEY, "name", "player_count", "next_day", "next_run", both_days)
+        _short_series_points(short, runs)
+        .selectExpr(*columns)
+        .union(_long_series_points(long, runs).selectExpr(*columns))
         .where("old.ts < ts AND (next_day IS NULL OR next_day >= day)")
-        .transform(join_lookup, day_ends, ["category", "day"], census=points)
+        .join(day_ends, ["category", "day"])
         .selectExpr(
             *SERIES,
             "day",

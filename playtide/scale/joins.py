@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from playtide.scale.limits import BROADCAST_BYTES, CHUNK_ROWS
+from playtide.scale.limits import BROADCAST_BYTES, CHUNK_ROWS, TASK_ROWS
 from playtide.scale.shared import cut_lineage
 
 _ROW_OVERHEAD_BYTES = 16
@@ -50,6 +51,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return broadcast_if_small(cut_lineage(hottest))
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the rows into those whose key fits in one task, and those of the ``hot_keys``."""
+    hot = hot_keys(rows, keys)
+    if hot.isEmpty():
+        return rows, rows.limit(0)
+    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+
+
+def gathered(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key together, for all later aggregates and windows within a key.
+
+    No key may be hot. More rows make more tasks instead of larger ones. Where ``rows`` is costly
+    to count, ``census`` names a cheaper frame of about the same size.
+    """
+    spark, count = rows.sparkSession, (rows if census is None else census).count()
+    tasks = min(math.ceil(count / TASK_ROWS.of(spark)), _MAX_PIECES)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -23,6 +23,8 @@ class Limit:
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 # A key with more rows than this is cut into pieces of about this size.
 CHUNK_ROWS = Limit("spark.playtide.chunkRows", 20_000)
+# Rows that are gathered by key go to as many tasks as it takes for each to get about this many.
+TASK_ROWS = Limit("spark.playtide.taskRows", 250_000)
 # A computed join side is broadcast only after it was measured to be at most this large.
 BROADCAST_BYTES = Limit("spark.playtide.broadcastBytes", 32 * 1024 * 1024)
 # The buckets of a new table with rows per game, rounded down to a power of two.

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from playtide.session import empty_frame, session_setting
 
+# Histories are written once and kept, which is worth a denser codec than Spark's default.
+CODEC = "zstd"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _COPY_BUFFER_BYTES = 1 << 20
@@ -101,7 +103,7 @@ class Folder:
                 # Under its own attempt number, a write never commits what a killed one staged.
                 .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
                 .partitionBy(*partitions)
-                .parquet(self.path)
+                .parquet(self.path, compression=CODEC)
             )
 
 

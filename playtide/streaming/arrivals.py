@@ -58,8 +58,14 @@ class Arrivals:
         return among(self.read(days), batch.select(*SAMPLE_KEY).distinct())
 
     def add(self, batch: DataFrame, days: Iterable[CategoryDay]) -> None:
-        """Keep the rows of a batch, whose ``touched_days`` are given, unless they came before."""
-        seen = self.with_keys_of(batch, days)
-        unseen = batch.join(seen, ["snapshot_id", *SAMPLE_KEY], "left_anti")
-        dated = unseen.withColumn("day", utc_date("ts"))
+        """Keep the rows of a batch, whose ``touched_days`` are given, unless they came before.
+
+        Only stored rows within the batch's range of ids can be its own, and mostly there are none.
+        """
+        identity = ["snapshot_id", *SAMPLE_KEY]
+        ids = batch.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        in_range = self.read(days).where(F.col("snapshot_id").between(*ids))
+        if in_range.count():
+            batch = batch.join(among(in_range, batch.select(identity)), identity, "left_anti")
+        dated = batch.withColumn("day", utc_date("ts"))
         self._folder.append_parquet(dated, ["category", "day"], order=("place_id", "ts"))

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtide.sources.files import Staging
+from playtide.session import session_setting
+from playtide.sources.files import CODEC, Staging
 from playtide.sources.warehouse import Warehouse
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -62,16 +65,17 @@ def replay(
 ) -> None:
     """Bring a streaming job up to date with rows that were collected before it existed.
 
-    The rows are sorted once into about equal deliveries by the whole number ``arrival``, and land
-    unchanged. The job works off each delivery before the next one lands, and resumes from its saved
-    progress.
+    The rows are dealt into about equal deliveries by the whole number ``arrival``, without a
+    shuffle or a sort, and land unchanged. The job works off each delivery before the next one
+    lands, and resumes from its saved progress.
     """
     fractions = [part / deliveries for part in range(1, deliveries)]
     cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
     number = sum((F.when(arrival > int(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
     with Staging(table.sparkSession, landing.path) as staging:
-        numbered = table.withColumn("delivery", number).hint("rebalance")
-        numbered.write.partitionBy("delivery").parquet(staging.path)
+        with session_setting(table.sparkSession, _OPEN_FILES, deliveries + 1):
+            numbered = table.withColumn("delivery", number)
+            numbered.write.partitionBy("delivery").parquet(staging.path, compression=CODEC)
         for name in filter(staging.exists, (f"delivery={n}" for n in range(deliveries))):
             staging.move(name, f"{landing.path}/{uuid.uuid4().hex}")
             start(landing).awaitTermination()

@@ -29,6 +29,9 @@ from playtide.sources.warehouse import Warehouse
 from playtide.streaming.arrivals import Arrivals, CategoryDay, among, shifted, touched_days, widened
 from playtide.streaming.landing import Landing
 
+_SIGHTING = ("snapshot_id", *SAMPLE_KEY)
+_READING = ("name", "player_count")
+
 
 def stream_game_metrics(
     landing: Landing, warehouse: Warehouse, url_prefix: str = GAME_URL_PREFIX
@@ -83,13 +86,15 @@ def stream_movers_reports(
             [(*key, start) for key, start in since.items()],
             "category STRING, day DATE, since TIMESTAMP",
         )
-        marked = among(nearby, rules.select("category")).join(starts, ["category", "day"], "left")
-        earlier = day_ends(marked.where("since IS NULL OR ts < since"))
-        needed = cut_lineage(marked.where("ts >= since").union(earlier).drop("day", "since"))
+        starts, ruled = F.broadcast(starts), F.broadcast(rules)
+        used = among(nearby.select(*_SIGHTING, "day", *_READING), ruled.select("category"))
+        marked = used.join(starts, ["category", "day"], "left")
+        earlier = cut_lineage(day_ends(marked.where("since IS NULL OR ts < since")))
+        needed = marked.where("ts >= since").union(earlier).drop("day", "since")
 
         runs = numbered_runs(needed)
         wanted = runs.join(starts, ["category", "day"]).where("ts >= since")
-        wanted = wanted.withColumnRenamed("ts", "as_of").join(rules, "category")
+        wanted = wanted.withColumnRenamed("ts", "as_of").join(ruled, "category")
         reports = render_reports(movers_at_every_run(needed, runs), wanted, DAILY.hours)
         warehouse.outbox.upsert(outbox_messages(reports, chat_id))
 
