@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from playtide.jobs.ingest import FROM_HISTORY
-from playtide.operators.repair import repaired_samples
-from playtide.operators.samples import samples
+from playtide.operators.repair import IS_FALSE_COUNT, repaired_samples
 from playtide.operators.sketches import weekly_game_sketches
 from playtide.operators.upkeep import known_universes, thin_history, universe_updates
 from playtide.scale.shared import cut_lineage
@@ -32,9 +31,9 @@ def repair_history(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns the keys of the rows that got values, with the number ``filled``.
     """
-    repaired = cut_lineage(repaired_samples(snapshots))
-    warehouse.repaired_store.replace(repaired, FROM_HISTORY)
-    warehouse.false_counts.replace(samples(snapshots).where("(player_count > 0) IS NOT TRUE"))
+    repaired = cut_lineage(repaired_samples(snapshots, keep_false=True))
+    warehouse.repaired_store.replace(repaired.where("player_count > 0"), FROM_HISTORY)
+    warehouse.false_counts.replace(repaired.where(IS_FALSE_COUNT).hint("rebalance"))
     return repaired.where("filled > 0").select(*SAMPLE_KEY, "filled")
 
 

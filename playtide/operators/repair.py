@@ -4,27 +4,77 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.samples import newest_last, positive_samples
+from playtide.operators.samples import newest_last, samples
 from playtide.scale.chunks import Chunker, highest
-from playtide.scale.joins import join_lookup
+from playtide.scale.joins import broadcast_if_small, gathered, join_lookup, split_hot
 from playtide.scale.shared import cut_lineage
 
+IS_FALSE_COUNT = "(player_count > 0) IS NOT TRUE"
+_TOTALS = ("visits", "favorites")
 
-def repaired_samples(snapshots: DataFrame) -> DataFrame:
+
+def repaired_samples(snapshots: DataFrame, keep_false: bool = False) -> DataFrame:
     """The samples with a positive count, with missing universes, visits and favorites filled in.
 
     A universe or a number of visits is missing if it is null or 0, favorites only if null. The
     universe comes from the same place in any category, and the totals from any place that was
     stored with that universe. Only stored values are passed on, and never to an earlier time. What
     has no source becomes null, and ``filled`` counts the values that had one.
+
+    With ``keep_false`` the other samples stay too, unchanged. They are never a source.
     """
-    known = {name: F.nullifzero(name) for name in ("universe_id", "visits")}
-    stored = cut_lineage(positive_samples(snapshots).withColumns(known))
-    placed = _fill(stored.withColumn("filled", F.lit(0)), stored, "place_id", ["universe_id"])
-    return _fill(placed, stored, "universe_id", ["visits", "favorites"])
+    short, hot = split_hot(snapshots, ["place_id"])
+    marked = short.join(_sharing_places(snapshots), "place_id", "left")
+    is_linked = F.isnotnull("_shares") | F.isnull("place_id")
+    alone, linked = (marked.where(side).drop("_shares") for side in (~is_linked, is_linked))
+    repaired = _repair_alone(alone).unionByName(_repair_linked(linked.unionByName(hot)))
+    return repaired if keep_false else repaired.where("player_count > 0")
+
+
+def _sharing_places(snapshots: DataFrame) -> DataFrame:
+    """The places that were ever stored with a universe of another place."""
+    links = snapshots.where("universe_id <> 0").select("universe_id", "place_id").distinct()
+    shared = links.groupBy("universe_id").count().where("count > 1")
+    places = links.join(shared, "universe_id", "left_semi").select("place_id").distinct()
+    return broadcast_if_small(cut_lineage(places.withColumn("_shares", F.lit(True))))
+
+
+def _unfilled(snapshots: DataFrame) -> DataFrame:
+    """The samples, with null for each missing value beside a true count."""
+    known = {
+        name: F.when(F.expr(IS_FALSE_COUNT), F.col(name)).otherwise(F.nullifzero(name))
+        for name in ("universe_id", "visits")
+    }
+    return samples(snapshots).withColumns({**known, "filled": F.lit(0)})
+
+
+def _repair_alone(snapshots: DataFrame) -> DataFrame:
+    """Repair, in one shuffle, places that fit in a task and are their own only source."""
+    is_true = ~F.expr(IS_FALSE_COUNT)
+
+    def fill(rows: DataFrame, keys: list[str], columns: Sequence[str], offers: Column) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy("ts")
+        for name in columns:
+            dated = F.when(offers & F.isnotnull(name), F.struct(newest_last(rows), name))
+            last = F.when(is_true & F.isnotnull("ts"), F.max(dated).over(so_far)[name])
+            rows = rows.withColumn(f"last_{name}", last)
+        return _take_last(rows, columns)
+
+    rows = _unfilled(gathered(snapshots, ["place_id"]))
+    placed = fill(rows, ["place_id"], ["universe_id"], is_true)
+    has_own_universe = F.expr("universe_id IS NOT NULL AND filled = 0")
+    return fill(placed, ["place_id", "universe_id"], _TOTALS, is_true & has_own_universe)
+
+
+def _repair_linked(snapshots: DataFrame) -> DataFrame:
+    """Repair places of any size, given with all those that they share a universe with."""
+    rows = cut_lineage(_unfilled(snapshots))
+    stored = rows.where("player_count > 0")
+    placed = _fill(stored, stored, "place_id", ["universe_id"])
+    return _fill(placed, stored, "universe_id", _TOTALS).unionByName(rows.where(IS_FALSE_COUNT))
 
 
 def _fill(rows: DataFrame, sources: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -46,10 +96,15 @@ def _fill(rows: DataFrame, sources: DataFrame, key: str, columns: Sequence[str])
         .where("is_gap")
         .select(*moment, *(F.col(last[name])[name].alias(last[name]) for name in columns))
     )
+    return _take_last(join_lookup(rows, answers, moment, "left"), columns)
+
+
+def _take_last(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Let ``last_NAME`` stand in for each null column, and count it in ``filled``."""
+    last = {name: f"last_{name}" for name in columns}
     found = " + ".join(f"int({name} IS NULL AND {last[name]} IS NOT NULL)" for name in columns)
     return (
-        join_lookup(rows, answers, moment, "left")
-        .withColumn("filled", F.expr(f"filled + {found}"))
+        rows.withColumn("filled", F.expr(f"filled + {found}"))
         .withColumns({name: F.coalesce(name, last[name]) for name in columns})
         .drop(*last.values())
     )

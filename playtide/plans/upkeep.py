@@ -11,7 +11,7 @@ from playtide.jobs.ingest import import_legacy, load_history
 from playtide.jobs.upkeep import compact_history, repair_history, update_id_map
 from playtide.operators import families, upkeep
 from playtide.plans import defaults
-from playtide.schemas import SAMPLE_KEY, SNAPSHOT_COLUMNS
+from playtide.schemas import SNAPSHOT_COLUMNS
 from playtide.sources.tables import Tables
 from playtide.sources.warehouse import Warehouse
 
@@ -63,14 +63,9 @@ def store_compaction(
 def store_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write a history without false counts, in which failed calls have their last known values."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    fills = repair_history(Tables(spark, data_dir).snapshots, warehouse)
-    values = ("name", "player_count", "universe_id", "visits", "favorites")
-    return (
-        warehouse.repaired_store.read()
-        .join(fills, list(SAMPLE_KEY), "left")
-        .fillna({"filled": 0})
-        .select("category", "place_id", "ts", "snapshot_id", *values, "filled")
-    )
+    repair_history(Tables(spark, data_dir).snapshots, warehouse)
+    values = ("snapshot_id", "name", "player_count", "universe_id", "visits", "favorites", "filled")
+    return warehouse.repaired_store.read().select("category", "place_id", "ts", *values)
 
 
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,13 @@ class SnapshotStore:
     """Holds each ``(category, place_id, ts)`` once. It takes one writer at a time.
 
     Each row carries the ``origin`` that added it. Rows loaded from a collected history also keep
-    their ``snapshot_id``.
+    their ``snapshot_id``. ``extras`` maps any further columns of this store to their types.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = DailyFolder(spark, path, _SCHEMA, "snapshot_date")
+    def __init__(self, spark: SparkSession, path: str, extras: Mapping[str, str] | None = None):
+        self._extras = extras or {}
+        schema = ", ".join([_SCHEMA, *map(" ".join, self._extras.items())])
+        self._folder = DailyFolder(spark, path, schema, "snapshot_date")
 
     def read(
         self,
@@ -59,13 +61,13 @@ class SnapshotStore:
         that stopped midway. Only the partitions that the rows fall in are consulted. Rows that
         come from another store keep their own origin.
         """
-        missing = self._not_stored(_as_stored(rows, origin))
+        missing = self._not_stored(_as_stored(rows, origin, *self._extras))
         self._folder.append_parquet(missing, _PARTITIONS, _ORDER)
 
     def replace(self, rows: DataFrame, origin: str) -> None:
         """Make ``rows`` the whole content of a store that is derived from another."""
         with Staging(self._folder.spark, self._folder.path) as staging:
-            staging.append_parquet(_as_stored(rows, origin), _PARTITIONS, _ORDER)
+            staging.append_parquet(_as_stored(rows, origin, *self._extras), _PARTITIONS, _ORDER)
             staging.publish_folders()
 
     def _not_stored(self, rows: DataFrame) -> DataFrame:
@@ -76,9 +78,10 @@ class SnapshotStore:
         return rows.join(self._folder.read_days(touched), list(SAMPLE_KEY), "left_anti")
 
 
-def _as_stored(rows: DataFrame, origin: str) -> DataFrame:
+def _as_stored(rows: DataFrame, origin: str, *extras: str) -> DataFrame:
     defaults = {"snapshot_id": F.lit(None).cast("long"), "origin": F.lit(origin)}
     bookkeeping = (
         name if name in rows.columns else value.alias(name) for name, value in defaults.items()
     )
-    return rows.select(*SNAPSHOT_COLUMNS, *bookkeeping, utc_date("ts").alias("snapshot_date"))
+    day = utc_date("ts").alias("snapshot_date")
+    return rows.select(*SNAPSHOT_COLUMNS, *bookkeeping, *extras, day)

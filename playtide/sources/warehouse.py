@@ -101,8 +101,8 @@ class Warehouse:
 
     @property
     def repaired_store(self) -> SnapshotStore:
-        """A copy of the history without false counts and with its gaps filled."""
-        return SnapshotStore(self.spark, self.path("repaired_snapshots"))
+        """A copy of the history without false counts or gaps; ``filled`` counts a row's fills."""
+        return SnapshotStore(self.spark, self.path("repaired_snapshots"), {"filled": "INT"})
 
     @property
     def false_counts(self) -> UpsertTable:

@@ -64,3 +64,7 @@ def shuffles_per_row(spark, history, shuffled):
 
 def test_streamed_reports_gather_each_series_once(shuffles_per_row):
     assert shuffles_per_row("stream_movers_reports") < 4
+
+
+def test_a_repair_shuffles_once_to_fill_and_once_to_write(shuffles_per_row):
+    assert shuffles_per_row("store_repair") < 2.5
