@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions.times import MICROS_PER_HOUR, add_hours, epoch_slot
-from playtide.operators.samples import samples
+from playtide.operators.samples import summarise_samples
 from playtide.schemas import SERIES
 
 WINDOW_HOURS = 24
@@ -22,26 +22,32 @@ def window_slot(ts: Column | str) -> Column:
 
 def slot_figures(snapshots: DataFrame) -> DataFrame:
     """Summarise each series over each ``slot``, however densely it is watched."""
-    return (
-        samples(snapshots)
-        .groupBy(*SERIES, window_slot("ts").alias("slot"))
-        .agg(
+
+    def figures(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES, window_slot("ts").alias("slot")).agg(
             F.count("*").alias("samples"),
             F.expr("sum(double(player_count)) AS total_players"),
             F.max("player_count").alias("peak_players"),
         )
-    )
+
+    return summarise_samples(snapshots, figures)
 
 
 def category_windows(slots: DataFrame) -> DataFrame:
-    """Add ``slot_figures`` up to each category's 24-hour windows, numbered by their first slot."""
+    """Add ``slot_figures`` up to each category's 24-hour windows, numbered by their first slot.
+
+    A game is counted in a window by the first of its slots there.
+    """
+    previous = F.lag("slot").over(Window.partitionBy(*SERIES).orderBy("slot"))
+    is_first = F.expr("place_id IS NOT NULL AND (previous IS NULL OR previous < slot)")
     start = F.timestamp_micros(F.col("slot") * (SLIDE_HOURS * MICROS_PER_HOUR))
     return (
-        slots.withColumn("slot", F.explode(F.expr(f"sequence(slot - {WINDOW_SLOTS - 1}, slot)")))
+        slots.withColumn("previous", previous)
+        .withColumn("slot", F.explode(F.expr(f"sequence(slot - {WINDOW_SLOTS - 1}, slot)")))
         .groupBy("category", "slot")
         .agg(
             F.sum("samples").alias("samples"),
-            F.count_distinct("place_id").alias("games"),
+            F.count_if(is_first).alias("games"),
             F.expr("sum(total_players) / sum(samples) AS mean_players"),
             F.max("peak_players").alias("peak_players"),
         )

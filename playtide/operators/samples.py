@@ -6,12 +6,13 @@ time. A *close* is its last positive count of a UTC day; zeros are false reading
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.times import utc_date
+from playtide.scale.joins import gathered, split_hot
 from playtide.schemas import SAMPLE_KEY, SERIES
 
 
@@ -48,6 +49,18 @@ def samples(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(*SAMPLE_KEY).agg(*firsts)
 
 
+def summarise_samples(
+    snapshots: DataFrame, summarise: Callable[[DataFrame], DataFrame], keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """Give ``summarise(samples(snapshots))``, for a function that works within each of ``keys``.
+
+    Most keys have too few rows a day for combining to save anything. They are shuffled once, into
+    tasks of bounded size. Only the hot keys are combined step by step, with a shuffle for each.
+    """
+    ordinary, hot = split_hot(snapshots, keys)
+    return summarise(samples(gathered(ordinary, keys))).unionByName(summarise(samples(hot)))
+
+
 def positive_samples(snapshots: DataFrame) -> DataFrame:
     """The samples that are not false zeros."""
     return samples(snapshots).where("player_count > 0")

@@ -33,6 +33,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _fits_broadcast(table) else table
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match some checkpointed keys, for work that others would not harm.
+
+    The others are dropped only if that needs no shuffle, which would cost more than it saves.
+    """
+    if _fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.dropna(subset=keys.columns)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the keys with too many rows for one task, each with the number of ``pieces`` it needs.
 

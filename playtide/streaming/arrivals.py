@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.times import from_micros, utc_date
-from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY
+from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SNAPSHOT_VALUES
 from playtide.sources.files import DailyFolder
 from playtide.sources.warehouse import Warehouse
 
@@ -43,15 +43,19 @@ class Arrivals:
     """The snapshots that one stream has received, by category and day, repeated keys included.
 
     Those stay because a row written earlier may arrive later, and then becomes the sample.
+    Beside its id and key, a row is kept with the ``values`` that the stream needs.
     """
 
-    def __init__(self, warehouse: Warehouse, stream_name: str):
+    def __init__(
+        self, warehouse: Warehouse, stream_name: str, values: Sequence[str] = SNAPSHOT_VALUES
+    ):
+        self._unused = [name for name in SNAPSHOT_VALUES if name not in values]
         path = warehouse.path(f"streams/{stream_name}/arrivals")
         self._folder = DailyFolder(warehouse.spark, path, GAME_SNAPSHOTS)
 
     def read(self, days: Iterable[CategoryDay]) -> DataFrame:
         """The rows, with their ``day``, of some categories and days. No other file is opened."""
-        return self._folder.read_days(days)
+        return self._folder.read_days(days).drop(*self._unused)
 
     def with_keys_of(self, batch: DataFrame, days: Iterable[CategoryDay]) -> DataFrame:
         """The rows that share a key with a batch, whose ``touched_days`` are given."""
@@ -67,5 +71,5 @@ class Arrivals:
         in_range = self.read(days).where(F.col("snapshot_id").between(*ids))
         if in_range.count():
             batch = batch.join(among(in_range, batch.select(identity)), identity, "left_anti")
-        dated = batch.withColumn("day", utc_date("ts"))
+        dated = batch.drop(*self._unused).withColumn("day", utc_date("ts"))
         self._folder.append_parquet(dated, ["category", "day"], order=("place_id", "ts"))

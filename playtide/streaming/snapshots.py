@@ -6,7 +6,7 @@ change its neighbours' results, only the results that it can bear on are worked
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -22,8 +22,9 @@ from playtide.operators.movers import DAILY
 from playtide.operators.reports import DEFAULT_CHAT_ID, outbox_messages, render_reports
 from playtide.operators.run_movers import movers_at_every_run, numbered_runs
 from playtide.operators.samples import day_ends, latest_snapshot
+from playtide.scale.joins import narrowed
 from playtide.scale.shared import cut_lineage
-from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SERIES
+from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SERIES, SNAPSHOT_VALUES
 from playtide.session import literal_frame
 from playtide.sources.warehouse import Warehouse
 from playtide.streaming.arrivals import Arrivals, CategoryDay, among, shifted, touched_days, widened
@@ -58,9 +59,10 @@ def _stream_by_day(
     warehouse: Warehouse,
     name: str,
     update: Callable[[DataFrame, DataFrame, dict[CategoryDay, datetime]], None],
+    values: Sequence[str] = SNAPSHOT_VALUES,
 ) -> StreamingQuery:
     """Keep each batch, then give ``update`` the batch, the rows within a day of it and its days."""
-    arrivals = Arrivals(warehouse, name)
+    arrivals = Arrivals(warehouse, name, values)
 
     def handle(batch: DataFrame, _: int) -> None:
         if days := touched_days(batch):
@@ -122,22 +124,24 @@ def stream_surge_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuer
 def stream_category_windows(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Update the rolling activity windows that hold a sample of the batch.
 
-    Samples are read again only for the touched series and slots. The rest of a window comes from
-    the stored figures of its slots.
+    Samples are read again only for the touched slots, and unless they are very many only for the
+    touched series. The rest of a window comes from the stored figures of its slots.
     """
     slots, reach = warehouse.window_slots, activity.WINDOW_SLOTS - 1
 
     def update(batch: DataFrame, nearby: DataFrame, _: object) -> None:
         slot = activity.window_slot("ts").alias("slot")
-        needed = among(nearby.select("*", slot), batch.select(*SERIES, slot).distinct())
+        # The rules and the calendar bound this table.
+        touched = F.broadcast(cut_lineage(batch.select("category", slot).distinct()))
+        series = cut_lineage(batch.select(*SERIES).distinct())
+        needed = narrowed(among(nearby.select("*", slot), touched), series)
         slots.upsert(activity.slot_figures(needed.drop("slot")))
 
-        touched = batch.select("category", slot)
         around = slots.read(widened(touched, "slot", range(-reach, reach + 1)))
         affected = widened(touched, "slot", range(-reach, 1))
         warehouse.windows.upsert(among(activity.category_windows(around), affected))
 
-    return _stream_by_day(landing, warehouse, "windows", update)
+    return _stream_by_day(landing, warehouse, "windows", update, ["player_count"])
 
 
 def stream_presence_sessions(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
