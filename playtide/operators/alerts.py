@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.growth import mover_growth
 from playtide.functions.times import hours_between, utc_date
-from playtide.operators.movers import BASELINE_FLOOR, daily_baselines
+from playtide.operators.movers import BASELINE_FLOOR, daily_baselines, with_baselines
 from playtide.operators.samples import (
     daily_closes,
     player_counts,
@@ -18,8 +18,8 @@ from playtide.operators.samples import (
     samples,
 )
 from playtide.scale.chunks import Chunker
-from playtide.scale.joins import join_lookup
-from playtide.schemas import SERIES
+from playtide.scale.joins import gathered, join_lookup, split_hot
+from playtide.schemas import SAMPLE_KEY, SERIES
 
 SURGE_PERCENT = 50
 
@@ -30,19 +30,26 @@ def surge_alerts(
     """Give the first sample of each day that is up by more than ``min_growth`` percent.
 
     The baseline is that of the daily report: the series' first sample since the previous day
-    began. Only the few days whose highest count could surge are looked at sample by sample.
+    began. A series that fits in a task is shuffled once. Of a longer one, only the few days whose
+    highest count could surge are looked at sample by sample.
     """
-    dated = snapshots.withColumn("day", utc_date("ts"))
+    short, long = split_hot(snapshots.dropna(subset=SAMPLE_KEY), SERIES)
+    whole = with_baselines(samples(gathered(short, SERIES)).withColumn("day", utc_date("ts")))
+    dated = long.withColumn("day", utc_date("ts"))
     suspect_days = (
-        daily_baselines(snapshots)
+        daily_baselines(long)
         .where(F.col("baseline.player_count") > floor)
         .where(mover_growth("high", "baseline.player_count") > min_growth)
-        .selectExpr(*SERIES, "day", "baseline.ts AS old_ts", "baseline.player_count AS old_players")
+        .select(*SERIES, "day", "baseline")
     )
+    suspects = join_lookup(dated, suspect_days, [*SERIES, "day"], salt_by=row_identity(dated))
+    old = ("baseline.ts AS old_ts", "baseline.player_count AS old_players")
+    columns = (*SAMPLE_KEY, "day", "name", "player_count AS players", *old)
     alert = F.struct("ts", "name", "players", "old_ts", "old_players", "growth")
     return (
-        samples(join_lookup(dated, suspect_days, [*SERIES, "day"], salt_by=row_identity(dated)))
-        .withColumnRenamed("player_count", "players")
+        whole.selectExpr(*columns)
+        .union(samples(suspects).selectExpr(*columns))
+        .where(F.col("old_players") > floor)
         .withColumn("growth", mover_growth("players", "old_players"))
         .where((F.col("old_ts") < F.col("ts")) & (F.col("growth") > min_growth))
         .groupBy(*SERIES, "day")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtide.functions.text import GAME_URL_PREFIX
-from playtide.functions.times import midnight, utc_date
+from playtide.functions.times import midnight
 from playtide.jobs.dashboard import refresh_metrics
 from playtide.operators import activity
 from playtide.operators.alerts import surge_alerts
@@ -110,15 +110,17 @@ def stream_surge_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuer
     """
     table = warehouse.alerts
 
-    def update(batch: DataFrame, nearby: DataFrame, _: object) -> None:
-        touched = batch.select(*SERIES, utc_date("ts").alias("day"))
-        affected = widened(touched, "day", (0, 1))
-        needed = cut_lineage(among(nearby, widened(touched, "day", (-1, 0, 1))))
-        stored = table.read(affected)
-        due = cut_lineage(among(surge_alerts(needed), affected).select(stored.columns))
+    def update(batch: DataFrame, nearby: DataFrame, days: dict[CategoryDay, datetime]) -> None:
+        series = cut_lineage(batch.select(*SERIES).distinct())
+        affected = F.broadcast(
+            literal_frame(batch.sparkSession, [*shifted(days, (0, 1))], "category STRING, day DATE")
+        )
+        stored = among(table.read(series), affected)
+        found = among(surge_alerts(narrowed(nearby, series)), affected)
+        due = cut_lineage(among(found, series).select(stored.columns))
         table.upsert(due.subtract(stored), replacing=stored.subtract(due))
 
-    return _stream_by_day(landing, warehouse, "alerts", update)
+    return _stream_by_day(landing, warehouse, "alerts", update, _READING)
 
 
 def stream_category_windows(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

@@ -72,3 +72,7 @@ def test_a_repair_shuffles_once_to_fill_and_once_to_write(shuffles_per_row):
 
 def test_streamed_windows_do_not_shuffle_a_game_once_per_window(shuffles_per_row):
     assert shuffles_per_row("stream_category_windows") < 6
+
+
+def test_streamed_alerts_gather_each_series_once(shuffles_per_row):
+    assert shuffles_per_row("stream_surge_alerts") < 3
