@@ -153,7 +153,7 @@ def stream_presence_sessions(landing: Landing, warehouse: Warehouse) -> Streamin
     stops just before that, the ``batch_hash`` on the sessions shows that they have it already.
     Unlike a batch's number, its hash stays meaningful if the saved progress is ever lost.
     """
-    table, arrivals = warehouse.sessions, Arrivals(warehouse, "sessions")
+    table, arrivals = warehouse.sessions, Arrivals(warehouse, "sessions", values=())
 
     def handle(batch: DataFrame, _: int) -> None:
         days = touched_days(batch)

@@ -153,6 +153,15 @@ def test_a_late_row_joins_two_sessions(warehouse, deliver):
     assert sessions_after("2026-03-03", first) == [(first, last, 4)]
 
 
+def test_sessions_keep_only_the_id_and_key_of_each_arrival_and_only_once(warehouse, deliver):
+    rows = daily_series(1, [5, 6, 7])
+    for part in (rows[:2], rows[1:]):
+        deliver(snapshots.stream_presence_sessions, part)
+    kept = warehouse.spark.read.parquet(warehouse.path("streams/sessions/arrivals"))
+    assert set(kept.columns) == {"snapshot_id", *schemas.SAMPLE_KEY, "day"}
+    assert kept.count() == 3
+
+
 def test_sessions_survive_the_loss_of_the_saved_progress(warehouse, deliver):
     deliver(snapshots.stream_presence_sessions, [snapshot(1, "2026-03-01", 5)])
     shutil.rmtree(warehouse.path("streams/sessions/progress"))
