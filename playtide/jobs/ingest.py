@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtide.functions.times import from_micros, utc_date
 from playtide.operators.ingest import MAX_CANDIDATES, decode_runs, project_snapshots, run_stats
 from playtide.operators.rules import for_each_category, select_rules
-from playtide.operators.samples import samples
+from playtide.operators.samples import samples_by_day
 from playtide.operators.upkeep import judge_legacy_rows, parse_legacy_rows
 from playtide.scale.shared import cut_lineage
 from playtide.sources.feeds import Feeds, scan_rejects
@@ -80,7 +80,7 @@ def quarantine_catalog(polls: DataFrame, warehouse: Warehouse) -> None:
 
 def load_history(snapshots: DataFrame, warehouse: Warehouse) -> None:
     """Put the samples of a collected history into the store."""
-    warehouse.store.append(samples(snapshots), FROM_HISTORY)
+    warehouse.store.append(samples_by_day(snapshots), FROM_HISTORY, is_by_day=True)
 
 
 def import_legacy(legacy: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.times import utc_date
 from playtide.scale.joins import gathered, split_hot
+from playtide.scale.limits import TASK_ROWS
 from playtide.schemas import SAMPLE_KEY, SERIES
 
 
@@ -36,17 +37,40 @@ def newest_last(snapshots: DataFrame) -> Column:
     return F.struct("ts", F.bitwise_not(write_order(snapshots)))
 
 
-def samples(snapshots: DataFrame) -> DataFrame:
+def samples(snapshots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Keep the first written row of each ``(category, place_id, ts)``.
 
     Copies are combined before the shuffle. Each column has an aggregate of its own, so those
-    that a query does not use are not even read.
+    that a query does not use are not even read. Rows that are partitioned by a column that follows
+    from their key are not shuffled again if ``within`` names it.
     """
     if "snapshot_id" not in snapshots.columns:
         return snapshots
-    values = [name for name in snapshots.columns if name not in SAMPLE_KEY]
+    key = (*SAMPLE_KEY, *within)
+    values = [name for name in snapshots.columns if name not in key]
     firsts = (F.expr(f"min_by(`{name}`, zeroifnull(snapshot_id)) AS `{name}`") for name in values)
-    return snapshots.groupBy(*SAMPLE_KEY).agg(*firsts)
+    return snapshots.groupBy(*key).agg(*firsts)
+
+
+def samples_by_day(snapshots: DataFrame) -> DataFrame:
+    """The samples, in tasks that hold whole UTC days of a category, or even pieces of large ones.
+
+    One shuffle both brings copies together and lays the rows out for writing. Only the copies in
+    hot series could overfill a task, so only those are combined beforehand.
+    """
+    ordinary, hot = split_hot(snapshots, SERIES)
+    day, folder = utc_date("ts").alias("_day"), ["category", "_day"]
+    needed = F.ceil(F.count("*") / TASK_ROWS.of(snapshots.sparkSession))
+    # The rules and the calendar bound this table.
+    sizes = F.broadcast(snapshots.groupBy("category", day).agg(needed.alias("_pieces")))
+    piece = F.hash(*folder, F.pmod(F.xxhash64(*SAMPLE_KEY), "_pieces"))
+    pieces = (
+        ordinary.unionByName(samples(hot))
+        .select("*", day)
+        .join(sizes, folder, "left")
+        .select(*snapshots.columns, piece.alias("_piece"))
+    )
+    return samples(gathered(pieces, ["_piece"], census=snapshots), ["_piece"]).drop("_piece")
 
 
 def summarise_samples(

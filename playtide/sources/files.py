@@ -92,13 +92,16 @@ class Folder:
         return rows.select(StructType.fromDDL(schema).names)
 
     def append_parquet(
-        self, rows: DataFrame, partitions: Sequence[str], order: Sequence[str]
+        self, rows: DataFrame, partitions: Sequence[str], order: Sequence[str], deal: bool = True
     ) -> None:
-        """Append sorted files. Large partitions are split over tasks and small ones share one."""
+        """Append sorted files. Large partitions are split over tasks and small ones share one.
+
+        Turn ``deal`` off for rows that lie in their tasks like that already.
+        """
+        dealt = rows.hint("rebalance", *partitions) if deal else rows
         with writing_on_all_cores(rows.sparkSession):
             (
-                rows.hint("rebalance", *partitions)
-                .sortWithinPartitions(*partitions, *order)
+                dealt.sortWithinPartitions(*partitions, *order)
                 .write.mode("append")
                 # Under its own attempt number, a write never commits what a killed one staged.
                 .option("mapreduce.job.application.attempt.id", secrets.randbits(31))

@@ -54,15 +54,17 @@ class SnapshotStore:
         """Like ``read``, without bookkeeping columns, so operators skip their deduplication."""
         return self.read(categories, first_date, last_date).select(*SNAPSHOT_COLUMNS)
 
-    def append(self, rows: DataFrame, origin: str) -> None:
+    def append(self, rows: DataFrame, origin: str, is_by_day: bool = False) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must not repeat a key.
 
         Stored rows are never rewritten, so appending again is harmless and completes an append
         that stopped midway. Only the partitions that the rows fall in are consulted. Rows that
-        come from another store keep their own origin.
+        come from another store keep their own origin. ``is_by_day`` says that the rows lie in their
+        tasks by category and day already, so a new store can take them without a shuffle.
         """
         missing = self._not_stored(_as_stored(rows, origin, *self._extras))
-        self._folder.append_parquet(missing, _PARTITIONS, _ORDER)
+        deal = not is_by_day or self._folder.exists()
+        self._folder.append_parquet(missing, _PARTITIONS, _ORDER, deal)
 
     def replace(self, rows: DataFrame, origin: str) -> None:
         """Make ``rows`` the whole content of a store that is derived from another."""

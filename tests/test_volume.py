@@ -6,8 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from playtide.jobs.ingest import load_history
+from playtide.operators.samples import samples
 from playtide.plans.catalog import named_queries
-from tests.rows import daily_series, rule
+from playtide.scale.limits import TASK_ROWS
+from playtide.session import session_setting
+from tests.rows import assert_same_rows, daily_series, rule
 
 GAMES, DAYS = 400, 30
 
@@ -76,3 +80,17 @@ def test_streamed_windows_do_not_shuffle_a_game_once_per_window(shuffles_per_row
 
 def test_streamed_alerts_gather_each_series_once(shuffles_per_row):
     assert shuffles_per_row("stream_surge_alerts") < 3
+
+
+def test_a_history_is_loaded_with_one_shuffle_and_a_file_per_day(history, warehouse, shuffled):
+    with shuffled() as total:
+        load_history(history.snapshots, warehouse)
+    assert total.rows < 1.2 * GAMES * DAYS
+    assert len(warehouse.store.read().inputFiles()) == DAYS
+
+
+def test_days_that_are_loaded_in_pieces_hold_each_sample_once(awkward, warehouse, as_if_huge):
+    with session_setting(warehouse.spark, TASK_ROWS.key, 20):
+        load_history(awkward.snapshots, warehouse)
+    expected = samples(awkward.snapshots)
+    assert_same_rows(warehouse.store.read().select(expected.columns), expected)
