@@ -16,6 +16,7 @@ from playtide.operators.samples import (
     positive_samples,
     row_identity,
     samples,
+    summarise_samples,
 )
 from playtide.scale.chunks import Chunker, highest, lowest, total
 from playtide.scale.joins import join_lookup
@@ -29,16 +30,16 @@ _FLAT_SLOPE = 1e-6
 
 def daily_series_filled(snapshots: DataFrame) -> DataFrame:
     """Give each series a row for every day of its life, carrying its last count over gaps."""
-    days = (
-        samples(snapshots)
-        .groupBy(*SERIES, utc_date("ts").alias("sampled_day"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.min_by("player_count", "ts").alias("open_players"),
-            F.max("player_count").alias("high_players"),
-            F.min("player_count").alias("low_players"),
-            F.max_by("player_count", "ts").alias("close_players"),
-        )
+    return summarise_samples(snapshots, _filled_days)
+
+
+def _filled_days(sampled: DataFrame) -> DataFrame:
+    days = sampled.groupBy(*SERIES, utc_date("ts").alias("sampled_day")).agg(
+        F.count("*").alias("samples"),
+        F.min_by("player_count", "ts").alias("open_players"),
+        F.max("player_count").alias("high_players"),
+        F.min("player_count").alias("low_players"),
+        F.max_by("player_count", "ts").alias("close_players"),
     )
     next_day = F.lead("sampled_day").over(Window.partitionBy(*SERIES).orderBy("sampled_day"))
     own_day_only = ("open_players", "high_players", "low_players")

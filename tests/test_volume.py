@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtide.jobs.ingest import load_history
 from playtide.operators.samples import samples
@@ -94,3 +95,11 @@ def test_days_that_are_loaded_in_pieces_hold_each_sample_once(awkward, warehouse
         load_history(awkward.snapshots, warehouse)
     expected = samples(awkward.snapshots)
     assert_same_rows(warehouse.store.read().select(expected.columns), expected)
+
+
+def test_filled_series_take_more_tasks_instead_of_larger_ones(spark, history, shuffles_per_row):
+    assert shuffles_per_row("daily_series_filled") < 1.2
+    with session_setting(spark, TASK_ROWS.key, 500):
+        filled = named_queries()["daily_series_filled"](spark, history.data_dir)
+    sizes = filled.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) <= 1000
