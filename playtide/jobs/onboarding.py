@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtide.functions.times import utc_date
 from playtide.operators.ingest import MAX_CANDIDATES
 from playtide.operators.rules import keyword_hits
-from playtide.operators.samples import newest_last, positive_samples
+from playtide.operators.samples import newest_last, summarise_samples
 from playtide.scale.ranking import top_k
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import CATEGORY_RULES, SNAPSHOT_VALUES
@@ -58,11 +58,15 @@ def current_rules(rules: DataFrame, warehouse: Warehouse) -> DataFrame:
 def seed_history(snapshots: DataFrame, rules: DataFrame, cap: int = MAX_CANDIDATES) -> DataFrame:
     """The rows that daily runs of some rules would have stored, judged by each game's day close."""
     sample, recency = F.struct("ts", *SNAPSHOT_VALUES), F.struct(newest_last(snapshots), "category")
-    closes = (
-        positive_samples(snapshots)
-        .groupBy("place_id", utc_date("ts").alias("day"))
-        .agg(F.max_by(sample, recency).alias("close"))
-        .select("place_id", "day", "close.*", F.col("close.player_count").alias("players"))
-    )
+
+    def day_closes(sampled: DataFrame) -> DataFrame:
+        return (
+            sampled.where("player_count > 0")
+            .groupBy("place_id", utc_date("ts").alias("day"))
+            .agg(F.max_by(sample, recency).alias("close"))
+            .select("place_id", "day", "close.*", F.col("close.player_count").alias("players"))
+        )
+
+    closes = summarise_samples(snapshots, day_closes, ["place_id"])
     most_played = [F.desc("players"), "place_id"]
     return top_k(keyword_hits(closes, rules), ["day", "category"], most_played, cap)

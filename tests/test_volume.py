@@ -103,3 +103,7 @@ def test_filled_series_take_more_tasks_instead_of_larger_ones(spark, history, sh
         filled = named_queries()["daily_series_filled"](spark, history.data_dir)
     sizes = filled.groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) <= 1000
+
+
+def test_onboarding_shuffles_once_to_load_and_once_to_seed(shuffles_per_row):
+    assert shuffles_per_row("category_onboarding") < 3
