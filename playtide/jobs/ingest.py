@@ -61,8 +61,8 @@ def run_ingest(
     if pending.isEmpty():
         return IngestSummary(0, 0, newest_run)
 
-    outcomes, candidates = decode_runs(feeds.of_runs(pending), rules, cap)
-    candidates = cut_lineage(candidates.join(pending, run, "left_semi"))
+    outcomes, candidates = decode_runs(feeds.of_runs(pending), rules, cap, pending)
+    candidates = cut_lineage(candidates)
     if not candidates.isEmpty():
         warehouse.store.append(project_snapshots(candidates), FROM_POLLS)
     warehouse.run_log.upsert(run_stats(outcomes, candidates, rules).join(pending, run, "left_semi"))

@@ -87,14 +87,17 @@ def enrich(entries: DataFrame, feeds: Feeds) -> DataFrame:
 
 
 def decode_runs(
-    feeds: Feeds, rules: DataFrame, cap: int = MAX_CANDIDATES
+    feeds: Feeds, rules: DataFrame, cap: int = MAX_CANDIDATES, runs: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Parse each poll once, into its outcome and the enriched candidates of every rule.
 
-    The cap comes first, so the joins see only the candidates.
+    The cap comes first, so the joins see only the candidates. ``runs`` narrows those to some
+    ``(run_ts, category)``, while the ranking still has them partitioned that way.
     """
     parsed = cut_lineage(parse_polls(feeds.polls).drop("body"))
     candidates = top_candidates(well_formed(listed_places(parsed)), rules, cap)
+    if runs is not None:
+        candidates = candidates.join(runs, ["run_ts", "category"], "left_semi")
     return poll_outcomes(parsed), enrich(candidates, feeds)
 
 

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from playtide.jobs.ingest import load_history
+from playtide.jobs.ingest import load_history, run_ingest
 from playtide.operators.samples import samples
 from playtide.plans.catalog import named_queries
 from playtide.scale.limits import TASK_ROWS
 from playtide.session import session_setting
-from tests.rows import assert_same_rows, daily_series, rule
+from tests.rows import assert_same_rows, at, daily_series, poll, rule
 
 GAMES, DAYS = 400, 30
 
@@ -107,3 +107,14 @@ def test_filled_series_take_more_tasks_instead_of_larger_ones(spark, history, sh
 
 def test_onboarding_shuffles_once_to_load_and_once_to_seed(shuffles_per_row):
     assert shuffles_per_row("category_onboarding") < 3
+
+
+def test_ingest_picks_its_pending_runs_without_another_shuffle(make_tables, warehouse, shuffled):
+    games = {str(game): [f"Game {game}", game] for game in range(1, 201)}
+    polls = [poll(at(f"2026-05-{day}"), games) for day in range(10, 20)]
+    tables = make_tables(polls=polls, rules=[rule("idle", ["game"])])
+    no_broadcast = session_setting(warehouse.spark, "spark.sql.autoBroadcastJoinThreshold", -1)
+    with no_broadcast, shuffled() as total:
+        run_ingest(tables.feeds, tables.rules, warehouse)
+    # A candidate is ranked, given its universe, given its details and written.
+    assert warehouse.store.read().count() == 2000 and total.rows < 4.5 * 2000
