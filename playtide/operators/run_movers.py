stream_movers_reports: read the kept snapshots fewer times

Symptom: Each batch scanned the nearby days seven times, the rules eight times and its own files three times.
Evidence: On 3.38 M snapshots the query read 45,908,336 rows; runs, run times and the task count each had passes of their own, and day ends and hot series opened every nearby folder.
Fix: One count by run serves run numbers, the lookup and the task count; hot keys filter their scan, day ends open only days that can have earlier rows, rules filter the list of days once, and the id range comes with the touched days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2971 -> 2640 s, shuffle 6.35 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 5.62 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 227 -> 227 MB; at 6 GB of input CPU 11336 -> 9765 s, shuffle 39.54 -> 39.54 GB, spill 0.45 -> 0.45 GB, read 48.50 -> 27.32 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2935 -> 2837 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 10.27 -> 9.17 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 256 -> 256 MB.

@@ -8,6 +8,8 @@ are handed to its runs. A run lies in one block of each size, so the work is O(n
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from playtide.operators.movers import (
 )
 from playtide.operators.samples import samples
 from playtide.scale.chunks import Chunker
-from playtide.scale.joins import broadcast_if_small, gathered, join_lookup, split_hot
+from playtide.scale.joins import broadcast_if_small, gathered, join_lookup, split_hot, tally
 from playtide.scale.ranking import with_rank
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import SAMPLE_KEY, SERIES
@@ -49,6 +51,27 @@ _BLOCKS = """
 """
 
 
+class SplitSeries(NamedTuple):
+    """The rows of series that fit in a task, their ``tally`` by run, and the longer series."""
+
+    short: DataFrame
+    short_runs: DataFrame
+    long: DataFrame
+
+    def times(self) -> DataFrame:
+        """Every row's category and time at least once, without reading the short series again."""
+        return self.short_runs.select(*_RUN).union(self.long.select(*_RUN))
+
+
+def split_series(snapshots: DataFrame) -> SplitSeries:
+    """Part the series by length, once for both numbering the runs and ranking their movers.
+
+    A row without a place belongs to no series, but its time still makes a run.
+    """
+    short, long = split_hot(snapshots.dropna(subset=_RUN), SERIES)
+    return SplitSeries(short.dropna(subset=SERIES), tally(short, _RUN), long)
+
+
 def numbered_runs(snapshots: DataFrame) -> DataFrame:
     """List the runs, the distinct times of a category, numbered from 0 within their UTC day."""
     runs = snapshots.select("category", utc_date("ts").alias("day"), "ts").distinct()
@@ -56,16 +79,16 @@ def numbered_runs(snapshots: DataFrame) -> DataFrame:
     return numbered.withColumn("run", F.col("run") - 1)
 
 
-def _short_series_points(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+def _short_series_points(snapshots: DataFrame, by_run: DataFrame, runs: DataFrame) -> DataFrame:
     """Give each sample its run, its baselines and its successor's run, all after one shuffle.
 
     Most runs belong to the few densely watched series, so only the others are looked up.
     """
-    times = broadcast_if_small(cut_lineage(snapshots.select(*_RUN).distinct()))
-    own_runs, points = runs.join(times, _RUN, "left_semi"), samples(gathered(snapshots, SERIES))
+    own_runs = runs.join(broadcast_if_small(by_run.select(*_RUN)), _RUN, "left_semi")
+    points = samples(gathered(snapshots, SERIES, census=by_run))
     in_order = Window.partitionBy(*SERIES).orderBy("ts")
     return (
-        join_lookup(points, own_runs, _RUN, census=snapshots, salt_by=["place_id"])
+        join_lookup(points, own_runs, _RUN, census=by_run, salt_by=["place_id"])
         .withColumns({new: F.lead(old).over(in_order) for new, old in _NEXT.items()})
         .transform(with_baselines)
     )
@@ -79,21 +102,20 @@ def _long_series_points(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     return join_lookup(Chunker(points).with_next(_NEXT), baselines, [*SERIES, "day"], census=points)
 
 
-def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+def _spans(series: SplitSeries, runs: DataFrame) -> DataFrame:
     """For each sample and day, the runs ``[first_run, end_run)`` that see it as the newest.
 
     A sample lasts until its series' next one, through its own day and the day after at most.
     """
-    short, long = split_hot(snapshots.dropna(subset=SAMPLE_KEY), SERIES)
     # The rules and the calendar bound this table.
     day_ends = F.broadcast(runs.groupBy("category", "day").agg(F.count("*").alias("day_end")))
     # On the day after, the period begins with the sample's own day, and so does the baseline.
     both_days = "stack(2, day, baseline, run, day + 1, opening, 0L) AS (day, old, first_run)"
     columns = (*SAMPLE_KEY, "name", "player_count", *_NEXT, both_days)
     return (
-        _short_series_points(short, runs)
+        _short_series_points(series.short, series.short_runs, runs)
         .selectExpr(*columns)
-        .union(_long_series_points(long, runs).selectExpr(*columns))
+        .union(_long_series_points(series.long, runs).selectExpr(*columns))
         .where("old.ts < ts AND (next_day IS NULL OR next_day >= day)")
         .join(day_ends, ["category", "day"])
         .selectExpr(
@@ -110,12 +132,13 @@ def _spans(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def movers_at_every_run(
-    snapshots: DataFrame, runs: DataFrame, top_n: int = TOP_MOVERS
+    snapshots: DataFrame | SplitSeries, runs: DataFrame, top_n: int = TOP_MOVERS
 ) -> DataFrame:
     """Rank the daily movers with each of the snapshots' ``numbered_runs`` as ``as_of``."""
+    series = snapshots if isinstance(snapshots, SplitSeries) else split_series(snapshots)
     category_day = ["category", "day"]
     return (
-        _spans(snapshots, runs)
+        _spans(series, runs)
         .transform(with_growth)
         .selectExpr("*", f"inline({_BLOCKS})")
         .transform(rank_movers, ["block_start", "block_end", *category_day], top_n)

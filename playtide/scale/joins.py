@@ -5,15 +5,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from playtide.scale.limits import BROADCAST_BYTES, CHUNK_ROWS, TASK_ROWS
 from playtide.scale.shared import cut_lineage
 
+# In a census, the number of rows that one row stands for.
+TALLY = "_tally"
+
 _ROW_OVERHEAD_BYTES = 16
 _MAX_HOT_KEYS = 100_000
+_MAX_LITERAL_KEYS = 1_000
 _MAX_PIECES = 100_000
 
 
@@ -43,13 +47,22 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.dropna(subset=keys.columns)
 
 
+def tally(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count each key's rows now. As a ``census``, the result saves reading those rows again."""
+    return cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias(TALLY)))
+
+
+def _row_count(census: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(TALLY)) if TALLY in census.columns else F.count("*")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the keys with too many rows for one task, each with the number of ``pieces`` it needs.
 
     The count reads only the key columns and is combined on the map side. The list is bounded: a
     key that is not among the hottest 100,000 holds too small a share to need splitting.
     """
-    needed = F.ceil(F.count("*") / CHUNK_ROWS.of(rows.sparkSession))
+    needed = F.ceil(_row_count(rows) / CHUNK_ROWS.of(rows.sparkSession))
     hottest = (
         rows.groupBy(*keys)
         .agg(needed.alias("pieces"))
@@ -62,20 +75,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Part the rows into those whose key fits in one task, and those of the ``hot_keys``."""
+    """Part the rows into those whose key fits in one task, and those of the ``hot_keys``.
+
+    Unless those are very many, their ids and names reach the scan of the second part as a filter,
+    so it skips the folders and pages that hold none of them.
+    """
     hot = hot_keys(rows, keys)
-    if hot.isEmpty():
+    listed, likely = hot.take(_MAX_LITERAL_KEYS + 1), rows
+    if not listed:
         return rows, rows.limit(0)
-    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
+    if len(listed) <= _MAX_LITERAL_KEYS:
+        for name in keys:
+            if isinstance(hot.schema[name].dataType, (IntegralType, StringType)):
+                values = {key[name] for key in listed} - {None}
+                likely = likely.where(F.col(name).isin(sorted(values)))
+    return rows.join(hot, list(keys), "left_anti"), likely.join(hot, list(keys), "left_semi")
 
 
 def gathered(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> DataFrame:
     """Bring the rows of each key together, for all later aggregates and windows within a key.
 
     No key may be hot. More rows make more tasks instead of larger ones. Where ``rows`` is costly
-    to count, ``census`` names a cheaper frame of about the same size.
+    to count, ``census`` names a cheaper frame of about the same size, or its ``tally``.
     """
-    spark, count = rows.sparkSession, (rows if census is None else census).count()
+    census = rows if census is None else census
+    spark, count = rows.sparkSession, census.agg(_row_count(census)).first()[0]
     tasks = min(math.ceil(count / TASK_ROWS.of(spark)), _MAX_PIECES)
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 

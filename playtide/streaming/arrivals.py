@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,26 @@ from playtide.sources.warehouse import Warehouse
 CategoryDay = tuple[str, date]
 
 
-def touched_days(snapshots: DataFrame) -> dict[CategoryDay, datetime]:
-    """The categories and days that have rows, each with the time of its earliest."""
-    days = snapshots.groupBy("category", utc_date("ts")).agg(F.unix_micros(F.min("ts")))
-    return {(category, day): from_micros(first) for category, day, first in days.collect()}
+class Extent(NamedTuple):
+    """The earliest time of some rows, and the range of their ids if any has one."""
+
+    first_ts: datetime
+    low_id: int | None
+    high_id: int | None
+
+
+TouchedDays = Mapping[CategoryDay, Extent]
+
+
+def touched_days(snapshots: DataFrame) -> TouchedDays:
+    """The categories and days that have rows, each with the extent of those."""
+    days = snapshots.groupBy("category", utc_date("ts")).agg(
+        F.unix_micros(F.min("ts")), F.min("snapshot_id"), F.max("snapshot_id")
+    )
+    return {
+        (category, day): Extent(from_micros(first), low_id, high_id)
+        for category, day, first, low_id, high_id in days.collect()
+    }
 
 
 def shifted(days: Iterable[CategoryDay], offsets: Sequence[int]) -> set[CategoryDay]:
@@ -57,18 +74,24 @@ class Arrivals:
         """The rows, with their ``day``, of some categories and days. No other file is opened."""
         return self._folder.read_days(days).drop(*self._unused)
 
+    def near(self, days: Iterable[CategoryDay]) -> DataFrame:
+        """The rows of some categories' days, and of the days just before and after."""
+        return self.read(shifted(days, (-1, 0, 1)))
+
     def with_keys_of(self, batch: DataFrame, days: Iterable[CategoryDay]) -> DataFrame:
         """The rows that share a key with a batch, whose ``touched_days`` are given."""
         return among(self.read(days), batch.select(*SAMPLE_KEY).distinct())
 
-    def add(self, batch: DataFrame, days: Iterable[CategoryDay]) -> None:
+    def add(self, batch: DataFrame, days: TouchedDays) -> None:
         """Keep the rows of a batch, whose ``touched_days`` are given, unless they came before.
 
         Only stored rows within the batch's range of ids can be its own, and mostly there are none.
         """
         identity = ["snapshot_id", *SAMPLE_KEY]
-        ids = batch.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-        in_range = self.read(days).where(F.col("snapshot_id").between(*ids))
+        numbered = [extent for extent in days.values() if extent.low_id is not None]
+        low_id = min((extent.low_id for extent in numbered), default=None)
+        high_id = max((extent.high_id for extent in numbered), default=None)
+        in_range = self.read(days).where(F.col("snapshot_id").between(low_id, high_id))
         if in_range.count():
             batch = batch.join(among(in_range, batch.select(identity)), identity, "left_anti")
         dated = batch.drop(*self._unused).withColumn("day", utc_date("ts"))

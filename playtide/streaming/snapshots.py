@@ -6,8 +6,7 @@ change its neighbours' results, only the results that it can bear on are worked
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +19,22 @@ from playtide.operators import activity
 from playtide.operators.alerts import surge_alerts
 from playtide.operators.movers import DAILY
 from playtide.operators.reports import DEFAULT_CHAT_ID, outbox_messages, render_reports
-from playtide.operators.run_movers import movers_at_every_run, numbered_runs
+from playtide.operators.run_movers import movers_at_every_run, numbered_runs, split_series
 from playtide.operators.samples import day_ends, latest_snapshot
 from playtide.scale.joins import narrowed
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SERIES, SNAPSHOT_VALUES
 from playtide.session import literal_frame
 from playtide.sources.warehouse import Warehouse
-from playtide.streaming.arrivals import Arrivals, CategoryDay, among, shifted, touched_days, widened
+from playtide.streaming.arrivals import (
+    Arrivals,
+    CategoryDay,
+    TouchedDays,
+    among,
+    shifted,
+    touched_days,
+    widened,
+)
 from playtide.streaming.landing import Landing
 
 _SIGHTING = ("snapshot_id", *SAMPLE_KEY)
@@ -58,16 +65,16 @@ def _stream_by_day(
     landing: Landing,
     warehouse: Warehouse,
     name: str,
-    update: Callable[[DataFrame, DataFrame, dict[CategoryDay, datetime]], None],
+    update: Callable[[DataFrame, Arrivals, TouchedDays], None],
     values: Sequence[str] = SNAPSHOT_VALUES,
 ) -> StreamingQuery:
-    """Keep each batch, then give ``update`` the batch, the rows within a day of it and its days."""
+    """Keep each batch, then give ``update`` the batch, all arrivals and the batch's days."""
     arrivals = Arrivals(warehouse, name, values)
 
     def handle(batch: DataFrame, _: int) -> None:
         if days := touched_days(batch):
             arrivals.add(batch, days)
-            update(batch, arrivals.read(shifted(days, (-1, 0, 1))), days)
+            update(batch, arrivals, days)
 
     return landing.start(landing.read(warehouse.spark, GAME_SNAPSHOTS), handle, warehouse, name)
 
@@ -81,23 +88,30 @@ def stream_movers_reports(
     are made again. Of the samples before those runs, only each series' day ends are needed.
     """
 
-    def update(_: DataFrame, nearby: DataFrame, days: dict[CategoryDay, datetime]) -> None:
-        since = days | {(category, day): midnight(day) for category, day in shifted(days, [1])}
+    def update(_: DataFrame, arrivals: Arrivals, days: TouchedDays) -> None:
+        whole_days = {(category, day): midnight(day) for category, day in shifted(days, [1])}
+        since = {key: extent.first_ts for key, extent in days.items()} | whole_days
         starts = literal_frame(
-            nearby.sparkSession,
-            [(*key, start) for key, start in since.items()],
+            warehouse.spark,
+            [(*key, since.get(key)) for key in shifted(days, (-1, 0, 1))],
             "category STRING, day DATE, since TIMESTAMP",
         )
-        starts, ruled = F.broadcast(starts), F.broadcast(rules)
-        used = among(nearby.select(*_SIGHTING, "day", *_READING), ruled.select("category"))
-        marked = used.join(starts, ["category", "day"], "left")
-        earlier = cut_lineage(day_ends(marked.where("since IS NULL OR ts < since")))
-        needed = marked.where("ts >= since").union(earlier).drop("day", "since")
+        ruled = F.broadcast(rules)
+        starts = F.broadcast(cut_lineage(among(starts, ruled.select("category"))))
 
-        runs = numbered_runs(needed)
+        def marked(some_days: Iterable[CategoryDay]) -> DataFrame:
+            used = arrivals.read(some_days).select(*_SIGHTING, "day", *_READING)
+            return used.join(starts, ["category", "day"])
+
+        leading = marked(shifted(days, (-1, 0)).difference(whole_days))
+        earlier = cut_lineage(day_ends(leading.where("since IS NULL OR ts < since")))
+        needed = marked(since).where("ts >= since").union(earlier).drop("day", "since")
+
+        series = split_series(needed)
+        runs = numbered_runs(series.times())
         wanted = runs.join(starts, ["category", "day"]).where("ts >= since")
         wanted = wanted.withColumnRenamed("ts", "as_of").join(ruled, "category")
-        reports = render_reports(movers_at_every_run(needed, runs), wanted, DAILY.hours)
+        reports = render_reports(movers_at_every_run(series, runs), wanted, DAILY.hours)
         warehouse.outbox.upsert(outbox_messages(reports, chat_id))
 
     return _stream_by_day(landing, warehouse, "reports", update)
@@ -110,13 +124,13 @@ def stream_surge_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuer
     """
     table = warehouse.alerts
 
-    def update(batch: DataFrame, nearby: DataFrame, days: dict[CategoryDay, datetime]) -> None:
+    def update(batch: DataFrame, arrivals: Arrivals, days: TouchedDays) -> None:
         series = cut_lineage(batch.select(*SERIES).distinct())
         affected = F.broadcast(
             literal_frame(batch.sparkSession, [*shifted(days, (0, 1))], "category STRING, day DATE")
         )
         stored = among(table.read(series), affected)
-        found = among(surge_alerts(narrowed(nearby, series)), affected)
+        found = among(surge_alerts(narrowed(arrivals.near(days), series)), affected)
         due = cut_lineage(among(found, series).select(stored.columns))
         table.upsert(due.subtract(stored), replacing=stored.subtract(due))
 
@@ -131,12 +145,12 @@ def stream_category_windows(landing: Landing, warehouse: Warehouse) -> Streaming
     """
     slots, reach = warehouse.window_slots, activity.WINDOW_SLOTS - 1
 
-    def update(batch: DataFrame, nearby: DataFrame, _: object) -> None:
+    def update(batch: DataFrame, arrivals: Arrivals, days: TouchedDays) -> None:
         slot = activity.window_slot("ts").alias("slot")
         # The rules and the calendar bound this table.
         touched = F.broadcast(cut_lineage(batch.select("category", slot).distinct()))
         series = cut_lineage(batch.select(*SERIES).distinct())
-        needed = narrowed(among(nearby.select("*", slot), touched), series)
+        needed = narrowed(among(arrivals.near(days).select("*", slot), touched), series)
         slots.upsert(activity.slot_figures(needed.drop("slot")))
 
         around = slots.read(widened(touched, "slot", range(-reach, reach + 1)))

@@ -101,6 +101,20 @@ def test_every_run_ends_with_its_message(awkward, warehouse, deliver_roughly):
     assert_a_message_per_run(warehouse.outbox.read(), awkward.data_dir)
 
 
+def test_rows_without_an_id_or_a_place_still_make_runs(make_tables, warehouse, deliver):
+    job = partial(snapshots.stream_movers_reports, rules=make_tables(rules=[rule("idle")]).rules)
+    deliver(job, [{**snapshot(1, "2026-03-01 12:00", 1000), "snapshot_id": None}])
+    repeated = [snapshot(1, "2026-03-02 12:00", 2000)] * 2
+    unruled = [snapshot(1, "2026-03-02 14:00", 9000, category=name) for name in ("pets", None)]
+    deliver(job, [*repeated, {**snapshot(1, "2026-03-02 13:00", 9000), "place_id": None}, *unruled])
+    messages = tuples(warehouse.outbox.read(), "as_of", "text")
+    assert sorted((as_of, "+100.0%" in text) for as_of, text in messages) == [
+        (at("2026-03-01 12:00"), False),
+        (at("2026-03-02 12:00"), True),
+        (at("2026-03-02 13:00"), True),
+    ]
+
+
 @pytest.mark.parametrize(("arrival", "batches"), [("nullif(id, 5)", 3), ("7", 1)])
 def test_a_replay_delivers_every_row_once_and_in_order(spark, warehouse, arrival, batches):
     table, received = spark.range(90).selectExpr("id", f"bigint({arrival}) AS arrival"), []

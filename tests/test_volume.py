@@ -1,4 +1,4 @@
-"""Jobs over a whole history send each row through few shuffles."""
+"""Jobs over a whole history read each row few times, and send it through few shuffles."""
 
 import json
 from contextlib import contextmanager
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from playtide.jobs.ingest import load_history, run_ingest
 from playtide.operators.samples import samples
 from playtide.plans.catalog import named_queries
-from playtide.scale.limits import TASK_ROWS
+from playtide.scale.joins import gathered, hot_keys, split_hot, tally
+from playtide.scale.limits import CHUNK_ROWS, TASK_ROWS
+from playtide.schemas import SERIES
 from playtide.session import session_setting
-from tests.rows import assert_same_rows, at, daily_series, poll, rule
+from tests.rows import assert_same_rows, at, daily_series, poll, rule, tuples
 
 GAMES, DAYS = 400, 30
 
@@ -31,7 +33,7 @@ def history(make_tables):
 
 @pytest.fixture
 def shuffled(spark, tmp_path_factory):
-    """Count the rows that a block shuffles, from an event log that covers only that block."""
+    """Count the rows that a block shuffles and reads, from an event log of only that block."""
 
     @contextmanager
     def count():
@@ -45,7 +47,7 @@ def shuffled(spark, tmp_path_factory):
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(log)
         try:
-            yield (total := SimpleNamespace(rows=0))
+            yield (total := SimpleNamespace(rows=0, read=0))
         finally:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
@@ -53,6 +55,7 @@ def shuffled(spark, tmp_path_factory):
         for event in map(json.loads, (folder / "block").read_bytes().splitlines()):
             if metrics := event.get("Task Metrics"):
                 total.rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                total.read += metrics["Input Metrics"]["Records Read"]
 
     return count
 
@@ -67,6 +70,50 @@ def shuffles_per_row(spark, history, shuffled):
     return measure
 
 
+@pytest.fixture
+def reads_per_row(spark, history, shuffled):
+    def measure(name):
+        with shuffled() as total:
+            named_queries()[name](spark, history.data_dir).toArrow()
+        return total.read / (GAMES * DAYS)
+
+    return measure
+
+
+def test_streamed_reports_share_their_passes_over_the_rows(reads_per_row):
+    # Twice to replay a row, twice to keep it, and then for hot series, runs and movers.
+    assert reads_per_row("stream_movers_reports") < 7.5
+
+
+def test_the_rows_of_hot_keys_are_found_without_reading_other_folders(spark, tmp_path, shuffled):
+    rows = spark.range(200).selectExpr(
+        "IF(id < 100, 7, id) AS place_id", "IF(id < 100, 'idle', 'pets') AS category"
+    )
+    rows.write.partitionBy("category").parquet(path := str(tmp_path / "rows"))
+    with session_setting(spark, CHUNK_ROWS.key, 16):
+        _, hot = split_hot(spark.read.parquet(path), SERIES)
+    with shuffled() as total:
+        assert hot.count() == 100
+    assert total.read == 100
+
+
+@pytest.mark.parametrize(("places", "hot_rows"), [(1, 0), (3, 4), (1500, 2998)])
+def test_null_keys_stay_ordinary_however_many_keys_are_hot(spark, places, hot_rows):
+    rows = spark.range(2 * places).selectExpr("nullif(id DIV 2, 0) AS place_id", "'' AS category")
+    with session_setting(spark, CHUNK_ROWS.key, 1):
+        ordinary, hot = split_hot(rows, SERIES)
+    assert tuples(ordinary) == [(None, "")] * 2 and hot.count() == hot_rows
+
+
+def test_a_tally_plans_like_the_rows_that_it_counts(spark):
+    rows = spark.range(1000).selectExpr("greatest(id, 899) AS key")
+    census = tally(rows, ["key"])
+    with session_setting(spark, CHUNK_ROWS.key, 100), session_setting(spark, TASK_ROWS.key, 4):
+        assert tuples(hot_keys(census, ["key"])) == [(899, 9)]
+        assert gathered(rows, ["key"], census).rdd.getNumPartitions() == 250
+        assert gathered(rows.limit(0), ["key"], census.limit(0)).isEmpty()
+
+
 def test_streamed_reports_gather_each_series_once(shuffles_per_row):
     assert shuffles_per_row("stream_movers_reports") < 4
 
