@@ -13,6 +13,7 @@ from playtide.jobs.ingest import FROM_POLLS, run_ingest
 from playtide.jobs.reports import publish_reports, read_reports
 from playtide.operators.movers import DAILY
 from playtide.operators.reports import DEFAULT_CHAT_ID
+from playtide.scale.shared import cut_lineage
 from playtide.sources.document import read_dashboard
 from playtide.sources.feeds import Feeds
 from playtide.sources.warehouse import Warehouse
@@ -34,6 +35,7 @@ def run_cycle(
     A stage that raises stops the later ones. Each stage is idempotent and the time comes from the
     data, so running the cycle again after any failure finishes it without doubling anything.
     """
+    rules = cut_lineage(rules)
     as_of = run_ingest(feeds, rules, warehouse).newest_run
     if as_of is None:
         raise NothingLandedError("No catalog poll has landed")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions.times import utc_date
-from playtide.scale.joins import gathered, split_hot
-from playtide.scale.limits import TASK_ROWS
+from playtide.scale.joins import TALLY, gathered, split_hot
+from playtide.scale.limits import CHUNK_ROWS, TASK_ROWS
+from playtide.scale.shared import cut_lineage
 from playtide.schemas import SAMPLE_KEY, SERIES
 
 
@@ -55,14 +56,23 @@ def samples(snapshots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def samples_by_day(snapshots: DataFrame) -> DataFrame:
     """The samples, in tasks that hold whole UTC days of a category, or even pieces of large ones.
 
-    One shuffle both brings copies together and lays the rows out for writing. Only the copies in
-    hot series could overfill a task, so only those are combined beforehand.
+    One shuffle both brings copies together and lays the rows out for writing. Enough copies to
+    overfill a task make both their series and a day of its category hot, so only such series are
+    combined beforehand. One pass counts the series and the days.
     """
-    ordinary, hot = split_hot(snapshots, SERIES)
+    spark = snapshots.sparkSession
     day, folder = utc_date("ts").alias("_day"), ["category", "_day"]
-    needed = F.ceil(F.count("*") / TASK_ROWS.of(snapshots.sparkSession))
-    # The rules and the calendar bound this table.
-    sizes = F.broadcast(snapshots.groupBy("category", day).agg(needed.alias("_pieces")))
+    counts = cut_lineage(
+        snapshots.select(*SERIES, day)
+        .groupingSets([SERIES, folder], *SERIES, "_day")
+        .agg(F.count("*").alias(TALLY), (F.grouping("_day") == 0).alias("_is_day"))
+    )
+    series, days = counts.where("NOT _is_day"), counts.where("_is_day")
+    needed = F.ceil(F.col(TALLY) / TASK_ROWS.of(spark))
+    # The rules and the calendar bound these tables.
+    sizes = F.broadcast(days.select(*folder, needed.alias("_pieces")))
+    crowded = F.broadcast(days.where(F.col(TALLY) > CHUNK_ROWS.of(spark)).select("category"))
+    ordinary, hot = split_hot(snapshots, SERIES, series.join(crowded, "category", "left_semi"))
     piece = F.hash(*folder, F.pmod(F.xxhash64(*SAMPLE_KEY), "_pieces"))
     pieces = (
         ordinary.unionByName(samples(hot))
@@ -70,7 +80,7 @@ def samples_by_day(snapshots: DataFrame) -> DataFrame:
         .join(sizes, folder, "left")
         .select(*snapshots.columns, piece.alias("_piece"))
     )
-    return samples(gathered(pieces, ["_piece"], census=snapshots), ["_piece"]).drop("_piece")
+    return samples(gathered(pieces, ["_piece"], census=days), ["_piece"]).drop("_piece")
 
 
 def summarise_samples(

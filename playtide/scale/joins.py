@@ -74,13 +74,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return broadcast_if_small(cut_lineage(hottest))
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Part the rows into those whose key fits in one task, and those of the ``hot_keys``.
 
     Unless those are very many, their ids and names reach the scan of the second part as a filter,
-    so it skips the folders and pages that hold none of them.
+    so it skips the folders and pages that hold none of them. Where the keys have been counted
+    already, ``census`` names their ``tally``.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if census is None else census, keys)
     listed, likely = hot.take(_MAX_LITERAL_KEYS + 1), rows
     if not listed:
         return rows, rows.limit(0)

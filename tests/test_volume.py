@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtide.jobs.ingest import load_history, run_ingest
-from playtide.operators.samples import samples
+from playtide.operators.samples import samples, samples_by_day
 from playtide.plans.catalog import named_queries
 from playtide.scale.joins import gathered, hot_keys, split_hot, tally
 from playtide.scale.limits import CHUNK_ROWS, TASK_ROWS
 from playtide.schemas import SERIES
 from playtide.session import session_setting
-from tests.rows import assert_same_rows, at, daily_series, poll, rule, tuples
+from tests.rows import assert_same_rows, at, daily_series, poll, rule, snapshot, tuples
 
 GAMES, DAYS = 400, 30
 
@@ -137,6 +137,34 @@ def test_a_history_is_loaded_with_one_shuffle_and_a_file_per_day(history, wareho
     assert len(warehouse.store.read().inputFiles()) == DAYS
 
 
+def test_a_history_is_read_once_to_count_and_once_to_load(history, warehouse, shuffled):
+    with shuffled() as total:
+        load_history(history.snapshots, warehouse)
+    assert total.read == 2 * GAMES * DAYS
+
+
+def test_a_long_series_of_small_days_needs_no_pass_of_its_own(spark, make_tables, shuffled):
+    rows = make_tables(snapshots=daily_series(1, range(40))).snapshots
+    with session_setting(spark, CHUNK_ROWS.key, 16), shuffled() as total:
+        assert len(samples_by_day(rows).collect()) == 40
+    assert total.read == 2 * 40
+
+
+def test_the_copies_of_a_hot_key_are_combined_before_the_shuffle(spark, make_tables, shuffled):
+    rows = make_tables(snapshots=[snapshot(1, "2026-03-01", n) for n in range(3000)]).snapshots
+    with session_setting(spark, CHUNK_ROWS.key, 16), shuffled() as total:
+        assert tuples(samples_by_day(rows), "player_count") == [(0,)]
+    assert total.rows < 100 and total.read <= 3 * 3000
+
+
+def test_null_keys_and_repeated_rows_give_the_same_samples_by_day(make_tables, as_if_huge):
+    nullable = ("snapshot_id", "category", "place_id", "ts", "name")
+    odd = [{**snapshot(place, "2026-03-01", 5), name: None} for place, name in enumerate(nullable)]
+    rows = make_tables(snapshots=odd * 20).snapshots
+    assert_same_rows(samples_by_day(rows), samples(rows))
+    assert samples_by_day(make_tables().snapshots).isEmpty()
+
+
 def test_days_that_are_loaded_in_pieces_hold_each_sample_once(awkward, warehouse, as_if_huge):
     with session_setting(warehouse.spark, TASK_ROWS.key, 20):
         load_history(awkward.snapshots, warehouse)
