stream_surge_alerts: count each batch's series once

Symptom: Each batch listed its series, read its rows back twice more only to count them, and deduplicated alerts that were distinct already.
Evidence: On 3.38 M snapshots the passes for hot series and for the task count were 8,192,354 of 30,178,633 rows read.
Fix: The pass that lists a batch's series also counts them, kept rows are counted once before the batch joins them, and changed alerts come from null-safe anti joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1403 -> 1362 s, shuffle 2.94 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 4.60 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5611 -> 4433 s, shuffle 26.38 -> 25.59 GB, spill 0.00 -> 0.00 GB, read 44.37 -> 27.63 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1393 -> 1300 s, shuffle 2.65 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 7.04 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,23 +18,30 @@ from playtide.operators.samples import (
     samples,
 )
 from playtide.scale.chunks import Chunker
-from playtide.scale.joins import gathered, join_lookup, split_hot
+from playtide.scale.joins import gathered, join_lookup, split_hot, tally
 from playtide.schemas import SAMPLE_KEY, SERIES
 
 SURGE_PERCENT = 50
 
 
 def surge_alerts(
-    snapshots: DataFrame, min_growth: float = SURGE_PERCENT, floor: int = BASELINE_FLOOR
+    snapshots: DataFrame,
+    min_growth: float = SURGE_PERCENT,
+    floor: int = BASELINE_FLOOR,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Give the first sample of each day that is up by more than ``min_growth`` percent.
 
     The baseline is that of the daily report: the series' first sample since the previous day
     began. A series that fits in a task is shuffled once. Of a longer one, only the few days whose
-    highest count could surge are looked at sample by sample.
+    highest count could surge are looked at sample by sample. Where the series have been counted
+    already, ``census`` names their ``tally``; it shapes the plan and never the result.
     """
-    short, long = split_hot(snapshots.dropna(subset=SAMPLE_KEY), SERIES)
-    whole = with_baselines(samples(gathered(short, SERIES)).withColumn("day", utc_date("ts")))
+    keyed = snapshots.dropna(subset=SAMPLE_KEY)
+    census = tally(keyed, SERIES) if census is None else census
+    short, long = split_hot(keyed, SERIES, census)
+    points = samples(gathered(short, SERIES, census))
+    whole = with_baselines(points.withColumn("day", utc_date("ts")))
     dated = long.withColumn("day", utc_date("ts"))
     suspect_days = (
         daily_baselines(long)

@@ -21,7 +21,7 @@ from playtide.operators.movers import DAILY
 from playtide.operators.reports import DEFAULT_CHAT_ID, outbox_messages, render_reports
 from playtide.operators.run_movers import movers_at_every_run, numbered_runs, split_series
 from playtide.operators.samples import day_ends, latest_snapshot
-from playtide.scale.joins import narrowed
+from playtide.scale.joins import narrowed, tally
 from playtide.scale.shared import cut_lineage
 from playtide.schemas import GAME_SNAPSHOTS, SAMPLE_KEY, SERIES, SNAPSHOT_VALUES
 from playtide.session import literal_frame
@@ -68,12 +68,11 @@ def _stream_by_day(
     update: Callable[[DataFrame, Arrivals, TouchedDays], None],
     values: Sequence[str] = SNAPSHOT_VALUES,
 ) -> StreamingQuery:
-    """Keep each batch, then give ``update`` the batch, all arrivals and the batch's days."""
+    """Give ``update`` each batch that has rows, the arrivals to add it to, and its days."""
     arrivals = Arrivals(warehouse, name, values)
 
     def handle(batch: DataFrame, _: int) -> None:
         if days := touched_days(batch):
-            arrivals.add(batch, days)
             update(batch, arrivals, days)
 
     return landing.start(landing.read(warehouse.spark, GAME_SNAPSHOTS), handle, warehouse, name)
@@ -88,7 +87,8 @@ def stream_movers_reports(
     are made again. Of the samples before those runs, only each series' day ends are needed.
     """
 
-    def update(_: DataFrame, arrivals: Arrivals, days: TouchedDays) -> None:
+    def update(batch: DataFrame, arrivals: Arrivals, days: TouchedDays) -> None:
+        arrivals.add(batch, days)
         whole_days = {(category, day): midnight(day) for category, day in shifted(days, [1])}
         since = {key: extent.first_ts for key, extent in days.items()} | whole_days
         starts = literal_frame(
@@ -117,6 +117,11 @@ def stream_movers_reports(
     return _stream_by_day(landing, warehouse, "reports", update)
 
 
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Like ``subtract`` for rows that are distinct already, and so with one shuffle less."""
+    return rows.join(others, [rows[c].eqNullSafe(others[c]) for c in rows.columns], "left_anti")
+
+
 def stream_surge_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Write a surge alert in the batch that first shows it; correct or withdraw it if need be.
 
@@ -125,14 +130,19 @@ def stream_surge_alerts(landing: Landing, warehouse: Warehouse) -> StreamingQuer
     table = warehouse.alerts
 
     def update(batch: DataFrame, arrivals: Arrivals, days: TouchedDays) -> None:
-        series = cut_lineage(batch.select(*SERIES).distinct())
+        arriving = tally(batch, SERIES)
+        series = arriving.select(*SERIES)
+        # The kept rows are counted before the batch joins them, so that it is not read again.
+        census = arriving.union(tally(narrowed(arrivals.near(days), series), SERIES))
+        arrivals.add(batch, days)
+
         affected = F.broadcast(
             literal_frame(batch.sparkSession, [*shifted(days, (0, 1))], "category STRING, day DATE")
         )
         stored = among(table.read(series), affected)
-        found = among(surge_alerts(narrowed(arrivals.near(days), series)), affected)
+        found = among(surge_alerts(narrowed(arrivals.near(days), series), census=census), affected)
         due = cut_lineage(among(found, series).select(stored.columns))
-        table.upsert(due.subtract(stored), replacing=stored.subtract(due))
+        table.upsert(_without(due, stored), replacing=_without(stored, due))
 
     return _stream_by_day(landing, warehouse, "alerts", update, _READING)
 
@@ -146,6 +156,7 @@ def stream_category_windows(landing: Landing, warehouse: Warehouse) -> Streaming
     slots, reach = warehouse.window_slots, activity.WINDOW_SLOTS - 1
 
     def update(batch: DataFrame, arrivals: Arrivals, days: TouchedDays) -> None:
+        arrivals.add(batch, days)
         slot = activity.window_slot("ts").alias("slot")
         # The rules and the calendar bound this table.
         touched = F.broadcast(cut_lineage(batch.select("category", slot).distinct()))

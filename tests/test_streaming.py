@@ -156,6 +156,21 @@ def test_an_alert_is_raised_at_once_then_corrected_then_withdrawn(warehouse, del
     assert growths_after(snapshot(1, "2026-03-01 00:00", 1900)) == []
 
 
+def test_null_keys_and_repeated_rows_raise_no_alerts_of_their_own(warehouse, deliver, as_if_huge):
+    def readings(ts, players):
+        nullable = enumerate(("snapshot_id", "name", "category", "place_id"))
+        return [{**snapshot(place, ts, players), name: None} for place, name in nullable] * 10
+
+    deliver(snapshots.stream_surge_alerts, readings("2026-03-01 12:00", 1000))
+    deliver(snapshots.stream_surge_alerts, readings("2026-03-02 12:00", 2000))
+    alerts = tuples(warehouse.alerts.read(), "place_id", "name", "growth")
+    assert alerts == [(0, "Game 0", 100.0), (1, None, 100.0)]
+
+    written = set(Path(warehouse.path("alerts")).rglob("*.parquet"))
+    deliver(snapshots.stream_surge_alerts, readings("2026-03-02 13:00", 3000))
+    assert set(Path(warehouse.path("alerts")).rglob("*.parquet")) == written
+
+
 def test_a_late_row_joins_two_sessions(warehouse, deliver):
     def sessions_after(*times):
         deliver(snapshots.stream_presence_sessions, [snapshot(1, ts, 5) for ts in times])

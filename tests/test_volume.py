@@ -130,6 +130,12 @@ def test_streamed_alerts_gather_each_series_once(shuffles_per_row):
     assert shuffles_per_row("stream_surge_alerts") < 3
 
 
+def test_alerts_count_their_series_in_one_pass(reads_per_row):
+    assert reads_per_row("surge_alerts") == 2
+    # Twice to replay a row, twice to keep it, and then for its series and its alerts.
+    assert reads_per_row("stream_surge_alerts") < 6.5
+
+
 def test_a_history_is_loaded_with_one_shuffle_and_a_file_per_day(history, warehouse, shuffled):
     with shuffled() as total:
         load_history(history.snapshots, warehouse)
